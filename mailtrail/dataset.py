@@ -5,14 +5,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailtrail.functions.signing import SigningKey
+from mailtrail.functions.signing import SECRET_VARIABLE, SigningKey
 from mailtrail.session import configure
 from mailtrail.sources.folders import scratch_folder
 from mailtrail.sources.readers import read_table
 from mailtrail.sources.store import Store
 
-SECRET_VARIABLE = "MAILTRAIL_SIGNING_SECRET"
-
 # The sample data ends at this moment, and its callbacks are signed with this dummy key.
 SAMPLE_AS_OF = datetime(2024, 2, 1, tzinfo=UTC)
 SAMPLE_SECRET = "fixture-signing-key"

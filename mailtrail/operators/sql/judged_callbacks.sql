@@ -10,9 +10,12 @@ WITH top AS (
 ), nested AS (
     SELECT *,
         list_reverse(json_extract(data, '$.*'))[
-            list_position(list_reverse(json_keys(data)), 'email_id')] AS email_id,
+            list_position(list_reverse(json_keys(data)), 'email_id')] AS given_id,
         list_reverse(json_extract(data, '$.*'))[
-            list_position(list_reverse(json_keys(data)), 'created_at')] AS event_time
+            list_position(list_reverse(json_keys(data)), 'created_at')] AS given_time,
+        -- In compact JSON a whole number has no fraction.
+        regexp_replace(given_id::VARCHAR, '^(\d+)\.0$', '\1')::JSON AS email_id,
+        regexp_replace(given_time::VARCHAR, '^(\d+)\.0$', '\1')::JSON AS event_time
     FROM top
 )
 SELECT *,

@@ -7,7 +7,8 @@ WITH past AS (
     WHERE past.status_id = 4 AND category_id IS NOT NULL GROUP BY ALL
 ), subjects AS (
     SELECT id, category_id, min(t) IS NOT NULL AS was_opened,
-        date_sub('hour', began, coalesce(min(t), TIMESTAMPTZ '2024-02-01')) AS hours
+        (epoch_us(coalesce(min(t), TIMESTAMPTZ '2024-02-01')) - epoch_us(began)) // 3600_000_000
+            AS hours
     FROM started s LEFT JOIN past
         ON past.provider_email_id = s.provider_email_id AND status_id IN (8, 9) AND t >= began
     GROUP BY id, category_id, began

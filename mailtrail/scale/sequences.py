@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from mailtrail.functions.columns import holds, rows_of
 from mailtrail.functions.times import micros
 from mailtrail.scale.joins import join_skewed
+from mailtrail.session import shuffle_partitions
 from mailtrail.sources.folders import materialize
 
 # A key with fewer rows than this is sorted in a moment, so splitting it would not pay.
 HOT_ROWS_SETTING = "spark.mailtrail.hotKeyRows"
 DEFAULT_HOT_ROWS = 100_000
 _SAMPLES_PER_HOT_KEY = 100
+_BLOCK_KEY = ["_key", "_block"]
 
 
 @dataclass(frozen=True)
@@ -84,9 +86,9 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     There are thus at most twice as many as partitions. Results never depend on this list, only
     the spread of work does, so it may come from any cheap table with about the same keys.
     """
-    settings = rows.sparkSession.conf
-    least_rows = int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    most_keys = 2 * int(settings.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    least_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    most_keys = 2 * shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / least_rows)
     sampled = rows.select(key).sample(fraction, seed=0)
     counts = sampled.rollup(key).agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
@@ -156,29 +158,40 @@ def _is_among(key: Column, values: list) -> Column:
     return listed | key.isNull() if None in values else listed
 
 
-def _windowed(rows, keys, order, measures) -> DataFrame:
+def _windowed(
+    rows: DataFrame, keys: list[str], order: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns({name: m.over(m.value, window) for name, m in measures.items()})
 
 
-def _in_blocks(rows, keys, order, measures) -> DataFrame:
+def _in_blocks(
+    rows: DataFrame, keys: list[str], order: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
     # Range bounds come from sampling, so the blocks are written down before they are used twice.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     ranges = rows.repartitionByRange(partitions, *keys, *order)
     blocks = materialize(ranges.withColumn("_block", F.spark_partition_id()), "hot-key-blocks")
     blocks = blocks.withColumn("_key", F.struct(*keys))
 
-    position = F.struct(*order)
-    summaries = blocks.groupBy("_key", "_block").agg(
-        *(m.summarize(m.value, position).alias(name) for name, m in measures.items())
-    )
-    across = Window.partitionBy("_key").orderBy("_block")
-    carried = summaries.select(
-        "_key",
-        "_block",
-        F.struct(*(m.over(F.col(n), across).alias(n) for n, m in measures.items())).alias("_carried"),
+    # One block per task: hashing would put several blocks in some tasks and none in others.
+    within = _windowed(blocks.repartitionById(partitions, "_block"), _BLOCK_KEY, order, measures)
+    joined = within.join(F.broadcast(_carried(blocks, order, measures)), _BLOCK_KEY, "left")
+    carried = F.col("_carried")
+    combined = {name: m.combine(F.col(name), carried[name]) for name, m in measures.items()}
+    return joined.withColumns(combined).drop(*_BLOCK_KEY, "_carried")
+
+
+def _carried(blocks: DataFrame, order: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+    """What each block takes over from its key's other blocks.
+
+    Only a block's first and last key can go on in another, so there are at most two rows per block.
+    """
+    summaries = blocks.groupBy(*_BLOCK_KEY).agg(
+        *(m.summarize(m.value, F.struct(*order)).alias(name) for name, m in measures.items())
     )
-    within = _windowed(blocks, ["_key", "_block"], order, measures)
-    combined = {n: m.combine(F.col(n), F.col("_carried")[n]) for n, m in measures.items()}
-    joined = within.join(carried, ["_key", "_block"]).withColumns(combined)
-    return joined.drop("_key", "_block", "_carried")
+    same_key = Window.partitionBy("_key")
+    across = same_key.orderBy("_block")
+    carried = F.struct(*(m.over(F.col(name), across).alias(name) for name, m in measures.items()))
+    spread = summaries.withColumns({"_carried": carried, "_blocks": F.count("*").over(same_key)})
+    return spread.where(F.col("_blocks") > 1).select(*_BLOCK_KEY, "_carried")

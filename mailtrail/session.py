@@ -1,5 +1,7 @@
 """The Spark settings that the jobs depend on."""
 
+import os
+
 from pyspark.sql import SparkSession
 
 REQUIRED_SETTINGS = {
@@ -23,6 +25,17 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def job_session(name: str) -> SparkSession:
+    """The session that `spark-submit` describes, or a local one when started by plain Python."""
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        return local_session()
+    return configure(SparkSession.builder.appName(name).getOrCreate())
+
+
 def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
     """A session on this machine, for development and tests."""
     builder = (

@@ -12,11 +12,18 @@ from mailtrail.sources.schemas import ROW_KEYS, SCHEMAS
 from mailtrail.sources.tables import VersionedTable
 
 # A damaged line stops the job instead of becoming a row of nulls.
-_FORMAT_OPTIONS = {
+FORMATS = {
     "parquet": {},
     "orc": {},
     "json": {"mode": "FAILFAST"},
-    "csv": {"mode": "FAILFAST", "header": "true", "escape": '"', "enforceSchema": "false"},
+    # As databases export it: a header row, doubled quotes, and "" for empty text as against null.
+    "csv": {
+        "mode": "FAILFAST",
+        "header": "true",
+        "enforceSchema": "false",
+        "escape": '"',
+        "nullValue": r"\N",
+    },
 }
 
 
@@ -29,8 +36,8 @@ def read_table(
     options: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Read the table that `SCHEMAS` calls `name` from a file, a folder or a job's output."""
-    if file_format not in _FORMAT_OPTIONS:
-        raise ValueError(f"unknown format {file_format!r}; use one of {sorted(_FORMAT_OPTIONS)}")
+    if file_format not in FORMATS:
+        raise ValueError(f"unknown format {file_format!r}; use one of {sorted(FORMATS)}")
     configure(spark)
     stored = VersionedTable(spark, path, SCHEMAS[name], ROW_KEYS.get(name, ()))
     if stored.exists():
@@ -39,7 +46,7 @@ def read_table(
         return stored.read()
     reader, path = _stream_reader(spark, name, path) if streaming else (spark.read, str(path))
     reader = reader.format(file_format).schema(SCHEMAS[name])
-    reader = reader.options(**{**_FORMAT_OPTIONS[file_format], **(options or {})})
+    reader = reader.options(**{**FORMATS[file_format], **(options or {})})
     return reader.load(path).select(*SCHEMAS[name].names)
 
 

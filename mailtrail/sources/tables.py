@@ -131,7 +131,11 @@ class VersionedTable(_StagedWrites):
     def exists(self) -> bool:
         return bool(self._versions())
 
-    def has(self, label: str) -> bool:
+    def latest_path(self) -> str:
+        """The folder of the last write. After `publish`, it is the table as plain Parquet."""
+        return f"{self.path}/{self._versions()[-1].name}"
+
+    def has(self, label: str | None) -> bool:
         return any(version.label == label for version in self._versions())
 
     def publish(

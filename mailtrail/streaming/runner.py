@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from datetime import UTC, datetime
 from typing import Annotated
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailtrail.plans.results import cached
+from mailtrail.session import shuffle_partitions
 from mailtrail.sources.store import Store
 
 # Marks a parameter as a streaming DataFrame, which is how the command line knows to read it as one.
@@ -40,15 +41,9 @@ def start(
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        label = f"{name}-{number:09d}"
-        with _in_session(batch, store.spark) as batch:
-            if not stateful:
-                handle(batch, label)
-                return
-            # State is committed only by reading the whole batch, which a replay might not do.
-            with cached(batch):
-                batch.count()
-                handle(batch, label)
+        with _in_session(batch, store.spark) as moved:
+            with _read_in_full(moved) if stateful else nullcontext(moved) as ready:
+                handle(ready, f"{name}-{number:09d}")
 
     pace = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
     writer = (
@@ -91,6 +86,15 @@ def _in_session(batch: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
         spark.catalog.dropGlobalTempView(view)
 
 
+@contextmanager
+def _read_in_full(batch: DataFrame) -> Iterator[DataFrame]:
+    """State is committed by reading the whole batch once, which a replayed handler would not do."""
+    # Coalescing forgets the batch's sort order, with which Spark 4.1 fails to cache a view.
+    with cached(batch.coalesce(shuffle_partitions(batch.sparkSession))) as rows:
+        rows.count()
+        yield rows
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need not outlast that."""

@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB results and with each other."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -26,9 +28,15 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def plan_text(df: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls last, with times in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = result.select(*columns or "*").toArrow() if isinstance(result, DataFrame) else result
     values = zip(*(table[name].to_pylist() for name in columns or table.column_names))
     return sorted(values, key=lambda row: [(value is None, value) for value in row])
 
