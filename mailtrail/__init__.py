@@ -1,3 +1,3 @@
-"""Email delivery data on Spark: provider callbacks, the event log, statuses, campaigns, opt-outs."""
+"""Email delivery data on Spark: callbacks, the event log, statuses, campaigns, opt-outs."""
 
 __version__ = "0.1.0"

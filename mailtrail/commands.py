@@ -73,12 +73,14 @@ COMMANDS = {
         "top-links": payloads.top_clicked_links,
         "linked-accounts": payloads.linked_accounts,
         "frozen-statuses": quality.frozen_statuses,
+        "expiring-changes": quality.expiring_changes,
         "orphan-events": quality.orphan_events,
         "stuck-emails": quality.stuck_emails,
         "unmapped-types": quality.unmapped_event_types,
         "integrity": quality.integrity_report,
         "lost-opt-outs": compliance.lost_opt_outs,
         "suppression-list": compliance.suppression_list,
+        "emails-to-hold-back": compliance.emails_to_hold_back,
         "sends-after-opt-out": compliance.sends_after_opt_out,
         "last-touch": compliance.last_touch,
         "stamp-audit": campaign.stamp_audit,

@@ -17,8 +17,7 @@ def first_that_applies(cases: Mapping[object, Column], otherwise: object = None)
 
 def translate(name: str, table: Mapping) -> Column:
     """Look a column up in a short fixed table; values that it lacks give null."""
-    entries = [F.lit(item) for pair in table.items() for item in pair]
-    return F.create_map(*entries)[F.col(name)]
+    return F.coalesce(*(F.when(F.col(name) == key, value) for key, value in table.items()))
 
 
 def holds(condition: Column | str) -> Column:

@@ -98,7 +98,9 @@ def with_every_day(daily: DataFrame) -> DataFrame:
     """Fill the gaps in a table of counts with one row per `day`, which the calendar keeps small."""
     day = F.col("day")
     until = F.coalesce(F.date_sub(F.lead(day).over(Window.orderBy(day)), 1), day)
-    days = daily.withColumn("_until", until).withColumn("_day", F.explode(F.sequence(day, "_until")))
+    days = daily.withColumn("_until", until).withColumn(
+        "_day", F.explode(F.sequence(day, "_until"))
+    )
     counts = [name for name in daily.columns if name != "day"]
     return days.select(
         F.col("_day").alias("day"),

@@ -1,8 +1,8 @@
 """How likely an email is to be opened, or to cause an opt-out, judged before it is sent.
 
-An email is described by how its user and category responded in the past. So that training looks
-like later use, each of the last few periods before the cutoff is described only by what was known
-when that period began. Fold 0 is the history at the cutoff itself, which scoring uses.
+An email is described by how its user and its category responded in the past. So that training
+looks like later use, each of the last few periods before the cutoff is described only by what was
+known when that period began. Fold 0 is the history at the cutoff itself, which scoring uses.
 """
 
 import math
@@ -13,7 +13,6 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtrail import rules
 from mailtrail.functions.columns import all_present, holds, total
 from mailtrail.functions.times import DAY, instant, micros, micros_between
 from mailtrail.models.features import recency_weight, with_first_engagement
@@ -24,62 +23,103 @@ from mailtrail.sources.folders import materialize
 
 _FOLDS = 4
 _FOLD_MICROS = micros(30 * DAY)
-_SCOPES = {"pair": ["user_id", "category"], "user": ["user_id"], "category": ["category"]}
+_SCOPES = {"user": "user_id", "category": "category"}
 
 
 @dataclass(frozen=True)
-class EmailModel:
-    """A trained model with the response history that its features come from."""
+class _History:
+    """Per fold, and per user or category: counts of emails and signals, plain and by recency."""
 
-    weights: LogisticRegressionModel
-    history: DataFrame
+    tables: dict[str, DataFrame]
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "EmailModel":
-        weights = LogisticRegressionModel.load(f"{path}/weights")
-        return cls(weights, spark.read.parquet(f"{path}/history"))
+    def load(cls, spark: SparkSession, model_path: str) -> "_History":
+        return cls({scope: spark.read.parquet(f"{model_path}/by_{scope}") for scope in _SCOPES})
 
-    def score(self, emails: DataFrame) -> DataFrame:
-        """Add `score`. Of the emails, only `user_id` and `category_id` are looked at."""
-        described, features = _describe(emails.withColumn("fold", F.lit(0)), self.history)
-        return described.select(*emails.columns, probability(self.weights, features).alias("score"))
-
-
-def open_propensity(queue: DataFrame, events: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
-    """Learn and save how likely mail is to be opened or clicked; score the emails from the cutoff."""
-    emails = with_first_engagement(sent_emails(queue, "user_id", "created_at"), events, "created_at")
-    return _train_and_score(emails, ["engaged"], cutoff, model_path)
+    @classmethod
+    def store(
+        cls, past: DataFrame, signals: list[str], cutoff: datetime, model_path: str
+    ) -> "_History":
+        folds = F.sequence(F.lit(0), F.least(_periods_back(cutoff) - 1, F.lit(_FOLDS)))
+        moment = F.timestamp_micros(F.unix_micros(instant(cutoff)) - F.col("fold") * _FOLD_MICROS)
+        weight = recency_weight(F.col("created_at"), moment)
+        happened = {"sent": F.lit(True)} | {name: F.col(f"{name}_at") < moment for name in signals}
+        counts = [_counts(seen, weight).alias(name) for name, seen in happened.items()]
+        in_folds = past.select("*", _category(), F.explode(folds).alias("fold"))
+        for scope, key in _SCOPES.items():
+            table = in_folds.groupBy("fold", key).agg(F.struct(*counts).alias(f"by_{scope}"))
+            table.write.parquet(f"{model_path}/by_{scope}")
+        return cls.load(past.sparkSession, model_path)
+
+    def attach(self, emails: DataFrame, fold: Column) -> DataFrame:
+        """Join each email with the history of its user and its category in the given fold."""
+        described = emails.select("*", _category(), fold.alias("fold"))
+        for scope, key in _SCOPES.items():
+            described = join_skewed(described, self.tables[scope], ["fold", key], "left")
+        return described
+
+    def at_cutoff(self) -> "_History":
+        return _History({scope: rows.where("fold = 0") for scope, rows in self.tables.items()})
+
+    def features(self) -> Features:
+        """A user's volume of mail, and how each signal's rate differs from its overall rate."""
+        categories = self.at_cutoff().tables["category"].select("by_category.*")
+        overall = categories.agg(*(total(f"{n}.all").alias(n) for n in categories.columns)).first()
+        features = {span: F.log1p(_count("user", "sent", span)) for span in ("all", "recent")}
+        for signal in categories.drop("sent").columns:
+            prior = (overall[signal] + 1) / (overall["sent"] + 2)
+            for scope, span in [("user", "all"), ("user", "recent"), ("category", "all")]:
+                hits, sent = _count(scope, signal, span), _count(scope, "sent", span)
+                features[f"{scope}_{span}_{signal}"] = _log_odds_ratio(hits, sent, prior)
+        return features
+
+
+def open_propensity(
+    queue: DataFrame, events: DataFrame, cutoff: datetime, model_path: str
+) -> DataFrame:
+    """Learn and save the chance of an open or click, and score the emails from the cutoff on."""
+    return _train_and_score(_emails(queue, events), ["engaged"], cutoff, model_path)
 
 
 def unsubscribe_risk(
     queue: DataFrame, events: DataFrame, opt_outs: DataFrame, cutoff: datetime, model_path: str
 ) -> DataFrame:
-    """Learn and save how likely mail is to cause an opt-out; score the emails from the cutoff."""
-    emails = with_first_engagement(sent_emails(queue, "user_id", "created_at"), events, "created_at")
-    signals = ["unsubscribed", "engaged"]
-    return _train_and_score(with_opt_out_time(emails, opt_outs), signals, cutoff, model_path)
+    """Learn and save the chance of an opt-out, and score the emails from the cutoff on."""
+    emails = with_opt_out_time(_emails(queue, events), opt_outs)
+    return _train_and_score(emails, ["unsubscribed", "engaged"], cutoff, model_path)
 
 
 def score_emails(queue: DataFrame, model_path: str) -> DataFrame:
     """Score outbound emails with a saved open or opt-out model."""
-    model = EmailModel.load(queue.sparkSession, model_path)
-    return model.score(queue.select("id", "user_id", "category_id"))
+    model = LogisticRegressionModel.load(f"{model_path}/weights")
+    history = _History.load(queue.sparkSession, model_path).at_cutoff()
+    score = probability(model, history.features())
+    return history.attach(queue, F.lit(0)).select("id", score.alias("score"))
+
+
+def _emails(queue: DataFrame, events: DataFrame) -> DataFrame:
+    """An engagement is known from when it was stored, not from when it happened."""
+    return with_first_engagement(sent_emails(queue, "user_id", "created_at"), events, "created_at")
 
 
-def _train_and_score(emails: DataFrame, signals: list[str], cutoff: datetime, path: str) -> DataFrame:
+def _train_and_score(
+    emails: DataFrame, signals: list[str], cutoff: datetime, model_path: str
+) -> DataFrame:
     """Predict the first signal. `<signal>_at` is when an email's signal became known, if ever."""
     times = [f"{signal}_at" for signal in signals]
-    emails = materialize(emails.select("id", "user_id", "category_id", "created_at", *times), "emails")
-    past = emails.where(F.col("created_at") < instant(cutoff))
-    _history(past, signals, cutoff).write.parquet(f"{path}/history")
-    history = emails.sparkSession.read.parquet(f"{path}/history")
+    emails = emails.select("id", "user_id", "category_id", "created_at", *times)
+    emails = materialize(emails, "emails-with-signals")
+    is_past, fold = F.col("created_at") < instant(cutoff), _periods_back(cutoff)
+    history = _History.store(emails.where(is_past), signals, cutoff, model_path)
+    features = history.features()
 
-    recent = past.withColumn("fold", _periods_back(cutoff)).where(F.col("fold") <= _FOLDS)
-    weights = fit_logistic(*_describe(recent, history), holds(F.col(times[0]) < instant(cutoff)))
-    weights.save(f"{path}/weights")
+    training = history.attach(emails.where(is_past & (fold <= _FOLDS)), fold)
+    model = fit_logistic(training, features, holds(F.col(times[0]) < instant(cutoff)))
+    model.save(f"{model_path}/weights")
 
-    scored = EmailModel(weights, history).score(emails.where(F.col("created_at") >= instant(cutoff)))
-    return scored.select("id", all_present(times[0]).alias(signals[0]), "score")
+    later = history.at_cutoff().attach(emails.where(~is_past), F.lit(0))
+    happened = all_present(times[0]).alias(signals[0])
+    return later.select("id", happened, probability(model, features).alias("score"))
 
 
 def _periods_back(cutoff: datetime) -> Column:
@@ -92,42 +132,15 @@ def _category() -> Column:
     return F.coalesce(F.col("category_id").cast("string"), F.lit("none")).alias("category")
 
 
-def _history(past: DataFrame, signals: list[str], cutoff: datetime) -> DataFrame:
-    """Per fold, user and category: counts of emails and signals, plain and weighted by recency."""
-    folds = F.sequence(F.lit(0), F.least(_periods_back(cutoff) - 1, F.lit(_FOLDS)))
-    moment = F.timestamp_micros(F.unix_micros(instant(cutoff)) - F.col("fold") * _FOLD_MICROS)
-    counted = {"sent": F.lit(True)} | {signal: F.col(f"{signal}_at") < moment for signal in signals}
-    weight = recency_weight(F.col("created_at"), moment)
-    return (
-        past.withColumn("fold", F.explode(folds))
-        .groupBy("fold", "user_id", _category())
-        .agg(
-            *(F.count_if(seen).alias(f"all_{name}") for name, seen in counted.items()),
-            *(total(F.when(seen, weight)).alias(f"recent_{name}") for name, seen in counted.items()),
-        )
-    )
-
-
-def _describe(emails: DataFrame, history: DataFrame) -> tuple[DataFrame, Features]:
-    """Join each email with its fold's history, and define the features over the joined rows."""
-    counts = [name for name in history.columns if name.startswith(("all_", "recent_"))]
-    described = emails.select("*", _category())
-    for scope, keys in _SCOPES.items():
-        sums = F.struct(*(F.sum(name).alias(name) for name in counts)).alias(f"{scope}_history")
-        summary = history.groupBy("fold", *keys).agg(sums)
-        described = join_skewed(described, summary, ["fold", *keys], "left")
-
-    def count(scope: str, name: str) -> Column:
-        return F.coalesce(F.col(f"{scope}_history")[name], F.lit(0))
-
-    views = [("user", "all"), ("user", "recent"), ("pair", "all"), ("category", "all")]
-    features = {f"{scope}_{span}_sent": F.log1p(count(scope, f"{span}_sent")) for scope, span in views[:3]}
-    overall = history.where("fold = 0").agg(*(total(name).alias(name) for name in counts)).first()
-    signals = [name.removeprefix("all_") for name in counts if name.startswith("all_")][1:]
-    for signal in signals:
-        prior = (overall[f"all_{signal}"] + 1) / (overall["all_sent"] + 2)
-        for scope, span in views:
-            # One made-up response at the overall rate keeps a thin history close to that rate.
-            rate = (count(scope, f"{span}_{signal}") + 1) / (count(scope, f"{span}_sent") + 1 / prior)
-            features[f"{scope}_{span}_{signal}"] = F.log(rate / (1 - rate)) - math.log(prior / (1 - prior))
-    return described, features
+def _counts(seen: Column, weight: Column) -> Column:
+    return F.struct(F.count_if(seen).alias("all"), total(F.when(seen, weight)).alias("recent"))
+
+
+def _count(scope: str, name: str, span: str) -> Column:
+    return F.coalesce(f"by_{scope}.{name}.{span}", F.lit(0))
+
+
+def _log_odds_ratio(hits: Column, sent: Column, prior: float) -> Column:
+    """One imagined hit at the overall rate keeps a thin history close to that rate."""
+    rate = (hits + 1) / (sent + 1 / prior)
+    return F.log(rate / (1 - rate)) - math.log(prior / (1 - prior))

@@ -48,7 +48,9 @@ def volume_forecast(
     return forecasts.where(offset >= 0).select("status_id", "day", "actual", "forecast", "baseline")
 
 
-def run_volume_forecast(events: DataFrame, cutoff: datetime, output: str, days: int = 28) -> JobResult:
+def run_volume_forecast(
+    events: DataFrame, cutoff: datetime, output: str, days: int = 28
+) -> JobResult:
     """Store a forecast of daily event volume, and report its total error beside the baseline's."""
     table = Store(events.sparkSession, output).versioned("volume_forecast")
     stored = table.publish(volume_forecast(events, cutoff, days))
@@ -60,12 +62,12 @@ def run_volume_forecast(events: DataFrame, cutoff: datetime, output: str, days:
 
 
 def _daily_volumes(events: DataFrame, first_day: datetime, before: int, after: int) -> DataFrame:
-    """A row for every ranked status and day, with the day's `offset` from the first forecast day."""
+    """A row for every ranked status and day, with its `offset` from the first forecast day."""
     statuses = sorted(rules.PRIORITIES)
     time = F.col("webhook_received_at")
-    in_range = (time >= instant(first_day - before * DAY)) & (time < instant(first_day + after * DAY))
+    start, end = instant(first_day - before * DAY), instant(first_day + after * DAY)
     counts = (
-        events.where(has_status(statuses) & in_range)
+        events.where(has_status(statuses) & (time >= start) & (time < end))
         .groupBy("status_id", utc_day(time).alias("day"))
         .agg(F.count("*").alias("actual"))
     )

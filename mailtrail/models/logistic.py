@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailtrail.sources.folders import materialize
+
 Features = Mapping[str, Column]
 
 
@@ -20,7 +22,8 @@ def fit_logistic(rows: DataFrame, features: Features, label: Column) -> Logistic
     blanks = rows.sparkSession.range(0, 2, numPartitions=1).select(
         F.array_repeat(F.lit(0.0), len(features)), F.col("id").cast("double")
     )
-    training = examples.union(blanks).toDF("features", "label")
+    # The learner reads its input twice, which must not repeat the joins behind the features.
+    training = materialize(examples.union(blanks).toDF("features", "label"), "training-examples")
     learner = LogisticRegression(regParam=0.001, maxIter=50, tol=1e-4)
     return learner.fit(training.withColumn("features", array_to_vector("features")))
 

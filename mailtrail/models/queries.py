@@ -1,4 +1,4 @@
-"""The models, each run on a data set folder with its last month or two held out to judge them by."""
+"""The models, each run on a data set folder with its last month or two held out."""
 
 from pyspark.sql import DataFrame, SparkSession
 

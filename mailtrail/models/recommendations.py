@@ -34,29 +34,7 @@ def recommend_categories(
     categories = sorted(row[0] for row in listed)
 
     weights = _weights(_co_likes(tastes, categories), ridge)
-    model = pa.table(
-        {
-            "categories": pa.array([categories], pa.list_(pa.int64())),
-            "weights": pa.array([weights.tolist()], pa.list_(pa.list_(pa.float64()))),
-        }
-    )
-    model = queue.sparkSession.createDataFrame(model).select(F.struct("*")).scalar()
-    ids, rows = F.col("model.categories"), F.col("model.weights")
-
-    def add_like(scores: Column, liked: Column) -> Column:
-        row = F.element_at(rows, F.array_position(ids, liked).cast("int"))
-        return F.zip_with(scores, row, lambda score, weight: score + weight)
-
-    scores = F.aggregate("liked", F.array_repeat(F.lit(0.0), len(categories)), add_like)
-    ranked = F.zip_with(ids, scores, lambda id, score: F.struct((-score).alias("cost"), id.alias("id")))
-    candidates = F.filter(ranked, lambda option: ~F.array_contains("liked", option["id"]))
-    best = tastes.withColumn("model", model).select("user_id", F.posexplode(F.slice(F.sort_array(candidates), 1, top)))
-    return best.select(
-        "user_id",
-        (F.col("pos") + 1).alias("position"),
-        F.col("col.id").alias("category_id"),
-        (-F.col("col.cost")).alias("score"),
-    )
+    return _best_candidates(tastes, categories, weights, top)
 
 
 def _tastes(queue: DataFrame, events: DataFrame, cutoff: datetime) -> DataFrame:
@@ -74,7 +52,9 @@ def _co_likes(tastes: DataFrame, categories: list[int]) -> np.ndarray:
     """How many users like both of two categories, as sums of one 0/1 vector per user."""
     if not categories:
         return np.zeros((0, 0))
-    flags = F.array(*(F.array_contains("liked", category).cast("double") for category in categories))
+    flags = F.array(
+        *(F.array_contains("liked", category).cast("double") for category in categories)
+    )
     vectors = tastes.withColumn("flags", array_to_vector(flags))
     sums = (
         vectors.select(F.explode("liked").alias("category_id"), "flags")
@@ -89,3 +69,33 @@ def _weights(co_likes: np.ndarray, ridge: float) -> np.ndarray:
     """Entry (i, j) is what liking category i adds to the score of category j."""
     inverse = np.linalg.inv(co_likes + ridge * np.eye(len(co_likes)))
     return np.eye(len(co_likes)) - inverse / np.diag(inverse)
+
+
+def _best_candidates(
+    tastes: DataFrame, categories: list[int], weights: np.ndarray, top: int
+) -> DataFrame:
+    """Score and rank all categories within each user's own row, which needs no shuffle."""
+    columns = {
+        "categories": pa.array([categories], pa.list_(pa.int64())),
+        "weights": pa.array([weights.tolist()], pa.list_(pa.list_(pa.float64()))),
+    }
+    model = tastes.sparkSession.createDataFrame(pa.table(columns)).select(F.struct("*")).scalar()
+
+    def add_like(scores: Column, liked: Column) -> Column:
+        place = F.array_position("model.categories", liked).cast("int")
+        return F.zip_with(scores, F.element_at("model.weights", place), lambda a, b: a + b)
+
+    def as_option(category: Column, score: Column) -> Column:
+        return F.struct((-score).alias("cost"), category.alias("category_id"))
+
+    scores = F.aggregate("liked", F.array_repeat(F.lit(0.0), len(categories)), add_like)
+    options = F.zip_with("model.categories", scores, as_option)
+    unliked = F.filter(options, lambda option: ~F.array_contains("liked", option["category_id"]))
+    best = F.posexplode(F.slice(F.sort_array(unliked), 1, top)).alias("place", "option")
+    chosen = tastes.withColumn("model", model).select("user_id", best)
+    return chosen.select(
+        "user_id",
+        (F.col("place") + 1).alias("position"),
+        "option.category_id",
+        (-F.col("option.cost")).alias("score"),
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtrail import rules
-from mailtrail.functions.columns import all_present, holds
+from mailtrail.functions.columns import all_present
 from mailtrail.functions.times import DAY, in_utc, instant, shifted
 from mailtrail.models.features import behaviour_before, behaviour_features, with_first_engagement
 from mailtrail.models.logistic import fit_logistic, probability
@@ -18,7 +18,9 @@ from mailtrail.sources.folders import materialize
 _START_DATES = 100
 
 
-def lapse_risk(queue: DataFrame, events: DataFrame, cutoff: datetime, horizon_days: int = 60) -> DataFrame:
+def lapse_risk(
+    queue: DataFrame, events: DataFrame, cutoff: datetime, horizon_days: int = 60
+) -> DataFrame:
     """For each user who engaged before the cutoff: the chance that they stop, and whether they did.
 
     The model learns by asking the same question one horizon earlier, when the answer was known by

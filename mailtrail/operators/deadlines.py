@@ -34,27 +34,27 @@ def watch_emails(queue: DataFrame, timeout: timedelta) -> DataFrame:
 def event_spans(events: DataFrame, timeout: timedelta) -> DataFrame:
     """Per email and clock period: the first and last outcome, and the first and last delay."""
     time = F.col("webhook_received_at")
-    ends = {
-        f"{end}_{kind}": F.when(has_status(statuses), time)
+    ends = [
+        end(F.when(has_status(statuses), time)).alias(f"{name}_{kind}")
         for kind, statuses in _KINDS.items()
-        for end in ("first", "last")
-    }
+        for name, end in (("first", F.min), ("last", F.max))
+    ]
     relevant = timed_events(events, list(rules.PRIORITIES))
-    return merge_spans(relevant.withColumns({"period": period_number(time, timeout), **ends}))
+    placed = relevant.withColumn("period", period_number(time, timeout))
+    return placed.groupBy(*_SPAN_KEY).agg(*ends)
 
 
-def merge_spans(spans: DataFrame) -> DataFrame:
-    """Combine the spans of several batches of events."""
-    firsts = [F.min(f"first_{kind}").alias(f"first_{kind}") for kind in _KINDS]
-    lasts = [F.max(f"last_{kind}").alias(f"last_{kind}") for kind in _KINDS]
-    return spans.groupBy(*_SPAN_KEY).agg(*firsts, *lasts)
+def match_timely_events(
+    watched: DataFrame, spans: DataFrame, timeout: timedelta, how: str = "left"
+) -> DataFrame:
+    """Add `answered`, update `delay_reported`, and tell by `changed` whether either is news.
 
-
-def match_timely_events(watched: DataFrame, spans: DataFrame, timeout: timedelta) -> DataFrame:
-    """Add `answered`, update `delay_reported`, and tell by `changed` whether either is news."""
+    With `how="inner"`, emails that have no event near their period are left out.
+    """
     periods = F.array(period_number("created_at", timeout), period_number("deadline", timeout))
-    paired = join_skewed(watched.withColumn("period", F.explode(periods)), spans, _SPAN_KEY, "left")
-    answered, delayed, was_delayed = _is_timely("outcome"), _is_timely("delay"), F.col("delay_reported")
+    paired = join_skewed(watched.withColumn("period", F.explode(periods)), spans, _SPAN_KEY, how)
+    answered, delayed = _is_timely("outcome"), _is_timely("delay")
+    was_delayed = F.col("delay_reported")
     return paired.groupBy("id", "provider_email_id", "created_at", "deadline").agg(
         F.bool_or(was_delayed | delayed).alias("delay_reported"),
         F.bool_or(answered).alias("answered"),

@@ -116,7 +116,9 @@ def batch_outcomes(records: DataFrame) -> DataFrame:
     )
     judged = counts.withColumn(
         "outcome",
-        F.when(F.col("failed"), "rolled_back").otherwise(_outcome(F.col("valid"), F.col("invalid"))),
+        F.when(F.col("failed"), "rolled_back").otherwise(
+            _outcome(F.col("valid"), F.col("invalid"))
+        ),
     )
     return judged.select(
         "batch_id",

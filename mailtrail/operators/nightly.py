@@ -16,10 +16,14 @@ from mailtrail.functions.times import DAY, in_utc, instant, micros, micros_betwe
 from mailtrail.operators.reconcile import event_standing, lookback_cutoff, open_emails, rank_events
 from mailtrail.scale.joins import join_skewed
 
-_STAGES = {"delayed": [rules.DELAYED], "delivered": [rules.DELIVERED], "final": rules.FINAL_STATUSES}
+_STAGES = {
+    "delayed": [rules.DELAYED], "delivered": [rules.DELIVERED], "final": rules.FINAL_STATUSES
+}
 
 
-def nightly_changes(queue: DataFrame, events: DataFrame, first_run: datetime, runs: int) -> DataFrame:
+def nightly_changes(
+    queue: DataFrame, events: DataFrame, first_run: datetime, runs: int
+) -> DataFrame:
     """The end state of every email that `runs` daily runs would change, and how many changed it.
 
     Each run has its own lookback and sees the events stored strictly before it.

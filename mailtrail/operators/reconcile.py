@@ -11,6 +11,9 @@ from mailtrail.functions.times import instant, iso_text, months_before
 from mailtrail.scale.joins import join_skewed, narrow_if_cheap
 from mailtrail.sources.folders import materialize
 
+# Every task hands its own lowest rows to one final task, so their number must not grow with files.
+_MOST_SHORTLISTS = 2048
+
 
 def lookback_cutoff(as_of: datetime, months: int = rules.LOOKBACK_MONTHS) -> Column:
     """Emails created before this moment are no longer reconciled."""
@@ -22,7 +25,9 @@ def is_open(as_of: datetime, months: int = rules.LOOKBACK_MONTHS) -> Column:
     return F.col("status_id").isin(rules.OPEN_STATUSES) & is_recent
 
 
-def open_emails(queue: DataFrame, as_of: datetime, months: int = rules.LOOKBACK_MONTHS) -> DataFrame:
+def open_emails(
+    queue: DataFrame, as_of: datetime, months: int = rules.LOOKBACK_MONTHS
+) -> DataFrame:
     """The queue rows that a run may change: recent enough, and not at a final status."""
     return queue.where(is_open(as_of, months))
 
@@ -88,7 +93,7 @@ def status_changes(candidates: DataFrame, best: DataFrame) -> DataFrame:
 
 def cap_batch(rows: DataFrame, limit: int | None, key: str) -> DataFrame:
     """The `limit` rows with the lowest key, or all rows if there is no limit."""
-    return rows if limit is None else rows.orderBy(key).limit(limit)
+    return rows if limit is None else rows.coalesce(_MOST_SHORTLISTS).orderBy(key).limit(limit)
 
 
 def pending_changes(

@@ -124,5 +124,7 @@ def append_unsubscribes(
     """Store the accepted ids with audit times. Returns the new rows as stored."""
     accepted = outcomes.where(F.col("outcome") == "unsubscribed")
     stored_at = instant(as_of)
-    rows = accepted.select("message_id", stored_at.alias("created_at"), stored_at.alias("updated_at"))
+    rows = accepted.select(
+        "message_id", stored_at.alias("created_at"), stored_at.alias("updated_at")
+    )
     return table.append(rows, label)

@@ -50,7 +50,11 @@ def run_event_ingest(
 
 
 def run_batch_ingest(
-    envelopes: DataFrame, statuses: DataFrame, output: str, as_of: datetime, run_id: str | None = None
+    envelopes: DataFrame,
+    statuses: DataFrame,
+    output: str,
+    as_of: datetime,
+    run_id: str | None = None,
 ) -> JobResult:
     """Ingest stored batch envelopes, each all or nothing, and record what became of every batch.
 

@@ -47,7 +47,9 @@ def run_log_backfill(
     return finish("log backfill", missing, added.agg(F.count("*").alias("recovered")))
 
 
-def run_log_retention(events: DataFrame, queue: DataFrame, output: str, as_of: datetime) -> JobResult:
+def run_log_retention(
+    events: DataFrame, queue: DataFrame, output: str, as_of: datetime
+) -> JobResult:
     """Split the log into `live_events` and `archived_events`, which reconciliation cannot need.
 
     The reduced live log is published only after the archive is stored and the two are found to
@@ -79,7 +81,9 @@ def _require_same_rows(read: DataFrame, written: DataFrame) -> None:
     """Compare two tables by row count and a sum of row hashes, which needs no shuffle."""
     row_hash = F.xxhash64(*read.columns, *(F.col(name).isNull() for name in read.columns))
     signed = [
-        rows.select(F.lit(sign).alias("rows"), (row_hash.cast("decimal(19,0)") * sign).alias("hash"))
+        rows.select(
+            F.lit(sign).alias("rows"), (row_hash.cast("decimal(19,0)") * sign).alias("hash")
+        )
         for rows, sign in ((read, 1), (written, -1))
     ]
     missing, drift = signed[0].union(signed[1]).agg(total("rows"), total("hash")).first()

@@ -3,11 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mailtrail import rules
 from mailtrail.functions.columns import count_outcomes
 from mailtrail.operators.unsubscribe import append_unsubscribes, judge_requests, requested_ids
 from mailtrail.plans.results import JobResult, cached, finish
+from mailtrail.scale.joins import narrow_if_cheap
 from mailtrail.sources.store import Store
 from mailtrail.sources.tables import input_label
 
@@ -31,7 +33,10 @@ def run_unsubscribe_processing(
     table = store.opt_outs
     table.start_from(opt_outs)
     with cached(requested_ids(requests)) as requested:
-        judged = judge_requests(requested, queue, table.read())
+        # Requests are usually so few that the queue can be filtered without a shuffle.
+        links = queue.select("message_id", F.lower("message_id").alias("valid_id"))
+        links = narrow_if_cheap(links, requested, "valid_id")
+        judged = judge_requests(requested, links, table.read())
         outcomes = store.appended("unsubscribe_outcomes").append(judged, label)
     append_unsubscribes(outcomes, table, as_of, label)
     counts = outcomes.agg(*count_outcomes(rules.UNSUBSCRIBE_STATUS_CODES))

@@ -1,4 +1,4 @@
-"""The batch jobs, each run on a data set folder with a new output folder in shared scratch space."""
+"""The batch jobs, each run on a data set folder and writing to shared scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -22,7 +22,7 @@ class JobResult:
 
 
 def finish(job: str, rows: DataFrame, figures: DataFrame | None = None, **more) -> JobResult:
-    """Log a job's summary, made of a one-row DataFrame and further values, and return its result."""
+    """Log a job's summary, a one-row DataFrame plus further values, and return its result."""
     summary = {**(figures.first().asDict() if figures is not None else {}), **more}
     log.info("%s finished: %s", job, json.dumps(summary, default=str))
     return JobResult(rows, summary)

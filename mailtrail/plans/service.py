@@ -41,7 +41,9 @@ def run_scheduled_sync(
         summaries.append({"run": run, "job": "status", **statuses.summary})
         summaries.append({"run": run, "job": "campaign", **campaign.summary})
     columns = "run int, job string, batch_size bigint, more_to_process boolean, run_time string"
-    return finish("scheduled sync", summary_table(queue.sparkSession, columns, summaries), jobs=summaries)
+    return finish(
+        "scheduled sync", summary_table(queue.sparkSession, columns, summaries), jobs=summaries
+    )
 
 
 def run_webhook_to_campaign(

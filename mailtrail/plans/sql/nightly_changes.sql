@@ -3,7 +3,8 @@
 WITH RECURSIVE best_by_night AS (
     SELECT provider_email_id, night, status_id AS best, webhook_received_at
     FROM ranked_events
-    JOIN generate_series(TIMESTAMPTZ '2024-01-02', TIMESTAMPTZ '2024-02-01', INTERVAL 1 DAY) n(night)
+    JOIN generate_series(TIMESTAMPTZ '2024-01-02', TIMESTAMPTZ '2024-02-01', INTERVAL 1 DAY)
+        n(night)
         ON created_at < night
     QUALIFY row_number() OVER (PARTITION BY provider_email_id, night ORDER BY priority,
         created_at DESC, webhook_received_at DESC NULLS LAST, status_id DESC) = 1

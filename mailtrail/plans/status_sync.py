@@ -23,7 +23,7 @@ from mailtrail.operators.reconcile import (
     reconcile_statuses,
     sync_summary,
 )
-from mailtrail.plans.results import JobResult, finish, summary_table
+from mailtrail.plans.results import JobResult, cached, finish, summary_table
 from mailtrail.scale.joins import join_skewed, narrow_if_cheap
 from mailtrail.sources.folders import materialize
 from mailtrail.sources.store import Store
@@ -73,8 +73,11 @@ def run_until_done(
     judged = apply_best_events(
         open_emails(queue, as_of), best_event_per_email(rank_events(events)), as_of
     )
-    backlog = materialize(judged.select("id", "status_id", "last_email_sent_at", "changed"), "backlog")
-    runs = list(_bounded_runs(backlog, candidate_limit, update_limit))
+    backlog = judged.select("id", "status_id", "last_email_sent_at", "changed")
+    backlog = materialize(backlog, "backlog")
+    pending = backlog.where("changed").count()
+    with cached(_within_reach(backlog, candidate_limit)) as reachable:
+        runs = list(_bounded_runs(reachable, pending, candidate_limit, update_limit))
 
     made = backlog.where(_was_updated(runs[-1].last_updated_id))
     changes = made.withColumnsRenamed({"id": "queue_id", "status_id": "new_status_id"})
@@ -135,17 +138,25 @@ class _Run(NamedTuple):
     last_updated_id: int | None
 
 
-def _bounded_runs(backlog: DataFrame, candidate_limit: int, update_limit: int) -> Iterator[_Run]:
-    """Updates go in id order, so the highest id updated so far is all that a run leaves the next."""
-    pending = backlog.where("changed").count()
+def _within_reach(backlog: DataFrame, candidate_limit: int) -> DataFrame:
+    """No run gets past the id by which rows that stay open fill all the places."""
+    staying = cap_batch(backlog.where(~_ends_final()), candidate_limit, "id")
+    places, last_id = staying.agg(F.count("*"), F.max("id")).first()
+    return backlog.where(F.col("id") <= last_id) if places == candidate_limit else backlog
+
+
+def _bounded_runs(
+    backlog: DataFrame, pending: int, candidate_limit: int, update_limit: int
+) -> Iterator[_Run]:
+    """Updates go in id order, so all that a run leaves the next is the highest id updated."""
     last_id = None
     for number in itertools.count(1):
         updated = _was_updated(last_id)
-        closed = updated & F.col("status_id").isin(rules.FINAL_STATUSES)
-        candidates = cap_batch(backlog.where(~closed), candidate_limit, "id")
+        candidates = cap_batch(backlog.where(~(updated & _ends_final())), candidate_limit, "id")
         due_ids = F.collect_list(F.when(F.col("changed") & ~updated, F.col("id")))
         batch = F.slice(F.sort_array(due_ids), 1, update_limit)
-        taken, size, highest = candidates.agg(F.count("*"), F.size(batch), F.array_max(batch)).first()
+        figures = candidates.agg(F.count("*"), F.size(batch), F.array_max(batch))
+        taken, size, highest = figures.first()
         pending -= size
         last_id = highest if size else last_id
         yield _Run(number, taken, size, size > 0, pending, last_id)
@@ -153,6 +164,10 @@ def _bounded_runs(backlog: DataFrame, candidate_limit: int, update_limit: int) -
             return
 
 
+def _ends_final() -> Column:
+    return F.col("status_id").isin(rules.FINAL_STATUSES)
+
+
 def _was_updated(last_id: int | None) -> Column:
     return F.col("changed") & holds(F.col("id") <= F.lit(last_id))
 

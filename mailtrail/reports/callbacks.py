@@ -6,10 +6,23 @@ from pyspark.sql import functions as F
 from mailtrail import rules
 from mailtrail.functions.columns import all_present, count_outcomes
 from mailtrail.functions.signing import SigningKey
-from mailtrail.functions.times import HOUR, SECOND, micros_between, period_start, utc_day, whole_units
+from mailtrail.functions.times import (
+    HOUR,
+    SECOND,
+    micros_between,
+    period_start,
+    utc_day,
+    whole_units,
+)
 from mailtrail.operators.event_log import flag_logged
 from mailtrail.operators.messages import EVENT_KEY, message_events
-from mailtrail.operators.webhooks import as_messages, clean_headers, judge_webhooks, lift_headers, verify_signatures
+from mailtrail.operators.webhooks import (
+    as_messages,
+    clean_headers,
+    judge_webhooks,
+    lift_headers,
+    verify_signatures,
+)
 from mailtrail.scale.sequences import along, hot_keys, last_before, next_after
 from mailtrail.sources.folders import materialize
 
@@ -61,6 +74,7 @@ def retry_chains(deliveries: DataFrame) -> DataFrame:
         "webhook_id",
         ["received_at", "delivery_id"],
         hot_keys(attempts, "webhook_id"),
+        store_first=True,
         previous_at=last_before(time),
         next_at=next_after(time),
     )
@@ -69,16 +83,22 @@ def retry_chains(deliveries: DataFrame) -> DataFrame:
         F.count("*").alias("attempts"),
         F.min(time).alias("first_received_at"),
         F.max(time).alias("last_received_at"),
-        F.max(whole_units(micros_between("previous_at", time), SECOND)).alias("longest_gap_seconds"),
+        F.max(
+            whole_units(micros_between("previous_at", time), SECOND)
+        ).alias("longest_gap_seconds"),
         F.count_distinct("digest").alias("bodies"),
         (F.count("signatures") - F.count_distinct("signatures")).alias("reused_signatures"),
     )
 
 
 def loss_audit(
-    deliveries: DataFrame, key: SigningKey, messages: DataFrame, statuses: DataFrame, events: DataFrame
+    deliveries: DataFrame,
+    key: SigningKey,
+    messages: DataFrame,
+    statuses: DataFrame,
+    events: DataFrame,
 ) -> DataFrame:
-    """Per day, how many events of accepted callbacks reached the log, only the queue, or neither."""
+    """Per day, how many accepted events reached the log, only the message queue, or neither."""
     published = message_events(as_messages(judge_webhooks(deliveries, key)), statuses)
     sightings = published.select(*EVENT_KEY, F.lit(False).alias("queued")).unionByName(
         message_events(messages, statuses).select(*EVENT_KEY, F.lit(True).alias("queued"))

@@ -128,9 +128,9 @@ def before_and_after(
         .agg(F.min("email_sent_at").alias("treated_at"))
     )
     created = F.col("created_at")
-    nearby = join_skewed(ordinary_emails(queue), treated, "user_id").where(
-        (created >= shifted("treated_at", -days * DAY)) & (created < shifted("treated_at", days * DAY))
-    )
+    start, end = shifted("treated_at", -days * DAY), shifted("treated_at", days * DAY)
+    emails = join_skewed(ordinary_emails(queue), treated, "user_id")
+    nearby = emails.where((created >= start) & (created < end))
     before, engaged = created < F.col("treated_at"), F.col("engaged")
     counted = {
         "emails_before": before,
@@ -154,13 +154,19 @@ def before_and_after(
         )
     )
     sides = ("before", "after")
-    return cohorts.withColumns({f"rate_{s}": F.try_divide(f"engaged_{s}", f"emails_{s}") for s in sides})
+    return cohorts.withColumns(
+        {f"rate_{s}": F.try_divide(f"engaged_{s}", f"emails_{s}") for s in sides}
+    )
 
 
 def holdout_sample(
-    members: DataFrame, queue: DataFrame, events: DataFrame, percent: int = 10, salt: str = "holdout:"
+    members: DataFrame,
+    queue: DataFrame,
+    events: DataFrame,
+    percent: int = 10,
+    salt: str = "holdout:",
 ) -> DataFrame:
-    """A repeatable control group of unstamped members, the same share of each engagement stratum."""
+    """A repeatable control group of unstamped members, balanced by past engagement."""
     population = (
         members.where(all_present("user_id"))
         .groupBy("user_id")
@@ -180,7 +186,8 @@ def holdout_sample(
     )
     users = materialize(users, "holdout-population")
     sizes = users.groupBy("stratum").agg(F.count("*").alias("stratum_users"))
-    drawn = along(users, "stratum", ["draw"], hot_keys(users, "stratum"), ahead=total_before(F.lit(1)))
+    hot = hot_keys(users, "stratum")
+    drawn = along(users, "stratum", ["draw"], hot, ahead=total_before(F.lit(1)))
     # There are three strata, so their sizes are safe to broadcast.
     chosen = drawn.join(F.broadcast(sizes), "stratum").where(
         F.col("ahead") * 100 < F.col("stratum_users") * percent

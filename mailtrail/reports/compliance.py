@@ -76,7 +76,9 @@ def suppression_list(queue: DataFrame, events: DataFrame, opt_outs: DataFrame) -
     signals = join_skewed(emails, trouble, "provider_email_id", "left").where(
         all_present("complained") | all_present("unsubscribed_at")
     )
-    reasons = {"complained": F.bool_or("complained"), "unsubscribed": F.count("unsubscribed_at") > 0}
+    reasons = {
+        "complained": F.bool_or("complained"), "unsubscribed": F.count("unsubscribed_at") > 0
+    }
     return signals.groupBy("user_id").agg(
         first_that_applies(reasons, otherwise="bounced").alias("reason"),
         F.min(F.least("trouble_at", "unsubscribed_at")).alias("suppressed_since"),
@@ -84,6 +86,13 @@ def suppression_list(queue: DataFrame, events: DataFrame, opt_outs: DataFrame) -
     )
 
 
+def emails_to_hold_back(queue: DataFrame, events: DataFrame, opt_outs: DataFrame) -> DataFrame:
+    """Emails still waiting to be sent to a user who is on the suppression list."""
+    unsent = queue.where(F.col("provider_email_id").isNull() & has_status(rules.OPEN_STATUSES))
+    held = join_skewed(unsent, suppression_list(queue, events, opt_outs), "user_id")
+    return held.select("id", "user_id", "category_id", "reason", "suppressed_since")
+
+
 def sends_after_opt_out(queue: DataFrame, opt_outs: DataFrame) -> DataFrame:
     """Every email sent to a user after that user first unsubscribed."""
     opted_out = (
@@ -100,6 +109,7 @@ def sends_after_opt_out(queue: DataFrame, opt_outs: DataFrame) -> DataFrame:
         "user_id",
         ["created_at", "id"],
         hot_keys(queue, "user_id"),
+        store_first=True,
         earlier=total_before(F.lit(1)),
     )
     return numbered.select(
@@ -135,6 +145,7 @@ def last_touch(opt_outs: DataFrame, queue: DataFrame) -> DataFrame:
         "user_id",
         ["at", "kind", "id", "message_id"],
         hot_keys(queue.select("user_id").union(linked.select("user_id")), "user_id"),
+        store_first=True,
         emails_before=total_before(is_email.cast("int")),
         last=last_before(F.when(is_email, F.struct("id", "category_id"))),
     ).where(~is_email)

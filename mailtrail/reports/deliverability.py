@@ -22,7 +22,14 @@ from mailtrail.operators.engagement import (
     with_opt_out_time,
 )
 from mailtrail.scale.joins import join_skewed
-from mailtrail.scale.sequences import along, exact_percentiles, hot_keys, last_before, next_after, total_before
+from mailtrail.scale.sequences import (
+    along,
+    exact_percentiles,
+    hot_keys,
+    last_before,
+    next_after,
+    total_before,
+)
 
 _FUNNEL_STEPS = {
     "delivered": [rules.DELIVERED, *rules.ENGAGED_STATUSES],
@@ -36,7 +43,9 @@ _LATENCY_STAGES = {"delivered": rules.DELIVERED, "opened": rules.OPENED, "clicke
 
 def delivery_funnel(queue: DataFrame, events: DataFrame, opt_outs: DataFrame) -> DataFrame:
     """Emails from sent to delivered, opened, clicked and unsubscribed, with all subtotals."""
-    emails = with_event_flags(with_opt_out_time(sent_emails(queue), opt_outs), events, **_FUNNEL_STEPS)
+    emails = with_event_flags(
+        with_opt_out_time(sent_emails(queue), opt_outs), events, **_FUNNEL_STEPS
+    )
     # The cube repeats its input four times, so it is given the finest totals and not the emails.
     finest = emails.groupBy(utc_month("created_at").alias("month"), "category_id").agg(
         F.count("*").alias("sent"),
@@ -60,7 +69,10 @@ def delivery_funnel(queue: DataFrame, events: DataFrame, opt_outs: DataFrame) ->
 def sender_reputation(queue: DataFrame, events: DataFrame) -> DataFrame:
     """Daily and trailing seven-day bounce and complaint rates, which mailbox providers judge by."""
     emails = with_event_flags(
-        sent_emails(queue, "created_at"), events, bounced=[rules.BOUNCED], complained=[rules.COMPLAINED]
+        sent_emails(queue, "created_at"),
+        events,
+        bounced=[rules.BOUNCED],
+        complained=[rules.COMPLAINED],
     )
     daily = emails.groupBy(utc_day("created_at").alias("day")).agg(
         F.count("*").alias("sent"),
@@ -68,7 +80,9 @@ def sender_reputation(queue: DataFrame, events: DataFrame) -> DataFrame:
         F.count_if("complained").alias("complained"),
     )
     week = Window.orderBy("day").rowsBetween(-6, 0)
-    sent, bounced, complained = (F.sum(name).over(week) for name in ("sent", "bounced", "complained"))
+    sent, bounced, complained = (
+        F.sum(name).over(week) for name in ("sent", "bounced", "complained")
+    )
     return with_every_day(daily).withColumns(
         {
             "sent_7d": sent,
@@ -169,6 +183,7 @@ def bounce_streaks(queue: DataFrame, events: DataFrame, least_bounces: int = 2)
         "user_id",
         ["created_at", "id"],
         hot_keys(queue, "user_id"),
+        store_first=True,
         arrivals=total_before((~bounced).cast("int")),
         next_id=next_after(F.col("id")),
     )

@@ -51,12 +51,14 @@ def user_profiles(queue: DataFrame, events: DataFrame) -> DataFrame:
     )
     profiles = materialize(profiles, "profiles")
 
-    # Only the distinct counts are ranked. With n emails there are fewer than sqrt(2n) + 1 of them.
+    # With n emails there are at most sqrt(2n) + 1 distinct counts: few enough to rank in one task
+    # and to broadcast, even for a trillion emails.
     users = F.col("count")
     below = F.sum(users).over(Window.orderBy("engaged")) - users
     tenths = F.call_function("div", below * 10, F.sum(users).over(Window.partitionBy()))
-    deciles = profiles.groupBy("engaged").count().select("engaged", (tenths + 1).cast("int").alias("decile"))
-    return join_skewed(profiles, deciles, "engaged").select(*profiles.columns, "decile")
+    histogram = profiles.groupBy("engaged").count()
+    deciles = histogram.select("engaged", (tenths + 1).cast("int").alias("decile"))
+    return profiles.join(F.broadcast(deciles), "engaged").select(*profiles.columns, "decile")
 
 
 def cohort_retention(queue: DataFrame, events: DataFrame) -> DataFrame:
@@ -70,7 +72,9 @@ def cohort_retention(queue: DataFrame, events: DataFrame) -> DataFrame:
     )
     last_month = utc_month(F.max("last_at").over(Window.partitionBy()))
     grid = cohorts.withColumn("months", _months_into_cohort(last_month)).select(
-        "cohort_month", F.explode(F.sequence(F.lit(0), "months")).alias("month_offset"), "cohort_users"
+        "cohort_month",
+        F.explode(F.sequence(F.lit(0), "months")).alias("month_offset"),
+        "cohort_users",
     )
     email_months = timed_events(events, rules.ENGAGED_STATUSES).select(
         "provider_email_id", utc_month("webhook_received_at").alias("month")
@@ -89,7 +93,7 @@ def cohort_retention(queue: DataFrame, events: DataFrame) -> DataFrame:
 def send_fatigue(
     queue: DataFrame, events: DataFrame, opt_outs: DataFrame, days: int = 7, top_pressure: int = 10
 ) -> DataFrame:
-    """Engagement, complaints and opt-outs by the number of emails the user got in the week before."""
+    """Engagement, complaints and opt-outs by how much mail the user got in the week before."""
     emails = with_event_flags(
         with_opt_out_time(sent_emails(queue, "user_id", "created_at"), opt_outs),
         events,
@@ -102,8 +106,8 @@ def send_fatigue(
         F.count_if("complained").alias("complained"),
         F.count("unsubscribed_at").alias("unsubscribed"),
     )
-    span = (-days * DAY, timedelta(0))
-    counted = count_nearby(sends, "user_id", "created_at", "emails", span, hot_keys(queue, "user_id"))
+    span, hot = (-days * DAY, timedelta(0)), hot_keys(queue, "user_id")
+    counted = count_nearby(sends, "user_id", "created_at", "emails", span, hot, store_first=True)
     pressure = F.least("nearby", F.lit(top_pressure)).cast("int").alias("pressure")
     totals = counted.groupBy(pressure).agg(
         *(F.sum(name).alias(name) for name in ("emails", "engaged", "complained", "unsubscribed"))
@@ -151,7 +155,9 @@ def best_send_hours(queue: DataFrame, events: DataFrame, least_reads: int = 3) -
     habits = materialize(habits, "reading-hours")
     commonest = F.min_by("hour", F.struct(-F.col("reads"), "hour"))
     overall = habits.groupBy("hour").agg(F.sum("reads").alias("reads")).agg(commonest).scalar()
-    users = habits.groupBy("user_id").agg(total("reads").alias("read_emails"), commonest.alias("own"))
+    users = habits.groupBy("user_id").agg(
+        total("reads").alias("read_emails"), commonest.alias("own")
+    )
     has_habit = F.col("read_emails") >= least_reads
     return users.select(
         "user_id",
@@ -166,7 +172,9 @@ def time_to_open(queue: DataFrame, events: DataFrame, as_of: datetime) -> DataFr
     time = F.col("webhook_received_at")
     past = events.where(time < instant(as_of))
     deliveries = (
-        timed_events(past, rules.DELIVERED).groupBy("provider_email_id").agg(F.min(time).alias("start"))
+        timed_events(past, rules.DELIVERED)
+        .groupBy("provider_email_id")
+        .agg(F.min(time).alias("start"))
     )
     first_opens = (
         join_skewed(timed_events(past, rules.ENGAGED_STATUSES), deliveries, "provider_email_id")

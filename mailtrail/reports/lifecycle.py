@@ -45,7 +45,9 @@ def email_timeline(queue: DataFrame, events: DataFrame, opt_outs: DataFrame) ->
             F.count_if(has_status(rules.CLICKED)).alias("clicks"),
         )
     )
-    emails = join_skewed(with_opt_out_time(queue, opt_outs), milestones, "provider_email_id", "left")
+    emails = join_skewed(
+        with_opt_out_time(queue, opt_outs), milestones, "provider_email_id", "left"
+    )
     counts = ["opens", "clicks"]
     return emails.select("id", *_MILESTONES, *counts, "unsubscribed_at").fillna(0, counts)
 
@@ -101,7 +103,8 @@ def status_transitions(events: DataFrame) -> DataFrame:
     ).where(all_present("previous"))
     duration = micros_between("previous.webhook_received_at", "webhook_received_at")
     return steps.groupBy(
-        F.col("previous.status_id").alias("from_status_id"), F.col("status_id").alias("to_status_id")
+        F.col("previous.status_id").alias("from_status_id"),
+        F.col("status_id").alias("to_status_id"),
     ).agg(
         F.count("*").alias("transitions"),
         F.count_distinct("provider_email_id").alias("emails"),

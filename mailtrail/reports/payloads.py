@@ -29,8 +29,9 @@ def domain_deliverability(deliveries: DataFrame, key: SigningKey) -> DataFrame:
         "hard_bounced": (kind == "bounced") & (DATA["bounce"]["type"].text == "Permanent"),
         "complained": kind == "complained",
     }
+    is_usable = (F.col("email_id") != "") & recipient.contains("@") & (F.col("domain") != "")
     return (
-        addressed.where((F.col("email_id") != "") & recipient.contains("@") & (F.col("domain") != ""))
+        addressed.where(is_usable)
         .groupBy("domain", "email_id")
         .agg(*(F.bool_or(signal).alias(name) for name, signal in signals.items()))
         .groupBy("domain")
@@ -71,7 +72,8 @@ def top_clicked_links(
 def linked_accounts(deliveries: DataFrame, key: SigningKey, queue: DataFrame) -> DataFrame:
     """Groups of accounts that chains of shared recipient addresses connect: likely one person."""
     recipients = accepted_webhooks(deliveries, key).select(
-        DATA["email_id"].string.alias("provider_email_id"), F.explode(DATA["to"].elements).alias("to")
+        DATA["email_id"].string.alias("provider_email_id"),
+        F.explode(DATA["to"].elements).alias("to"),
     )
     addresses = evaluate_once(recipients, address=F.lower(F.trim(Json("to").string))).drop("to")
     used = with_recipients(addresses.where(F.col("address").contains("@")).distinct(), queue)

@@ -3,16 +3,23 @@
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtrail import rules
 from mailtrail.functions.columns import all_present, first_that_applies, holds, total, translate
-from mailtrail.functions.times import HOUR, in_utc, instant, micros_between, whole_units
-from mailtrail.operators.campaign import has_regular_window
+from mailtrail.functions.times import HOUR, in_utc, instant, micros_between, utc_day, whole_units
+from mailtrail.operators.campaign import has_regular_window, qualifies
 from mailtrail.operators.engagement import has_status
 from mailtrail.operators.messages import message_events, resolve_status_ids
-from mailtrail.operators.reconcile import best_event_per_email, is_open, lookback_cutoff, rank_events
+from mailtrail.operators.reconcile import (
+    apply_best_events,
+    best_event_per_email,
+    is_open,
+    lookback_cutoff,
+    open_emails,
+    rank_events,
+)
 from mailtrail.operators.unsubscribe import stored_ids
 from mailtrail.operators.webhooks import without_type_prefix
 from mailtrail.scale.joins import flag_matches, join_skewed
@@ -40,31 +47,38 @@ def frozen_statuses(queue: DataFrame, events: DataFrame, as_of: datetime) -> Dat
     return behind.select("id", "status_id", "reason", "best_status_id", "best_event_at")
 
 
+def expiring_changes(queue: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
+    """The pending status changes by the day their email was created, oldest at risk first.
+
+    An email that leaves the lookback is never reconciled. `lost_by_then` is how many changes are
+    gone for good if no run reaches them before the lookback has moved past that day.
+    """
+    best = best_event_per_email(rank_events(events))
+    pending = apply_best_events(open_emails(queue, as_of), best, as_of).where("changed")
+    daily = pending.groupBy(utc_day("created_at").alias("created_day")).agg(
+        F.count("*").alias("changes"),
+        F.count_if(has_status([rules.COMPLAINED, rules.BOUNCED])).alias("bounces_and_complaints"),
+        F.count_if(qualifies()).alias("campaign_emails"),
+    )
+    return daily.withColumn("lost_by_then", F.sum("changes").over(Window.orderBy("created_day")))
+
+
 def orphan_events(events: DataFrame, queue: DataFrame) -> DataFrame:
     """Provider ids with events but no outbound email, which can never be reconciled."""
-    # One row per email and status is small, and keeps the set of statuses out of the big shuffle.
-    per_status = (
-        events.where(all_present("provider_email_id"))
-        .groupBy("provider_email_id", "status_id")
-        .agg(
-            F.count("*").alias("events"),
-            F.min("webhook_received_at").alias("first_at"),
-            F.max("webhook_received_at").alias("last_at"),
-        )
-    )
-    known = queue.select("provider_email_id").distinct()
     statuses = F.sort_array(F.collect_set("status_id")).cast("array<string>")
-    return (
-        join_skewed(per_status, known, "provider_email_id", "left_anti")
+    per_email = (
+        events.where(all_present("provider_email_id"))
         .groupBy("provider_email_id")
         .agg(
-            F.sum("events").alias("events"),
-            total(F.when(has_status(list(rules.PRIORITIES)), F.col("events"))).alias("ranked_events"),
+            F.count("*").alias("events"),
+            F.count_if(has_status(list(rules.PRIORITIES))).alias("ranked_events"),
             F.array_join(statuses, ",").alias("status_ids"),
-            F.min("first_at").alias("first_event_at"),
-            F.max("last_at").alias("last_event_at"),
+            F.min("webhook_received_at").alias("first_event_at"),
+            F.max("webhook_received_at").alias("last_event_at"),
         )
     )
+    known = queue.select("provider_email_id").distinct()
+    return per_email.join(known, "provider_email_id", "left_anti")
 
 
 def stuck_emails(
@@ -85,8 +99,8 @@ def stuck_emails(
         "no_events": F.col("delays").isNull(),
         "delayed": F.col("delays") > 0,
     }
-    stuck = join_skewed(waiting, seen, "provider_email_id", "left").where(~holds(F.col("outcomes") > 0))
-    return stuck.select(
+    paired = join_skewed(waiting, seen, "provider_email_id", "left")
+    return paired.where(~holds(F.col("outcomes") > 0)).select(
         "id",
         first_that_applies(causes, otherwise="no_outcome").alias("cause"),
         whole_units(micros_between(created, instant(as_of)), HOUR).alias("age_hours"),
@@ -113,7 +127,11 @@ def unmapped_event_types(messages: DataFrame, statuses: DataFrame) -> DataFrame:
 
 
 def integrity_report(
-    queue: DataFrame, events: DataFrame, members: DataFrame, opt_outs: DataFrame, statuses: DataFrame
+    queue: DataFrame,
+    events: DataFrame,
+    members: DataFrame,
+    opt_outs: DataFrame,
+    statuses: DataFrame,
 ) -> DataFrame:
     """Counts of rows that break the assumptions that the update jobs silently make."""
     event_time = F.col("webhook_received_at")
@@ -130,12 +148,16 @@ def integrity_report(
         _shared_value_check(queue, "queue_shared_message_id", F.lower("message_id")),
         _row_checks(
             _flag_known_status(events, statuses),
-            events_incomplete=~all_present("provider_email_id", "webhook_received_at", "created_at"),
+            events_incomplete=~all_present(
+                "provider_email_id", "webhook_received_at", "created_at"
+            ),
             events_unknown_status=~F.col("known"),
             events_from_future=event_time > F.col("created_at"),
         ),
         _shared_value_check(members, "members_shared_user", F.col("user_id")),
-        _row_checks(members, members_bad_window=all_present("email_sent_at") & ~has_regular_window()),
+        _row_checks(
+            members, members_bad_window=all_present("email_sent_at") & ~has_regular_window()
+        ),
         _row_checks(linked, opt_outs_unknown_message=F.col("known").isNull()),
     ]
     return reduce(DataFrame.unionByName, checks)

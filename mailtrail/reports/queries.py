@@ -64,6 +64,12 @@ def frozen_status_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.frozen_statuses(data.queue, data.events, data.as_of)
 
 
+def expiring_status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending status changes in the order in which they will drop out of the lookback."""
+    data = Dataset(spark, folder)
+    return quality.expiring_changes(data.queue, data.events, data.as_of)
+
+
 def orphan_events(spark: SparkSession, folder: str) -> DataFrame:
     """Provider ids that have events but no outbound email."""
     data = Dataset(spark, folder)
@@ -103,6 +109,12 @@ def suppression_list(spark: SparkSession, folder: str) -> DataFrame:
     return data.publish("suppression_list", users)
 
 
+def emails_to_hold_back(spark: SparkSession, folder: str) -> DataFrame:
+    """Unsent emails to users who should get no more mail."""
+    data = Dataset(spark, folder)
+    return compliance.emails_to_hold_back(data.queue, data.events, data.opt_outs)
+
+
 def sends_after_opt_out(spark: SparkSession, folder: str) -> DataFrame:
     """Emails sent to users who had already unsubscribed."""
     data = Dataset(spark, folder)

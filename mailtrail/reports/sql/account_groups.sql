@@ -7,7 +7,8 @@ WITH RECURSIVE holdings AS (
     JOIN email_queue USING (provider_email_id)
     WHERE user_id IS NOT NULL AND json_type(recipient) = 'VARCHAR' AND contains(address, '@')
 ), links AS (
-    SELECT DISTINCT a.user_id AS one, b.user_id AS other FROM holdings a JOIN holdings b USING (address)
+    SELECT DISTINCT a.user_id AS one, b.user_id AS other
+    FROM holdings a JOIN holdings b USING (address)
 ), reached AS (
     SELECT DISTINCT user_id, user_id AS one FROM email_queue WHERE user_id IS NOT NULL
     UNION
@@ -16,5 +17,6 @@ WITH RECURSIVE holdings AS (
     SELECT user_id, min(one) AS group_id FROM reached GROUP BY user_id
 )
 SELECT * FROM grouped JOIN (
-    SELECT group_id, count(DISTINCT user_id) AS group_users, count(DISTINCT address) AS group_addresses
+    SELECT group_id, count(DISTINCT user_id) AS group_users, count(DISTINCT address)
+        AS group_addresses
     FROM grouped LEFT JOIN holdings USING (user_id) GROUP BY group_id) USING (group_id)

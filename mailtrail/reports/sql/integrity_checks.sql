@@ -6,7 +6,8 @@ SELECT 'queue_unknown_status', count(*), count(*) - count(s.id)
 FROM email_queue LEFT JOIN email_statuses s ON s.id = status_id
 UNION ALL
 SELECT 'queue_shared_provider_id', count(*), count(*) FILTER (uses > 1)
-FROM (SELECT count(provider_email_id) OVER (PARTITION BY provider_email_id) AS uses FROM email_queue)
+FROM (SELECT count(provider_email_id) OVER (PARTITION BY provider_email_id) AS uses
+FROM email_queue)
 UNION ALL
 SELECT 'queue_shared_message_id', count(*), count(*) FILTER (uses > 1)
 FROM (SELECT count(message_id) OVER (PARTITION BY lower(message_id)) AS uses FROM email_queue)
@@ -30,5 +31,6 @@ SELECT 'members_bad_window', count(*), count(email_sent_at) FILTER (
 FROM campaign_members
 UNION ALL
 SELECT 'opt_outs_unknown_message', count(*),
-    count(*) FILTER (NOT EXISTS (FROM email_queue q WHERE lower(q.message_id) = lower(u.message_id)))
+    count(*) FILTER (NOT EXISTS (FROM email_queue q
+        WHERE lower(q.message_id) = lower(u.message_id)))
 FROM unsubscribes u

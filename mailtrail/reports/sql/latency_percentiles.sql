@@ -10,5 +10,6 @@ WITH latencies AS (
     FROM latencies GROUP BY ALL
 )
 SELECT category_id, stage, emails, sorted[(50 * emails + 99) // 100] AS p50_seconds,
-    sorted[(90 * emails + 99) // 100] AS p90_seconds, sorted[(99 * emails + 99) // 100] AS p99_seconds
+    sorted[(90 * emails + 99) // 100] AS p90_seconds,
+    sorted[(99 * emails + 99) // 100] AS p99_seconds
 FROM listed

@@ -1,5 +1,6 @@
 WITH emails AS (
-    SELECT user_id, provider_email_id, date_trunc('month', created_at)::DATE AS month FROM email_queue
+    SELECT user_id, provider_email_id, date_trunc('month', created_at)::DATE AS month
+    FROM email_queue
     WHERE user_id IS NOT NULL AND provider_email_id IS NOT NULL AND created_at IS NOT NULL
 ), grid AS (
     SELECT user_id, cohort_month,

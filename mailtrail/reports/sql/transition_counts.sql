@@ -1,7 +1,9 @@
 WITH once AS (
-    SELECT provider_email_id, status_id, epoch_us(webhook_received_at) AS t, min(created_at) AS stored
+    SELECT provider_email_id, status_id, epoch_us(webhook_received_at) AS t, min(created_at)
+        AS stored
     FROM email_events
-    WHERE provider_email_id IS NOT NULL AND status_id IS NOT NULL AND webhook_received_at IS NOT NULL
+    WHERE provider_email_id IS NOT NULL AND status_id IS NOT NULL
+        AND webhook_received_at IS NOT NULL
     GROUP BY ALL
 ), steps AS (
     SELECT provider_email_id, lag(status_id) OVER life AS from_status_id, status_id AS to_status_id,

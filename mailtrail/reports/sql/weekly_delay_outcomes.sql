@@ -5,7 +5,8 @@ WITH delays AS (
     WHERE status_id = 5 AND provider_email_id IS NOT NULL AND webhook_received_at IS NOT NULL
     GROUP BY ALL
 ), ended AS (
-    SELECT began, notices, status_id, (epoch_us(webhook_received_at) - epoch_us(began)) / 1e6 AS took
+    SELECT began, notices, status_id, (epoch_us(webhook_received_at) - epoch_us(began)) / 1e6
+        AS took
     FROM delays d LEFT JOIN email_events e ON e.provider_email_id = d.provider_email_id
         AND status_id IN (4, 7) AND webhook_received_at >= began
     QUALIFY row_number() OVER (

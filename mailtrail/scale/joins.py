@@ -35,6 +35,6 @@ def narrow_if_cheap(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     Otherwise all rows are returned: shuffling them just to filter would cost more than the
     grouping that follows. Callers must therefore still join with `wanted` afterwards.
     """
-    keys = wanted.select(key)
+    keys = wanted.select(key).where(F.col(key).isNotNull())
     size = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_ENTRY)).first()[0] or 0
     return rows.join(F.broadcast(keys), key, "left_semi") if size <= BROADCAST_BYTES else rows

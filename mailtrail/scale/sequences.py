@@ -98,23 +98,37 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 
 def along(
-    rows: DataFrame, keys: str | Sequence[str], order: Sequence[str], hot: list, **measures: Measure
+    rows: DataFrame,
+    keys: str | Sequence[str],
+    order: Sequence[str],
+    hot: list,
+    store_first: bool = False,
+    **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, taken along each key's rows in ascending `order`.
 
     `order` must tell a key's rows apart. `hot` lists the values of the first key to split, as
-    `hot_keys` gives them.
+    `hot_keys` gives them. Hot and ordinary rows are selected separately, so pass `store_first` if
+    the rows come out of a join or are otherwise costly to compute twice.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if not hot:
         return _windowed(rows, keys, order, measures)
+    if store_first:
+        rows = materialize(rows, "rows-to-order")
     is_hot = _is_among(F.col(keys[0]), hot)
-    ordinary = _windowed(rows.where(~is_hot), keys, order, measures)
+    ordinary = _windowed(rows.where(~holds(is_hot)), keys, order, measures)
     return ordinary.unionByName(_in_blocks(rows.where(is_hot), keys, order, measures))
 
 
 def count_nearby(
-    moments: DataFrame, key: str, time: str, weight: str, span: tuple[timedelta, timedelta], hot: list
+    moments: DataFrame,
+    key: str,
+    time: str,
+    weight: str,
+    span: tuple[timedelta, timedelta],
+    hot: list,
+    store_first: bool = False,
 ) -> DataFrame:
     """Add `nearby`: the key's total weight from `time + span[0]` up to, not at, `time + span[1]`.
 
@@ -142,19 +156,24 @@ def exact_percentiles(
     """
     counts = rows.groupBy(*keys, value).count()
     counts = materialize(counts, "value-counts")
-    ranked = along(counts, keys, [value], hot_keys(counts, keys[0]), below=total_before(F.col("count")))
+    ranked = along(
+        counts, keys, [value], hot_keys(counts, keys[0]), below=total_before(F.col("count"))
+    )
     # A struct of the keys lets a group with a null key find its size too.
     group = F.struct(*keys).alias("_group")
     sizes = counts.groupBy(group).agg(F.sum("count").alias("rows"))
     sized = join_skewed(ranked.select("*", group), sizes, "_group")
     reached = (F.col("below") + F.col("count")) * 100
     return sized.groupBy(*keys, "rows").agg(
-        *(F.min(F.when(reached >= F.col("rows") * p, F.col(value))).alias(f"p{p}") for p in percents)
+        *(
+            F.min(F.when(reached >= F.col("rows") * p, F.col(value))).alias(f"p{p}")
+            for p in percents
+        )
     )
 
 
 def _is_among(key: Column, values: list) -> Column:
-    listed = holds(key.isin([value for value in values if value is not None]))
+    listed = key.isin([value for value in values if value is not None])
     return listed | key.isNull() if None in values else listed
 
 

@@ -45,5 +45,8 @@ def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Recording the Python call site of every column operation costs several JVM calls each.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     return configure(builder.getOrCreate())

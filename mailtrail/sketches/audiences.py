@@ -27,7 +27,9 @@ def daily_reach_sketches(queue: DataFrame, events: DataFrame) -> DataFrame:
 def rolling_reach(sketches: DataFrame) -> DataFrame:
     """Daily, weekly and monthly engaged users, from the daily sketches alone."""
     age = F.col("age")
-    spread = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(_REACH_DAYS) - 1))))
+    spread = sketches.withColumn(
+        "age", F.explode(F.sequence(F.lit(0), F.lit(max(_REACH_DAYS) - 1)))
+    )
     unions = {days: F.hll_union_agg(F.when(age < days, F.col("sketch"))) for days in _REACH_DAYS}
     reach = spread.groupBy(F.date_add("day", age).alias("day")).agg(
         F.min(age).alias("age"),
@@ -37,7 +39,7 @@ def rolling_reach(sketches: DataFrame) -> DataFrame:
 
 
 def store_rolling_reach(queue: DataFrame, events: DataFrame, output: str) -> DataFrame:
-    """Store a mergeable sketch of each day's engaged users, and estimate rolling reach from them."""
+    """Store a mergeable sketch of each day's engaged users, and estimate reach from them."""
     table = Store(queue.sparkSession, output).versioned("reach_sketches")
     return rolling_reach(table.publish(daily_reach_sketches(queue, events)))
 

@@ -36,7 +36,8 @@ def probe_screen(rows: DataFrame, screen: DataFrame) -> DataFrame:
 
 def screen_requests(queue: DataFrame, requests: DataFrame, output: str) -> DataFrame:
     """Store a compact screen of all known message ids, and try each requested id against it."""
-    screen = Store(queue.sparkSession, output).versioned("message_screen").publish(build_screen(queue))
+    table = Store(queue.sparkSession, output).versioned("message_screen")
+    screen = table.publish(build_screen(queue))
     asked = (
         requested_ids(requests)
         .where(all_present("valid_id"))

@@ -10,7 +10,7 @@ _LAG_PERCENTS = (50, 95, 99)
 
 
 def ingest_lag(events: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Daily percentiles of the time from an event to its storage, to reveal backlogs and outages."""
+    """Daily percentiles of the time from an event to its storage, to show backlogs and outages."""
     lag = micros_between("webhook_received_at", "created_at")
     shares = [percent / 100 for percent in _LAG_PERCENTS]
     daily = (

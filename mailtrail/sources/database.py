@@ -24,7 +24,7 @@ _ROWS_PER_ROUND_TRIP = 10_000
 
 @dataclass(frozen=True)
 class Database:
-    """Connection settings. `column_names` lists the columns that are not just our name in camel case."""
+    """Connection settings. `column_names` gives the names that are not ours in camel case."""
 
     url: str = field(repr=False)
     user: str | None = None

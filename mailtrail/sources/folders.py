@@ -35,7 +35,9 @@ class Folder:
     def rename(self, child: str, new_name: str) -> None:
         """Give a child a name that is not in use yet."""
         if self.has(new_name) or not self._files.rename(self._child(child), self._child(new_name)):
-            raise OSError(f"could not publish {self.path}/{new_name}; is another job writing there?")
+            raise OSError(
+                f"could not publish {self.path}/{new_name}; is another job writing there?"
+            )
 
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)

@@ -14,18 +14,19 @@ from mailtrail.plans.opt_outs import run_unsubscribe_processing
 from mailtrail.plans.results import summary_table
 from mailtrail.sources.readers import read_messages, read_table
 from mailtrail.sources.store import Store
-from mailtrail.streaming.runner import Stream, batch_time, first_sightings, start
+from mailtrail.streaming.runner import Stream, batch_time, first_sightings, start_stream
 
 
 def stream_webhook_intake(
     deliveries: Stream, key: SigningKey, output: str, every_seconds: int | None = None
 ) -> StreamingQuery:
     """Authenticate callbacks as they arrive, and publish each accepted one's message once."""
+    store = Store(deliveries.sparkSession, output)
 
     def publish(batch: DataFrame, label: str) -> None:
         run_webhook_intake(batch, key, output, label)
 
-    return start(deliveries, Store(deliveries.sparkSession, output), "intake", publish, every_seconds)
+    return start_stream(deliveries, store, "intake", publish, every_seconds)
 
 
 def stream_webhook_archive(
@@ -40,7 +41,7 @@ def stream_webhook_archive(
         store.appended("webhook_archive").append(by_day, label, partition_by=["received_day"])
 
     dated = deliveries.withColumn("received_day", utc_day("received_at"))
-    return start(dated, store, "archive", load, every_seconds)
+    return start_stream(dated, store, "archive", load, every_seconds)
 
 
 def stream_event_ingest(
@@ -63,7 +64,7 @@ def stream_event_ingest(
         counts = summary_table(store.spark, columns, [result.summary])
         store.appended("ingest_counts").append(counts, label)
 
-    return start(messages, store, "ingest", ingest, every_seconds)
+    return start_stream(messages, store, "ingest", ingest, every_seconds)
 
 
 def stream_webhooks_to_log(
@@ -99,7 +100,9 @@ def stream_distinct_events(
         ["provider_email_id", "event_type", "webhook_received_at"],
     )
     table = store.appended("distinct_events")
-    return start(events, store, "distinct-events", table.append, every_seconds, stateful=True)
+    return start_stream(
+        events, store, "distinct-events", table.append, every_seconds, stateful=True
+    )
 
 
 def stream_unsubscribes(
@@ -121,4 +124,4 @@ def stream_unsubscribes(
         queue = read_table(store.spark, "email_queue", queue_path)
         run_unsubscribe_processing(batch, queue, opt_outs, output, batch_time(as_of), label)
 
-    return start(requests, store, "unsubscribes", record, every_seconds)
+    return start_stream(requests, store, "unsubscribes", record, every_seconds)

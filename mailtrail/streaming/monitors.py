@@ -8,17 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mailtrail import rules
 from mailtrail.functions.times import HOUR, MINUTE, instant, period_number, period_start, shifted
-from mailtrail.operators.deadlines import (
-    event_spans,
-    match_timely_events,
-    merge_spans,
-    watch_emails,
-)
+from mailtrail.operators.deadlines import event_spans, match_timely_events, watch_emails
 from mailtrail.operators.engagement import has_status, timed_events
 from mailtrail.operators.messages import EVENT_KEY
 from mailtrail.plans.results import cached
 from mailtrail.sources.store import Store
-from mailtrail.streaming.runner import Stream, first_sightings, start
+from mailtrail.streaming.runner import Stream, first_sightings, start_stream
 
 
 def stream_hourly_counts(
@@ -37,7 +32,7 @@ def stream_hourly_counts(
         )
     )
     table = store.versioned("hourly_event_counts")
-    return start(counts, store, "hourly-counts", table.upsert, every_seconds, stateful=True)
+    return start_stream(counts, store, "hourly-counts", table.upsert, every_seconds, stateful=True)
 
 
 def stream_bounce_alerts(
@@ -65,7 +60,7 @@ def stream_bounce_alerts(
         table.upsert(counts.withColumns({"bounce_share": bounced / both, "alert": alert}), label)
 
     outcomes = first_sightings(timed_events(events, [rules.DELIVERED, rules.BOUNCED]), EVENT_KEY)
-    return start(outcomes, store, "bounce-alerts", add, every_seconds, stateful=True)
+    return start_stream(outcomes, store, "bounce-alerts", add, every_seconds, stateful=True)
 
 
 def stream_delivery_timeouts(
@@ -91,18 +86,19 @@ def stream_delivery_timeouts(
             new_spans = kept_spans.append(event_spans(batch.where(~is_email), timeout), label)
             emails = batch.where(is_email).select(*watched.columns)
             first, last = emails.agg(
-                F.min(period_number("created_at", timeout)), F.max(period_number("deadline", timeout))
+                F.min(period_number("created_at", timeout)),
+                F.max(period_number("deadline", timeout)),
             ).first()
             in_reach = kept_spans.read().where(F.col("period").between(first, last))
-            judged = match_timely_events(emails, merge_spans(in_reach), timeout).where(~answered)
+            judged = match_timely_events(emails, in_reach, timeout).where(~answered)
             if unanswered.exists():
-                waiting = match_timely_events(unanswered.read(), new_spans, timeout)
+                waiting = match_timely_events(unanswered.read(), new_spans, timeout, "inner")
                 judged = judged.unionByName(waiting.where("changed"))
             unanswered.upsert(judged.drop("changed"), label, remove_where="answered")
 
     relevant = timed_events(events, list(rules.PRIORITIES))
     both = watched.unionByName(relevant, allowMissingColumns=True)
-    return start(both, store, "delivery-timeouts", match, every_seconds)
+    return start_stream(both, store, "delivery-timeouts", match, every_seconds)
 
 
 def timed_out_emails(store: Store, as_of: datetime) -> DataFrame:

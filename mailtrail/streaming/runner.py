@@ -1,6 +1,5 @@
 """What all streams share: checkpoints, triggers, state settings and replay-safe batches."""
 
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from datetime import UTC, datetime
@@ -27,7 +26,7 @@ _STATE_DEFAULTS = {
 }
 
 
-def start(
+def start_stream(
     rows: Stream,
     store: Store,
     name: str,
@@ -41,11 +40,14 @@ def start(
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        with _in_session(batch, store.spark) as moved:
-            with _read_in_full(moved) if stateful else nullcontext(moved) as ready:
-                handle(ready, f"{name}-{number:09d}")
-
-    pace = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
+        batch = _in_session(batch, store.spark)
+        with _read_in_full(batch) if stateful else nullcontext(batch) as ready:
+            handle(ready, f"{name}-{number:09d}")
+
+    if every_seconds:
+        pace = {"processingTime": f"{every_seconds} seconds"}
+    else:
+        pace = {"availableNow": True}
     writer = (
         rows.writeStream.outputMode("update" if stateful else "append")
         .option("checkpointLocation", store.checkpoint(name))
@@ -75,21 +77,19 @@ def batch_time(as_of: datetime | None) -> datetime:
     return as_of or datetime.now(UTC)
 
 
-@contextmanager
-def _in_session(batch: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Move a batch out of the stream's private session, where adaptive execution may be off."""
-    view = f"batch_{uuid.uuid4().hex}"
-    batch.createGlobalTempView(view)
-    try:
-        yield spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
+def _in_session(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """Move a batch out of the stream's private session, where adaptive execution may be off.
+
+    A union belongs to the session of its first part, and an empty part is optimized away.
+    """
+    blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in batch.schema]
+    return spark.range(1).select(*blanks).limit(0).union(batch)
 
 
 @contextmanager
 def _read_in_full(batch: DataFrame) -> Iterator[DataFrame]:
     """State is committed by reading the whole batch once, which a replayed handler would not do."""
-    # Coalescing forgets the batch's sort order, with which Spark 4.1 fails to cache a view.
+    # Coalescing forgets the sort order of an aggregated batch, which Spark 4.1 fails to cache.
     with cached(batch.coalesce(shuffle_partitions(batch.sparkSession))) as rows:
         rows.count()
         yield rows

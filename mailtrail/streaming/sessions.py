@@ -12,7 +12,7 @@ from mailtrail.operators.sessions import SESSION_GAP, sessionize
 from mailtrail.plans.results import cached
 from mailtrail.scale.joins import join_skewed, narrow_if_cheap
 from mailtrail.sources.store import Store
-from mailtrail.streaming.runner import Stream, first_sightings, start
+from mailtrail.streaming.runner import Stream, first_sightings, start_stream
 
 
 def stream_engagement_sessions(
@@ -40,7 +40,7 @@ def stream_engagement_sessions(
             sessions.upsert(absorbed, label, remove_where="absorbed")
 
     fresh = first_sightings(timed_events(events, rules.ENGAGED_STATUSES), EVENT_KEY)
-    return start(fresh, store, "sessions", update, every_seconds, stateful=True)
+    return start_stream(fresh, store, "sessions", update, every_seconds, stateful=True)
 
 
 def _reach(moments: DataFrame) -> DataFrame:

@@ -14,17 +14,17 @@ from mailtrail.operators.reconcile import (
     rank_events,
 )
 from mailtrail.sources.store import Store
-from mailtrail.streaming.runner import Stream, batch_time, start
+from mailtrail.streaming.runner import Stream, batch_time, start_stream
 
 
 def stream_best_statuses(
     events: Stream, output: str, every_seconds: int | None = None
 ) -> StreamingQuery:
-    """Keep `best_statuses` current: each email's highest-priority event. No status is final here."""
+    """Keep `best_statuses` current: each email's highest-priority event. None is final."""
     store = Store(events.sparkSession, output)
     best = best_event_per_email(rank_events(events))
     table = store.versioned("best_statuses")
-    return start(best, store, "best-statuses", table.upsert, every_seconds, stateful=True)
+    return start_stream(best, store, "best-statuses", table.upsert, every_seconds, stateful=True)
 
 
 def stream_status_reconciliation(
@@ -48,7 +48,7 @@ def stream_status_reconciliation(
         store.queue.upsert(updated.where("changed").drop("changed"), label)
 
     best = best_event_per_email(rank_events(events))
-    return start(best, store, "reconciliation", reconcile, every_seconds, stateful=True)
+    return start_stream(best, store, "reconciliation", reconcile, every_seconds, stateful=True)
 
 
 def stream_campaign_attribution(
@@ -71,4 +71,4 @@ def stream_campaign_attribution(
     emails = queue.where(qualifies()).select(
         "user_id", "category_id", "status_id", "last_email_sent_at"
     )
-    return start(emails, store, "attribution", stamp, every_seconds)
+    return start_stream(emails, store, "attribution", stamp, every_seconds)

@@ -99,7 +99,7 @@ class _Maker(random.Random):
         provider = self.skewed(270)
         return {
             "provider_email_id": self.sometimes(f"e{provider}", [None, "", "e1 "], 0.05),
-            "status_id": self.choice([3, 4, 4, 4, 5, 5, 6, 7, 7, 8, 9, 9, 10, None]),
+            "status_id": self.choice([3, 4, 4, 4, 5, 5, 6, 7, 7, 8, 9, 9, 10, 2**40, None]),
             "webhook_received_at": self.or_null(self.time(provider)),
             "created_at": self.or_null(self.time(provider)),
             "updated_at": self.time(),
@@ -131,7 +131,9 @@ class _Maker(random.Random):
 
     def spoiled(self, body: str, repeated_key: str) -> str | None:
         damage = [body + " x", body + "]", body[:-3], f"{body},{body}", f"\n {body}\t"]
-        repeats = [f'{{"{repeated_key}":"first",{body[1:]}', f'{body[:-1]},"{repeated_key}":"last"}}']
+        repeats = [
+            f'{{"{repeated_key}":"first",{body[1:]}', f'{body[:-1]},"{repeated_key}":"last"}}'
+        ]
         return self.sometimes(body, _BROKEN_JSON + damage + repeats, 0.15)
 
     def delivery(self, number: int) -> dict:
@@ -178,7 +180,9 @@ class _Maker(random.Random):
 
     def message(self, number: int) -> dict:
         received_at = self.time() + number * SECOND
-        return {"record_id": f"r{self.skewed(200)}", "received_at": received_at, "body": self.body()}
+        return {
+            "record_id": f"r{self.skewed(200)}", "received_at": received_at, "body": self.body()
+        }
 
     def batch(self, number: int) -> dict:
         records = [

@@ -1,4 +1,4 @@
-"""Building small tables by hand. All keys, ids, addresses and broken texts are made up for tests."""
+"""Small hand-built tables. All keys, ids, addresses and broken texts are made up for tests."""
 
 import base64
 import hashlib

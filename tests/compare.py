@@ -1,8 +1,6 @@
 """Comparing Spark results with DuckDB results and with each other."""
 
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -29,9 +27,8 @@ def run_sql(folder: str, statement: str) -> pa.Table:
 
 
 def plan_text(df: DataFrame, mode: str = "formatted") -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain(mode)
-    return printed.getvalue()
+    """What `explain` prints."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
 
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:

@@ -39,6 +39,11 @@ def empty_data(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def medium_data(sample_data) -> str:
+    return str(sample_data / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def large_data(sample_data) -> str:
     return str(sample_data / "sf0.1")

@@ -76,12 +76,14 @@ SPECS = {
     report_queries.top_clicked_links: "top_links",
     report_queries.linked_accounts: "account_groups",
     report_queries.frozen_status_audit: "frozen_statuses",
+    report_queries.expiring_status_changes: "expiring_changes",
     report_queries.orphan_events: "orphan_events",
     report_queries.stuck_emails: "stuck_emails",
     report_queries.unmapped_event_types: "unmapped_types",
     report_queries.table_integrity_report: "integrity_checks",
     report_queries.lost_opt_out_recovery: "lost_opt_outs",
     report_queries.suppression_list: "suppressed_users",
+    report_queries.emails_to_hold_back: "held_back_emails",
     report_queries.sends_after_opt_out: "sends_after_opt_out",
     report_queries.unsubscribe_last_touch: "last_touches",
     report_queries.campaign_stamp_audit: "stamp_states",

@@ -21,8 +21,8 @@ from tests.compare import assert_same, plan_text, rows
 
 
 @pytest.fixture
-def database(spark, tmp_path):
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+def database(spark):
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     return Database(url, connections=3, column_names={"user_id": "accountRef"})
 
@@ -55,7 +55,9 @@ def machine_zone(spark, name):
 
 
 @pytest.mark.parametrize("time_type", ["BIGINT", "TIMESTAMP"])
-def test_import_and_write_back_equal_the_file_jobs(spark, awkward_data, database, output, time_type):
+def test_import_and_write_back_equal_the_file_jobs(
+    spark, awkward_data, database, output, time_type
+):
     data = Dataset(spark, awkward_data)
     load(database, data.queue, time_type)
     imported = database_sync.run_open_email_import(spark, database, "queue", output, AS_OF)
@@ -93,7 +95,9 @@ def test_one_refused_change_undoes_all(spark, database):
 
 def test_rows_changed_meanwhile_are_left_and_rows_staged_twice_count_once(spark, database):
     stored = load(database, table(spark, "email_queue", [email(1, 3), email(2, 9)]))
-    changes = spark.sql("SELECT * FROM VALUES (1, 3, 4), (1, 3, 4), (2, 3, 4) t(id, was, status_id)")
+    changes = spark.sql(
+        "SELECT * FROM VALUES (1, 3, 4), (1, 3, 4), (2, 3, 4) t(id, was, status_id)"
+    )
     assert stored.update(changes, key="id", expecting={"status_id": "was"}) == 1
     assert rows(stored.read(), "id", "status_id") == [(1, 4), (2, 9)]
 
@@ -114,4 +118,6 @@ def test_settings_come_from_the_session_and_the_password_is_not_shown(spark, mon
     with settings(spark, {SETTINGS_PREFIX + name: value for name, value in given.items()}):
         database = Database.from_settings(spark)
     assert database.options()["password"] == "made-up-password" not in repr(database)
-    assert [database.column(name) for name in ("user_id", "status_id")] == ["accountRef", "statusId"]
+    assert [
+        database.column(name) for name in ("user_id", "status_id")
+    ] == ["accountRef", "statusId"]

@@ -24,7 +24,9 @@ json_values = st.recursive(
     max_leaves=5,
 )
 json_debris = st.text('{}[],:"\\ 01.-eE\n', max_size=4)
-nearly_json = st.builds(lambda a, v, b: a + json.dumps(v) + b, json_debris, json_values, json_debris)
+nearly_json = st.builds(
+    lambda a, v, b: a + json.dumps(v) + b, json_debris, json_values, json_debris
+)
 
 
 def texts(spark, values):
@@ -90,7 +92,9 @@ def test_calendar_units_are_utc_and_round_down_in_any_session_zone(spark):
     units = [times.utc_day, times.utc_week, times.utc_month, times.utc_hour]
     with builders.settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         row = column(spark.range(1), F.struct(*(u(moment) for u in units), over_a_clock_change))[0]
-    expected = [date(1969, 12, 31), date(1969, 12, 29), date(1969, 12, 1), 23, at("2024-03-15 12:00")]
+    expected = [
+        date(1969, 12, 31), date(1969, 12, 29), date(1969, 12, 1), 23, at("2024-03-15 12:00")
+    ]
     assert list(row.values()) == expected
 
 

@@ -59,14 +59,20 @@ def test_repeats_are_logged_but_a_repeated_run_is_not(spark, statuses, output):
 
 def test_on_request_one_bad_time_fails_the_run_and_nothing_is_logged(spark, statuses, output):
     with pytest.raises(Exception, match="unreadable event time in record r01"):
-        run_event_ingest(feed(spark, GOOD, BAD_TIME), statuses, output, AS_OF, fail_on_bad_time=True)
+        run_event_ingest(
+            feed(spark, GOOD, BAD_TIME), statuses, output, AS_OF, fail_on_bad_time=True
+        )
     assert Store(spark, output).events.read().isEmpty()
 
 
 def test_a_rolled_back_batch_logs_nothing_and_spares_the_others(spark, statuses, output):
     contents = [[], ["{"], [message_body("lost"), BAD_TIME], [GOOD, message_body(kind="new"), "{}"]]
     batches = [
-        {"batch_id": n, "received_at": T1, "records": [{"record_id": "r", "body": b} for b in bodies]}
+        {
+            "batch_id": n,
+            "received_at": T1,
+            "records": [{"record_id": "r", "body": b} for b in bodies],
+        }
         for n, bodies in enumerate(contents)
     ]
     result = run_batch_ingest(table(spark, "message_batches", batches), statuses, output, AS_OF)

@@ -32,8 +32,8 @@ ORDER BY id
 
 
 @pytest.fixture(scope="module")
-def data(spark, sample_data):
-    return Dataset(spark, str(sample_data / "sf0.01"))
+def data(spark, medium_data):
+    return Dataset(spark, medium_data)
 
 
 def auc(labels, scores):
@@ -79,7 +79,9 @@ def test_email_scores_ignore_the_future_and_survive_saving(data, tmp_path):
     everything = data.events, data.opt_outs
     known = [before(rows_of_table, "created_at", JANUARY) for rows_of_table in everything]
     full, blind = (
-        in_order(email_scores.unsubscribe_risk(data.queue, *given, JANUARY, f"{tmp_path}/{n}"), "id")
+        in_order(
+            email_scores.unsubscribe_risk(data.queue, *given, JANUARY, f"{tmp_path}/{n}"), "id"
+        )
         for n, given in enumerate([everything, known])
     )
     reloaded = in_order(email_scores.score_emails(data.queue, f"{tmp_path}/0"), "id")
@@ -103,7 +105,9 @@ def test_lapse_scores_beat_recency(spark, large_data):
 def test_user_models_and_the_forecast_ignore_the_future(data):
     def predictions(events):
         return [
-            user_scores.lapse_risk(data.queue, events, DECEMBER).select("user_id", F.round("score", 8)),
+            user_scores.lapse_risk(data.queue, events, DECEMBER).select(
+                "user_id", F.round("score", 8)
+            ),
             recommendations.recommend_categories(data.queue, events, DECEMBER),
             forecast.volume_forecast(events, DECEMBER).drop("actual"),
         ]
@@ -203,7 +207,9 @@ def test_the_forecast_beats_the_recent_mean(spark, large_data, output):
     statement = "SELECT status_id, webhook_received_at::DATE FROM email_events"
     volumes = Counter(rows(run_sql(large_data, statement)))
     days = [(DECEMBER + offset * DAY).date() for offset in range(-28, 28)]
-    means = {status: np.mean([volumes[status, day] for day in days[:28]]) for status in range(4, 10)}
+    means = {
+        status: np.mean([volumes[status, day] for day in days[:28]]) for status in range(4, 10)
+    }
     expected = [(status, day, volumes[status, day]) for status in means for day in days[28:]]
     assert rows(result.rows, "status_id", "day", "actual") == expected
     baseline_error = sum(abs(actual - means[status]) for status, _, actual in expected)

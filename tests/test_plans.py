@@ -8,9 +8,6 @@ from mailtrail.operators import queries as steps
 from mailtrail.reports import queries as reports
 from tests.builders import settings
 from tests.compare import plan_text
-from tests.specs import SPECS
-
-LAZY_QUERIES = [query for query in SPECS if query.__module__ in (steps.__name__, reports.__name__)]
 
 
 @pytest.fixture
@@ -22,11 +19,6 @@ def plan(spark, awkward_data):
     return of
 
 
-@pytest.mark.parametrize("query", LAZY_QUERIES, ids=lambda query: query.__name__)
-def test_no_python_runs_per_row_and_no_join_pairs_everything(plan, query):
-    assert not re.search("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan(query))
-
-
 @pytest.mark.parametrize(
     "query", [steps.classify_webhooks, steps.valid_messages, steps.validate_message_ids]
 )

@@ -70,7 +70,12 @@ def test_nearby_counts_equal_comparing_all_pairs(spark, hot, start, end):
     span = (timedelta(seconds=start), timedelta(seconds=end))
     moments = frame(spark, ["key", "time", "weight"], values)
     expected = [
-        (key, time, weight, sum(w for k, t, w in values if k == key and span[0] <= t - time < span[1]))
+        (
+            key,
+            time,
+            weight,
+            sum(w for k, t, w in values if k == key and span[0] <= t - time < span[1]),
+        )
         for key, time, weight in values
     ]
     counted = sequences.count_nearby(moments, "key", "time", "weight", span, hot)
@@ -83,13 +88,17 @@ def test_only_a_key_that_is_both_large_and_dominant_is_hot(spark):
     with settings(spark, {sequences.HOT_ROWS_SETTING: 1000}):
         assert sequences.hot_keys(skewed, "key") == ["0"]
         assert sequences.hot_keys(skewed.withColumn("key", F.col("id") % 50), "key") == []
-        assert sequences.hot_keys(skewed.withColumn("key", F.nullif("key", F.lit("0"))), "key") == [None]
+        assert sequences.hot_keys(
+            skewed.withColumn("key", F.nullif("key", F.lit("0"))), "key"
+        ) == [None]
 
 
 def test_the_ordered_rows_of_a_single_key_are_spread_over_tasks(spark):
     one_key = spark.range(50_000).withColumn("key", F.lit("a"))
     with settings(spark, SPLIT_SMALL_PARTITIONS):
-        numbered = sequences.along(one_key, "key", ["id"], ["a"], n=sequences.total_before(F.lit(1)))
+        numbered = sequences.along(
+            one_key, "key", ["id"], ["a"], n=sequences.total_before(F.lit(1))
+        )
         assert largest_share(numbered) < 0.25
         assert numbered.where("n <> id").isEmpty()
 

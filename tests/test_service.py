@@ -19,7 +19,9 @@ def test_the_whole_service_resumes_after_every_stage(spark, data, tmp_path):
         tables = data.statuses, data.events, data.queue, data.members
         return run_webhook_to_campaign(data.deliveries, KEY, *tables, f"{tmp_path}/{name}", AS_OF)
 
-    for table in ("event_messages", "email_events", "quarantine", "email_queue", "campaign_members"):
+    for table in (
+        "event_messages", "email_events", "quarantine", "email_queue", "campaign_members"
+    ):
         with stopped_at_write(table):
             run("stopped")
     resumed, straight = run("stopped"), run("straight")

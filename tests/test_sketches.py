@@ -6,7 +6,6 @@ from datetime import timedelta
 from itertools import combinations
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from mailtrail.functions.times import instant

@@ -92,13 +92,17 @@ def test_upserts_replace_add_and_remove_rows(spark, output, fold_after):
 def test_runs_are_told_apart_by_their_files_and_time(spark, awkward_data):
     data = Dataset(spark, awkward_data)
     assert input_label(data.messages, T1) == input_label(data.messages, T1)
-    runs = [(data.messages, T1), (data.messages, T2), (data.requests, T1), *[(spark.range(1), T1)] * 2]
+    runs = [
+        (data.messages, T1), (data.messages, T2), (data.requests, T1), *[(spark.range(1), T1)] * 2
+    ]
     assert len({input_label(*run) for run in runs}) == len(runs)
 
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    cluster = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
+    cluster = SimpleNamespace(
+        conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context
+    )
     assert scratch_folder(cluster, "job").startswith("hdfs:///shared/mailtrail/job-")
     cluster.conf.clear()
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

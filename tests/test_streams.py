@@ -18,6 +18,7 @@ from mailtrail.sources.readers import read_table
 from mailtrail.sources.store import Store
 from mailtrail.sql_specs import load_spec
 from mailtrail.streaming import feeds, monitors, sessions, updates
+from mailtrail.streaming.runner import start_stream
 from tests.builders import (
     AS_OF,
     KEY,
@@ -34,7 +35,7 @@ from tests.builders import (
     table,
     write_table,
 )
-from tests.compare import assert_same, rows, run_sql
+from tests.compare import assert_same, plan_text, rows, run_sql
 
 PARTS = 3
 
@@ -86,6 +87,19 @@ def rig(spark, awkward_data, tmp_path):
     return Rig(spark, Dataset(spark, awkward_data), tmp_path)
 
 
+def test_a_stateful_batch_is_handled_adaptively_and_from_the_cache(rig):
+    plans = []
+    counts = rig.data.stream("email_events").groupBy("provider_email_id").count()
+
+    def handle(batch, label):
+        plans.append(plan_text(batch.groupBy("count").count()))
+
+    start_stream(counts, rig.store, "counts", handle, None, stateful=True).awaitTermination()
+    [plan] = plans
+    assert "AdaptiveSparkPlan" in plan and "InMemoryRelation" in plan
+    assert list(Path(rig.store.checkpoint("counts")).rglob("*.changelog"))
+
+
 def test_intake(rig):
     def start(deliveries):
         return feeds.stream_webhook_intake(deliveries, KEY, rig.output)

@@ -67,7 +67,9 @@ def test_messages_keep_json_types_and_leave_out_absent_fields(spark):
 
 def test_another_key_accepts_nothing(spark):
     judged = judge_webhooks(numbered(spark, [GOOD]), SigningKey(b"another made-up key"))
-    assert rows(judged, "outcome", "status_code", "event_type") == [("invalid_signature", 403, None)]
+    assert rows(
+        judged, "outcome", "status_code", "event_type"
+    ) == [("invalid_signature", 403, None)]
 
 
 def test_no_plan_shows_the_key_or_its_padded_forms(spark):
