@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 import os
+import time
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import get_args
@@ -18,7 +19,7 @@ from mailtrail.functions.times import in_utc
 from mailtrail.plans.results import JobResult
 from mailtrail.session import job_session
 from mailtrail.sources.database import Database
-from mailtrail.sources.readers import FORMATS, read_table
+from mailtrail.sources.readers import FORMATS, missing_columns, read_table
 from mailtrail.sources.store import Store
 from mailtrail.streaming.runner import Stream
 
@@ -95,7 +96,7 @@ def _add_value_option(
     command: argparse.ArgumentParser, flag: str, parameter: inspect.Parameter
 ) -> None:
     kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
-    convert = _time if kind is datetime else kind
+    convert = iso_time if kind is datetime else kind
     if parameter.default is parameter.empty:
         command.add_argument(flag, type=convert, required=True)
     else:
@@ -103,7 +104,7 @@ def _add_value_option(
         command.add_argument(flag, type=convert, default=parameter.default, help=hint)
 
 
-def _time(text: str) -> datetime:
+def iso_time(text: str) -> datetime:
     return in_utc(datetime.fromisoformat(text))
 
 
@@ -118,17 +119,27 @@ def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argpar
         return Database.from_settings(spark)
     if kind not in (DataFrame, Stream):
         return given[name]
+    table, path, file_format = _TABLES[name], given[name], given[f"{name}_format"]
+    if missing := missing_columns(spark, table, path, file_format):
+        raise SystemExit(f"mailtrail: {path} is not {table}; it lacks {', '.join(missing)}")
     streaming = kind == Stream
     limit = options.files_per_batch if streaming else None
     pace = {"maxFilesPerTrigger": limit} if limit else {}
-    return read_table(spark, _TABLES[name], given[name], given[f"{name}_format"], streaming, pace)
+    return read_table(spark, table, path, file_format, streaming, pace)
 
 
 def _wait_for(streams: list[StreamingQuery]) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
     try:
-        while not all([stream.awaitTermination(timeout=1) for stream in streams]):
-            continue
+        running = list(streams)
+        while running:
+            # Waiting here rather than inside the JVM lets Ctrl-C arrive cleanly.
+            time.sleep(0.5)
+            for ended in [stream for stream in running if not stream.isActive]:
+                ended.awaitTermination()
+                running.remove(ended)
+    except KeyboardInterrupt:
+        raise SystemExit("mailtrail: stopped; the same command resumes") from None
     finally:
         for stream in streams:
             stream.stop()

@@ -137,12 +137,16 @@ def apply_best_events(candidates: DataFrame, best: DataFrame, as_of: datetime) -
 
 
 def reconcile_statuses(queue: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
-    """The whole queue after one run without limits, with a `changed` flag.
+    """The whole queue after one run without limits, with a `changed` flag."""
+    return reconcile_with_best(queue, best_event_per_email(rank_events(events)), as_of)
 
-    Open rows are shuffled once, to meet their best event. All others, which in an old queue are
-    nearly all rows, go straight from the scan to the output.
+
+def reconcile_with_best(queue: DataFrame, best: DataFrame, as_of: datetime) -> DataFrame:
+    """The same, from each email's best event.
+
+    Open rows are shuffled once, to meet that event. All others, which in an old queue are nearly
+    all rows, go straight from the scan to the output.
     """
-    best = best_event_per_email(rank_events(events))
     untouched = queue.where(~holds(is_open(as_of))).withColumn("changed", F.lit(False))
     return apply_best_events(open_emails(queue, as_of), best, as_of).unionByName(untouched)
 

@@ -47,10 +47,10 @@ def run_enrolment(
 ) -> JobResult:
     """Add users who have gone quiet to the campaign, as unstamped members. Returns those users.
 
-    The first run copies `members`; later ones go on from the stored table and add nobody twice.
+    Rows of `members` that the stored table lacks are copied in first. Nobody is added twice.
     """
     table = Store(members.sparkSession, output).members
-    table.start_from(members)
+    table.take_new_rows(members)
     current = table.read()
     users = materialize(users_at_risk(queue, events, current, opt_outs, as_of), "users-at-risk")
     added = table.upsert(new_members(users, current, as_of))

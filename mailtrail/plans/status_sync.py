@@ -109,11 +109,11 @@ def run_incremental_merge(
 ) -> JobResult:
     """Reconcile only the emails with events since the last run, and store only their changes.
 
-    The first run copies `queue` and starts at `first_mark`; later ones go on from what is stored.
-    The mark moves last, so a stopped run is simply done again. Returns the changed rows.
+    Emails of `queue` that the stored queue lacks are copied in first. The mark starts at
+    `first_mark` and moves last, so a stopped run is simply done again. Returns the changed rows.
     """
     store = Store(queue.sparkSession, output)
-    store.queue.start_from(queue)
+    store.queue.take_new_rows(queue)
     marks = store.versioned("merge_mark")
     mark = instant(_stored_mark(marks.read()) if marks.exists() else first_mark)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -50,6 +51,21 @@ def read_table(
     return reader.load(path).select(*SCHEMAS[name].names)
 
 
+def missing_columns(spark: SparkSession, name: str, path: str, file_format: str) -> list[str]:
+    """The table's columns that these files lack, which a fixed schema would silently read as null.
+
+    Only Parquet and ORC list their columns, and an empty or absent folder has nothing to check.
+    """
+    if file_format not in ("parquet", "orc"):
+        return []
+    stored = VersionedTable(spark, path)
+    try:
+        found = spark.read.load(stored.latest_path() if stored.exists() else path, file_format)
+    except AnalysisException:
+        return []
+    return [column for column in SCHEMAS[name].names if column not in found.columns]
+
+
 def read_webhooks(spark: SparkSession, path: str, **how) -> DataFrame:
     """Captured provider callbacks. Bodies stay exactly the text that was signed."""
     return read_table(spark, "webhook_deliveries", path, **how)

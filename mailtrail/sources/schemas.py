@@ -71,6 +71,7 @@ ROW_KEYS = {
     "email_queue": ["id"],
     "campaign_members": ["id"],
     "best_statuses": ["provider_email_id"],
+    "deciding_events": ["provider_email_id"],
     "hourly_event_counts": ["hour_start", "status_id"],
     "bounce_windows": ["window_start"],
     "unanswered_emails": ["id"],

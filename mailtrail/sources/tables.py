@@ -20,7 +20,8 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from mailtrail.functions.times import in_utc
 from mailtrail.sources.folders import Folder
 
-INITIAL = "initial"
+# Labels the rows that a table took over from an existing one.
+COPIED = "copied"
 _REMOVED = "_removed"
 
 
@@ -85,7 +86,7 @@ class AppendTable(_StagedWrites):
     def start_from(self, df: DataFrame) -> None:
         """Copy in the first batch of a table that has none yet."""
         if not self.folder.matching("batch=*"):
-            self.append(df, INITIAL)
+            self.append(df, COPIED)
 
     def has(self, label: str) -> bool:
         return self.folder.has(f"batch={label}")
@@ -152,10 +153,17 @@ class VersionedTable(_StagedWrites):
         """
         return self._add(df, "whole", label, partition_by, check)
 
-    def start_from(self, df: DataFrame) -> None:
-        """Copy in the first version of a table that has none yet."""
-        if not self.exists():
-            self.publish(df, INITIAL)
+    def take_new_rows(
+        self, source: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Copy in the rows whose key the table lacks, which the first time is all of them.
+
+        Stored rows stay as they are. Files that were taken from before are not read again.
+        """
+        label = f"{input_label(source)}-{COPIED}"
+        if not self.has(label):
+            new = source.join(self.read(), self.keys, "left_anti") if self.exists() else source
+            self.upsert(prepare(new), label)
 
     def upsert(
         self, df: DataFrame, label: str | None = None, remove_where: str | None = None
@@ -202,7 +210,14 @@ class VersionedTable(_StagedWrites):
         latest = F.max_by(F.struct(*values), "_metadata.file_path").alias("latest")
         return files.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
 
-    def _add(self, df, kind, label, partition_by=(), check=None) -> DataFrame:
+    def _add(
+        self,
+        df: DataFrame,
+        kind: str,
+        label: str | None,
+        partition_by: Sequence[str] = (),
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
         versions = self._versions()
         version = next((v for v in versions if v.label == label), None)
         if version is None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mailtrail.dataset import Dataset
 from mailtrail.operators.messages import EVENT_KEY
 from mailtrail.sources.store import Store
-from mailtrail.sources.tables import INITIAL
+from mailtrail.sources.tables import COPIED
 from mailtrail.streaming import feeds, monitors, sessions, updates
 
 
@@ -61,15 +61,15 @@ def unsubscribe_stream(spark: SparkSession, folder: str) -> DataFrame:
     stream = feeds.stream_unsubscribes(requests, queue, data.opt_outs, store.folder, data.as_of)
     stream.awaitTermination()
     labelled = store.opt_outs.read(with_label=True)
-    return labelled.withColumn("is_new", F.col("batch") != INITIAL).drop("batch")
+    return labelled.withColumn("is_new", F.col("batch") != COPIED).drop("batch")
 
 
 def status_reconciliation_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The queue after being reconciled with the stream of events."""
     data = Dataset(spark, folder)
     store = data.store("reconciliation-stream")
-    events = data.stream("email_events")
-    stream = updates.stream_status_reconciliation(events, data.queue, store.folder, data.as_of)
+    events, queue = data.stream("email_events"), data.path("email_queue")
+    stream = updates.stream_status_reconciliation(events, queue, store.folder, data.as_of)
     stream.awaitTermination()
     return store.queue.read()
 
@@ -118,7 +118,8 @@ def delivery_timeout_stream(spark: SparkSession, folder: str) -> DataFrame:
     store = data.store("delivery-timeouts")
     emails, events = data.stream("email_queue"), data.stream("email_events")
     monitors.stream_delivery_timeouts(emails, events, store.folder).awaitTermination()
-    return monitors.timed_out_emails(store, data.as_of)
+    overdue = monitors.timed_out_emails(store, data.as_of)
+    return store.versioned("timed_out_emails").publish(overdue)
 
 
 def engagement_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:

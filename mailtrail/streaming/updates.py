@@ -12,7 +12,9 @@ from mailtrail.operators.reconcile import (
     best_event_per_email,
     open_emails,
     rank_events,
+    reconcile_with_best,
 )
+from mailtrail.sources.readers import read_table
 from mailtrail.sources.store import Store
 from mailtrail.streaming.runner import Stream, batch_time, start_stream
 
@@ -29,23 +31,30 @@ def stream_best_statuses(
 
 def stream_status_reconciliation(
     events: Stream,
-    queue: DataFrame,
+    queue_path: str,
     output: str,
     as_of: datetime | None = None,
     every_seconds: int | None = None,
 ) -> StreamingQuery:
     """Reconcile open emails whenever they get an event, in a stored copy of the queue.
 
-    Each email's best event so far is the stream's state, so the log is never read again. As with
-    scheduled runs, timing matters: an email marked opened stays so if its click comes later.
+    Each email's best event so far is kept, so the log is never read again. Every batch also takes
+    in the emails that are new at `queue_path`, and applies the events that came ahead of them. As
+    with scheduled runs, timing matters: an email marked opened stays so if its click comes later.
     """
     store = Store(events.sparkSession, output)
-    store.queue.start_from(queue)
+    best_so_far = store.versioned("deciding_events")
 
     def reconcile(best: DataFrame, label: str) -> None:
         now = batch_time(as_of)
-        updated = apply_best_events(open_emails(store.queue.read(), now), best, now)
-        store.queue.upsert(updated.where("changed").drop("changed"), label)
+        best_so_far.upsert(best, label)
+        if store.queue.exists():
+            updated = apply_best_events(open_emails(store.queue.read(), now), best, now)
+            store.queue.upsert(updated.where("changed").drop("changed"), label)
+        store.queue.take_new_rows(
+            read_table(store.spark, "email_queue", queue_path),
+            prepare=lambda new: reconcile_with_best(new, best_so_far.read(), now).drop("changed"),
+        )
 
     best = best_event_per_email(rank_events(events))
     return start_stream(best, store, "reconciliation", reconcile, every_seconds, stateful=True)
@@ -60,7 +69,7 @@ def stream_campaign_attribution(
 ) -> StreamingQuery:
     """Start a member's bonus window once a qualifying email shows up. A stamp never changes."""
     store = Store(queue.sparkSession, output)
-    store.members.start_from(members)
+    store.members.take_new_rows(members)
 
     def stamp(emails: DataFrame, label: str) -> None:
         unstamped = store.members.read().where(F.col("email_sent_at").isNull())

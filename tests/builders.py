@@ -21,7 +21,7 @@ from mailtrail.dataset import SAMPLE_AS_OF, SAMPLE_SECRET
 from mailtrail.functions.signing import SigningKey
 from mailtrail.sources.folders import Folder
 from mailtrail.sources.schemas import SCHEMAS
-from mailtrail.sources.tables import INITIAL
+from mailtrail.sources.tables import COPIED
 
 AS_OF = SAMPLE_AS_OF
 KEY = SigningKey.from_secret(SAMPLE_SECRET)
@@ -122,7 +122,7 @@ def stopped_at_write(table_name: str, after: bool = False) -> Iterator[None]:
     rename = Folder.rename
 
     def stopping(folder: Folder, child: str, new_name: str) -> None:
-        stops = folder.path.endswith(f"/{table_name}") and not new_name.endswith(INITIAL)
+        stops = folder.path.endswith(f"/{table_name}") and not new_name.endswith(COPIED)
         if after or not stops:
             rename(folder, child, new_name)
         if stops:

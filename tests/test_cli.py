@@ -67,3 +67,11 @@ def test_a_missing_key_stops_the_job_before_it_starts(run, monkeypatch, capsys):
     with pytest.raises(SystemExit):
         run("run intake --deliveries nowhere")
     assert SECRET_VARIABLE in capsys.readouterr().err
+
+
+def test_swapped_inputs_are_refused(run):
+    with pytest.raises(SystemExit, match="is not email_queue; it lacks id"):
+        run(
+            "run reconcile --as-of 2024-02-01 --queue {data}/email_events.parquet "
+            "--events {data}/email_queue.parquet"
+        )

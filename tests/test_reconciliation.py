@@ -62,7 +62,7 @@ def test_a_second_run_on_the_published_queue_changes_nothing(spark, awkward_data
 
 def test_a_stopped_run_leaves_the_previous_queue(spark, awkward_data, output):
     data, stored = Dataset(spark, awkward_data), Store(spark, output).queue
-    stored.start_from(data.queue)
+    stored.publish(data.queue)
     with stopped_at_write("email_queue"):
         run_status_reconciliation(stored.read(), data.events, output, AS_OF)
     assert_same(stored.read(), data.queue)
@@ -100,17 +100,17 @@ def test_nightly_backfill_equals_real_nightly_runs(spark, awkward_data, tmp_path
 
 
 @pytest.mark.parametrize("stopped_at", [None, "merge_mark"])
-def test_incremental_merge_goes_on_from_its_mark(spark, output, stopped_at):
-    queue = table(spark, "email_queue", [email(1), email(2), email(3)])
+def test_incremental_merge_goes_on_from_its_mark_and_takes_in_new_emails(spark, output, stopped_at):
     logged = [event("e1", 4, T1), event("e2", 9, T1), event("e2", 3, T2)]
 
-    def merge(events):
+    def merge(events, emails=(1, 2)):
+        queue = table(spark, "email_queue", [email(number) for number in emails])
         return run_incremental_merge(queue, table(spark, "email_events", events), output, AS_OF, T1)
 
     if stopped_at:
         with stopped_at_write(stopped_at):
             merge(logged)
     assert merge(logged).summary["mark"] == T2
-    later = merge([*logged, event("e3", 7, T3)])
+    later = merge([*logged, event("e3", 7, T3)], emails=(1, 2, 3))
     assert (later.summary["batch_size"], later.summary["mark"]) == (1, T3)
     assert rows(Store(spark, output).queue.read(), "id", "status_id") == [(1, 3), (2, 9), (3, 7)]

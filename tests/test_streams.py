@@ -232,16 +232,23 @@ def test_a_late_click_joins_two_sessions(spark, rig):
     assert rows(rig.store.versioned("sessions").read()) == [("u1", T1, T1 + 60 * MINUTE, 2, 1, 2)]
 
 
-def test_reconciliation_remembers_earlier_events_and_freezes_final_statuses(spark, rig):
-    queue = table(spark, "email_queue", [email(1), email(2), email(3), email(4)])
-    first = [event("e1", 4), event("e2", 9), event("e3", 5)]
-    second = [event("e1", 5, T2), event("e2", 8, T2), event("e3", 7, T2)]
-    for part in (first, second):
-        rig.add("email_events", part)
-        events = rig.stream("email_events")
+@pytest.mark.parametrize("stopped_at", [None, "deciding_events", "email_queue"])
+def test_reconciliation_remembers_events_and_freezes_final_statuses(rig, stopped_at):
+    def run():
+        events, queue = rig.stream("email_events"), str(rig.root / "email_queue")
         updates.stream_status_reconciliation(events, queue, rig.output, AS_OF).awaitTermination()
+
+    rig.add("email_queue", [email(1), email(2), email(3), email(4)])
+    rig.add("email_events", [event("e1", 4), event("e2", 9), event("e3", 5), event("e5", 8)])
+    run()
+    rig.add("email_queue", [email(5)])
+    rig.add("email_events", [event("e1", 5, T2), event("e2", 8, T2), event("e3", 7, T2)])
+    if stopped_at:
+        with stopped_at_write(stopped_at, after=True):
+            run()
+    run()
     reconciled = rows(rig.store.queue.read(), "id", "status_id", "last_email_sent_at")
-    assert reconciled == [(1, 4, T1), (2, 9, T1), (3, 7, T2), (4, 3, None)]
+    assert reconciled == [(1, 4, T1), (2, 9, T1), (3, 7, T2), (4, 3, None), (5, 8, T1)]
 
 
 def test_a_stamp_waits_for_a_time_and_then_never_changes(spark, rig):
