@@ -94,6 +94,13 @@ def utc_month(time: Column | str) -> Column:
     return F.trunc(utc_day(time), "month")
 
 
+def time_range(df: DataFrame, time: str) -> tuple[Column, Column]:
+    """A column's earliest and latest value as literals, by which another scan can skip files."""
+    ends = df.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    earliest, latest = (F.timestamp_micros(F.lit(end).cast("long")) for end in ends)
+    return earliest, latest
+
+
 def with_every_day(daily: DataFrame) -> DataFrame:
     """Fill the gaps in a table of counts with one row per `day`, which the calendar keeps small."""
     day = F.col("day")

@@ -71,8 +71,3 @@ def with_recipients(per_email: DataFrame, queue: DataFrame) -> DataFrame:
     """Repeat each row for every distinct `user_id` that its email went to, usually just one."""
     recipients = sent_emails(queue, "user_id").select("provider_email_id", "user_id").distinct()
     return join_skewed(per_email, recipients, "provider_email_id")
-
-
-def user_engagements(queue: DataFrame, events: DataFrame) -> DataFrame:
-    """Every distinct open and click with its time and user."""
-    return with_recipients(timed_events(events, rules.ENGAGED_STATUSES).distinct(), queue)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtrail.functions.columns import holds
-from mailtrail.functions.times import utc_month
+from mailtrail.functions.times import time_range, utc_month
 from mailtrail.operators.messages import EVENT_KEY, message_events
 from mailtrail.operators.reconcile import candidate_events, lookback_cutoff, open_emails
 from mailtrail.scale.joins import join_skewed
@@ -30,9 +30,7 @@ def flag_logged(wanted: DataFrame, events: DataFrame, flag: str = "logged") -> D
     `wanted` is read twice. Its time range is used to skip the rest of a much longer log before the
     shuffle.
     """
-    time = F.col("webhook_received_at")
-    first, last = wanted.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    in_range = time.between(*(F.timestamp_micros(F.lit(end).cast("long")) for end in (first, last)))
+    in_range = F.col("webhook_received_at").between(*time_range(wanted, "webhook_received_at"))
     identity = F.struct(*EVENT_KEY).alias("_event")
     logged = events.where(in_range).select(identity).distinct().withColumn(flag, F.lit(True))
     paired = wanted.select("*", identity).join(logged, "_event", "left")

@@ -1,4 +1,9 @@
-"""Grouping each user's opens and clicks into reading sessions."""
+"""Grouping each user's opens and clicks into reading sessions.
+
+Time is cut into cells as long as the gap that ends a session, so all of a user's rows in one cell
+share a session. Only cells are stored and put in order: at most 48 a day, however many events an
+email or a user has.
+"""
 
 from datetime import timedelta
 
@@ -14,29 +19,35 @@ from mailtrail.scale.joins import join_skewed
 SESSION_GAP = timedelta(minutes=30)
 
 
-def sessionize(engagements: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """One row per user and session. A pause of more than `gap` ends a session.
-
-    Time is cut into cells one gap long, so all rows of a cell share a session. Only the cells are
-    put in order, and a user has at most 48 of them a day however many events they cause.
-    """
+def email_visits(engagements: DataFrame) -> DataFrame:
+    """Distinct opens and clicks summed per email and cell, with their `first` and `last` time."""
     time = F.col("webhook_received_at")
-    placed = engagements.withColumn("cell", period_number(time, gap))
-    cells = placed.groupBy("user_id", "cell").agg(
-        F.min(time).alias("first"), F.max(time).alias("last")
+    cell = period_number(time, SESSION_GAP).alias("cell")
+    return engagements.groupBy("provider_email_id", cell).agg(
+        F.min(time).alias("first"),
+        F.max(time).alias("last"),
+        F.count_if(has_status(rules.OPENED)).alias("opens"),
+        F.count_if(has_status(rules.CLICKED)).alias("clicks"),
+    )
+
+
+def sessionize(visits: DataFrame) -> DataFrame:
+    """One row per user and session, from email visits with their `user_id`."""
+    cells = visits.groupBy("user_id", "cell").agg(
+        F.min("first").alias("first"), F.max("last").alias("last")
     )
     in_order = Window.partitionBy("user_id").orderBy("cell")
-    continues = holds(F.col("first") <= shifted(F.lag("last").over(in_order), gap))
+    continues = holds(F.col("first") <= shifted(F.lag("last").over(in_order), SESSION_GAP))
     starts = cells.withColumn("start", F.when(~continues, F.col("first"))).select(
         "user_id", "cell", F.max("start").over(in_order).alias("session_start")
     )
     return (
-        join_skewed(placed, starts, ["user_id", "cell"])
+        join_skewed(visits, starts, ["user_id", "cell"])
         .groupBy("user_id", "session_start")
         .agg(
-            F.max(time).alias("session_end"),
-            F.count_if(has_status(rules.OPENED)).alias("opens"),
-            F.count_if(has_status(rules.CLICKED)).alias("clicks"),
+            F.max("last").alias("session_end"),
+            F.sum("opens").alias("opens"),
+            F.sum("clicks").alias("clicks"),
             F.count_distinct("provider_email_id").alias("emails"),
         )
     )

@@ -10,13 +10,17 @@ from mailtrail.operators.campaign import has_regular_window, ordinary_emails, qu
 from mailtrail.operators.engagement import (
     has_status,
     last_engagements,
-    user_engagements,
+    sent_emails,
+    timed_events,
     with_event_flags,
 )
 from mailtrail.scale.joins import join_skewed
 from mailtrail.scale.sequences import along, hot_keys, last_before, total_before
 from mailtrail.sources.folders import materialize
 
+# The most recipients for whom the events of one email are copied.
+_MOST_COPIES = 8
+
 
 def stamp_audit(members: DataFrame, queue: DataFrame) -> DataFrame:
     """Why each member lacks a bonus window, or whether the rules support the stored one."""
@@ -51,30 +55,19 @@ def bonus_window_engagement(members: DataFrame, queue: DataFrame, events: DataFr
     A window's two ends are sorted in among its user's engagements, latest first. What lies inside
     is the difference of the running counts at the ends, so no window is paired with every event.
     """
-    windows = members.where(all_present("user_id", "bonus_start_at", "bonus_expires_at"))
-    start = F.col("bonus_start_at")
-    ends = windows.select(
-        "id",
-        "user_id",
-        F.posexplode(F.array(F.greatest(start, "bonus_expires_at"), start)).alias("is_start", "at"),
-    )
-    emails = join_skewed(queue, windows.select("user_id").distinct(), "user_id", "left_semi")
-    engagements = user_engagements(emails, events).withColumnRenamed("webhook_received_at", "at")
-    timeline = ends.unionByName(engagements, allowMissingColumns=True)
-    timeline = materialize(timeline.withColumn("age", -F.unix_micros("at")), "window-timeline")
-
+    timeline = materialize(_windows_among_engagements(members, queue, events), "window-timeline")
     # An engagement has no id and nulls sort first, so one at an end counts as at or after it.
     is_end = all_present("id")
     answers = along(
-        timeline,
-        "user_id",
-        ["age", "id", "is_start", "provider_email_id", "status_id"],
-        hot_keys(timeline, "user_id"),
+        timeline.withColumn("age", -F.unix_micros("at")),
+        "lane",
+        ["age", "id", "sign", "provider_email_id", "status_id"],
+        hot_keys(timeline, "lane"),
         opens=total_before(has_status(rules.OPENED).cast("int")),
         clicks=total_before(has_status(rules.CLICKED).cast("int")),
         next_at=last_before(F.when(~is_end, F.col("at"))),
     ).where(is_end)
-    opens, clicks = (F.max(name) - F.min(name) for name in ("opens", "clicks"))
+    opens, clicks = (F.sum(F.col(name) * F.col("sign")) for name in ("opens", "clicks"))
     return answers.groupBy("id", "user_id").agg(
         opens.alias("opens"),
         clicks.alias("clicks"),
@@ -82,6 +75,36 @@ def bonus_window_engagement(members: DataFrame, queue: DataFrame, events: DataFr
     )
 
 
+def _windows_among_engagements(
+    members: DataFrame, queue: DataFrame, events: DataFrame
+) -> DataFrame:
+    """Window ends and engagements, each in the `lane` in which they are to be put in order.
+
+    The lane is normally the user. An email with many recipients has a lane of its own that their
+    windows join, so that its events are not copied for every one of them.
+    """
+    email = "provider_email_id"
+    windows = members.where(all_present("user_id", "bonus_start_at", "bonus_expires_at"))
+    users = windows.select("user_id").distinct()
+    emails = join_skewed(sent_emails(queue), users, "user_id", "left_semi")
+    recipients = emails.select(email, "user_id").distinct()
+    crowds = recipients.groupBy(email).count().where(F.col("count") > _MOST_COPIES)
+    own_lane, shared_lane = F.concat(F.lit("user "), "user_id"), F.concat(F.lit("email "), email)
+    lanes = join_skewed(recipients, crowds, email, "left").withColumn(
+        "lane", F.when(all_present("count"), shared_lane).otherwise(own_lane)
+    )
+    lanes = materialize(lanes, "lanes")
+
+    start = F.col("bonus_start_at")
+    both_ends = rows_of(["at", "sign"], (start, 1), (F.greatest(start, "bonus_expires_at"), -1))
+    placed = join_skewed(windows, lanes.select("user_id", "lane").distinct(), "user_id", "left")
+    ends = placed.select("id", "user_id", F.coalesce("lane", own_lane).alias("lane"), both_ends)
+    engaged = timed_events(events, rules.ENGAGED_STATUSES)
+    engagements = join_skewed(engaged, lanes.select(email, "lane").distinct(), email).distinct()
+    engagements = engagements.withColumnRenamed("webhook_received_at", "at")
+    return ends.unionByName(engagements, allowMissingColumns=True)
+
+
 def active_bonus_windows(members: DataFrame) -> DataFrame:
     """How many bonus windows and users are live on each day.
 

@@ -70,19 +70,23 @@ def top_clicked_links(
 
 
 def linked_accounts(deliveries: DataFrame, key: SigningKey, queue: DataFrame) -> DataFrame:
-    """Groups of accounts that chains of shared recipient addresses connect: likely one person."""
-    recipients = accepted_webhooks(deliveries, key).select(
-        DATA["email_id"].string.alias("provider_email_id"),
-        F.explode(DATA["to"].elements).alias("to"),
+    """Groups of accounts that chains of shared recipient addresses connect: likely one person.
+
+    An email's users are linked to the first of them, and an address's holders to the first of
+    those, its owner. That connects the same groups as linking every pair would.
+    """
+    email = "provider_email_id"
+    addresses = materialize(_addresses(deliveries, key), "email-addresses")
+    recipients = materialize(
+        with_recipients(addresses.select(email).distinct(), queue), "recipients"
     )
-    addresses = evaluate_once(recipients, address=F.lower(F.trim(Json("to").string))).drop("to")
-    used = with_recipients(addresses.where(F.col("address").contains("@")).distinct(), queue)
-    holdings = materialize(used.select("user_id", "address").distinct(), "address-holders")
+    holders = recipients.groupBy(email).agg(F.min("user_id").alias("holder"))
+    holdings = join_skewed(addresses, holders, email).select("address", "holder").distinct()
+    owners = holdings.groupBy("address").agg(F.min("holder").alias("user_id"))
+    by_email = join_skewed(recipients, holders, email).select("user_id", "holder")
+    by_address = join_skewed(holdings, owners, "address").select("user_id", "holder")
+    roots = component_roots(by_email.union(by_address), "user_id", "holder")
 
-    # Linking every holder of an address to its first holder connects them without pairing them.
-    owners = holdings.groupBy("address").agg(F.min("user_id").alias("owner"))
-    roots = component_roots(join_skewed(holdings, owners, "address"), "user_id", "owner")
-    owned = owners.groupBy(F.col("owner").alias("user_id")).agg(F.count("*").alias("addresses"))
     users = (
         queue.where(all_present("user_id"))
         .select("user_id")
@@ -91,8 +95,18 @@ def linked_accounts(deliveries: DataFrame, key: SigningKey, queue: DataFrame) ->
         .select("user_id", F.coalesce("root", "user_id").alias("group_id"))
     )
     groups = (
-        users.join(owned, "user_id", "left")
+        users.join(owners.groupBy("user_id").count(), "user_id", "left")
         .groupBy("group_id")
-        .agg(F.count("*").alias("group_users"), total("addresses").alias("group_addresses"))
+        .agg(F.count("*").alias("group_users"), total("count").alias("group_addresses"))
     )
     return join_skewed(users, groups, "group_id").select("user_id", *groups.columns)
+
+
+def _addresses(deliveries: DataFrame, key: SigningKey) -> DataFrame:
+    """Each email's distinct recipient addresses, trimmed and in lower case."""
+    recipients = accepted_webhooks(deliveries, key).select(
+        DATA["email_id"].string.alias("provider_email_id"),
+        F.explode(DATA["to"].elements).alias("to"),
+    )
+    addresses = evaluate_once(recipients, address=F.lower(F.trim(Json("to").string))).drop("to")
+    return addresses.where(F.col("address").contains("@")).distinct()

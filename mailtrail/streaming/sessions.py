@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailtrail import rules
-from mailtrail.functions.times import shifted
+from mailtrail.functions.times import shifted, time_range
 from mailtrail.operators.engagement import timed_events, with_recipients
 from mailtrail.operators.messages import EVENT_KEY
-from mailtrail.operators.sessions import SESSION_GAP, sessionize
+from mailtrail.operators.sessions import SESSION_GAP, email_visits, sessionize
 from mailtrail.plans.results import cached
 from mailtrail.scale.joins import join_skewed, narrow_if_cheap
 from mailtrail.sources.store import Store
@@ -21,19 +21,19 @@ def stream_engagement_sessions(
     """Keep `sessions` current as opens and clicks arrive. A late one may join two sessions.
 
     Spark's session window needs a watermark to emit changes, and would hold a user's events in one
-    task. Here engagements are stored, and each batch rebuilds only the stretch of time it touches.
+    task. Here visits are stored, and each batch rebuilds only the stretch of time it touches.
     """
     store = Store(events.sparkSession, output)
-    sessions, engagements = store.versioned("sessions"), store.appended("engagements")
+    sessions, visits = store.versioned("sessions"), store.appended("visits")
 
     def update(fresh: DataFrame, label: str) -> None:
         emails = narrow_if_cheap(queue, fresh, "provider_email_id")
-        arrived = engagements.append(with_recipients(fresh, emails), label)
+        arrived = visits.append(with_recipients(email_visits(fresh), emails), label)
         if not sessions.exists():
             sessions.publish(sessionize(arrived), label)
             return
         with cached(_sessions_near(sessions.read(), arrived)) as reopened:
-            rebuilt = sessionize(_covered(engagements.read(), arrived, reopened))
+            rebuilt = sessionize(_covered(visits.read(), arrived, reopened))
             # A reopened session whose start is not a start any more has been absorbed.
             changes = rebuilt.join(reopened.select(*sessions.keys), sessions.keys, "full")
             absorbed = changes.withColumn("absorbed", F.col("session_end").isNull())
@@ -43,26 +43,24 @@ def stream_engagement_sessions(
     return start_stream(fresh, store, "sessions", update, every_seconds, stateful=True)
 
 
-def _reach(moments: DataFrame) -> DataFrame:
-    time = F.col("webhook_received_at")
-    return moments.groupBy("user_id").agg(F.min(time).alias("since"), F.max(time).alias("until"))
+def _reach(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("user_id").agg(F.min("first").alias("since"), F.max("last").alias("until"))
 
 
 def _sessions_near(sessions: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored sessions that the new engagements could extend or join."""
+    """The stored sessions that the new visits could extend or join."""
     return join_skewed(sessions, _reach(arrived), "user_id").where(
         (F.col("session_end") >= shifted("since", -SESSION_GAP))
         & (F.col("session_start") <= shifted("until", SESSION_GAP))
     )
 
 
-def _covered(engagements: DataFrame, arrived: DataFrame, reopened: DataFrame) -> DataFrame:
-    """All stored engagements in the time that a user's new ones and reopened sessions span."""
-    time = F.col("webhook_received_at")
-    ends = reopened.select("user_id", F.explode(F.array("session_start", "session_end")))
-    moments = arrived.select("user_id", time).union(ends)
-    # As a literal, the earliest moment lets the scan skip all older files.
-    earliest = moments.agg(F.unix_micros(F.min(time))).first()[0]
-    recent = engagements.where(time >= F.timestamp_micros(F.lit(earliest).cast("long")))
-    paired = join_skewed(recent, _reach(moments), "user_id")
-    return paired.where(time.between(F.col("since"), F.col("until")))
+def _covered(visits: DataFrame, arrived: DataFrame, reopened: DataFrame) -> DataFrame:
+    """All stored visits in the time that a user's new ones and reopened sessions span."""
+    first = F.col("first")
+    spans = arrived.select("user_id", "first", "last").union(
+        reopened.select("user_id", "session_start", "session_end")
+    )
+    recent = visits.where(first >= time_range(spans, "first")[0])
+    paired = join_skewed(recent, _reach(spans), "user_id")
+    return paired.where(first.between(F.col("since"), F.col("until")))
