@@ -77,14 +77,20 @@ class _History:
 def open_propensity(
     queue: DataFrame, events: DataFrame, cutoff: datetime, model_path: str
 ) -> DataFrame:
-    """Learn and save the chance of an open or click, and score the emails from the cutoff on."""
+    """Learn and save the chance of an open or click, and score the emails from the cutoff on.
+
+    `model_path` must be a new folder; a saved model is never overwritten.
+    """
     return _train_and_score(_emails(queue, events), ["engaged"], cutoff, model_path)
 
 
 def unsubscribe_risk(
     queue: DataFrame, events: DataFrame, opt_outs: DataFrame, cutoff: datetime, model_path: str
 ) -> DataFrame:
-    """Learn and save the chance of an opt-out, and score the emails from the cutoff on."""
+    """Learn and save the chance of an opt-out, and score the emails from the cutoff on.
+
+    `model_path` must be a new folder; a saved model is never overwritten.
+    """
     emails = with_opt_out_time(_emails(queue, events), opt_outs)
     return _train_and_score(emails, ["unsubscribed", "engaged"], cutoff, model_path)
 

@@ -33,7 +33,8 @@ def normalize_webhooks(spark: SparkSession, folder: str) -> DataFrame:
 def classify_webhooks(spark: SparkSession, folder: str) -> DataFrame:
     """Each callback's outcome."""
     data = Dataset(spark, folder)
-    classified = webhooks.classify_webhooks(webhooks.verify_signatures(data.deliveries, data.key))
+    verified = webhooks.verify_signatures(data.deliveries, data.key)
+    classified = webhooks.classify_webhooks(webhooks.normalize_webhooks(verified))
     return classified.select("delivery_id", "outcome", "status_code")
 
 

@@ -79,30 +79,28 @@ def normalize_webhooks(deliveries: DataFrame) -> DataFrame:
     fields = {
         "provider_email_id": DATA["email_id"].text,
         "event_time_text": DATA["created_at"].text,
-        "event_type": PAYLOAD["type"].string,
+        "event_type": without_type_prefix(F.col("event_type")),
     }
-    return deliveries.withColumns(fields).withColumn(
-        "event_type", without_type_prefix(F.col("event_type"))
-    )
+    return evaluate_once(deliveries, event_type=PAYLOAD["type"].string).withColumns(fields)
 
 
-def classify_webhooks(verified: DataFrame) -> DataFrame:
-    """Add `outcome` and `status_code` to deliveries that went through `verify_signatures`."""
+def classify_webhooks(normalized: DataFrame) -> DataFrame:
+    """Add `outcome` and `status_code` to verified and normalized deliveries."""
     outcome = first_that_applies(
         {
             "invalid_signature": ~F.col("signature_valid"),
-            "unusable_payload": ~(PAYLOAD["type"].is_string & DATA.is_present),
+            "unusable_payload": F.col("event_type").isNull() | ~DATA.is_present,
         },
         otherwise="accepted",
     )
-    return verified.withColumn("outcome", outcome).withColumn(
+    return evaluate_once(normalized, outcome=outcome).withColumn(
         "status_code", translate("outcome", rules.WEBHOOK_STATUS_CODES)
     )
 
 
 def judge_webhooks(deliveries: DataFrame, key: SigningKey) -> DataFrame:
     """Every delivery with its outcome and, if accepted, its fields and their JSON `message`."""
-    judged = normalize_webhooks(classify_webhooks(verify_signatures(deliveries, key)))
+    judged = classify_webhooks(normalize_webhooks(verify_signatures(deliveries, key)))
     accepted = F.col("outcome") == "accepted"
     # Variants keep each value's JSON type, and tell an absent field from an explicit null.
     fields = F.struct(

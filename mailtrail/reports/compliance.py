@@ -158,9 +158,12 @@ def last_touch(opt_outs: DataFrame, queue: DataFrame) -> DataFrame:
 
 def _link_opt_outs(opt_outs: DataFrame, queue: DataFrame) -> DataFrame:
     """Each opt-out with the id and user of the first queue row that has its message id."""
+    links = opt_outs.withColumn("link", F.lower("message_id"))
     emails = queue.select(F.lower("message_id").alias("link"), "id", "user_id")
-    first_emails = emails.groupBy("link").agg(
-        F.min("id").alias("linked_id"), F.min_by("user_id", "id").alias("user_id")
+    first_emails = (
+        join_skewed(emails, links, "link", "left_semi")
+        .groupBy("link")
+        .agg(F.min("id").alias("linked_id"), F.min_by("user_id", "id").alias("user_id"))
     )
-    linked = opt_outs.withColumn("link", F.lower("message_id")).join(first_emails, "link", "left")
+    linked = links.join(first_emails, "link", "left")
     return linked.select("message_id", "created_at", "linked_id", "user_id")

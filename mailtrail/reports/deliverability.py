@@ -30,6 +30,7 @@ from mailtrail.scale.sequences import (
     next_after,
     total_before,
 )
+from mailtrail.sources.folders import materialize
 
 _FUNNEL_STEPS = {
     "delivered": [rules.DELIVERED, *rules.ENGAGED_STATUSES],
@@ -43,9 +44,8 @@ _LATENCY_STAGES = {"delivered": rules.DELIVERED, "opened": rules.OPENED, "clicke
 
 def delivery_funnel(queue: DataFrame, events: DataFrame, opt_outs: DataFrame) -> DataFrame:
     """Emails from sent to delivered, opened, clicked and unsubscribed, with all subtotals."""
-    emails = with_event_flags(
-        with_opt_out_time(sent_emails(queue), opt_outs), events, **_FUNNEL_STEPS
-    )
+    emails = with_opt_out_time(sent_emails(queue), opt_outs)
+    emails = with_event_flags(emails, events, **_FUNNEL_STEPS)
     # The cube repeats its input four times, so it is given the finest totals and not the emails.
     finest = emails.groupBy(utc_month("created_at").alias("month"), "category_id").agg(
         F.count("*").alias("sent"),
@@ -79,6 +79,7 @@ def sender_reputation(queue: DataFrame, events: DataFrame) -> DataFrame:
         F.count_if("bounced").alias("bounced"),
         F.count_if("complained").alias("complained"),
     )
+    # There is one row per day by now, so the unpartitioned window stays small at any volume.
     week = Window.orderBy("day").rowsBetween(-6, 0)
     sent, bounced, complained = (
         F.sum(name).over(week) for name in ("sent", "bounced", "complained")
@@ -140,6 +141,7 @@ def delay_outcomes(events: DataFrame) -> DataFrame:
         .groupBy("provider_email_id")
         .agg(F.min(time).alias("delayed_at"), F.count_distinct(time).alias("notices"))
     )
+    delays = materialize(delays, "delays")
     endings = timed_events(events, [rules.DELIVERED, rules.BOUNCED])
     resolutions = (
         join_skewed(endings, delays, "provider_email_id")

@@ -154,22 +154,19 @@ def exact_percentiles(
 
     Spark's exact percentile gathers a group's values in one task. This ranks them with `along`.
     """
-    counts = rows.groupBy(*keys, value).count()
-    counts = materialize(counts, "value-counts")
-    ranked = along(
-        counts, keys, [value], hot_keys(counts, keys[0]), below=total_before(F.col("count"))
-    )
+    counts = materialize(rows.groupBy(*keys, value).count(), "value-counts")
+    hot = hot_keys(counts, keys[0])
+    ranked = along(counts, keys, [value], hot, below=total_before(F.col("count")))
     # A struct of the keys lets a group with a null key find its size too.
     group = F.struct(*keys).alias("_group")
     sizes = counts.groupBy(group).agg(F.sum("count").alias("rows"))
     sized = join_skewed(ranked.select("*", group), sizes, "_group")
-    reached = (F.col("below") + F.col("count")) * 100
-    return sized.groupBy(*keys, "rows").agg(
-        *(
-            F.min(F.when(reached >= F.col("rows") * p, F.col(value))).alias(f"p{p}")
-            for p in percents
-        )
-    )
+
+    def first_value_reaching(percent: int) -> Column:
+        reaches = (F.col("below") + F.col("count")) * 100 >= F.col("rows") * percent
+        return F.min(F.when(reaches, F.col(value))).alias(f"p{percent}")
+
+    return sized.groupBy(*keys, "rows").agg(*map(first_value_reaching, percents))
 
 
 def _is_among(key: Column, values: list) -> Column:

@@ -1,6 +1,7 @@
 """The Spark settings that the jobs depend on."""
 
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -17,14 +18,30 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Skew is measured in compressed bytes, and rows that share a key compress several times better
+# than others, so Spark's own limits let hot keys through. Values set on the session are kept.
+DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a running session. Every reader calls this."""
+    """Apply these settings to a running session. Every reader calls this."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    apply_defaults(spark, DEFAULT_SETTINGS)
     return spark
 
 
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Make those settings that the session has not made itself, and return their names."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

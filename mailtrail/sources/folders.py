@@ -14,7 +14,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -26,8 +27,13 @@ class Folder:
 
     def matching(self, pattern: str) -> list[str]:
         """The names of the children that match a glob pattern, in order."""
-        entries = self._files.globStatus(self._child(pattern)) or []
-        return sorted(entry.getPath().getName() for entry in entries)
+        entries = self._files.globStatus(self._child(pattern))
+        if not entries:
+            return []
+        # A long-running stream has many thousands of children, so they leave the JVM as one text.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\n"))
 
     def create(self) -> None:
         self._files.mkdirs(self._root)

@@ -34,11 +34,13 @@ def stream_webhook_archive(
 ) -> StreamingQuery:
     """Load captured callbacks into `webhook_archive`, laid out by day, each file only once."""
     store = Store(deliveries.sparkSession, output)
+    archive = store.appended("webhook_archive")
+    archive.folder.create()
 
     def load(batch: DataFrame, label: str) -> None:
         # Without this every task would write a small file for every day that it has.
         by_day = batch.hint("rebalance", "received_day")
-        store.appended("webhook_archive").append(by_day, label, partition_by=["received_day"])
+        archive.append(by_day, label, partition_by=["received_day"])
 
     dated = deliveries.withColumn("received_day", utc_day("received_at"))
     return start_stream(dated, store, "archive", load, every_seconds)

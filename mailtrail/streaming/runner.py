@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailtrail.plans.results import cached
-from mailtrail.session import shuffle_partitions
+from mailtrail.session import apply_defaults, shuffle_partitions
 from mailtrail.sources.store import Store
 
 # Marks a parameter as a streaming DataFrame, which is how the command line knows to read it as one.
@@ -98,11 +98,9 @@ def _read_in_full(batch: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they need not outlast that."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+    applied = apply_defaults(spark, settings)
     try:
         yield
     finally:
-        for name in missing:
+        for name in applied:
             spark.conf.unset(name)

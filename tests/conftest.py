@@ -13,7 +13,8 @@ from tests.builders import write_table
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(memory="6g")
+    # As on a cluster, a failed task gets a second attempt.
+    session = local_session(cores="*,2", memory="6g")
     session.sparkContext.setLogLevel("OFF")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

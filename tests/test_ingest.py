@@ -1,6 +1,7 @@
 """Validating messages into the event log. The broken bodies are made up."""
 
 import pytest
+from pyspark import TaskContext
 
 from mailtrail.operators.messages import ingest_summary, message_events, parse_messages
 from mailtrail.plans.ingest import run_batch_ingest, run_event_ingest
@@ -57,6 +58,18 @@ def test_repeats_are_logged_but_a_repeated_run_is_not(spark, statuses, output):
     assert rows(store.quarantine.read()) == [("r02", T1, BAD_TIME, "bad_time")] * 2
 
 
+def test_tasks_that_die_midway_leave_no_trace(spark, statuses, output):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    messages = feed(spark, *[GOOD, BAD_TIME] * 20)
+    run_event_ingest(messages.mapInArrow(die_once, messages.schema), statuses, output, AS_OF)
+    store = Store(spark, output)
+    assert store.events.read().count() == store.quarantine.read().count() == 20
+
+
 def test_on_request_one_bad_time_fails_the_run_and_nothing_is_logged(spark, statuses, output):
     with pytest.raises(Exception, match="unreadable event time in record r01"):
         run_event_ingest(
