@@ -21,7 +21,7 @@ def volume_forecast(
     """Each status's daily volume from the cutoff's day on: `forecast`, `actual` and `baseline`.
 
     The forecast is a straight trend through whole weeks, shaped by each weekday's share. The
-    baseline, to judge it by, is the mean of the last four weeks. After the one pass over the log
+    baseline, for comparison, is the mean of the last four weeks. After the one pass over the log
     there is a row per status and day.
     """
     first_day = in_utc(cutoff).replace(hour=0, minute=0, second=0, microsecond=0)

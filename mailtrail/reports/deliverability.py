@@ -67,7 +67,7 @@ def delivery_funnel(queue: DataFrame, events: DataFrame, opt_outs: DataFrame) ->
 
 
 def sender_reputation(queue: DataFrame, events: DataFrame) -> DataFrame:
-    """Daily and trailing seven-day bounce and complaint rates, which mailbox providers judge by."""
+    """Daily and trailing seven-day bounce and complaint rates, which mailbox providers watch."""
     emails = with_event_flags(
         sent_emails(queue, "created_at"),
         events,

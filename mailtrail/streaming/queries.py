@@ -86,8 +86,8 @@ def campaign_attribution_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The campaign table after the stream of outbound emails, with the new stamps marked."""
     data = Dataset(spark, folder)
     store = data.store("attribution-stream")
-    emails = data.stream("email_queue")
-    stream = updates.stream_campaign_attribution(emails, data.members, store.folder, data.as_of)
+    emails, members = data.stream("email_queue"), data.path("campaign_members")
+    stream = updates.stream_campaign_attribution(emails, members, store.folder, data.as_of)
     stream.awaitTermination()
     is_stamped = F.col("email_sent_at").isNotNull()
     before = data.members.select("id", is_stamped.alias("was_stamped"))
@@ -126,8 +126,8 @@ def engagement_sessions_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Users' reading sessions in the stream of events."""
     data = Dataset(spark, folder)
     store = data.store("sessions")
-    events = data.stream("email_events")
-    sessions.stream_engagement_sessions(events, data.queue, store.folder).awaitTermination()
+    events, queue = data.stream("email_events"), data.path("email_queue")
+    sessions.stream_engagement_sessions(events, queue, store.folder).awaitTermination()
     return store.versioned("sessions").read()
 
 

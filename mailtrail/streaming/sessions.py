@@ -11,22 +11,25 @@ from mailtrail.operators.messages import EVENT_KEY
 from mailtrail.operators.sessions import SESSION_GAP, email_visits, sessionize
 from mailtrail.plans.results import cached
 from mailtrail.scale.joins import join_skewed, narrow_if_cheap
+from mailtrail.sources.readers import read_table
 from mailtrail.sources.store import Store
 from mailtrail.streaming.runner import Stream, first_sightings, start_stream
 
 
 def stream_engagement_sessions(
-    events: Stream, queue: DataFrame, output: str, every_seconds: int | None = None
+    events: Stream, queue_path: str, output: str, every_seconds: int | None = None
 ) -> StreamingQuery:
     """Keep `sessions` current as opens and clicks arrive. A late one may join two sessions.
 
     Spark's session window needs a watermark to emit changes, and would hold a user's events in one
     task. Here visits are stored, and each batch rebuilds only the stretch of time it touches.
+    The queue is read anew for each batch; events of emails that it lacks then are left out.
     """
     store = Store(events.sparkSession, output)
     sessions, visits = store.versioned("sessions"), store.appended("visits")
 
     def update(fresh: DataFrame, label: str) -> None:
+        queue = read_table(store.spark, "email_queue", queue_path)
         emails = narrow_if_cheap(queue, fresh, "provider_email_id")
         arrived = visits.append(with_recipients(email_visits(fresh), emails), label)
         if not sessions.exists():

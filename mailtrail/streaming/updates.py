@@ -62,16 +62,19 @@ def stream_status_reconciliation(
 
 def stream_campaign_attribution(
     queue: Stream,
-    members: DataFrame,
+    members_path: str,
     output: str,
     as_of: datetime | None = None,
     every_seconds: int | None = None,
 ) -> StreamingQuery:
-    """Start a member's bonus window once a qualifying email shows up. A stamp never changes."""
+    """Start a member's bonus window once a qualifying email shows up. A stamp never changes.
+
+    Every batch first takes the members that are new at `members_path` into the stored table.
+    """
     store = Store(queue.sparkSession, output)
-    store.members.take_new_rows(members)
 
     def stamp(emails: DataFrame, label: str) -> None:
+        store.members.take_new_rows(read_table(store.spark, "campaign_members", members_path))
         unstamped = store.members.read().where(F.col("email_sent_at").isNull())
         updated = apply_bonus_windows(unstamped, campaign_sends(emails), batch_time(as_of))
         store.members.upsert(updated.where("changed").drop("changed"), label)

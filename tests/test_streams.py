@@ -32,7 +32,6 @@ from tests.builders import (
     message_body,
     payload,
     stopped_at_write,
-    table,
     write_table,
 )
 from tests.compare import assert_same, plan_text, rows, run_sql
@@ -215,14 +214,15 @@ def test_delivery_timeouts(rig):
 
 def test_sessions(rig):
     def start(events):
-        return sessions.stream_engagement_sessions(events, rig.data.queue, rig.output)
+        return sessions.stream_engagement_sessions(events, rig.data.path("email_queue"), rig.output)
 
     rig.feed(["email_events"], start, "sessions")
     rig.check(rig.store.versioned("sessions").read(), "reading_sessions")
 
 
-def test_a_late_click_joins_two_sessions(spark, rig):
-    queue = table(spark, "email_queue", [email(1), email(2)])
+def test_a_late_click_joins_two_sessions(rig):
+    rig.add("email_queue", [email(1), email(2)])
+    queue = str(rig.root / "email_queue")
     early = [event("e1", 9, T1), event("e2", 9, T1 + 60 * MINUTE)]
     for part, count in ((early, 2), ([event("e1", 8, T1 + 30 * MINUTE), *early], 1)):
         rig.add("email_events", part)
@@ -251,10 +251,12 @@ def test_reconciliation_remembers_events_and_freezes_final_statuses(rig, stopped
     assert reconciled == [(1, 4, T1), (2, 9, T1), (3, 7, T2), (4, 3, None), (5, 8, T1)]
 
 
-def test_a_stamp_waits_for_a_time_and_then_never_changes(spark, rig):
-    members = table(spark, "campaign_members", [{"id": n, "user_id": "u1"} for n in (1, 2)])
-    for number, (sent_at, stamp) in enumerate([(None, None), (T2, T2), (T1, T2)]):
+def test_a_stamp_waits_for_a_time_and_then_never_changes(rig):
+    members = str(rig.root / "campaign_members")
+    steps = [(None, [None]), (T2, [T2, T2]), (T1, [T2, T2, T1])]
+    for number, (sent_at, stamps) in enumerate(steps):
+        rig.add("campaign_members", [{"id": number, "user_id": "u1"}])
         rig.add("email_queue", [email(number, 4, category_id=43, last_email_sent_at=sent_at)])
         emails = rig.stream("email_queue")
         updates.stream_campaign_attribution(emails, members, rig.output).awaitTermination()
-        assert rows(rig.store.members.read(), "email_sent_at") == [(stamp,)] * 2
+        assert rows(rig.store.members.read(), "id", "email_sent_at") == list(enumerate(stamps))
