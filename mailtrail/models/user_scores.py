@@ -102,7 +102,7 @@ def _start_times(members: DataFrame, queue: DataFrame, fallback: datetime) -> Da
         .agg(F.min("created_at").alias("sent_at"))
     )
     shares = [(place + 0.5) / _START_DATES for place in range(_START_DATES)]
-    dates = sends.agg(F.percentile_approx("sent_at", shares)).scalar()
+    dates = sends.agg(F.percentile_approx("sent_at", shares, 10 * _START_DATES)).scalar()
     drawn = F.get(dates, F.pmod(F.hash("user_id"), F.lit(_START_DATES)))
     users = members.where(all_present("user_id")).select("user_id").distinct()
     return users.join(sends, "user_id", "left").select(

@@ -53,7 +53,8 @@ def run_log_retention(
     """Split the log into `live_events` and `archived_events`, which reconciliation cannot need.
 
     The reduced live log is published only after the archive is stored and the two are found to
-    hold every input row between them. Returns the counts per destination and month stored.
+    hold every input row between them. From then on use it in place of `events`, or the next run
+    archives the same rows again. Returns the counts per destination and month stored.
     """
     store = Store(events.sparkSession, output)
     label = input_label(events, as_of)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mailtrail import rules
 from mailtrail.functions.times import utc_day
 from mailtrail.operators.engagement import sent_emails, timed_events, with_recipients
+from mailtrail.sketches.merging import branch
 from mailtrail.sources.store import Store
 
 # 2^14 registers or entries give a standard error of about 0.8 percent.
@@ -51,8 +52,11 @@ def audience_overlap(queue: DataFrame) -> DataFrame:
     """
     audiences = (
         sent_emails(queue, "category_id", "user_id")
-        .groupBy("category_id")
+        .withColumn("branch", branch())
+        .groupBy("category_id", "branch")
         .agg(F.theta_sketch_agg(F.xxhash64("user_id"), _PRECISION).alias("sketch"))
+        .groupBy("category_id")
+        .agg(F.theta_union_agg("sketch", _PRECISION).alias("sketch"))
         .withColumn("users", F.theta_sketch_estimate("sketch"))
     )
     later = Window.orderBy("category_id").rowsBetween(1, Window.unboundedFollowing)

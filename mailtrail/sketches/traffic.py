@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mailtrail.functions.columns import all_present
 from mailtrail.functions.times import micros_between, seconds, utc_day, utc_month
+from mailtrail.sketches.merging import branch
 
 _LAG_PERCENTS = (50, 95, 99)
 
@@ -36,14 +37,17 @@ def noisy_emails(events: DataFrame, share: float = 0.002) -> DataFrame:
     A frequent-items sketch with k counters errs by at most 3.5 / k of the rows. With 20 / `share`
     counters that is less than the quarter of `share` that the cut leaves on either side.
     """
-    counters, most_reported = round(20 / share), round(2 / share)
-    heaviest = F.call_function(
-        "approx_top_k", F.col("provider_email_id"), F.lit(most_reported), F.lit(counters)
-    )
+    counters, most_reported = F.lit(round(20 / share)), F.lit(round(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("provider_email_id"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    heaviest = F.call_function("approx_top_k_estimate", merged, most_reported)
     monthly = (
         events.where(all_present("provider_email_id", "webhook_received_at"))
-        .groupBy(utc_month("webhook_received_at").alias("month"))
-        .agg(heaviest.alias("heaviest"), F.count("*").alias("month_events"))
+        .withColumn("branch", branch())
+        .groupBy(utc_month("webhook_received_at").alias("month"), "branch")
+        .agg(sketch.alias("sketch"), F.count("*").alias("events"))
+        .groupBy("month")
+        .agg(heaviest.alias("heaviest"), F.sum("events").alias("month_events"))
     )
     return monthly.select(
         "month", F.inline("heaviest").alias("provider_email_id", "estimated_events"), "month_events"
