@@ -2,7 +2,7 @@
 
 import itertools
 from collections.abc import Iterator
-from datetime import datetime, timedelta
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +24,7 @@ from mailtrail.operators.reconcile import (
     sync_summary,
 )
 from mailtrail.plans.results import JobResult, cached, finish, summary_table
-from mailtrail.scale.joins import join_skewed, narrow_if_cheap
+from mailtrail.scale.joins import flag_matches, narrow_if_cheap
 from mailtrail.sources.folders import materialize
 from mailtrail.sources.store import Store
 
@@ -109,24 +109,30 @@ def run_incremental_merge(
 ) -> JobResult:
     """Reconcile only the emails with events since the last run, and store only their changes.
 
-    Emails of `queue` that the stored queue lacks are copied in first. The mark starts at
-    `first_mark` and moves last, so a stopped run is simply done again. Returns the changed rows.
+    Emails of `queue` that the stored queue lacks are copied in first. Those created after the last
+    run's newest are reconciled too, as their events may have been logged before they showed up.
+    The mark starts at `first_mark` and moves last, so a stopped run is simply done again. Returns
+    the changed rows.
     """
     store = Store(queue.sparkSession, output)
     store.queue.take_new_rows(queue)
     marks = store.versioned("merge_mark")
-    mark = instant(_stored_mark(marks.read()) if marks.exists() else first_mark)
-
-    touched = events.where(F.col("updated_at") > mark).select("provider_email_id").distinct()
-    candidates = open_emails(store.queue.read(), as_of)
-    due = materialize(join_skewed(candidates, touched, "provider_email_id", "left_semi"), "due")
-    best = best_event_per_email(rank_events(narrow_if_cheap(events, due, "provider_email_id")))
+    previous = _stored_marks(marks.read()) if marks.exists() else {"mark": first_mark}
+    mark = instant(previous["mark"])
+    is_new = F.col("created_at") > instant(previous.get("newest_email_at", datetime.max))
+
+    key = "provider_email_id"
+    recent = events.where(F.col("updated_at") > mark)
+    candidates = flag_matches(open_emails(store.queue.read(), as_of), recent, key, "touched")
+    due = materialize(candidates.where(F.col("touched") | is_new), "due")
+    best = best_event_per_email(rank_events(narrow_if_cheap(events, due, key)))
     changed = apply_best_events(due, best, as_of).where("changed")
     merged = store.queue.upsert(changed.select(*queue.columns))
 
-    new_mark = marks.publish(events.agg(F.greatest(mark, F.max("updated_at")).alias("mark")))
-    summary = sync_summary(merged, as_of)
-    return finish("incremental merge", merged, summary, mark=_stored_mark(new_mark))
+    newest_email = F.coalesce(queue.agg(F.max("created_at")).scalar(), instant(EPOCH))
+    reached = events.agg(F.greatest(mark, F.max("updated_at")).alias("mark"))
+    stored = marks.publish(reached.withColumn("newest_email_at", newest_email))
+    return finish("incremental merge", merged, sync_summary(merged, as_of), **_stored_marks(stored))
 
 
 class _Run(NamedTuple):
@@ -172,5 +178,6 @@ def _was_updated(last_id: int | None) -> Column:
     return F.col("changed") & holds(F.col("id") <= F.lit(last_id))
 
 
-def _stored_mark(marks: DataFrame) -> datetime:
-    return EPOCH + timedelta(microseconds=marks.select(F.unix_micros("mark")).first()[0])
+def _stored_marks(marks: DataFrame) -> dict[str, datetime]:
+    """The one row of the mark table. Arrow gives its times in UTC, whatever the machine's zone."""
+    return marks.toArrow().to_pylist()[0]

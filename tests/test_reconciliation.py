@@ -114,3 +114,10 @@ def test_incremental_merge_goes_on_from_its_mark_and_takes_in_new_emails(spark,
     later = merge([*logged, event("e3", 7, T3)], emails=(1, 2, 3))
     assert (later.summary["batch_size"], later.summary["mark"]) == (1, T3)
     assert rows(Store(spark, output).queue.read(), "id", "status_id") == [(1, 3), (2, 9), (3, 7)]
+
+
+def test_incremental_merge_reaches_an_email_whose_events_came_first(spark, output):
+    events = table(spark, "email_events", [event("e1", 4, T1), event("e2", 7, T2)])
+    for emails in ([email(1)], [email(1), email(2, created_at=T1)]):
+        result = run_incremental_merge(table(spark, "email_queue", emails), events, output, AS_OF)
+    assert rows(result.rows, "id", "status_id") == [(2, 7)]

@@ -16,6 +16,7 @@ from mailtrail.functions.times import DAY, MINUTE
 from mailtrail.operators.messages import EVENT_KEY
 from mailtrail.sources.readers import read_table
 from mailtrail.sources.store import Store
+from mailtrail.sources.tables import AppendTable
 from mailtrail.sql_specs import load_spec
 from mailtrail.streaming import feeds, monitors, sessions, updates
 from mailtrail.streaming.runner import start_stream
@@ -177,6 +178,21 @@ def test_distinct_events(rig):
     rig.check(rig.store.appended("distinct_events").read(), "distinct_events")
 
 
+def test_a_batch_lost_with_its_executors_is_recomputed_from_the_earlier_state(rig, monkeypatch):
+    append = AppendTable.append
+
+    def append_without_cache(table, batch, label):
+        rig.spark.catalog.clearCache()
+        return append(table, batch.select("*"), label)
+
+    def start(messages):
+        return feeds.stream_distinct_events(messages, rig.output)
+
+    monkeypatch.setattr(AppendTable, "append", append_without_cache)
+    rig.feed(["event_messages"], start, "distinct_events")
+    rig.check(rig.store.appended("distinct_events").read(), "distinct_events")
+
+
 def test_unsubscribes(rig):
     def start(requests):
         queue = rig.data.path("email_queue")
