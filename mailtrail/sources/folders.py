@@ -38,6 +38,14 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
+    def write_bytes(self, child: str, content: bytes) -> None:
+        """Write a small file under a name that is not in use yet."""
+        stream = self._files.create(self._child(child), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def rename(self, child: str, new_name: str) -> None:
         """Give a child a name that is not in use yet."""
         if self.has(new_name) or not self._files.rename(self._child(child), self._child(new_name)):
