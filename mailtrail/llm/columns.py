@@ -60,3 +60,13 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def set_aside() -> Column:
+    """A document's columns as one value that no operator touches. The text is not copied."""
+    return F.struct("*").withField("text", F.lit(None).cast("string"))
+
+
+def restore(rows: DataFrame, aside: str, text: Column) -> DataFrame:
+    """Exactly the columns that were `set_aside`, with this text."""
+    return rows.select(F.col(aside).withField("text", text).alias("document")).select("document.*")

@@ -11,7 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailtrail.llm.columns import let, or_empty, spare_names, with_text, with_value, words_of
+from mailtrail.llm.columns import (
+    let,
+    or_empty,
+    restore,
+    set_aside,
+    spare_names,
+    with_text,
+    with_value,
+    words_of,
+)
 from mailtrail.scale.joins import join_skewed
 from mailtrail.sources.folders import materialize
 
@@ -78,15 +87,9 @@ def keep_good_documents(
     docs: DataFrame, rules: QualityRules = QualityRules(), host: Column | str = "source"
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, without their boilerplate and with their own columns."""
-    host = F.col(host) if isinstance(host, str) else host
-    rest = F.struct("*").withField("text", F.lit(None).cast("string"))
-    judged = judge_quality(
-        docs.select("doc_id", "text", host.alias("source"), rest.alias("rest")), rules
-    )
-    kept = judged.where("kept").select(
-        F.col("rest").withField("text", F.col("clean_text")).alias("document")
-    )
-    return with_text(kept.select("document.*"), F.col("text"))
+    (rest,) = spare_names(docs, "rest")
+    judged = judge_quality(docs.withColumn(rest, set_aside()), rules, host)
+    return with_text(restore(judged.where("kept"), rest, F.col("clean_text")), F.col("text"))
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:

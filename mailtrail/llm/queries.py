@@ -1,14 +1,30 @@
 """Each corpus operator on its whole table, for a folder with one `<table>.parquet` per input."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtrail.llm import impact_search, quality, simhash, url_rules
+from mailtrail.llm import (
+    impact_search,
+    licenses,
+    main_text,
+    mixing,
+    packing,
+    pii,
+    quality,
+    simhash,
+    tokens,
+    url_rules,
+    warc,
+)
 from mailtrail.session import configure
+from mailtrail.sources.folders import materialize, scratch_folder
 
 EMBEDDING_SCALE = 256
 QUERY_EVERY = 50
 NEIGHBOURS = 5
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 URL_RULES = [
     (url_rules.ALLOW, "com", "/"),
@@ -23,6 +39,11 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_path(folder: str | None = None) -> str:
+    """The tokenizer that sequences are packed for, by default in the folder TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products of every 50th embedding with all the others."""
     vectors = read_corpus_table(spark, folder, "embeddings").select(
@@ -38,6 +59,13 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives in scratch space, and list the records found there."""
+    archives = scratch_folder(spark, "archives")
+    warc.archive_pages(read_corpus_table(spark, folder, "pages"), archives)
+    return warc.archived_pages(spark, archives)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's statistics, the boilerplate that it loses, and whether it is kept."""
     judged = quality.judge_quality(read_corpus_table(spark, folder, "documents"))
@@ -52,3 +80,48 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_corpus_table(spark, folder, "pages")
     judged = url_rules.judge_urls(pages, url_rules.rule_table(spark, URL_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page, without its site's template."""
+    extracted = main_text.extract_main_text(read_corpus_table(spark, folder, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def mixture_draws(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being in the rebalanced corpus, and whether it is."""
+    described = mixing.with_tokens_and_topic(read_corpus_table(spark, folder, "documents"))
+    narrow = described.select("doc_id", "source", "lang", "topic", "n_tokens")
+    return mixing.draw_mixture(materialize(narrow, "described"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans as `kind:start:end`, with counts and a digest of the pattern spans."""
+    found = pii.find_personal_data(read_corpus_table(spark, folder, "documents"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii.PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*pii.PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document states, and whether any of them restricts its use."""
+    scanned = licenses.scan_licenses(read_corpus_table(spark, folder, "documents"))
+    names = F.array_join(F.array_sort(F.array_distinct("matches.license")), ",")
+    return scanned.select("doc_id", "license", "dice", names.alias("licenses"), "restricted")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of it."""
+    pieces = tokens.token_pieces(read_corpus_table(spark, folder, "documents"), tokenizer_path())
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
