@@ -106,13 +106,14 @@ def _travellers(
         .agg(F.ceil(F.count("*") / residents_per_task).alias("slices"))
         .where(F.col("slices") > 1)
     )
+    own_cell = F.shiftrightunsigned(word, BITS - cell_bits)
     slices = F.coalesce("slices", F.lit(1))
     at_home = (F.col("cell") == F.col("home_cell")) & (
         F.col("slice") == F.pmod(F.xxhash64(word), slices)
     )
     return (
         housed.join(F.broadcast(routes), "syndrome")
-        .withColumn("cell", F.shiftrightunsigned(word, BITS - cell_bits).bitwiseXOR(F.col("change")))
+        .withColumn("cell", own_cell.bitwiseXOR(F.col("change")))
         .join(F.broadcast(crowded), "cell", "left")
         .withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
         .select("cell", "slice", at_home.cast("int").alias("resident"), "fingerprint", "syndrome")
@@ -174,7 +175,7 @@ class _Anchors:
 
 def _matches(wanted: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions of all equal values, in the first array and in the second."""
-    return expand_ranges(np.searchsorted(ordered, wanted), np.searchsorted(ordered, wanted, "right"))
+    return expand_ranges(ordered.searchsorted(wanted), ordered.searchsorted(wanted, "right"))
 
 
 def _forest(pairs: np.ndarray) -> np.ndarray:

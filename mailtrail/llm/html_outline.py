@@ -133,7 +133,7 @@ class Outline:
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str | None, str]]:
-    """`(text, "/" or "", tag, attributes)` for each tag and the text before it; "" ends the page."""
+    """`(text, "/" or "", tag, attributes)` per tag, after its text; the tag "" comes last."""
     at = 0
     while markup := _MARKUP.search(html, at):
         closing, tag, attributes = markup.groups()

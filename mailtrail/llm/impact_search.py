@@ -49,7 +49,7 @@ def build_index(vectors: DataFrame, shard_rows: int = 8192, levels: int = 32) ->
     shards = math.ceil(max(vectors.count(), 1) / shard_rows)
 
     def build(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        arrays = _impact_ordered(*_matrix(rows), levels)
+        arrays = impact_ordered(*_matrix(rows), levels)
         return pa.table({"shard": [key[0].as_py()], **{name: [a] for name, a in arrays.items()}})
 
     dealt = _usable(vectors).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
@@ -89,7 +89,8 @@ def _each_below(count: int) -> Column:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = with_value(vectors.select("vec_id", "vector"), "own", F.col("vector").cast("array<long>"))
+    vector = F.col("vector").cast("array<long>")
+    typed = with_value(vectors.select("vec_id", "vector"), "own", vector)
     squared_norm = F.aggregate("own", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     return typed.where(F.col("vec_id").isNotNull() & (squared_norm < 2.0**62)).select(
         F.col("vec_id").cast("long"), F.col("own").alias("vector")
@@ -107,7 +108,7 @@ def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return distinct, matrix[order[first]]
 
 
-def _impact_ordered(ids: np.ndarray, matrix: np.ndarray, levels: int) -> dict[str, np.ndarray]:
+def impact_ordered(ids: np.ndarray, matrix: np.ndarray, levels: int) -> dict[str, np.ndarray]:
     """The arrays of one shard. Components that round to zero need no posting."""
     step = max(1, math.ceil(np.abs(matrix).max() / levels))
     quantised = (matrix + step // 2) // step * step

@@ -1,4 +1,4 @@
-"""What the licence scan looks for: the standard wording of public licences, under their SPDX ids."""
+"""What the licence scan looks for: the standard wording of public licences, by SPDX id."""
 
 # How a one-line notice names each licence, after one of the verbs below and "under".
 _NOTICE_VERBS = ("licensed", "released")

@@ -95,8 +95,8 @@ def site_templates(pages: DataFrame, limits: TemplateLimits = TemplateLimits())
 
 
 def main_text(page: Outline, template: Collection[int] = ()) -> str:
-    """What is left without template and clutter; of that, only the marked article if there is one."""
-    unwanted = [s for s in page.subtrees if (template and s.digest in template) or _clutter(s, page)]
+    """What is left without template and clutter; of that, just the marked article, if any."""
+    unwanted = [s for s in page.subtrees if s.digest in template or _clutter(s, page)]
     left = [at for at, gone in enumerate(_covered(page, unwanted)) if not gone]
     for role in ("main", "article"):
         marked = _covered(page, (subtree for subtree in page.subtrees if subtree.role == role))

@@ -159,7 +159,8 @@ class _Raking:
         for key in [*self.keys] * times:
             cells = self._with_total(cells, key, F.col("tokens") * _probability())
             scale = F.coalesce(F.try_divide(f"goal_{key}", "total"), F.lit(0.0))
-            cells = cells.withColumn("weight", F.least(F.col("weight") * scale, F.lit(_LARGEST_WEIGHT)))
+            weight = F.least(F.col("weight") * scale, F.lit(_LARGEST_WEIGHT))
+            cells = cells.withColumn("weight", weight)
         return materialize(cells, "cells")
 
     def largest_gap(self, cells: DataFrame) -> float:
@@ -202,5 +203,5 @@ def _wish(value: Column, tokens: Column, target: Target) -> Column:
         return F.pow(tokens, float(target))
     named = {str(name): float(weight) for name, weight in target.items() if name is not None}
     weights = F.from_json(F.lit(json.dumps(named)), "map<string, double>")
-    listed = F.when(value.isNull(), float(target.get(None, 0))).otherwise(weights[value.cast("string")])
-    return F.greatest(listed, F.lit(0.0))
+    for_null = F.when(value.isNull(), float(target.get(None, 0)))
+    return F.greatest(for_null.otherwise(weights[value.cast("string")]), F.lit(0.0))

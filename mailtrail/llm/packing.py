@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailtrail.llm.columns import spare_names
 from mailtrail.llm.workers import prepare_workers
 from mailtrail.session import shuffle_partitions
 from mailtrail.sources.folders import materialize
@@ -37,26 +36,26 @@ def pack_pieces(
     """
     spark = pieces.sparkSession
     prepare_workers(spark)
-    row, group = spare_names(pieces, "row", "group")
-    numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
+    numbered = pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("piece"),
+        F.greatest(F.col("length").cast("long"), F.lit(0)).alias("size"),
+        F.monotonically_increasing_id().alias("row"),
+    )
     stored = materialize(numbered, "pieces")
-    fills_one = F.coalesce(F.col("length") >= capacity, F.lit(False))
-    alone = stored.where(fills_one).withColumns(
-        {"sequence_id": F.col(row), "offset": F.lit(0).cast("long")}
+    alone = stored.where(F.col("size") >= capacity).select(
+        "piece", F.col("row").alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
-    short = stored.where(~fills_one)
+    short = stored.where(F.col("size") < capacity)
     groups = math.ceil(max(short.count(), 1) / group_pieces)
 
-    def place(table: pa.Table) -> pa.Table:
-        lengths = table["length"].fill_null(0).to_numpy().astype(np.int64).clip(0)
-        sequences, offsets = _placement(table[row].to_numpy(), lengths, capacity, max_sweeps)
-        placed = table.drop_columns(group).append_column("sequence_id", [sequences])
-        return placed.append_column("offset", [offsets])
+    def place(group: pa.Table) -> pa.Table:
+        places = _placement(group["row"].to_numpy(), group["size"].to_numpy(), capacity, max_sweeps)
+        return pa.table([group["piece"], *places], ["piece", "sequence_id", "offset"])
 
-    dealt = short.withColumn(group, F.pmod(F.xxhash64(row), F.lit(groups)))
+    dealt = short.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups)))
     tasks = min(4 * groups, shuffle_partitions(spark))
-    shared = dealt.repartition(tasks, group).groupBy(group).applyInArrow(place, alone.schema)
-    return shared.union(alone).drop(row)
+    shared = dealt.repartition(tasks, "group").groupBy("group").applyInArrow(place, alone.schema)
+    return shared.union(alone).select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -109,14 +108,14 @@ def improve_by_swaps(
         if np.count_nonzero(fills) <= fewest:
             break
         loose = np.flatnonzero(fills[bins] < capacity)
-        search = _UnderfullBins(sizes[loose], bins[loose], fills, capacity)
+        search = UnderfullBins(sizes[loose], bins[loose], fills, capacity)
         if not search.sweep():
             break
         bins[loose] = search.bins
     return bins
 
 
-class _UnderfullBins:
+class UnderfullBins:
     """Pieces lie in order of size, so the partners for any offer are one slice of them."""
 
     def __init__(self, sizes: np.ndarray, bins: np.ndarray, fills: np.ndarray, capacity: int):
@@ -128,9 +127,8 @@ class _UnderfullBins:
             self.members[chosen].append(piece)
 
     def sweep(self) -> int:
-        """Let each bin, the fullest first, make its best exchange. Returns how many made one."""
-        fullest_first = sorted(self.members, key=lambda chosen: -self.fills[chosen])
-        return sum(self._exchange(chosen) for chosen in fullest_first)
+        """Let each bin, the emptiest first, make its best exchange. Returns how many made one."""
+        return sum(map(self._exchange, sorted(self.members, key=self.fills.__getitem__)))
 
     def _exchange(self, own: int) -> bool:
         if not 0 < self.fills[own] < self.capacity:
@@ -146,7 +144,8 @@ class _UnderfullBins:
 
     def _offers(self, own: int) -> Iterator[tuple[int, ...]]:
         """Nothing, one piece or two, leaving out choices that only repeat a size."""
-        alike = [list(islice(run, 2)) for _, run in groupby(sorted(self.members[own]), self.size_of)]
+        by_size = groupby(sorted(self.members[own]), self.size_of)
+        alike = [list(islice(pieces, 2)) for _, pieces in by_size]
         singles = [pieces[0] for pieces in alike]
         yield ()
         yield from combinations(singles, 1)

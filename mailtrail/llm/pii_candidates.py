@@ -12,8 +12,8 @@ from functools import lru_cache
 
 from mailtrail.llm.semi_crf import MAX_TOKENS
 
-# A match ends inside the entity: at a digit, an "at" sign, the prefix of a well-known kind of key, or
-# the first letter after a cue. It means the same to Python and to Arrow, which screens batches by it.
+# A match ends inside the entity: at a digit, an "at" sign, a well-known prefix of keys, or the
+# first letter after a cue. It means the same to Python and to Arrow, which screens batches by it.
 TRIGGER = (
     r"[0-9@]+|[\[(](?:at|AT)[\])]|\b(?:AKIA|ASIA|AIza|gh[pos]_|sk_live_)[A-Za-z]{8}"
     r"|\b(?:(?:Mrs?|Ms|Mx|Dr|Prof|Herr|Frau|Mme|Sra?)\.?|Dear|[Nn]ame(?: is|:)) [A-Z]"
@@ -57,7 +57,8 @@ class Stretch:
             trigger = last if last in self.triggers else trigger
             firsts = range(max(self.first, last + 1 - MAX_TOKENS), trigger + 1)
             can_end = last in edges and self._word(last) not in ("+", "(")
-            yield {last + 1 - at: self._features(at, last) for at in firsts if can_end and at in edges}
+            starts = edges.intersection(firsts) if can_end else ()
+            yield {last + 1 - at: self._features(at, last) for at in sorted(starts)}
 
     def _word(self, at: int) -> str:
         return self.text[slice(*self.spans[at])] if 0 <= at < len(self.spans) else ""

@@ -46,7 +46,8 @@ _ENTITIES = {
         ['token = "%s"', "token: %s", "api_key=%s", "password: %s", "secret = '%s'", "Bearer %s"],
     ),
     "key": (
-        ["AKIA&{16}", "AKIA&{16}", "AKIA^{16}", "ASIA&{16}", "AIza*{35}", "ghp_*{36}", "sk_live_*{24}"],
+        ["AKIA&{16}", "AKIA&{16}", "AKIA^{16}", "ASIA&{16}"]
+        + ["AIza*{35}", "ghp_*{36}", "sk_live_*{24}"],
         ["%s", "%s", "%s", "key %s"],
     ),
     "person": (
@@ -66,7 +67,8 @@ _DECOYS = [
     *("#", "##", "###", "#{4}", "#{5}", "#{6}", "#{7}", "#,###,###", "##.#%", "$##.##", "#.#{6}"),
     *("in 19##", "(20##)", "19##-20##", "20##-0#-1#", "on 1#/0#/19##", "1#:##", "1#:##:##"),
     *("1# <month> 20##", "on <month> 2#, 19##", "pages ##-###", "[##]", "#, ##, ##", "## ### ##"),
-    *("version #", "Version #.#", "v#.##.#", "<Word> #.#", "^^ ^^-^^ #.#", "^{3}-####", "<Word> ##"),
+    *("version #", "Version #.#", "v#.##.#", "<Word> #.#", "^^ ^^-^^ #.#", "^{3}-####"),
+    "<Word> ##",
     *("## <word>", "### <Word>", "## <Word> <Word>", "<word>#", "# + ## = ##", "@<word>", "##th"),
     *("commit ~{40}", "checksum ~{32}", "sha256: ~{64}", "order #{8}", "ISBN 978-#-###-#{5}-#"),
     *("https://<word>.<domain>/<word>/###", "Dear Customer,", "Dear Sir", "token: <word> <word>"),
@@ -128,7 +130,8 @@ def _filler(chance: random.Random) -> Iterator[tuple[str, None, str, str]]:
 
 def _nonsense(chance: random.Random) -> str:
     syllables = range(chance.randint(1, 4))
-    return "".join(chance.choice("bcdghlmnprstv") + chance.choice("aeiou" * 6 + "éäó") for _ in syllables)
+    consonants, vowels = "bcdghlmnprstv", "aeiou" * 6 + "éäó"
+    return "".join(chance.choice(consonants) + chance.choice(vowels) for _ in syllables)
 
 
 def _filled(form: str, chance: random.Random) -> str:

@@ -70,7 +70,7 @@ def judge_quality(
     base_failed = (n_words < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     )
-    too_little = left < F.greatest(F.lit(rules.min_chars_left), rules.min_share_left * F.col(length))
+    too_little = (left < rules.min_chars_left) | (left < rules.min_share_left * F.col(length))
     depleted = F.coalesce(too_little, F.lit(False))
     return judged.withColumns(
         {

@@ -91,7 +91,7 @@ def fit(
 
 
 class _Batch:
-    """Examples as arrays indexed [example, start, length - 1, label], padded with outside tokens."""
+    """Examples as arrays of [example, start, length - 1, label], padded with outside tokens."""
 
     def __init__(self, model: SemiCrf, examples: Sequence[tuple[Lattice, Sequence[Segment]]]):
         labels, tokens = len(model.transitions), max(len(lattice) for lattice, _ in examples) + 1

@@ -84,7 +84,8 @@ def drop_near_duplicates(
     affected = materialize(per_id.where(~F.col("stays") | (F.col("rows") > 1)), "duplicates")
     repeated = docs.join(affected.where("stays"), "doc_id", "left_semi")
     (place,) = spare_names(docs, "place")
-    by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"), F.to_json(F.struct("*")))
+    whole_row = F.to_json(F.struct("*"))
+    by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"), whole_row)
     once = repeated.withColumn(place, F.row_number().over(by_text)).where(F.col(place) == 1)
     untouched = docs.join(affected, docs["doc_id"] == affected["doc_id"], "left_anti")
     return untouched.unionByName(once.drop(place))

@@ -140,8 +140,8 @@ def _range_of(key: Column, cuts: list[str]) -> Column:
     """How many cuts are at or before the key, by binary search."""
     table = F.split(F.lit(",".join(cuts)), ",")
     steps = [2**power for power in reversed(range(len(cuts).bit_length() + 1))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda found, step: found + F.when(F.get(table, found + step - 1) <= F.hex(key), step).otherwise(0),
-    )
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(table, found + step - 1) <= F.hex(key), found + step).otherwise(found)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

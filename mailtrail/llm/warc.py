@@ -16,7 +16,9 @@ RESPONSE, REVISIT = "response", "revisit"
 PAGE_ID, REFERS_TO_PAGE_ID = "Page-ID", "Refers-To-Page-ID"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 # The digits of base 32 as `conv` writes them, and as RFC 4648 does.
 _CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -111,7 +113,8 @@ def _records(pages: DataFrame, captured_at: datetime) -> DataFrame:
     def record_id(page_id: str) -> Column:
         """A name-based UUID, which a revisit can work out for its original without a lookup."""
         name = F.md5(F.concat_ws(" ", date, page_id, F.hex("content")))
-        return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+        groups = "(.{8})(.{4}).(.{3}).(.{3})(.+)"
+        return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
     revisits = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
     headers = {

@@ -4,7 +4,6 @@ import io
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import islice
 from urllib.parse import quote
 
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -29,7 +28,8 @@ def gzipped_record(headers: Iterable[tuple[str, str | None]], block: bytes) -> b
     head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""])
     record = head.encode() + block + b"\r\n\r\n"
     deflated = zlib.compress(record, level=4, wbits=-zlib.MAX_WBITS)
-    sizes = struct.pack("<II", _GZIP_HEADER_BYTES + len(deflated) + _GZIP_TRAILER_BYTES, len(record))
+    member_bytes = _GZIP_HEADER_BYTES + len(deflated) + _GZIP_TRAILER_BYTES
+    sizes = struct.pack("<II", member_bytes, len(record))
     trailer = struct.pack("<II", zlib.crc32(record), len(record))
     return _GZIP_START + _SKIP_FIELD + sizes + deflated + trailer
 
@@ -42,7 +42,7 @@ class Record:
         self.headers = _fields(stream)
         if not self.headers.get("content-length", "").isdecimal():
             raise DamagedArchive("a record has no Content-Length")
-        self._left = int(self.headers["content-length"])
+        self.unread_bytes = int(self.headers["content-length"])
 
     def read_http_head(self) -> tuple[int | None, dict[str, str]]:
         """The status and headers at the start of the block, if it is an HTTP message."""
@@ -53,26 +53,26 @@ class Record:
         return int(status) if status.isdigit() else None, _fields(lines)
 
     def read_rest(self) -> bytes:
-        return self._read(self._left)
+        return self._read(self.unread_bytes)
 
     def skip_rest(self) -> None:
-        if self._left and self._stream.seekable():
+        if self.unread_bytes and self._stream.seekable():
             # The last byte is still read, to notice a file that ends early.
-            self._stream.seek(self._left - 1, io.SEEK_CUR)
-            self._left = 1
-        while self._left:
-            self._read(min(self._left, _CHUNK_BYTES))
+            self._stream.seek(self.unread_bytes - 1, io.SEEK_CUR)
+            self.unread_bytes = 1
+        while self.unread_bytes:
+            self._read(min(self.unread_bytes, _CHUNK_BYTES))
 
     def _read_line(self) -> bytes:
-        line = self._stream.readline(self._left)
-        self._left -= len(line)
+        line = self._stream.readline(self.unread_bytes)
+        self.unread_bytes -= len(line)
         return line
 
     def _read(self, size: int) -> bytes:
         content = self._stream.read(size)
         if len(content) < size:
             raise DamagedArchive("a record is cut off")
-        self._left -= size
+        self.unread_bytes -= size
         return content
 
 
@@ -86,7 +86,11 @@ def scan(file: io.BufferedReader) -> Iterator[Record]:
             return
         records = _records(io.BufferedReader(_GzipMember(file), 1024))
         if head[:4] == _GZIP_START[:4] and head[10:16] == _SKIP_FIELD:
-            yield from islice(records, 1)
+            for record in records:
+                yield record
+                # A record that was read whole is read on to its member's end, for the checksum.
+                if record.unread_bytes:
+                    break
             file.seek(start + max(int.from_bytes(head[16:20], "little"), len(head)) - 1)
             if not file.read(1):
                 raise DamagedArchive("a gzip member is cut off")

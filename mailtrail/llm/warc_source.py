@@ -4,8 +4,8 @@ Reading packs files into partitions by size. A record's WARC headers are parsed
 head, and pushed-down filters are tried after each. The payload of a record that fails is never
 decoded: it is jumped over, or inflated and dropped where the file does not say how long it is.
 
-Read options: `payloads` (true), `maxPartitionBytes` (128 MB), and `headerColumns`, a comma-separated
-list of further WARC headers to show and filter as columns. Write option: `maxFileBytes` (128 MB).
+Read options: `payloads` (true), `maxPartitionBytes` (128 MB), and `headerColumns`, further WARC
+headers, separated by commas, to show and filter as columns. Write option: `maxFileBytes` (128 MB).
 
 Filters are only taken with the option `pushFilters`. Spark 4.1 keeps one reader per `load`, with
 the filters pushed last, so a load that is filtered in two ways would return wrong rows.
