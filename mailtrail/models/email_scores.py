@@ -1,8 +1,8 @@
 """How likely an email is to be opened, or to cause an opt-out, judged before it is sent.
 
 An email is described by how its user and its category responded in the past. So that training
-looks like later use, each of the last few periods before the cutoff is described only by what was
-known when that period began. Fold 0 is the history at the cutoff itself, which scoring uses.
+looks like later use, each period before the cutoff, back to the first, is described only by what
+was known when it began. Fold 0 is the history at the cutoff itself, which scoring uses.
 """
 
 import math
@@ -10,18 +10,17 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailtrail.functions.columns import all_present, holds, total
+from mailtrail.functions.columns import all_present, holds, rows_of, total
 from mailtrail.functions.times import DAY, instant, micros, micros_between
-from mailtrail.models.features import recency_weight, with_first_engagement
+from mailtrail.models.features import HALF_LIFE, recency_weight, with_first_engagement
 from mailtrail.models.logistic import Features, fit_logistic, probability
 from mailtrail.operators.engagement import sent_emails, with_opt_out_time
 from mailtrail.scale.joins import join_skewed
 from mailtrail.sources.folders import materialize
 
-_FOLDS = 4
 _FOLD_MICROS = micros(30 * DAY)
 _SCOPES = {"user": "user_id", "category": "category"}
 
@@ -40,14 +39,27 @@ class _History:
     def store(
         cls, past: DataFrame, signals: list[str], cutoff: datetime, model_path: str
     ) -> "_History":
-        folds = F.sequence(F.lit(0), F.least(_periods_back(cutoff) - 1, F.lit(_FOLDS)))
-        moment = F.timestamp_micros(F.unix_micros(instant(cutoff)) - F.col("fold") * _FOLD_MICROS)
-        weight = recency_weight(F.col("created_at"), moment)
-        happened = {"sent": F.lit(True)} | {name: F.col(f"{name}_at") < moment for name in signals}
-        counts = [_counts(seen, weight).alias(name) for name, seen in happened.items()]
-        in_folds = past.select("*", _category(), F.explode(folds).alias("fold"))
+        """An email adds to the fold in which each fact about it is first known, and to later ones.
+
+        That is a running total over a key's folds, of which the calendar allows only so many. The
+        email's own fold gets a row too, to be trained on, and so does fold 0, to score by.
+        """
+        own_fold = _periods_back("created_at", cutoff)
+        known_in = {"sent": own_fold - 1}
+        for name in signals:
+            fold = _periods_back(f"{name}_at", cutoff)
+            known_in[name] = F.when(fold.isNotNull(), F.least(own_fold, fold) - 1)
+        facts = past.select(
+            "user_id",
+            _category(),
+            recency_weight(F.col("created_at"), instant(cutoff)).alias("weight"),
+            rows_of(["fact", "fold"], ("trained", own_fold), ("scored", 0), *known_in.items()),
+        ).where(F.col("fold") >= 0)
+        news = [_counts(F.col("fact") == name, F.col("weight")).alias(name) for name in known_in]
         for scope, key in _SCOPES.items():
-            table = in_folds.groupBy("fold", key).agg(F.struct(*counts).alias(f"by_{scope}"))
+            so_far = F.struct(*(_running(name, key).alias(name) for name in known_in))
+            per_fold = facts.groupBy("fold", key).agg(*news)
+            table = per_fold.select("fold", key, so_far.alias(f"by_{scope}"))
             table.write.parquet(f"{model_path}/by_{scope}")
         return cls.load(past.sparkSession, model_path)
 
@@ -115,11 +127,11 @@ def _train_and_score(
     times = [f"{signal}_at" for signal in signals]
     emails = emails.select("id", "user_id", "category_id", "created_at", *times)
     emails = materialize(emails, "emails-with-signals")
-    is_past, fold = F.col("created_at") < instant(cutoff), _periods_back(cutoff)
+    is_past, fold = F.col("created_at") < instant(cutoff), _periods_back("created_at", cutoff)
     history = _History.store(emails.where(is_past), signals, cutoff, model_path)
     features = history.features()
 
-    training = history.attach(emails.where(is_past & (fold <= _FOLDS)), fold)
+    training = history.attach(emails.where(is_past), fold)
     model = fit_logistic(training, features, holds(F.col(times[0]) < instant(cutoff)))
     model.save(f"{model_path}/weights")
 
@@ -128,9 +140,9 @@ def _train_and_score(
     return later.select("id", happened, probability(model, features).alias("score"))
 
 
-def _periods_back(cutoff: datetime) -> Column:
-    """1 for an email of the last period before the cutoff, 2 for the one before it, and so on."""
-    return F.ceil(micros_between("created_at", instant(cutoff)) / _FOLD_MICROS).cast("int")
+def _periods_back(time: str, cutoff: datetime) -> Column:
+    """1 for a time in the last period before the cutoff, 2 for the one before it, and so on."""
+    return F.ceil(micros_between(time, instant(cutoff)) / _FOLD_MICROS).cast("int")
 
 
 def _category() -> Column:
@@ -142,6 +154,14 @@ def _counts(seen: Column, weight: Column) -> Column:
     return F.struct(F.count_if(seen).alias("all"), total(F.when(seen, weight)).alias("recent"))
 
 
+def _running(name: str, key: str) -> Column:
+    """Counts up to each fold, with weights moved from the cutoff back to the fold's own start."""
+    oldest_first = Window.partitionBy(key).orderBy(F.desc("fold"))
+    doublings = F.col("fold") * (_FOLD_MICROS / micros(HALF_LIFE))
+    recent = F.pow(2.0, F.log2(F.sum(f"{name}.recent").over(oldest_first)) + doublings)
+    return F.struct(F.sum(f"{name}.all").over(oldest_first).alias("all"), recent.alias("recent"))
+
+
 def _count(scope: str, name: str, span: str) -> Column:
     return F.coalesce(f"by_{scope}.{name}.{span}", F.lit(0))
 

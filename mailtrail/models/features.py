@@ -12,12 +12,12 @@ from mailtrail.models.logistic import Features
 from mailtrail.operators.engagement import events_with_status
 from mailtrail.scale.joins import join_skewed
 
-_HALF_LIFE = 45 * DAY
+HALF_LIFE = 45 * DAY
 
 
 def recency_weight(time: Column, moment: Column) -> Column:
     """1 for something at the moment itself, halving with every 45 days before it."""
-    return F.pow(0.5, micros_between(time, moment) / micros(_HALF_LIFE))
+    return F.pow(0.5, micros_between(time, moment) / micros(HALF_LIFE))
 
 
 def with_first_engagement(emails: DataFrame, events: DataFrame, clock: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mailtrail import rules
@@ -10,34 +10,42 @@ from mailtrail.functions.columns import total
 from mailtrail.functions.times import DAY, in_utc, instant, utc_day
 from mailtrail.operators.engagement import has_status
 from mailtrail.plans.results import JobResult, finish
+from mailtrail.sources.folders import materialize
 from mailtrail.sources.store import Store
 
 _BASELINE_DAYS = 28
 
 
 def volume_forecast(
-    events: DataFrame, cutoff: datetime, days: int = 28, history_weeks: int = 12
+    events: DataFrame, cutoff: datetime, days: int = 28, half_life_weeks: float = 4.0
 ) -> DataFrame:
     """Each status's daily volume from the cutoff's day on: `forecast`, `actual` and `baseline`.
 
-    The forecast is a straight trend through whole weeks, shaped by each weekday's share. The
-    baseline, for comparison, is the mean of the last four weeks. After the one pass over the log
-    there is a row per status and day.
+    The forecast is a straight trend through all earlier weeks, shaped by each weekday's share. A
+    week counts half as much for every `half_life_weeks` of its age. The baseline, for comparison,
+    is the mean of the last four weeks. After the one pass over the log there is a row per status
+    and day.
     """
     first_day = in_utc(cutoff).replace(hour=0, minute=0, second=0, microsecond=0)
-    series = _daily_volumes(events, first_day, 7 * history_weeks, days)
-    offset = F.col("offset")
+    series = _daily_volumes(events, first_day, days)
+    offset, actual = F.col("offset"), F.col("actual")
     status = Window.partitionBy("status_id")
     week = F.floor(offset / 7)
 
     # Weeks before a status first occurred say nothing about its trend.
-    first_week = F.min(F.when(F.col("actual") > 0, week)).over(status)
-    series = series.withColumn("seen", F.when((offset < 0) & (week >= first_week), F.col("actual")))
-    mean = F.avg("seen").over(status)
-    weekday_mean = F.avg("seen").over(Window.partitionBy("status_id", F.weekday("day")))
-    mid_week = F.when(F.col("seen").isNotNull(), week * 7 + 3)
-    slope = F.coalesce(F.regr_slope("seen", mid_week).over(status), F.lit(0.0))
-    trend = mean + slope * (offset - F.avg(mid_week).over(status))
+    is_known = (offset < 0) & (week >= F.min(F.when(actual > 0, week)).over(status))
+    series = series.withColumn("weight", F.when(is_known, F.pow(2.0, week / half_life_weeks)))
+
+    def average(value: Column, among: WindowSpec = status) -> Column:
+        return F.sum(F.col("weight") * value).over(among) / F.sum("weight").over(among)
+
+    mid_week = week * 7 + 3
+    mean, centre = average(actual), average(mid_week)
+    weekday_mean = average(actual, Window.partitionBy("status_id", F.weekday("day")))
+    spread = average(mid_week * mid_week) - centre * centre
+    covariance = average(mid_week * actual) - centre * mean
+    slope = F.when(spread > 1e-6, covariance / spread).otherwise(0)
+    trend = mean + slope * (offset - centre)
     recent = F.when(offset.between(-_BASELINE_DAYS, -1), F.col("actual"))
     forecasts = series.withColumns(
         {
@@ -49,11 +57,11 @@ def volume_forecast(
 
 
 def run_volume_forecast(
-    events: DataFrame, cutoff: datetime, output: str, days: int = 28
+    events: DataFrame, cutoff: datetime, output: str, days: int = 28, half_life_weeks: float = 4.0
 ) -> JobResult:
     """Store a forecast of daily event volume, and report its total error beside the baseline's."""
     table = Store(events.sparkSession, output).versioned("volume_forecast")
-    stored = table.publish(volume_forecast(events, cutoff, days))
+    stored = table.publish(volume_forecast(events, cutoff, days, half_life_weeks))
     errors = [
         total(F.abs(F.col(name) - F.col("actual"))).alias(f"{name}_error")
         for name in ("forecast", "baseline")
@@ -61,16 +69,18 @@ def run_volume_forecast(
     return finish("volume forecast", stored.drop("baseline"), stored.agg(*errors))
 
 
-def _daily_volumes(events: DataFrame, first_day: datetime, before: int, after: int) -> DataFrame:
+def _daily_volumes(events: DataFrame, first_day: datetime, after: int) -> DataFrame:
     """A row for every ranked status and day, with its `offset` from the first forecast day."""
     statuses = sorted(rules.PRIORITIES)
     time = F.col("webhook_received_at")
-    start, end = instant(first_day - before * DAY), instant(first_day + after * DAY)
     counts = (
-        events.where(has_status(statuses) & (time >= start) & (time < end))
+        events.where(has_status(statuses) & (time < instant(first_day + after * DAY)))
         .groupBy("status_id", utc_day(time).alias("day"))
         .agg(F.count("*").alias("actual"))
     )
+    counts = materialize(counts, "daily-volumes")
+    oldest = F.date_diff(F.lit(first_day.date()), F.min("day"))
+    before = counts.agg(F.greatest(oldest, F.lit(_BASELINE_DAYS))).first()[0]
     calendar = events.sparkSession.range(-before, after, numPartitions=1).select(
         F.explode(F.lit(statuses).cast("array<long>")).alias("status_id"),
         F.date_add(F.lit(first_day.date()), F.col("id").cast("int")).alias("day"),

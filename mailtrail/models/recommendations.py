@@ -1,101 +1,99 @@
 """Recommending mail categories from the tastes of similar users.
 
-The model is a ridge regression of each category on all others (Steck, "Embarrassingly Shallow
-Autoencoders for Sparse Data", 2019). Spark sums the category-by-category matrix over all users and
-scores every user. Only that matrix, whose size is checked, is inverted on one machine.
+The model is a matrix factorisation for implicit feedback (Hu, Koren and Volinsky, ICDM 2008),
+fitted by Spark's alternating least squares. Its factors stay in tables, however many there are.
 """
 
+import math
 from datetime import datetime
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtrail import rules
 from mailtrail.functions.times import instant
 from mailtrail.operators.engagement import sent_emails, timed_events
 from mailtrail.scale.joins import join_skewed
+from mailtrail.scale.sequences import numbered
+from mailtrail.session import shuffle_partitions
 from mailtrail.sources.folders import materialize
 
-MOST_CATEGORIES = 2_000
+CATEGORIES_PER_BLOCK = 1024
+_LIKES_PER_BLOCK = 1_000_000
 
 
 def recommend_categories(
-    queue: DataFrame, events: DataFrame, cutoff: datetime, top: int = 3, ridge: float = 100.0
+    queue: DataFrame,
+    events: DataFrame,
+    cutoff: datetime,
+    top: int = 3,
+    factors: int = 4,
+    ridge: float = 0.1,
 ) -> DataFrame:
-    """Each user's best categories among those that only others engaged with before the cutoff."""
-    tastes = materialize(_tastes(queue, events, cutoff), "tastes")
-    listed = tastes.select(F.explode("liked")).distinct().take(MOST_CATEGORIES + 1)
-    if len(listed) > MOST_CATEGORIES:
-        raise ValueError(f"categories are codes of a short list, but over {MOST_CATEGORIES} occur")
-    categories = sorted(row[0] for row in listed)
-
-    weights = _weights(_co_likes(tastes, categories), ridge)
-    return _best_candidates(tastes, categories, weights, top)
-
-
-def _tastes(queue: DataFrame, events: DataFrame, cutoff: datetime) -> DataFrame:
-    """Per user, the categories in which they opened or clicked an email before the cutoff."""
+    """Each user's best categories among those that only others engaged with before the cutoff.
+
+    A score is the predicted liking plus the share of all users who like the category, which
+    decides where a user's own likes say little.
+    """
+    likes = materialize(_likes(queue, events, cutoff), "likes")
+    users = likes.groupBy("user_id").agg(F.collect_set("category_id").alias("liked"))
+    users = numbered(materialize(users, "tastes"), ["user_id"], "user")
+    share = (F.count("*") / max(users.count(), 1)).alias("share")
+    categories = materialize(likes.groupBy("category_id").agg(share), "categories")
+    categories = numbered(categories, ["category_id"], "item")
+    users, categories = _with_factors(likes, users, categories, factors, ridge)
+    return _best_candidates(users, categories, top)
+
+
+def _likes(queue: DataFrame, events: DataFrame, cutoff: datetime) -> DataFrame:
+    """Each user with each category in which they opened or clicked an email before the cutoff."""
     engaged = timed_events(events, rules.ENGAGED_STATUSES).where(
         F.col("webhook_received_at") < instant(cutoff)
     )
     emails = sent_emails(queue, "user_id", "category_id")
     key = "provider_email_id"
     liked = join_skewed(emails, engaged.select(key).distinct(), key, "left_semi")
-    return liked.groupBy("user_id").agg(F.sort_array(F.collect_set("category_id")).alias("liked"))
-
-
-def _co_likes(tastes: DataFrame, categories: list[int]) -> np.ndarray:
-    """How many users like both of two categories, as sums of one 0/1 vector per user."""
-    if not categories:
-        return np.zeros((0, 0))
-    flags = F.array(
-        *(F.array_contains("liked", category).cast("double") for category in categories)
-    )
-    vectors = tastes.withColumn("flags", array_to_vector(flags))
-    sums = (
-        vectors.select(F.explode("liked").alias("category_id"), "flags")
-        .groupBy("category_id")
-        .agg(Summarizer.sum(F.col("flags")))
-    )
-    by_category = dict(sums.collect())
-    return np.array([by_category[category].toArray() for category in categories])
-
-
-def _weights(co_likes: np.ndarray, ridge: float) -> np.ndarray:
-    """Entry (i, j) is what liking category i adds to the score of category j."""
-    inverse = np.linalg.inv(co_likes + ridge * np.eye(len(co_likes)))
-    return np.eye(len(co_likes)) - inverse / np.diag(inverse)
-
-
-def _best_candidates(
-    tastes: DataFrame, categories: list[int], weights: np.ndarray, top: int
-) -> DataFrame:
-    """Score and rank all categories within each user's own row, which needs no shuffle."""
-    columns = {
-        "categories": pa.array([categories], pa.list_(pa.int64())),
-        "weights": pa.array([weights.tolist()], pa.list_(pa.list_(pa.float64()))),
-    }
-    model = tastes.sparkSession.createDataFrame(pa.table(columns)).select(F.struct("*")).scalar()
-
-    def add_like(scores: Column, liked: Column) -> Column:
-        place = F.array_position("model.categories", liked).cast("int")
-        return F.zip_with(scores, F.element_at("model.weights", place), lambda a, b: a + b)
-
-    def as_option(category: Column, score: Column) -> Column:
-        return F.struct((-score).alias("cost"), category.alias("category_id"))
-
-    scores = F.aggregate("liked", F.array_repeat(F.lit(0.0), len(categories)), add_like)
-    options = F.zip_with("model.categories", scores, as_option)
-    unliked = F.filter(options, lambda option: ~F.array_contains("liked", option["category_id"]))
-    best = F.posexplode(F.slice(F.sort_array(unliked), 1, top)).alias("place", "option")
-    chosen = tastes.withColumn("model", model).select("user_id", best)
-    return chosen.select(
-        "user_id",
-        (F.col("place") + 1).alias("position"),
-        "option.category_id",
-        (-F.col("option.cost")).alias("score"),
+    return liked.select("user_id", "category_id").distinct()
+
+
+def _with_factors(
+    likes: DataFrame, users: DataFrame, categories: DataFrame, factors: int, ridge: float
+) -> list[DataFrame]:
+    """Both tables with their fitted `features`."""
+    if likes.isEmpty():
+        return [rows.withColumn("features", F.array(F.lit(0.0))) for rows in (users, categories)]
+    pairs = likes.join(users, "user_id").join(categories, "category_id").select("user", "item")
+    needed = 1 + math.ceil(likes.count() / _LIKES_PER_BLOCK)
+    blocks = min(needed, shuffle_partitions(likes.sparkSession))
+    learner = ALS(rank=factors, regParam=ridge, implicitPrefs=True, maxIter=8, seed=0)
+    model = learner.setNumBlocks(blocks).fit(pairs.withColumn("rating", F.lit(1.0)))
+    return [
+        users.join(model.userFactors.withColumnRenamed("id", "user"), "user"),
+        categories.join(model.itemFactors.withColumnRenamed("id", "item"), "item"),
+    ]
+
+
+def _best_candidates(users: DataFrame, categories: DataFrame, top: int) -> DataFrame:
+    """Each user meets the categories a block at a time, and only a block's best leave the row."""
+    block = F.floor((F.col("item") - 1) / CATEGORIES_PER_BLOCK).alias("block")
+    listed = F.collect_list(F.struct("category_id", "features", "share")).alias("options")
+    blocks = materialize(categories.groupBy(block).agg(listed), "category-blocks")
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(max(blocks.count() - 1, 0))))
+
+    def costed(option: Column) -> Column:
+        products = F.zip_with("features", option["features"], lambda own, its: own * its)
+        score = F.aggregate(products, option["share"], lambda so_far, more: so_far + more)
+        return F.struct((-score).alias("cost"), option["category_id"].alias("category_id"))
+
+    unliked = F.filter("options", lambda option: ~F.array_contains("liked", option["category_id"]))
+    shortlist = F.inline(F.slice(F.sort_array(F.transform(unliked, costed)), 1, top))
+    position = F.row_number().over(Window.partitionBy("user_id").orderBy("cost", "category_id"))
+    return (
+        users.withColumn("block", every_block)
+        .join(blocks, "block")
+        .select("user_id", shortlist)
+        .withColumns({"position": position, "score": -F.col("cost")})
+        .where(F.col("position") <= top)
+        .select("user_id", "position", "category_id", "score")
     )

@@ -121,6 +121,14 @@ def along(
     return ordinary.unionByName(_in_blocks(rows.where(is_hot), keys, order, measures))
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Stored rows, stored again with their position from 1 in an order that tells them apart."""
+    together = rows.withColumn("_all", F.lit("all"))
+    hot = hot_keys(together, "_all")
+    counted = along(together, "_all", order, hot, _ahead=total_before(F.lit(1)))
+    return materialize(counted.select(*rows.columns, (F.col("_ahead") + 1).alias(name)), "numbered")
+
+
 def count_nearby(
     moments: DataFrame,
     key: str,
@@ -134,8 +142,11 @@ def count_nearby(
 
     `moments` has one row per key and time. Each row marks where it enters and leaves the span, and
     a running total of the marks is the answer. That is linear however dense the rows are, where a
-    self-join or a sliding window frame would be quadratic in a burst.
+    self-join or a sliding window frame would be quadratic in a burst. `hot` and `store_first` are
+    as for `along`.
     """
+    if hot and store_first:
+        moments = materialize(moments, "moments")
     start, end = (micros(bound) for bound in span)
     signs = {0: 0} | {-end: 1, -start: -1}
     marks = [

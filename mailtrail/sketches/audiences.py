@@ -1,12 +1,15 @@
 """Distinct users, from sketches whose size does not grow with their number."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtrail import rules
 from mailtrail.functions.times import utc_day
 from mailtrail.operators.engagement import sent_emails, timed_events, with_recipients
+from mailtrail.scale.sequences import numbered
+from mailtrail.session import shuffle_partitions
 from mailtrail.sketches.merging import branch
+from mailtrail.sources.folders import materialize
 from mailtrail.sources.store import Store
 
 # 2^14 registers or entries give a standard error of about 0.8 percent.
@@ -48,7 +51,7 @@ def store_rolling_reach(queue: DataFrame, events: DataFrame, output: str) -> Dat
 def audience_overlap(queue: DataFrame) -> DataFrame:
     """How many recipients each pair of categories shares, from one theta sketch per category.
 
-    Categories are a short list of codes. Only their sketches are paired, never users or emails.
+    Only category numbers are paired. Each pair then fetches its two sketches, in whichever task.
     """
     audiences = (
         sent_emails(queue, "category_id", "user_id")
@@ -59,15 +62,15 @@ def audience_overlap(queue: DataFrame) -> DataFrame:
         .agg(F.theta_union_agg("sketch", _PRECISION).alias("sketch"))
         .withColumn("users", F.theta_sketch_estimate("sketch"))
     )
-    later = Window.orderBy("category_id").rowsBetween(1, Window.unboundedFollowing)
-    pairs = audiences.withColumn(
-        "others", F.collect_list(F.struct("category_id", "sketch", "users")).over(later)
-    ).withColumn("other", F.explode("others"))
-    shared = F.theta_sketch_estimate(F.theta_intersection("sketch", "other.sketch"))
-    return pairs.select(
-        F.col("category_id").alias("category_a"),
-        F.col("other.category_id").alias("category_b"),
-        F.col("users").alias("users_a"),
-        F.col("other.users").alias("users_b"),
-        F.least(shared, "users", "other.users").alias("shared_users"),
-    )
+    audiences = materialize(audiences, "audiences")
+    numbers = numbered(audiences.select("category_id"), ["category_id"], "number")
+    earlier = F.explode(F.sequence(F.lit(1), F.col("number") - 1))
+    pairs = numbers.where(F.col("number") > 1).select(earlier, "number").toDF("a", "b")
+    pairs = pairs.repartition(shuffle_partitions(queue.sparkSession))
+    sketches = numbers.join(audiences, "category_id").select("number", *audiences.columns)
+    for side in "ab":
+        named = sketches.toDF(side, f"category_{side}", f"sketch_{side}", f"users_{side}")
+        pairs = pairs.join(named, side)
+    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    capped = F.least(shared, "users_a", "users_b").alias("shared_users")
+    return pairs.select("category_a", "category_b", "users_a", "users_b", capped)

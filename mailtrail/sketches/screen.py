@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from mailtrail.functions.columns import all_present, holds
 from mailtrail.operators.unsubscribe import requested_ids
-from mailtrail.scale.joins import join_skewed
 from mailtrail.sources.store import Store
 
 _IDS_PER_BLOCK = 16
@@ -31,7 +30,7 @@ def probe_screen(rows: DataFrame, screen: DataFrame) -> DataFrame:
     placed = rows.select("*", _block(size["blocks"] if size else 1))
     bits_set = [F.col(word).bitwiseAND(mask) == mask for word, mask in _masks().items()]
     maybe_known = holds(F.least(*bits_set)).alias("maybe_known")
-    return join_skewed(placed, screen, "block", "left").select(*rows.columns, maybe_known)
+    return placed.join(screen, "block", "left").select(*rows.columns, maybe_known)
 
 
 def screen_requests(queue: DataFrame, requests: DataFrame, output: str) -> DataFrame:

@@ -75,6 +75,30 @@ def test_opt_out_scores_match_the_category_rate_and_are_calibrated(spark, large_
     assert overall / 2 < scored.score.mean() < overall * 2
 
 
+def test_both_email_models_learn_from_old_mail_alone(spark, large_data, tmp_path):
+    data, quiet_from = Dataset(spark, large_data), JANUARY - 120 * DAY
+    created = F.col("created_at")
+    queue = data.queue.where((created < instant(quiet_from)) | (created >= instant(JANUARY)))
+    past, later = split_emails(large_data)
+    past = past[past.created_at < quiet_from]
+
+    opens = in_order(
+        email_scores.open_propensity(queue, data.events, JANUARY, f"{tmp_path}/a"), "id"
+    )
+    history = past.groupby("user_id").engaged_in_time
+    baseline = later.user_id.map((history.sum() + 1) / (history.size() + 2)).fillna(0.5)
+    assert auc(opens.engaged, opens.score) >= auc(later.engaged, baseline) - 0.01
+
+    risks = email_scores.unsubscribe_risk(
+        queue, data.events, data.opt_outs, JANUARY, f"{tmp_path}/b"
+    )
+    risks, overall = in_order(risks, "id"), past.unsubscribed_in_time.mean()
+    by_category = past.groupby("category_id").unsubscribed_in_time.mean()
+    baseline = later.category_id.map(by_category).fillna(overall)
+    assert auc(risks.unsubscribed, risks.score) >= auc(later.unsubscribed, baseline) - 0.03
+    assert overall / 2 < risks.score.mean() < overall * 2
+
+
 def test_email_scores_ignore_the_future_and_survive_saving(data, tmp_path):
     everything = data.events, data.opt_outs
     known = [before(rows_of_table, "created_at", JANUARY) for rows_of_table in everything]
@@ -202,6 +226,21 @@ def test_recommendations_beat_the_most_popular_categories(spark, large_data):
     assert hits["model"] > hits["popular"]
 
 
+def test_recommendations_take_any_number_of_categories(spark):
+    queue = [email(n, user_id=f"u{n % 50}", category_id=n * 2**32) for n in range(2500)]
+    events = [event(f"e{n}", 9) for n in range(2500)]
+    tables = table(spark, "email_queue", queue), table(spark, "email_events", events)
+    found = rows(recommendations.recommend_categories(*tables, AS_OF))
+    assert [position for _, position, _, _ in found] == [1, 2, 3] * 50
+    assert all(f"u{category // 2**32 % 50}" != user for user, _, category, _ in found)
+
+
+def test_the_forecast_learns_from_its_oldest_weeks_too(data):
+    recent = data.events.where(F.col("webhook_received_at") >= instant(DECEMBER - 140 * DAY))
+    whole, cut = (rows(forecast.volume_forecast(log, DECEMBER)) for log in (data.events, recent))
+    assert len(whole) == len(cut) == 168 and whole != cut
+
+
 def test_the_forecast_beats_the_recent_mean(spark, large_data, output):
     result = forecast.run_volume_forecast(Dataset(spark, large_data).events, DECEMBER, output)
     statement = "SELECT status_id, webhook_received_at::DATE FROM email_events"
