@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mailtrail.commands import COMMANDS
-from mailtrail.functions.signing import SECRET_VARIABLE, SigningKey
+from mailtrail.functions.signing import OLD_SECRET_VARIABLE, SECRET_VARIABLE, SigningKey
 from mailtrail.functions.times import in_utc
 from mailtrail.plans.results import JobResult
 from mailtrail.session import job_session
 from mailtrail.sources.database import Database
-from mailtrail.sources.readers import FORMATS, missing_columns, read_table
+from mailtrail.sources.readers import FORMATS, WrongTable, read_table
 from mailtrail.sources.store import Store
 from mailtrail.streaming.runner import Stream
 
@@ -34,6 +34,7 @@ _TABLES = {
     "messages": "event_messages",
     "envelopes": "message_batches",
     "requests": "unsubscribe_requests",
+    "erasures": "erasure_requests",
 }
 
 
@@ -45,9 +46,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     function = COMMANDS[options.group][options.command]
     parameters = inspect.signature(function).parameters.values()
-    needs_key = any(parameter.annotation is SigningKey for parameter in parameters)
-    if needs_key and not os.environ.get(SECRET_VARIABLE):
-        parser.error(f"set {SECRET_VARIABLE} to the provider's signing secret")
+    for variable in (_secret_variable(p.name) for p in parameters if p.annotation is SigningKey):
+        if not os.environ.get(variable):
+            parser.error(f"set {variable} to the provider's signing secret")
 
     spark = job_session(f"mailtrail {options.group} {options.command}")
     result = function(**{p.name: _argument(spark, p, options) for p in parameters})
@@ -108,24 +109,29 @@ def iso_time(text: str) -> datetime:
     return in_utc(datetime.fromisoformat(text))
 
 
+def _secret_variable(parameter: str) -> str:
+    return OLD_SECRET_VARIABLE if parameter == "old_key" else SECRET_VARIABLE
+
+
 def _argument(spark: SparkSession, parameter: inspect.Parameter, options: argparse.Namespace):
     """Secrets come from the environment, since other users can read a command line."""
     name, kind, given = parameter.name, parameter.annotation, vars(options)
     if kind is SparkSession:
         return spark
     if kind is SigningKey:
-        return SigningKey.from_secret(os.environ[SECRET_VARIABLE])
+        return SigningKey.from_secret(os.environ[_secret_variable(name)])
     if kind is Database:
         return Database.from_settings(spark)
     if kind not in (DataFrame, Stream):
         return given[name]
     table, path, file_format = _TABLES[name], given[name], given[f"{name}_format"]
-    if missing := missing_columns(spark, table, path, file_format):
-        raise SystemExit(f"mailtrail: {path} is not {table}; it lacks {', '.join(missing)}")
     streaming = kind == Stream
     limit = options.files_per_batch if streaming else None
     pace = {"maxFilesPerTrigger": limit} if limit else {}
-    return read_table(spark, table, path, file_format, streaming, pace)
+    try:
+        return read_table(spark, table, path, file_format, streaming, pace)
+    except WrongTable as error:
+        raise SystemExit(f"mailtrail: {error}") from None
 
 
 def _wait_for(streams: list[StreamingQuery]) -> None:

@@ -5,6 +5,7 @@ from mailtrail.operators import messages, reconcile
 from mailtrail.plans import campaign as campaign_jobs
 from mailtrail.plans import (
     database_sync,
+    erasure,
     ingest,
     intake,
     log_upkeep,
@@ -21,6 +22,7 @@ from mailtrail.reports import (
     lifecycle,
     payloads,
     quality,
+    schema_drift,
 )
 from mailtrail.sketches import audiences, screen, traffic
 from mailtrail.streaming import feeds, monitors, sessions, updates
@@ -40,6 +42,9 @@ COMMANDS = {
         "unsubscribe": opt_outs.run_unsubscribe_processing,
         "sync": service.run_scheduled_sync,
         "all-stages": service.run_webhook_to_campaign,
+        "service": service.run_service,
+        "erase-users": erasure.run_user_erasure,
+        "purge-captures": erasure.run_capture_purge,
         "compact-log": log_upkeep.run_log_compaction,
         "backfill-log": log_upkeep.run_log_backfill,
         "archive-log": log_upkeep.run_log_retention,
@@ -65,6 +70,8 @@ COMMANDS = {
         "pending-changes": reconcile.pending_changes,
         "dead-letters": messages.dead_letters,
         "signature-verdicts": callbacks.signature_verdicts,
+        "key-rotation": callbacks.key_rotation,
+        "payload-fields": schema_drift.payload_fields,
         "archive-manifest": callbacks.archive_manifest,
         "rejections-by-source": callbacks.rejections_by_source,
         "retry-chains": callbacks.retry_chains,

@@ -5,15 +5,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailtrail.functions.signing import SECRET_VARIABLE, SigningKey
+from mailtrail.functions.signing import OLD_SECRET_VARIABLE, SECRET_VARIABLE, SigningKey
 from mailtrail.session import configure
 from mailtrail.sources.folders import scratch_folder
 from mailtrail.sources.readers import read_table
 from mailtrail.sources.store import Store
 
-# The sample data ends at this moment, and its callbacks are signed with this dummy key.
+# The sample data ends at this moment.
 SAMPLE_AS_OF = datetime(2024, 2, 1, tzinfo=UTC)
-SAMPLE_SECRET = "fixture-signing-key"
 
 AS_OF_SETTING = "spark.mailtrail.asOf"
 
@@ -22,11 +21,20 @@ def _table(name: str) -> property:
     return property(lambda self: self.table(name), doc=f"The `{name}` table.")
 
 
+def _key(variable: str) -> property:
+    def read(self) -> SigningKey:
+        if not os.environ.get(variable):
+            raise ValueError(f"set {variable} to the provider's signing secret")
+        return SigningKey.from_secret(os.environ[variable])
+
+    return property(read, doc=f"The signing key in {variable}.")
+
+
 class Dataset:
     """The tables in `<folder>/<name>.parquet`, with the time and key to process them by.
 
-    Both default to those of the sample data. For other data, set `spark.mailtrail.asOf` on the
-    session and MAILTRAIL_SIGNING_SECRET in the environment.
+    The time defaults to that of the sample data; for other data, set `spark.mailtrail.asOf` on the
+    session. Keys have no default and come from the environment.
     """
 
     statuses = _table("email_statuses")
@@ -38,13 +46,15 @@ class Dataset:
     messages = _table("event_messages")
     envelopes = _table("message_batches")
     requests = _table("unsubscribe_requests")
+    erasures = _table("erasure_requests")
+    key = _key(SECRET_VARIABLE)
+    old_key = _key(OLD_SECRET_VARIABLE)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
         as_of = spark.conf.get(AS_OF_SETTING, None)
         self.as_of = datetime.fromisoformat(as_of) if as_of else SAMPLE_AS_OF
-        self.key = SigningKey.from_secret(os.environ.get(SECRET_VARIABLE, SAMPLE_SECRET))
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -15,9 +15,15 @@ def first_that_applies(cases: Mapping[object, Column], otherwise: object = None)
     return chain.otherwise(otherwise)
 
 
-def translate(name: str, table: Mapping) -> Column:
+def translate(column: Column | str, table: Mapping) -> Column:
     """Look a column up in a short fixed table; values that it lacks give null."""
-    return F.coalesce(*(F.when(F.col(name) == key, value) for key, value in table.items()))
+    return F.coalesce(*(F.when(F.equal_null(column, F.lit(k)), v) for k, v in table.items()))
+
+
+def uuids_in(text: Column | str) -> Column:
+    """The distinct substrings that look like a UUID of any version, in lower case."""
+    shape = F.lit("[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), shape, 0))
 
 
 def holds(condition: Column | str) -> Column:
@@ -55,6 +61,15 @@ def update_where(df: DataFrame, condition: Column, values: Mapping[str, Column])
     return df.withColumns({**updates, "changed": holds(condition)})
 
 
+def keep_stored(
+    rows: DataFrame, stored: DataFrame, keys: list[str], names: Sequence[str], condition: Column
+) -> DataFrame:
+    """The rows with some values of their stored form, which the condition sees as `stored`."""
+    paired = rows.join(stored.select(*keys, F.struct(*names).alias("stored")), keys, "left")
+    values = {name: F.col("stored")[name] for name in names}
+    return update_where(paired, condition, values).select(*rows.columns)
+
+
 def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns in a way that later filters cannot recompute.
 

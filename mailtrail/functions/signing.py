@@ -10,6 +10,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SECRET_VARIABLE = "MAILTRAIL_SIGNING_SECRET"
+OLD_SECRET_VARIABLE = "MAILTRAIL_OLD_SIGNING_SECRET"
 
 _BLOCK_BYTES = 64
 _PAD_MASKS = {"inner": 0x36, "outer": 0x5C}

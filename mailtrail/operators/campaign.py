@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtrail import rules
-from mailtrail.functions.columns import all_present, holds, update_where
+from mailtrail.functions.columns import all_present, holds, keep_stored, update_where
 from mailtrail.functions.times import DAY, in_utc, instant, shifted
 from mailtrail.operators.engagement import last_engagements, sent_emails, with_opt_out_time
 from mailtrail.scale.joins import join_skewed
-from mailtrail.scale.sequences import along, hot_keys, total_before
+from mailtrail.scale.sequences import numbered
 
 
 def qualifies(category_id: int = rules.CAMPAIGN_CATEGORY) -> Column:
@@ -47,6 +47,16 @@ def apply_bonus_windows(
     return update_where(paired, matches, stamp).select(*members.columns, "changed")
 
 
+def keep_stamps(members: DataFrame, stamped: DataFrame) -> DataFrame:
+    """The members as they are now, those without a stamp as earlier runs left them."""
+    was_written = F.col("stored.email_sent_at").isNotNull() | (
+        F.col("stored.updated_at") > F.col("updated_at")
+    )
+    names = "email_sent_at", "bonus_start_at", "bonus_expires_at", "updated_at"
+    is_behind = F.col("email_sent_at").isNull() & was_written
+    return keep_stored(members, stamped, ["id", "user_id"], names, is_behind)
+
+
 def has_regular_window() -> Column:
     """Whether a member's stored window is the one that its send time gives."""
     return holds(
@@ -86,14 +96,10 @@ def users_at_risk(
 
 def new_members(users: DataFrame, members: DataFrame, as_of: datetime) -> DataFrame:
     """An unstamped member row for each user, numbered on from the highest id in use."""
-    everyone = users.select("user_id", F.lit("all").alias("group"))
-    numbered = along(
-        everyone, "group", ["user_id"], hot_keys(everyone, "group"), before=total_before(F.lit(1))
-    )
     highest_id = members.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     unset = F.lit(None).cast("timestamp")
-    return numbered.select(
-        (highest_id + F.col("before") + 1).alias("id"),
+    return numbered(users.select("user_id"), ["user_id"], "number").select(
+        (highest_id + F.col("number")).alias("id"),
         "user_id",
         unset.alias("email_sent_at"),
         unset.alias("bonus_start_at"),

@@ -15,7 +15,6 @@ from mailtrail.functions.columns import (
 )
 from mailtrail.functions.strict_json import Json, with_json
 from mailtrail.functions.times import instant, parse_rfc3339
-from mailtrail.scale.joins import join_skewed
 from mailtrail.sources.tables import AppendTable
 
 # These three identify a provider event, however often it was delivered or stored.
@@ -68,7 +67,7 @@ def resolve_status_ids(
 ) -> DataFrame:
     """Add the lowest id of the status with exactly that name. Unknown names get a null id."""
     ids = statuses.groupBy(F.col("status").alias(name)).agg(F.min("id").alias(into))
-    return join_skewed(rows, ids, name, "left")
+    return rows.join(ids, name, "left")
 
 
 def message_events(messages: DataFrame, statuses: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from mailtrail import rules
 from mailtrail.functions.columns import all_present
 from mailtrail.functions.times import DAY, in_utc, instant, micros, micros_between, whole_units
 from mailtrail.operators.reconcile import event_standing, lookback_cutoff, open_emails, rank_events
-from mailtrail.scale.joins import join_skewed
+from mailtrail.scale.joins import join_skewed, screen_if_cheap
 
 _STAGES = {
     "delayed": [rules.DELAYED], "delivered": [rules.DELIVERED], "final": rules.FINAL_STATUSES
@@ -34,6 +34,7 @@ def nightly_changes(
     candidates = open_emails(queue, times[0]).select(
         "id", "provider_email_id", "status_id", "created_at"
     )
+    events = screen_if_cheap(events, candidates, "provider_email_id")
     paired = join_skewed(candidates, _first_sightings(events, times), "provider_email_id")
 
     cutoffs = F.array(*(lookback_cutoff(time) for time in times))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mailtrail import rules
 from mailtrail.dataset import Dataset
 from mailtrail.operators import campaign, messages, reconcile, unsubscribe, webhooks
-from mailtrail.sources.tables import time_label
+from mailtrail.sources.inputs import time_label
 
 
 def clean_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,11 +154,11 @@ def extract_message_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Each unsubscribe request's carrier and the id found in it."""
     data = Dataset(spark, folder)
     extracted = unsubscribe.extract_message_ids(data.requests)
-    return extracted.select("request_id", "carrier", "requested_id", "bad_body")
+    return extracted.select("request_id", "carrier", "requested_id", "bad_body", "in_array")
 
 
 def validate_message_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each request's id is missing, invalid or valid."""
+    """Whether each request's id is missing, wrapped in arrays, invalid or valid."""
     return unsubscribe.requested_ids(Dataset(spark, folder).requests)
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtrail import rules
-from mailtrail.functions.columns import holds, translate, update_where
+from mailtrail.functions.columns import holds, keep_stored, translate, update_where
 from mailtrail.functions.times import instant, iso_text, months_before
-from mailtrail.scale.joins import join_skewed, narrow_if_cheap
+from mailtrail.scale.joins import join_skewed, screen_if_cheap
 from mailtrail.sources.folders import materialize
 
 # Every task hands its own lowest rows to one final task, so their number must not grow with files.
@@ -80,6 +80,13 @@ def best_event_per_email(ranked: DataFrame) -> DataFrame:
     )
 
 
+def best_events_for(candidates: DataFrame, events: DataFrame) -> DataFrame:
+    """The best event of each candidate. Most events of other emails are dropped in the scan."""
+    return best_event_per_email(
+        screen_if_cheap(rank_events(events), candidates, "provider_email_id")
+    )
+
+
 def status_changes(candidates: DataFrame, best: DataFrame) -> DataFrame:
     """The candidates whose best event has another status than theirs, even a worse one."""
     paired = join_skewed(candidates, _new_values(best), "provider_email_id")
@@ -107,8 +114,7 @@ def pending_changes(
     candidates = open_emails(queue, as_of).select("id", "provider_email_id", "status_id")
     if candidate_limit is not None:
         candidates = materialize(cap_batch(candidates, candidate_limit, "id"), "candidates")
-        events = narrow_if_cheap(events, candidates, "provider_email_id")
-    changes = status_changes(candidates, best_event_per_email(rank_events(events)))
+    changes = status_changes(candidates, best_events_for(candidates, events))
     return cap_batch(changes, update_limit, "queue_id")
 
 
@@ -138,7 +144,7 @@ def apply_best_events(candidates: DataFrame, best: DataFrame, as_of: datetime) -
 
 def reconcile_statuses(queue: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
     """The whole queue after one run without limits, with a `changed` flag."""
-    return reconcile_with_best(queue, best_event_per_email(rank_events(events)), as_of)
+    return reconcile_with_best(queue, best_events_for(open_emails(queue, as_of), events), as_of)
 
 
 def reconcile_with_best(queue: DataFrame, best: DataFrame, as_of: datetime) -> DataFrame:
@@ -151,6 +157,23 @@ def reconcile_with_best(queue: DataFrame, best: DataFrame, as_of: datetime) -> D
     return apply_best_events(open_emails(queue, as_of), best, as_of).unionByName(untouched)
 
 
+def keep_reconciled(queue: DataFrame, reconciled: DataFrame) -> DataFrame:
+    """The queue's rows as they are now, with the statuses that earlier runs gave them.
+
+    Such a status stands until the queue itself has a final one or names another provider id.
+    """
+    decided = reconciled.where(F.col("status_id").isin(list(rules.PRIORITIES)))
+    status = F.col("status_id")
+    is_behind = status.isin(rules.OPEN_STATUSES) & (status != F.col("stored.status_id"))
+    names = "status_id", "last_email_sent_at", "updated_at"
+    return keep_stored(queue, decided, ["id", "provider_email_id"], names, is_behind)
+
+
+def run_summary(updated: int, as_of: datetime) -> dict:
+    """The values of `sync_summary`, from a count that is already known."""
+    return {"batch_size": updated, "more_to_process": updated > 0, "run_time": iso_text(as_of)}
+
+
 def sync_summary(updated_rows: DataFrame, as_of: datetime) -> DataFrame:
     """One row for a run of either update job: rows updated, whether there were any, and when."""
     return updated_rows.agg(F.count("*").alias("batch_size")).withColumns(

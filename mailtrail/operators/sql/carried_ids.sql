@@ -18,11 +18,13 @@ WITH documents AS (
 SELECT request_id, carrier,
     nullif(CASE carrier
         WHEN 'path_parameter' THEN path_parameters['messageId']
-        WHEN 'raw_path' THEN regexp_extract(raw_path, '(?is)/unsubscribe/(.*)', 1)
+        WHEN 'raw_path' THEN regexp_extract(
+            raw_path, '(?i)/unsubscribe/([^\n\r\x{2028}\x{2029}]*)$', 1)
         WHEN 'query_parameter' THEN query_parameters['messageId']
         WHEN 'direct' THEN message_id
         WHEN 'body' THEN CASE WHEN json_type(in_body) = 'VARCHAR'
             OR try_cast(in_body AS DOUBLE) IS DISTINCT FROM 0 THEN in_body ->> '$' END
     END, '') AS requested_id,
-    coalesce(carrier = 'body' AND (doc IS NULL OR json_type(doc) = 'NULL'), false) AS bad_body
+    coalesce(carrier = 'body' AND (doc IS NULL OR json_type(doc) = 'NULL'), false) AS bad_body,
+    coalesce(carrier = 'body' AND json_type(in_body) = 'ARRAY', false) AS in_array
 FROM chosen

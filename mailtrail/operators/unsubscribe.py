@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtrail import rules
@@ -19,7 +19,8 @@ def extract_message_ids(requests: DataFrame) -> DataFrame:
     """Add the `carrier` that counts, the `requested_id` in it, and whether it is a `bad_body`.
 
     The first carrier that is not empty counts even if it holds no id: a stray path or an empty
-    JSON object hides an id in a later carrier.
+    JSON object hides an id in a later carrier. Of a raw path, only the last line is searched.
+    `in_array` says that the id is the text of a JSON array.
     """
     carriers = {
         "path_parameter": F.col("path_parameters")[rules.MESSAGE_ID_KEY],
@@ -29,8 +30,9 @@ def extract_message_ids(requests: DataFrame) -> DataFrame:
         "direct": F.col("message_id"),
     }
     body = Json("_body")
+    last_line = F.element_at(F.split("raw_path", r"[\n\r\u2028\u2029]"), -1)
     ids = carriers | {
-        "raw_path": F.regexp_extract("raw_path", f"(?is){rules.UNSUBSCRIBE_PATH}(.*)", 1),
+        "raw_path": F.regexp_extract(last_line, f"(?is){rules.UNSUBSCRIBE_PATH}(.*)", 1),
         "body": body[rules.MESSAGE_ID_KEY].filled_text,
     }
     carrier = F.col("carrier")
@@ -41,16 +43,31 @@ def extract_message_ids(requests: DataFrame) -> DataFrame:
         with_json(chosen, F.when(carrier == "body", F.col("body")), "_body"),
         requested_id=F.coalesce(*(F.when(carrier == name, found) for name, found in ids.items())),
         bad_body=holds(carrier == "body") & ~body.is_present,
+        in_array=body[rules.MESSAGE_ID_KEY].elements.isNotNull(),
     )
     return extracted.withColumn("requested_id", F.nullif("requested_id", F.lit(""))).drop("_body")
 
 
+def all_carriers() -> Column:
+    """The text of everything in a request that could hold an id, whether it counts or not."""
+    parameters = F.map_values("path_parameters"), F.map_values("query_parameters")
+    return F.concat_ws(" ", "raw_path", "body", "message_id", *parameters)
+
+
 def validate_message_ids(extracted: DataFrame) -> DataFrame:
-    """Add `id_state` (missing, invalid or valid) and `valid_id`, a valid id in lower case."""
+    """Add `id_state` (missing, wrapped, invalid or valid) and `valid_id`, a valid id in lower case.
+
+    A wrapped id is a UUID inside one-element arrays: well formed, but never that of an email.
+    """
     requested = F.col("requested_id")
     is_valid = requested.rlike(rf"(?i)\A{rules.MESSAGE_ID_PATTERN}\z")
     validated = evaluate_once(extracted, valid_id=F.when(is_valid, F.lower(requested)))
-    cases = {"missing": requested.isNull(), "invalid": F.col("valid_id").isNull()}
+    is_bracketed = requested.rlike(rf'(?i)\A\[+"{rules.MESSAGE_ID_PATTERN}"\]+\z')
+    cases = {
+        "missing": requested.isNull(),
+        "wrapped": F.col("in_array") & is_bracketed,
+        "invalid": F.col("valid_id").isNull(),
+    }
     return validated.withColumn("id_state", first_that_applies(cases, otherwise="valid"))
 
 

@@ -1,5 +1,7 @@
 """From raw provider callbacks to three-field messages. No step here shuffles."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,20 +37,25 @@ def lift_headers(deliveries: DataFrame) -> DataFrame:
 
 def verify_signatures(
     deliveries: DataFrame,
-    key: SigningKey,
+    key: SigningKey | Sequence[SigningKey],
     tolerance_seconds: int = rules.SIGNATURE_TOLERANCE_SECONDS,
 ) -> DataFrame:
     """Add `signature_valid`, the `verdict` behind it, `age_seconds` and the parsed `payload`.
 
     Age is measured against `received_at`, never the clock, so a replay gives the same verdicts.
-    A body is parsed only once its signature has matched.
+    A body is parsed only once its signature has matched. Of several keys any one will do, and
+    `signed_by` says for each whether it matched.
     """
+    keys = key if isinstance(key, Sequence) else [key]
+    if not keys or not all(isinstance(each, SigningKey) for each in keys):
+        raise ValueError("a signing key is missing")
     signed_seconds = F.when(F.col("signed_time").rlike(r"\A\d{1,18}\z"), F.col("signed_time"))
     aged = lift_headers(deliveries).withColumn(
         "age_seconds", F.unix_seconds("received_at") - signed_seconds.try_cast("long")
     )
     signed_text = F.concat_ws(".", "webhook_id", "signed_time", F.coalesce("body", F.lit("")))
-    expected = F.concat(F.lit("v1,"), key.sign(deliveries.sparkSession, signed_text))
+    expected = (F.concat(F.lit("v1,"), k.sign(deliveries.sparkSession, signed_text)) for k in keys)
+    matches = F.array(*(F.array_contains(F.split("signatures", " "), own) for own in expected))
     age = F.col("age_seconds")
     fault = first_that_applies(
         {
@@ -56,10 +63,10 @@ def verify_signatures(
             "bad_timestamp": age.isNull(),
             "too_old": age > tolerance_seconds,
             "too_new": age < -tolerance_seconds,
-            "mismatch": ~F.array_contains(F.split("signatures", " "), expected),
+            "mismatch": ~F.array_contains("signed_by", True),
         }
     )
-    checked = evaluate_once(aged, verdict=fault)
+    checked = evaluate_once(evaluate_once(aged, signed_by=matches), verdict=fault)
     parsed = with_json(checked, F.when(F.col("verdict").isNull(), F.col("body")), "payload")
     is_valid = F.col("payload").isNotNull()
     verdict = F.coalesce("verdict", F.when(is_valid, "valid").otherwise("not_json"))

@@ -9,12 +9,13 @@ from mailtrail import rules
 from mailtrail.operators.campaign import (
     apply_bonus_windows,
     campaign_sends,
+    keep_stamps,
     new_members,
     users_at_risk,
 )
-from mailtrail.operators.reconcile import sync_summary
-from mailtrail.plans.results import JobResult, finish
+from mailtrail.plans.results import JobResult, finish, publish_updated
 from mailtrail.sources.folders import materialize
+from mailtrail.sources.following import arrivals
 from mailtrail.sources.store import Store
 
 
@@ -32,9 +33,7 @@ def run_campaign_attribution(
     """
     table = Store(members.sparkSession, output).members
     stamped = apply_bonus_windows(members, campaign_sends(queue, category_id), as_of)
-    stored = table.publish(stamped, run_id)
-    summary = sync_summary(stored.where("changed"), as_of)
-    return finish("campaign attribution", stored.drop("changed"), summary)
+    return publish_updated("campaign attribution", table, stamped, as_of, run_id)
 
 
 def run_enrolment(
@@ -47,10 +46,12 @@ def run_enrolment(
 ) -> JobResult:
     """Add users who have gone quiet to the campaign, as unstamped members. Returns those users.
 
-    Rows of `members` that the stored table lacks are copied in first. Nobody is added twice.
+    New and changed rows of `members` are taken in first, keeping stamps. Nobody is added twice.
     """
     table = Store(members.sparkSession, output).members
-    table.take_new_rows(members)
+    with arrivals(table, members, keep_stamps) as arrived:
+        if arrived is not None:
+            table.upsert(arrived)
     current = table.read()
     users = materialize(users_at_risk(queue, events, current, opt_outs, as_of), "users-at-risk")
     added = table.upsert(new_members(users, current, as_of))

@@ -19,8 +19,8 @@ from mailtrail.operators.messages import (
     valid_messages,
 )
 from mailtrail.plans.results import JobResult, cached, finish
+from mailtrail.sources.inputs import input_label
 from mailtrail.sources.store import Store
-from mailtrail.sources.tables import input_label
 
 
 def run_event_ingest(
@@ -33,11 +33,12 @@ def run_event_ingest(
 ) -> JobResult:
     """Append valid messages to the event log, all or none, and quarantine the rest.
 
-    Running it again on the same files and time, or with the same `run_id`, only completes what is
+    Running it again on the same input and time, or with the same `run_id`, only completes what is
     missing. With `fail_on_bad_time`, one unreadable event time fails the run and nothing is stored.
     """
     store = Store(messages.sparkSession, output)
     label = run_id or input_label(messages, as_of)
+    replayed = store.quarantine.has(label)
     with cached(_without_good_bodies(parse_messages(messages))) as parsed:
         events = resolve_status_ids(valid_messages(parsed, fail_on_bad_time), statuses)
         logged = append_events(events, store.events, as_of, label)
@@ -46,7 +47,7 @@ def run_event_ingest(
             refused.select("record_id", F.col("reason").alias("outcome")), allowMissingColumns=True
         )
         rows = fates.select("record_id", "outcome", *EVENT_KEY, "created_at", "updated_at")
-        return finish("event ingest", rows, ingest_summary(parsed))
+        return finish("event ingest", rows, ingest_summary(parsed), replayed)
 
 
 def run_batch_ingest(
@@ -58,22 +59,26 @@ def run_batch_ingest(
 ) -> JobResult:
     """Ingest stored batch envelopes, each all or nothing, and record what became of every batch.
 
-    The quarantine also gets the records whose time rolled a batch back, to show why. The good
-    records of such a batch can be recovered later with `run_log_backfill`.
+    Invalid records go to the quarantine, and those whose time rolled a batch back to
+    `rollback_causes`. The good records of such a batch can be recovered with `run_log_backfill`.
     """
     store = Store(envelopes.sparkSession, output)
     label = run_id or input_label(envelopes, as_of)
+    replayed = store.quarantine.has(label)
     with cached(_without_good_bodies(parse_envelopes(envelopes, statuses))) as records:
         outcomes = store.appended("batch_outcomes").append(batch_outcomes(records), label)
         rolled_back = outcomes.where(F.col("outcome") == "rolled_back")
         kept = valid_messages(records).join(rolled_back, "batch_id", "left_anti")
         append_events(kept, store.events, as_of, label)
-        store.quarantine.append(rejected_messages(records.where(all_present("position"))), label)
+        refused = rejected_messages(records.where(all_present("position")))
+        has_bad_time = F.col("reason") == "bad_time"
+        store.appended("rollback_causes").append(refused.where(has_bad_time), label)
+        store.quarantine.append(refused.where(~has_bad_time), label)
     counts = outcomes.agg(
         *count_outcomes(rules.BATCH_STATUS_CODES),
         *(total(name).alias(name) for name in ("processed", "invalid")),
     )
-    return finish("batch ingest", outcomes, counts)
+    return finish("batch ingest", outcomes, counts, replayed)
 
 
 def _without_good_bodies(parsed: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from mailtrail import rules
 from mailtrail.functions.columns import count_outcomes
 from mailtrail.functions.signing import SigningKey
 from mailtrail.operators.webhooks import MESSAGE_FIELDS, judge_webhooks, publish_messages
-from mailtrail.plans.results import JobResult, finish
+from mailtrail.plans.results import JobResult, counted, finish
+from mailtrail.sources.inputs import input_label
 from mailtrail.sources.store import Store
-from mailtrail.sources.tables import input_label
 
 
 def run_webhook_intake(
@@ -16,14 +16,16 @@ def run_webhook_intake(
 ) -> JobResult:
     """Authenticate callbacks, record each one's outcome, and publish the accepted ones' messages.
 
-    Running it again on the same files, or with the same `run_id`, publishes nothing twice.
+    Running it again on unchanged input, or with the same `run_id`, publishes nothing twice.
     """
     store = Store(deliveries.sparkSession, output)
     label = run_id or input_label(deliveries)
     judged = judge_webhooks(deliveries, key).select(
         "delivery_id", "outcome", "status_code", *MESSAGE_FIELDS, "received_at", "message"
     )
-    outcomes = store.appended("webhook_outcomes").append(judged, label)
+    table, replayed = store.appended("webhook_outcomes"), store.messages.has(label)
+    judged, counts = counted(judged, *count_outcomes(rules.WEBHOOK_STATUS_CODES))
+    outcomes = table.append(judged, label, counts=counts)
     publish_messages(outcomes, store.messages, label)
-    counts = outcomes.agg(*count_outcomes(rules.WEBHOOK_STATUS_CODES))
-    return finish("webhook intake", outcomes.drop("received_at", "message"), counts)
+    rows = outcomes.drop("received_at", "message")
+    return finish("webhook intake", rows, replayed=replayed, **table.counts(label))

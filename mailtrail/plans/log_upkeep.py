@@ -10,19 +10,24 @@ from mailtrail.functions.columns import count_outcomes, total
 from mailtrail.functions.times import utc_month
 from mailtrail.operators.event_log import compact_events, missing_events, split_by_age
 from mailtrail.operators.messages import append_events
-from mailtrail.plans.results import JobResult, finish
+from mailtrail.plans.results import JobResult, counted, finish
 from mailtrail.sources.folders import materialize
+from mailtrail.sources.following import follow_log
+from mailtrail.sources.inputs import input_label, row_hash
 from mailtrail.sources.readers import open_envelopes
 from mailtrail.sources.store import Store
-from mailtrail.sources.tables import input_label
 
 
 def run_log_compaction(events: DataFrame, output: str) -> JobResult:
-    """Publish the log with each provider event once, laid out by the month of the event."""
+    """Publish the log with each provider event once, laid out by the month of the event.
+
+    This table is for analysis. It cannot stand in for the log, whose audit times it sums up.
+    """
     table = Store(events.sparkSession, output).versioned("compacted_events")
-    stored = table.publish(compact_events(events), partition_by=["event_month"])
-    counts = stored.agg(total("copies").alias("rows_read"), F.count("*").alias("rows_written"))
-    return finish("log compaction", stored, counts)
+    figures = total("copies").alias("rows_read"), F.count("*").alias("rows_written")
+    rows, counts = counted(_gathered(compact_events(events), "event_month"), *figures)
+    stored = table.publish(rows, partition_by=["event_month"], counts=counts)
+    return finish("log compaction", stored, **counts.get)
 
 
 def run_log_backfill(
@@ -35,10 +40,10 @@ def run_log_backfill(
 ) -> JobResult:
     """Replay all kept messages and append only the events that the log lacks. Returns those.
 
-    The first run copies `events`; later ones compare with the stored log and add nothing twice.
+    The stored log first takes in what it lacks of `events`, so nothing is added twice.
     """
     log = Store(events.sparkSession, output).events
-    log.start_from(events)
+    follow_log(log, events)
     kept = messages.unionByName(open_envelopes(envelopes))
     missing = materialize(missing_events(kept, statuses, log.read()), "missing-events")
     # A recovered event may stand for several records, so it names none.
@@ -57,15 +62,17 @@ def run_log_retention(
     archives the same rows again. Returns the counts per destination and month stored.
     """
     store = Store(events.sparkSession, output)
-    label = input_label(events, as_of)
+    label = input_label([events, queue], as_of)
+    replayed = store.versioned("live_events").has(label)
     keep, move = split_by_age(events, queue, as_of)
     month = utc_month("created_at").alias("stored_month")
     archived = store.appended("archived_events").append(
-        move.select("*", month), label, partition_by=["stored_month"]
+        _gathered(move.select("*", month), "stored_month"), label, partition_by=["stored_month"]
     )
 
     def check_nothing_is_lost(live: DataFrame) -> None:
-        _require_same_rows(events, live.unionByName(archived.drop("stored_month")))
+        written = live.unionByName(archived.drop("stored_month"))
+        require_same_rows(events, written, "live log and archive")
 
     live = store.versioned("live_events").publish(keep, label, check=check_nothing_is_lost)
     placed = live.select("*", month, F.lit("live").alias("destination")).unionByName(
@@ -75,18 +82,20 @@ def run_log_retention(
         F.count("*").alias("events"), F.count_distinct("provider_email_id").alias("emails")
     )
     counts = placed.agg(*count_outcomes(["live", "archive"], "destination"))
-    return finish("log retention", rows, counts)
+    return finish("log retention", rows, counts, replayed)
 
 
-def _require_same_rows(read: DataFrame, written: DataFrame) -> None:
+def require_same_rows(wanted: DataFrame, written: DataFrame, what: str) -> None:
     """Compare two tables by row count and a sum of row hashes, which needs no shuffle."""
-    row_hash = F.xxhash64(*read.columns, *(F.col(name).isNull() for name in read.columns))
     signed = [
-        rows.select(
-            F.lit(sign).alias("rows"), (row_hash.cast("decimal(19,0)") * sign).alias("hash")
-        )
-        for rows, sign in ((read, 1), (written, -1))
+        rows.select(F.lit(sign).alias("rows"), (row_hash(wanted) * sign).alias("hash"))
+        for rows, sign in ((wanted, 1), (written, -1))
     ]
     missing, drift = signed[0].union(signed[1]).agg(total("rows"), total("hash")).first()
     if missing or drift:
-        raise RuntimeError(f"live log and archive differ from the input ({missing} rows short)")
+        raise RuntimeError(f"{what} differ from the input ({missing} rows short)")
+
+
+def _gathered(rows: DataFrame, month: str) -> DataFrame:
+    """Without this every task would write a small file for every month that it has."""
+    return rows.hint("rebalance", month)

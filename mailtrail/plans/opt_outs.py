@@ -1,6 +1,8 @@
 """The job that records opt-outs."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +10,11 @@ from pyspark.sql import functions as F
 from mailtrail import rules
 from mailtrail.functions.columns import count_outcomes
 from mailtrail.operators.unsubscribe import append_unsubscribes, judge_requests, requested_ids
-from mailtrail.plans.results import JobResult, cached, finish
+from mailtrail.plans.results import JobResult, cached, counted, finish
 from mailtrail.scale.joins import narrow_if_cheap
+from mailtrail.sources.following import follow_set
+from mailtrail.sources.inputs import input_label
 from mailtrail.sources.store import Store
-from mailtrail.sources.tables import input_label
 
 
 def run_unsubscribe_processing(
@@ -24,20 +27,43 @@ def run_unsubscribe_processing(
 ) -> JobResult:
     """Give every unsubscribe request its outcome, and record each new opt-out once.
 
-    The first run copies `opt_outs`; later ones go on from the stored table. Outcomes are stored
-    before the table grows, since judging again afterwards would call every acceptance a repeat.
-    The summary names the folder that holds the new opt-out rows.
+    The stored table first takes in the opt-outs that it lacks of `opt_outs`. The summary names the
+    folder that holds the new opt-out rows.
     """
     store = Store(requests.sparkSession, output)
-    label = run_id or input_label(requests, as_of)
-    table = store.opt_outs
-    table.start_from(opt_outs)
+    label = run_id or input_label([requests, queue], as_of)
+    follow_opt_outs(store, opt_outs)
+    return record_requests(requests, partial(_among, queue), store, as_of, label)
+
+
+def follow_opt_outs(store: Store, opt_outs: DataFrame) -> None:
+    follow_set(store.opt_outs, opt_outs, F.lower("message_id"))
+
+
+def record_requests(
+    requests: DataFrame,
+    emails_for: Callable[[DataFrame], DataFrame],
+    store: Store,
+    as_of: datetime,
+    label: str,
+) -> JobResult:
+    """Judge requests against the stored opt-outs and the emails found for their `valid_id`.
+
+    Outcomes are stored before the table grows, since judging again afterwards would call every
+    acceptance a repeat.
+    """
+    table, judgements = store.opt_outs, store.appended("unsubscribe_outcomes")
+    replayed = table.has(label)
     with cached(requested_ids(requests)) as requested:
-        # Requests are usually so few that the queue can be filtered without a shuffle.
-        links = queue.select("message_id", F.lower("message_id").alias("valid_id"))
-        links = narrow_if_cheap(links, requested, "valid_id")
-        judged = judge_requests(requested, links, table.read())
-        outcomes = store.appended("unsubscribe_outcomes").append(judged, label)
+        judged = judge_requests(requested, emails_for(requested), _among(table.read(), requested))
+        judged, counts = counted(judged, *count_outcomes(rules.UNSUBSCRIBE_STATUS_CODES))
+        outcomes = judgements.append(judged, label, counts=counts)
     append_unsubscribes(outcomes, table, as_of, label)
-    counts = outcomes.agg(*count_outcomes(rules.UNSUBSCRIBE_STATUS_CODES))
-    return finish("unsubscribe processing", outcomes, counts, new_rows=table.batch_path(label))
+    summary = {**judgements.counts(label), "new_rows": table.batch_path(label)}
+    return finish("unsubscribe processing", outcomes, replayed=replayed, **summary)
+
+
+def _among(table: DataFrame, requested: DataFrame) -> DataFrame:
+    """Requests are usually so few that a large table can be filtered without a shuffle."""
+    ids = table.select("message_id", F.lower("message_id").alias("valid_id"))
+    return narrow_if_cheap(ids, requested, "valid_id")

@@ -5,7 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from mailtrail.dataset import Dataset
 from mailtrail.functions.times import DAY
 from mailtrail.operators.messages import dead_letters
-from mailtrail.plans import campaign, ingest, intake, log_upkeep, opt_outs, service, status_sync
+from mailtrail.plans import (
+    campaign,
+    erasure,
+    ingest,
+    intake,
+    log_upkeep,
+    opt_outs,
+    service,
+    status_sync,
+)
 
 
 def webhook_intake(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,3 +138,17 @@ def event_log_retention(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     output = data.output("retention")
     return log_upkeep.run_log_retention(data.events, data.queue, output, data.as_of).rows
+
+
+def user_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the stored tables without the erased users. Returns their rows before and after."""
+    data = Dataset(spark, folder)
+    tables = data.queue, data.events, data.members, data.opt_outs
+    return erasure.run_user_erasure(data.erasures, *tables, data.output("erasure")).rows
+
+
+def raw_capture_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the raw feeds without the erased users' emails. Returns counts per table and day."""
+    data = Dataset(spark, folder)
+    feeds = data.deliveries, data.messages, data.envelopes, data.requests
+    return erasure.run_capture_purge(data.erasures, data.queue, *feeds, data.output("purge")).rows

@@ -2,14 +2,20 @@
 
 import json
 import logging
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mailtrail.operators.reconcile import run_summary
+from mailtrail.sources.tables import VersionedTable
+
 log = logging.getLogger("mailtrail")
 
 
@@ -21,13 +27,37 @@ class JobResult:
     summary: dict
 
 
-def finish(job: str, rows: DataFrame, figures: DataFrame | None = None, **more) -> JobResult:
-    """Log a job's summary, a one-row DataFrame plus further values, and return its result."""
+def finish(
+    job: str, rows: DataFrame, figures: DataFrame | None = None, replayed: bool = False, **more
+) -> JobResult:
+    """Log a job's summary, a one-row DataFrame plus further values, and return its result.
+
+    The summary of a run that found all its writes done, and skipped them, says `replayed`.
+    """
     summary = {**(figures.first().asDict() if figures is not None else {}), **more}
+    if replayed:
+        summary["replayed"] = True
     log.info("%s finished: %s", job, json.dumps(summary, default=str))
     return JobResult(rows, summary)
 
 
+def counted(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and figures that writing them will yield without another pass."""
+    counts = Observation()
+    return rows.observe(counts, *aggregates), counts
+
+
+def publish_updated(
+    job: str, table: VersionedTable, flagged: DataFrame, as_of: datetime, run_id: str | None
+) -> JobResult:
+    """Publish a whole table whose rows have a `changed` flag, and report how many had it."""
+    label, replayed = run_id or uuid.uuid4().hex, table.has(run_id)
+    rows, counts = counted(flagged, F.count_if("changed").alias("changed"))
+    stored = table.publish(rows.drop("changed"), label, counts=counts)
+    summary = run_summary(table.counts(label)["changed"], as_of)
+    return finish(job, stored, replayed=replayed, **summary)
+
+
 def summary_table(spark: SparkSession, columns: str, rows: list[dict]) -> DataFrame:
     """The summaries of several runs as a DataFrame. Going through Arrow starts no Python worker."""
     schema = StructType.fromDDL(columns)

@@ -3,16 +3,29 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mailtrail.functions.signing import SigningKey
 from mailtrail.functions.times import in_utc
+from mailtrail.operators.campaign import keep_stamps
+from mailtrail.operators.reconcile import (
+    best_events_for,
+    keep_reconciled,
+    open_emails,
+    reconcile_with_best,
+)
 from mailtrail.plans.campaign import run_campaign_attribution
 from mailtrail.plans.ingest import run_event_ingest
 from mailtrail.plans.intake import run_webhook_intake
-from mailtrail.plans.results import JobResult, finish, summary_table
+from mailtrail.plans.opt_outs import run_unsubscribe_processing
+from mailtrail.plans.results import JobResult, finish, publish_updated, summary_table
 from mailtrail.plans.status_sync import run_status_reconciliation
+from mailtrail.scale.joins import join_skewed
+from mailtrail.sources.folders import materialize
+from mailtrail.sources.following import News, follow_log, news_for, was_copied
+from mailtrail.sources.inputs import input_label, time_label
 from mailtrail.sources.store import Store
-from mailtrail.sources.tables import input_label, time_label
+from mailtrail.sources.tables import AppendTable
 
 
 def run_scheduled_sync(
@@ -26,17 +39,23 @@ def run_scheduled_sync(
 ) -> JobResult:
     """Reconcile statuses and then attribute the campaign, for each scheduled time from `as_of`.
 
-    Each job reads the table written before it. Versions are labelled with their run's time, so the
-    same call after a stop skips the finished jobs. Returns one summary row per run and job.
+    Each job reads the table written before it, and the log is reduced once for all runs. Versions
+    are labelled with their input and time, so the same call after a stop skips the finished jobs.
+    Returns one summary row per run and job.
     """
     if runs < 1 or minutes_apart < 1:
         raise ValueError("there must be at least one run, and runs must be apart in time")
+    table, inputs = Store(queue.sparkSession, output).queue, input_label([queue, events, members])
+    best = best_events_for(open_emails(queue, as_of), events)
+    best = materialize(best, "best-events") if runs > 1 else best
     summaries = []
     for run in range(1, runs + 1):
         time = in_utc(as_of) + (run - 1) * timedelta(minutes=minutes_apart)
-        statuses = run_status_reconciliation(queue, events, output, time, time_label(time))
+        label = f"{time_label(time)}-{inputs}"
+        reconciled = reconcile_with_best(queue, best, time)
+        statuses = publish_updated("status reconciliation", table, reconciled, time, label)
         queue = statuses.rows
-        campaign = run_campaign_attribution(members, queue, output, time, time_label(time))
+        campaign = run_campaign_attribution(members, queue, output, time, label)
         members = campaign.rows
         summaries.append({"run": run, "job": "status", **statuses.summary})
         summaries.append({"run": run, "job": "campaign", **campaign.summary})
@@ -59,15 +78,17 @@ def run_webhook_to_campaign(
 ) -> JobResult:
     """Run the whole service: intake, ingest, reconciliation and attribution.
 
-    The first run copies `events` as the start of the stored log. All four stages write under one
-    label, so the same call after a stop appends nothing twice. Returns the campaign table.
+    The stored log first takes in what it lacks of `events`. Each stage is labelled with its input,
+    so the same call after a stop appends nothing twice. Returns the campaign table.
     """
     store = Store(deliveries.sparkSession, output)
     label = run_id or input_label(deliveries, as_of)
-    store.events.start_from(events)
+    follow_log(store.events, events)
     intake = run_webhook_intake(deliveries, key, output, label)
     ingest = run_event_ingest(store.messages.batch(label), statuses, output, as_of, label)
-    reconciled = run_status_reconciliation(queue, store.events.read(), output, as_of, label)
+    log = store.events.read()
+    label = run_id or input_label([log, queue, members], as_of)
+    reconciled = run_status_reconciliation(queue, log, output, as_of, label)
     campaign = run_campaign_attribution(members, reconciled.rows, output, as_of, label)
     return finish(
         "webhook to campaign",
@@ -77,3 +98,76 @@ def run_webhook_to_campaign(
         status=reconciled.summary,
         campaign=campaign.summary,
     )
+
+
+def run_service(
+    deliveries: DataFrame,
+    requests: DataFrame,
+    key: SigningKey,
+    statuses: DataFrame,
+    events: DataFrame,
+    queue: DataFrame,
+    members: DataFrame,
+    opt_outs: DataFrame,
+    output: str,
+    as_of: datetime,
+) -> JobResult:
+    """Run all five jobs, again and again into one output, on the sources as they are each time.
+
+    Every callback and request is handled once, by the first run that sees it. The queue and the
+    members are those of the sources, with the statuses and stamps that earlier runs gave them. What
+    a stopped run left half done is completed first. Returns `service_overview`.
+    """
+    store = Store(deliveries.sparkSession, output)
+    label = input_label([deliveries, requests, statuses, events, queue, members, opt_outs], as_of)
+    if store.queue.exists():
+        queue = keep_reconciled(queue, store.queue.read())
+    if store.members.exists():
+        members = keep_stamps(members, store.members.read())
+
+    judged = store.appended("webhook_outcomes")
+    for stopped in _unfinished(judged, store.quarantine):
+        run_webhook_intake(deliveries.limit(0), key, output, stopped)
+        run_event_ingest(store.messages.batch(stopped), statuses, output, as_of, stopped)
+    with news_for(judged, deliveries) as news:
+        fresh = _unhandled(deliveries, news, judged, "delivery_id")
+        tables = statuses, events, queue, members
+        stages = run_webhook_to_campaign(fresh, key, *tables, output, as_of, label).summary
+
+    judged = store.appended("unsubscribe_outcomes")
+    for stopped in _unfinished(judged, store.opt_outs):
+        run_unsubscribe_processing(requests.limit(0), queue, opt_outs, output, as_of, stopped)
+    with news_for(judged, requests) as news:
+        fresh = _unhandled(requests, news, judged, "request_id")
+        opted = run_unsubscribe_processing(
+            fresh, store.queue.read(), opt_outs, output, as_of, label
+        )
+    return finish("service run", service_overview(store), **stages, unsubscribe=opted.summary)
+
+
+def service_overview(store: Store) -> DataFrame:
+    """Per stored email: its status, events and accepted opt-out, and its user's bonus expiry."""
+    logged = store.events.read().groupBy("provider_email_id").agg(F.count("*").alias("events"))
+    accepted = store.opt_outs.read(with_label=True).where(~was_copied())
+    accepted = accepted.select("message_id", F.col("created_at").alias("opted_out_at"))
+    latest = F.max("bonus_expires_at").alias("bonus_expires_at")
+    expiries = store.members.read().groupBy("user_id").agg(latest)
+    emails = store.queue.read().withColumn("message_id", F.lower("message_id"))
+    emails = join_skewed(emails, logged, "provider_email_id", "left").fillna({"events": 0})
+    emails = emails.join(accepted, "message_id", "left")
+    emails = join_skewed(emails, expiries, "user_id", "left")
+    state = "id", "status_id", "last_email_sent_at", "updated_at"
+    return emails.select(*state, "events", "opted_out_at", "bonus_expires_at")
+
+
+def _unfinished(first_write: AppendTable, last_write: AppendTable) -> list[str]:
+    return sorted(set(first_write.labels()) - set(last_write.labels()))
+
+
+def _unhandled(feed: DataFrame, news: News | None, outcomes: AppendTable, key: str) -> DataFrame:
+    """The feed's rows without an outcome. Only outcomes in the id range of new files are read."""
+    if news is None or not outcomes.exists():
+        return feed if news else feed.limit(0)
+    lowest, highest = news.rows.agg(F.min(key), F.max(key)).first()
+    handled = outcomes.read().where(F.col(key).between(lowest, highest))
+    return news.rows.join(handled, key, "left_anti")

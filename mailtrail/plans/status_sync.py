@@ -1,31 +1,30 @@
 """Jobs that bring the outbound queue's statuses in line with the event log."""
 
-import itertools
-from collections.abc import Iterator
 from datetime import datetime
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtrail import rules
-from mailtrail.functions.columns import holds
 from mailtrail.functions.times import DAY, EPOCH, in_utc, instant
+from mailtrail.operators.bounded_runs import bounded_runs
 from mailtrail.operators.nightly import nightly_changes
 from mailtrail.operators.reconcile import (
     apply_best_events,
     apply_status_changes,
     best_event_per_email,
-    cap_batch,
+    best_events_for,
+    keep_reconciled,
     open_emails,
     pending_changes,
     rank_events,
     reconcile_statuses,
     sync_summary,
 )
-from mailtrail.plans.results import JobResult, cached, finish, summary_table
-from mailtrail.scale.joins import flag_matches, narrow_if_cheap
+from mailtrail.plans.results import JobResult, finish, publish_updated
+from mailtrail.scale.joins import narrow_if_cheap
 from mailtrail.sources.folders import materialize
+from mailtrail.sources.following import arrivals
 from mailtrail.sources.store import Store
 
 
@@ -34,9 +33,8 @@ def run_status_reconciliation(
 ) -> JobResult:
     """Move every open email to the status of its best event, and publish the whole queue."""
     table = Store(queue.sparkSession, output).queue
-    stored = table.publish(reconcile_statuses(queue, events, as_of), run_id)
-    summary = sync_summary(stored.where("changed"), as_of)
-    return finish("status reconciliation", stored.drop("changed"), summary)
+    reconciled = reconcile_statuses(queue, events, as_of)
+    return publish_updated("status reconciliation", table, reconciled, as_of, run_id)
 
 
 def run_capped_reconciliation(
@@ -66,26 +64,22 @@ def run_until_done(
     """Repeat bounded runs until one updates nothing, and show what the limits leave unreached.
 
     Emails that stay open keep their place among the candidates and can crowd out all later ones.
-    A row changes at most once, so the log is read once and the queue written once. Each run in
-    between only has to decide which ids it reaches. Returns one row per run.
+    A row changes at most once, so the log is read once and the queue written once. Returns one
+    row per run.
     """
     table = Store(queue.sparkSession, output).queue
-    judged = apply_best_events(
-        open_emails(queue, as_of), best_event_per_email(rank_events(events)), as_of
-    )
+    candidates = open_emails(queue, as_of)
+    judged = apply_best_events(candidates, best_events_for(candidates, events), as_of)
     backlog = judged.select("id", "status_id", "last_email_sent_at", "changed")
-    backlog = materialize(backlog, "backlog")
-    pending = backlog.where("changed").count()
-    with cached(_within_reach(backlog, candidate_limit)) as reachable:
-        runs = list(_bounded_runs(reachable, pending, candidate_limit, update_limit))
-
-    made = backlog.where(_was_updated(runs[-1].last_updated_id))
+    runs, made = bounded_runs(materialize(backlog, "backlog"), candidate_limit, update_limit)
     changes = made.withColumnsRenamed({"id": "queue_id", "status_id": "new_status_id"})
     table.publish(apply_status_changes(queue, changes, as_of))
-    columns = "run int, candidates long, batch_size long, more_to_process boolean, pending long"
-    rows = summary_table(queue.sparkSession, columns, [run._asdict() for run in runs])
-    updated = sum(run.batch_size for run in runs)
-    return finish("repeated runs", rows, runs=len(runs), updated=updated, pending=runs[-1].pending)
+    figures = runs.agg(
+        F.count("*").alias("runs"),
+        F.sum("batch_size").alias("updated"),
+        F.min("pending").alias("pending"),
+    )
+    return finish("repeated runs", runs, figures)
 
 
 def run_nightly_backfill(
@@ -109,75 +103,31 @@ def run_incremental_merge(
 ) -> JobResult:
     """Reconcile only the emails with events since the last run, and store only their changes.
 
-    Emails of `queue` that the stored queue lacks are copied in first. Those created after the last
-    run's newest are reconciled too, as their events may have been logged before they showed up.
-    The mark starts at `first_mark` and moves last, so a stopped run is simply done again. Returns
-    the changed rows.
+    Emails that are new or have changed in `queue` since then are taken in and reconciled too, as
+    their events may have been logged before. The mark starts at `first_mark` and moves last, so a
+    stopped run is simply done again. Returns the changed rows.
     """
-    store = Store(queue.sparkSession, output)
-    store.queue.take_new_rows(queue)
-    marks = store.versioned("merge_mark")
-    previous = _stored_marks(marks.read()) if marks.exists() else {"mark": first_mark}
-    mark = instant(previous["mark"])
-    is_new = F.col("created_at") > instant(previous.get("newest_email_at", datetime.max))
-
-    key = "provider_email_id"
-    recent = events.where(F.col("updated_at") > mark)
-    candidates = flag_matches(open_emails(store.queue.read(), as_of), recent, key, "touched")
-    due = materialize(candidates.where(F.col("touched") | is_new), "due")
-    best = best_event_per_email(rank_events(narrow_if_cheap(events, due, key)))
-    changed = apply_best_events(due, best, as_of).where("changed")
-    merged = store.queue.upsert(changed.select(*queue.columns))
-
-    newest_email = F.coalesce(queue.agg(F.max("created_at")).scalar(), instant(EPOCH))
-    reached = events.agg(F.greatest(mark, F.max("updated_at")).alias("mark"))
-    stored = marks.publish(reached.withColumn("newest_email_at", newest_email))
+    store, key = Store(queue.sparkSession, output), "provider_email_id"
+    table, marks = store.versioned("email_queue", lookup_by=key), store.versioned("merge_mark")
+    mark = instant(_stored_marks(marks.read())["mark"] if marks.exists() else first_mark)
+    since_mark = events.where(F.col("updated_at") > mark)
+    recent = materialize(since_mark.select(key).distinct(), "recent")
+
+    with arrivals(table, queue, keep_reconciled) as arrived:
+        touched = open_emails(table.lookup(recent, key), as_of).join(recent, key, "left_semi")
+        if arrived is not None:
+            touched = touched.join(arrived, "id", "left_anti").unionByName(arrived)
+        due = materialize(touched.select(*queue.columns), "due")
+        best = best_event_per_email(rank_events(narrow_if_cheap(events, due, key)))
+        changed = apply_best_events(open_emails(due, as_of), best, as_of).where("changed")
+        merged = materialize(changed.drop("changed"), "status-changes")
+        others = merged.limit(0) if arrived is None else arrived.join(merged, "id", "left_anti")
+        table.upsert(merged.unionByName(others))
+
+    stored = marks.publish(since_mark.agg(F.greatest(mark, F.max("updated_at")).alias("mark")))
     return finish("incremental merge", merged, sync_summary(merged, as_of), **_stored_marks(stored))
 
 
-class _Run(NamedTuple):
-    run: int
-    candidates: int
-    batch_size: int
-    more_to_process: bool
-    pending: int
-    last_updated_id: int | None
-
-
-def _within_reach(backlog: DataFrame, candidate_limit: int) -> DataFrame:
-    """No run gets past the id by which rows that stay open fill all the places."""
-    staying = cap_batch(backlog.where(~_ends_final()), candidate_limit, "id")
-    places, last_id = staying.agg(F.count("*"), F.max("id")).first()
-    return backlog.where(F.col("id") <= last_id) if places == candidate_limit else backlog
-
-
-def _bounded_runs(
-    backlog: DataFrame, pending: int, candidate_limit: int, update_limit: int
-) -> Iterator[_Run]:
-    """Updates go in id order, so all that a run leaves the next is the highest id updated."""
-    last_id = None
-    for number in itertools.count(1):
-        updated = _was_updated(last_id)
-        candidates = cap_batch(backlog.where(~(updated & _ends_final())), candidate_limit, "id")
-        due_ids = F.collect_list(F.when(F.col("changed") & ~updated, F.col("id")))
-        batch = F.slice(F.sort_array(due_ids), 1, update_limit)
-        figures = candidates.agg(F.count("*"), F.size(batch), F.array_max(batch))
-        taken, size, highest = figures.first()
-        pending -= size
-        last_id = highest if size else last_id
-        yield _Run(number, taken, size, size > 0, pending, last_id)
-        if size == 0:
-            return
-
-
-def _ends_final() -> Column:
-    return F.col("status_id").isin(rules.FINAL_STATUSES)
-
-
-def _was_updated(last_id: int | None) -> Column:
-    return F.col("changed") & holds(F.col("id") <= F.lit(last_id))
-
-
 def _stored_marks(marks: DataFrame) -> dict[str, datetime]:
     """The one row of the mark table. Arrow gives its times in UTC, whatever the machine's zone."""
     return marks.toArrow().to_pylist()[0]

@@ -33,6 +33,20 @@ def signature_verdicts(deliveries: DataFrame, key: SigningKey) -> DataFrame:
     return verified.select("delivery_id", "webhook_id", "age_seconds", "verdict")
 
 
+def key_rotation(deliveries: DataFrame, key: SigningKey, old_key: SigningKey) -> DataFrame:
+    """Per day, which key the callbacks pass under: what retiring the old key would refuse."""
+    by_new, by_old = (F.col("signature_valid") & F.col("signed_by")[number] for number in (0, 1))
+    verified = verify_signatures(deliveries, [key, old_key])
+    return verified.groupBy(utc_day("received_at").alias("day")).agg(
+        F.count("*").alias("deliveries"),
+        F.count_if(by_new & ~by_old).alias("new_only"),
+        F.count_if(by_old & ~by_new).alias("old_only"),
+        F.count_if(by_new & by_old).alias("both_keys"),
+        F.count_if(~F.col("signature_valid")).alias("neither"),
+        F.max(F.when(by_old & ~by_new, F.col("received_at"))).alias("last_old_only_at"),
+    )
+
+
 def archive_manifest(deliveries: DataFrame) -> DataFrame:
     """Each callback's day, header count, body size and digest, to prove a copy byte-exact."""
     return clean_headers(deliveries).select(

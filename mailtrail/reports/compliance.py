@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtrail import rules
-from mailtrail.functions.columns import all_present, first_that_applies, rows_of
+from mailtrail.functions.columns import all_present, first_that_applies, rows_of, uuids_in
 from mailtrail.functions.times import DAY, HOUR, micros_between, shifted, whole_units
 from mailtrail.operators.engagement import (
     events_with_status,
@@ -12,13 +12,16 @@ from mailtrail.operators.engagement import (
     sent_emails,
     with_opt_out_time,
 )
-from mailtrail.operators.unsubscribe import extract_message_ids, stored_ids, validate_message_ids
+from mailtrail.operators.unsubscribe import (
+    all_carriers,
+    extract_message_ids,
+    stored_ids,
+    validate_message_ids,
+)
 from mailtrail.scale.joins import join_skewed
 from mailtrail.scale.sequences import along, hot_keys, last_before, total_before
 from mailtrail.sources.folders import materialize
 
-_ANY_UUID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
-
 # How rows at one instant are ordered, so that a period includes the emails at both of its ends.
 _PERIOD_START, _EMAIL, _PERIOD_END = -1, 0, 1
 
@@ -26,16 +29,9 @@ _PERIOD_START, _EMAIL, _PERIOD_END = -1, 0, 1
 def lost_opt_outs(requests: DataFrame, queue: DataFrame, opt_outs: DataFrame) -> DataFrame:
     """Real message ids inside refused requests, hidden or mangled, that can still be honoured."""
     is_valid = all_present("valid_id")
-    everything = F.concat_ws(
-        " ",
-        "raw_path",
-        "body",
-        "message_id",
-        F.map_values("path_parameters"),
-        F.map_values("query_parameters"),
-    )
-    found = F.array_distinct(F.regexp_extract_all(F.lower(everything), F.lit(_ANY_UUID), 0))
-    mentions = validate_message_ids(extract_message_ids(requests)).select(
+    found = uuids_in(all_carriers())
+    validated = validate_message_ids(extract_message_ids(requests))
+    mentions = validated.where(F.col("id_state") != "wrapped").select(
         F.explode(F.when(is_valid, F.array("valid_id")).otherwise(found)).alias("message_id"),
         F.struct("received_at", "request_id").alias("request"),
         is_valid.alias("is_valid"),

@@ -12,6 +12,7 @@ from mailtrail.reports import (
     lifecycle,
     payloads,
     quality,
+    schema_drift,
 )
 
 
@@ -21,6 +22,18 @@ def webhook_signature_check(spark: SparkSession, folder: str) -> DataFrame:
     return callbacks.signature_verdicts(data.deliveries, data.key)
 
 
+def signing_key_rotation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how many callbacks pass under the new key, the old one, both or neither."""
+    data = Dataset(spark, folder)
+    return callbacks.key_rotation(data.deliveries, data.key, data.old_key)
+
+
+def webhook_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field and JSON type that the provider sends, per callback type."""
+    data = Dataset(spark, folder)
+    return schema_drift.payload_fields(data.deliveries, data.key)
+
+
 def webhook_rejections_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Callback outcomes per day and sending address."""
     data = Dataset(spark, folder)

@@ -20,7 +20,7 @@ def component_roots(edges: DataFrame, one_end: str, other_end: str) -> DataFrame
     )
     links = materialize(ordered.distinct(), "links")
     while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = materialize(_small_star(_large_star(links)), "links", replacing=links)
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

@@ -1,11 +1,20 @@
 """Joins that hold up when a single key has a large share of the rows."""
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The most key data, in bytes, that is ever sent to every executor by request.
 BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_ENTRY = 48
+# So few keys become a list in the scan's filter, by which Parquet skips files and pages.
+_LISTED_BYTES = 64 * 2**10
+# A Bloom filter of 64-bit words lets about 4 percent of other keys through at this load.
+_KEYS_PER_WORD, _BITS_PER_KEY, _BYTES_PER_WORD = 8, 4, 16
+# Below this estimated size, shuffling a table costs less than building a filter for it.
+SCREEN_FROM_BYTES = 32 * 2**20
 
 
 def join_skewed(
@@ -30,11 +39,43 @@ def flag_matches(rows: DataFrame, known: DataFrame, key: str, flag: str) -> Data
 
 
 def narrow_if_cheap(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop rows whose text key is not wanted, if the wanted keys are few enough to broadcast.
+    """Drop rows whose key is not wanted, if the wanted keys are few enough to broadcast.
 
     Otherwise all rows are returned: shuffling them just to filter would cost more than the
     grouping that follows. Callers must therefore still join with `wanted` afterwards.
     """
+    return narrowing(wanted, key)(rows)
+
+
+def narrowing(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """`narrow_if_cheap` as a function, so that one size check serves several tables."""
     keys = wanted.select(key).where(F.col(key).isNotNull())
-    size = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_ENTRY)).first()[0] or 0
-    return rows.join(F.broadcast(keys), key, "left_semi") if size <= BROADCAST_BYTES else rows
+    entry_bytes = F.octet_length(F.col(key).cast("string")) + _BYTES_PER_ENTRY
+    size = keys.agg(F.sum(entry_bytes)).first()[0] or 0
+    if size > BROADCAST_BYTES:
+        return lambda rows: rows
+    if size > _LISTED_BYTES:
+        return lambda rows: rows.join(F.broadcast(keys), key, "left_semi").select(*rows.columns)
+    is_wanted = F.col(key).isin(sorted({row[0] for row in keys.collect()}))
+    return lambda rows: rows.where(is_wanted)
+
+
+def screen_if_cheap(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop most rows whose key is not wanted, by a Bloom filter, if that is small enough to send.
+
+    It takes two bytes a key. As with `narrow_if_cheap`, callers must still join with `wanted`.
+    """
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SCREEN_FROM_BYTES:
+        return rows
+    words = wanted.count() // _KEYS_PER_WORD + 1
+    if words * _BYTES_PER_WORD > BROADCAST_BYTES:
+        return rows
+    hashed, one = F.xxhash64(key), F.lit(1).cast("long")
+    word = F.pmod(F.shiftright(hashed, 32), F.lit(words)).alias("_word")
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    bits = reduce(
+        lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, p) for p in places)
+    )
+    screen = wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    tried = rows.select("*", word).join(F.broadcast(screen), "_word")
+    return tried.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_word", "_bits")

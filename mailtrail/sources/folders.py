@@ -2,7 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +29,13 @@ class Folder:
     def has(self, child: str) -> bool:
         return self._files.exists(self._child(child))
 
+    def holds(self, qualified_path: str) -> bool:
+        """Whether a path, as Spark prints it, is this folder or lies in it."""
+        return f"{qualified_path}/".startswith(f"{self._files.makeQualified(self._root)}/")
+
+    def size(self, child: str) -> int:
+        return self._files.getContentSummary(self._child(child)).getLength()
+
     def matching(self, pattern: str) -> list[str]:
         """The names of the children that match a glob pattern, in order."""
         entries = self._files.globStatus(self._child(pattern))
@@ -46,6 +57,19 @@ class Folder:
         finally:
             stream.close()
 
+    def write_lines(self, child: str, sequence) -> None:
+        """Write each item of a Scala sequence on a line, without bringing it out of the JVM."""
+        self.create()
+        text = sequence.addString(self._jvm.scala.collection.mutable.StringBuilder(), "\n")
+        self._jvm.org.apache.hadoop.fs.FileUtil.write(self._files, self._child(child), text)
+
+    def read_bytes(self, child: str) -> bytes:
+        stream = self._files.open(self._child(child))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def rename(self, child: str, new_name: str) -> None:
         """Give a child a name that is not in use yet."""
         if self.has(new_name) or not self._files.rename(self._child(child), self._child(new_name)):
@@ -62,15 +86,51 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/mailtrail/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+class Scratch(Folder):
+    """A new folder in shared scratch space, removed on `release` or when Spark's JVM ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, scratch_folder(spark, purpose))
+        self.create()
+        self._files.deleteOnExit(self._root)
+        _made_in_scope.get([]).append(self)
+
+    def release(self) -> None:
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)
+
+
+_materialized: WeakKeyDictionary[DataFrame, Scratch] = WeakKeyDictionary()
+_made_in_scope: ContextVar[list[Scratch]] = ContextVar("scratch")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch folders that a block makes, such as one batch of an endless stream."""
+    made = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for scratch in made:
+            scratch.release()
+
+
+def materialize(df: DataFrame, purpose: str, replacing: DataFrame | None = None) -> DataFrame:
     """Write an intermediate result to shared scratch space and read it back.
 
     It is then computed once however often it is used, survives the loss of any executor, and has
-    a known size for Spark to choose joins by.
+    a known size for Spark to choose joins by. `replacing` is an earlier result of this function
+    that is not needed any more, such as the last step of a loop.
     """
-    path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    scratch = Scratch(df.sparkSession, purpose)
+    df.write.parquet(scratch.path, mode="append")
+    stored = df.sparkSession.read.schema(df.schema).parquet(scratch.path)
+    _materialized[stored] = scratch
+    if replacing is not None:
+        _materialized.pop(replacing).release()
+    return stored
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -28,6 +28,10 @@ FORMATS = {
 }
 
 
+class WrongTable(ValueError):
+    """The files lack columns of the table that they were given as."""
+
+
 def read_table(
     spark: SparkSession,
     name: str,
@@ -36,12 +40,19 @@ def read_table(
     streaming: bool = False,
     options: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Read the table that `SCHEMAS` calls `name` from a file, a folder or a job's output."""
+    """Read the table that `SCHEMAS` calls `name` from a file, a folder or a job's output.
+
+    Files that lack one of its columns are refused, as a fixed schema would read that as all null.
+    """
     if file_format not in FORMATS:
         raise ValueError(f"unknown format {file_format!r}; use one of {sorted(FORMATS)}")
     configure(spark)
     stored = VersionedTable(spark, path, SCHEMAS[name], ROW_KEYS.get(name, ()))
-    if stored.exists():
+    is_versioned = stored.exists()
+    newest = stored.latest_path() if is_versioned else str(path)
+    if missing := _missing_columns(spark, name, newest, file_format):
+        raise WrongTable(f"{path} is not {name}; it lacks {', '.join(missing)}")
+    if is_versioned:
         if streaming:
             raise ValueError(f"{path} holds versions of a table, which cannot be read as a stream")
         return stored.read()
@@ -51,16 +62,12 @@ def read_table(
     return reader.load(path).select(*SCHEMAS[name].names)
 
 
-def missing_columns(spark: SparkSession, name: str, path: str, file_format: str) -> list[str]:
-    """The table's columns that these files lack, which a fixed schema would silently read as null.
-
-    Only Parquet and ORC list their columns, and an empty or absent folder has nothing to check.
-    """
+def _missing_columns(spark: SparkSession, name: str, path: str, file_format: str) -> list[str]:
+    """Only Parquet and ORC list their columns, and an empty or absent folder has none to check."""
     if file_format not in ("parquet", "orc"):
         return []
-    stored = VersionedTable(spark, path)
     try:
-        found = spark.read.load(stored.latest_path() if stored.exists() else path, file_format)
+        found = spark.read.load(path, file_format)
     except AnalysisException:
         return []
     return [column for column in SCHEMAS[name].names if column not in found.columns]

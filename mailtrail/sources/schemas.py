@@ -64,6 +64,7 @@ SCHEMAS = {
         body=_TEXT,
         message_id=_TEXT,
     ),
+    "erasure_requests": _row(request_id=_ID, received_at=_TIME, user_id=_TEXT),
 }
 
 # The tables whose rows are updated, with the key that identifies a row.
@@ -75,5 +76,10 @@ ROW_KEYS = {
     "hourly_event_counts": ["hour_start", "status_id"],
     "bounce_windows": ["window_start"],
     "unanswered_emails": ["id"],
+    "event_spans": ["provider_email_id", "period", "batch"],
+    "campaign_sends": ["user_id"],
+    "message_index": ["id"],
+    "recipient_index": ["id"],
+    "visits": ["user_id", "provider_email_id", "cell", "batch"],
     "sessions": ["user_id", "session_start"],
 }

@@ -26,9 +26,9 @@ class Store:
     def appended(self, name: str) -> AppendTable:
         return AppendTable(self.spark, self.path(name), SCHEMAS.get(name))
 
-    def versioned(self, name: str) -> VersionedTable:
-        keys = ROW_KEYS.get(name, ())
-        return VersionedTable(self.spark, self.path(name), SCHEMAS.get(name), keys)
+    def versioned(self, name: str, lookup_by: str | None = None) -> VersionedTable:
+        path, keys = self.path(name), ROW_KEYS.get(name, ())
+        return VersionedTable(self.spark, path, SCHEMAS.get(name), keys, lookup_by=lookup_by)
 
     @property
     def messages(self) -> AppendTable:

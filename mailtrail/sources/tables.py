@@ -6,35 +6,23 @@ is what lets jobs and streams be replayed. Nothing is overwritten or deleted. As
 checkpoints, the file system must rename atomically and a table has one writer at a time.
 """
 
-import hashlib
+import json
 import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from mailtrail.functions.times import in_utc
+from mailtrail.scale.joins import narrowing
 from mailtrail.sources.folders import Folder
 
-# Labels the rows that a table took over from an existing one.
-COPIED = "copied"
 _REMOVED = "_removed"
-
-
-def time_label(as_of: datetime) -> str:
-    """Names a run by its time, so that starting it again resumes it."""
-    return in_utc(as_of).strftime("%Y%m%dT%H%M%S.%fZ")
-
-
-def input_label(source: DataFrame, as_of: datetime | None = None) -> str:
-    """Names a run by the files it reads and its time. Input without files is always a new run."""
-    files = "\n".join(sorted(source.inputFiles())) or uuid.uuid4().hex
-    digest = hashlib.sha256(files.encode()).hexdigest()[:24]
-    return f"{time_label(as_of) if as_of else 'files'}-{digest}"
+_COUNTS = "_counts.json"
+# Changed rows are folded into a new whole version once they take this share of its bytes.
+_FOLD_SHARE = 0.25
 
 
 class _StagedWrites:
@@ -48,8 +36,9 @@ class _StagedWrites:
         self,
         df: DataFrame,
         name: str,
-        partition_by: Sequence[str],
+        partition_by: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
+        counts: Observation | None = None,
     ) -> None:
         if not re.fullmatch(r"[\w.=-]+", name):
             raise ValueError(f"{name!r} cannot be a folder name; use letters, digits, '.' and '-'")
@@ -57,8 +46,13 @@ class _StagedWrites:
         df.write.partitionBy(*partition_by).parquet(f"{self.path}/{staged}")
         if check:
             check(self._read([staged], df.schema))
+        if counts:
+            self.folder.write_bytes(f"{staged}/{_COUNTS}", json.dumps(counts.get).encode())
         self.folder.rename(staged, name)
 
+    def _counts(self, name: str) -> dict[str, int]:
+        return json.loads(self.folder.read_bytes(f"{name}/{_COUNTS}"))
+
     def _read(self, names: Sequence[str], schema: StructType | None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         rows = reader.parquet(*(f"{self.path}/{name}" for name in names))
@@ -71,22 +65,35 @@ class AppendTable(_StagedWrites):
     The folder is an ordinary partitioned Parquet table, so any batch or stream can read it.
     """
 
-    def append(self, df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add the rows, unless this label was added before. Returns the batch as stored."""
+    def append(
+        self,
+        df: DataFrame,
+        label: str,
+        partition_by: Sequence[str] = (),
+        counts: Observation | None = None,
+    ) -> DataFrame:
+        """Add the rows, unless this label was added before. Returns the batch as stored.
+
+        `counts` observes the rows as they are written, and is stored with them.
+        """
         if not self.has(label):
-            self._write(df, f"batch={label}", partition_by)
+            self._write(df, f"batch={label}", partition_by, counts=counts)
         return self._read([f"batch={label}"], df.schema)
 
+    def counts(self, label: str) -> dict[str, int]:
+        return self._counts(f"batch={label}")
+
     def batch(self, label: str) -> DataFrame:
         return self._read([f"batch={label}"], self.schema)
 
     def batch_path(self, label: str) -> str:
         return f"{self.path}/batch={label}"
 
-    def start_from(self, df: DataFrame) -> None:
-        """Copy in the first batch of a table that has none yet."""
-        if not self.folder.matching("batch=*"):
-            self.append(df, COPIED)
+    def labels(self) -> list[str]:
+        return [name.removeprefix("batch=") for name in self.folder.matching("batch=*")]
+
+    def exists(self) -> bool:
+        return bool(self.labels())
 
     def has(self, label: str) -> bool:
         return self.folder.has(f"batch={label}")
@@ -114,7 +121,9 @@ class VersionedTable(_StagedWrites):
     """A table whose rows change: a series of whole versions, with sets of changed rows between.
 
     `publish` stores the whole table. `upsert` stores only the changed rows, which `read` lays over
-    the last whole version by `keys`; after `fold_after` of them they are folded into a new one.
+    the last whole version by `keys`. Beyond `fold_after` such sets, the latest are merged into one;
+    the table is only written whole again when the changes are large beside it. Files are sorted by
+    `lookup_by`, so that `lookup` on that column can skip most of their pages.
     """
 
     def __init__(
@@ -124,10 +133,12 @@ class VersionedTable(_StagedWrites):
         schema: StructType | None = None,
         keys: Sequence[str] = (),
         fold_after: int = 32,
+        lookup_by: str | None = None,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.fold_after = fold_after
+        self.lookup_by = lookup_by
 
     def exists(self) -> bool:
         return bool(self._versions())
@@ -136,8 +147,14 @@ class VersionedTable(_StagedWrites):
         """The folder of the last write. After `publish`, it is the table as plain Parquet."""
         return f"{self.path}/{self._versions()[-1].name}"
 
+    def labels(self) -> list[str]:
+        return [version.label for version in self._versions()]
+
     def has(self, label: str | None) -> bool:
-        return any(version.label == label for version in self._versions())
+        return label in self.labels()
+
+    def counts(self, label: str) -> dict[str, int]:
+        return self._counts(next(v.name for v in self._versions() if v.label == label))
 
     def publish(
         self,
@@ -145,25 +162,14 @@ class VersionedTable(_StagedWrites):
         label: str | None = None,
         partition_by: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
+        counts: Observation | None = None,
     ) -> DataFrame:
         """Make these rows the table, unless this label was published before.
 
-        `check` sees the written rows first and can raise to keep the previous version. Returns the
-        version as stored.
-        """
-        return self._add(df, "whole", label, partition_by, check)
-
-    def take_new_rows(
-        self, source: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> None:
-        """Copy in the rows whose key the table lacks, which the first time is all of them.
-
-        Stored rows stay as they are. Files that were taken from before are not read again.
+        `check` sees the written rows first and can raise to keep the previous version. `counts`
+        observes the rows as they are written, and is stored with them. Returns the stored version.
         """
-        label = f"{input_label(source)}-{COPIED}"
-        if not self.has(label):
-            new = source.join(self.read(), self.keys, "left_anti") if self.exists() else source
-            self.upsert(prepare(new), label)
+        return self._add(df, "whole", label, partition_by=partition_by, check=check, counts=counts)
 
     def upsert(
         self, df: DataFrame, label: str | None = None, remove_where: str | None = None
@@ -182,59 +188,99 @@ class VersionedTable(_StagedWrites):
         current = self._current_versions()
         if not current:
             return self.publish(_not_removed(changes), label)
+        if current[0].label == label:
+            return self._read([current[0].name], _not_removed(changes).schema)
         if len(current) > self.fold_after and not self.has(label):
-            self.publish(self.read())
+            self._fold(*current)
         return _not_removed(self._add(changes, "changes", label))
 
     def read(self) -> DataFrame:
         """The table as it stands."""
+        return self._overlaid(*self._layers())
+
+    def lookup(self, wanted: DataFrame, column: str) -> DataFrame:
+        """At least the rows whose value in a column is wanted; the caller still joins with those.
+
+        While the wanted values are few, other rows are dropped in the scans and never shuffled.
+        """
+        layers = self._layers()
+        narrow = narrowing(wanted, column)
+        if column not in self.keys and len(layers) > 1:
+            # The value may differ between versions of a row, so all its versions must be read.
+            whole, changes = (narrow(layer).select(self.keys[0]) for layer in layers)
+            narrow_changes = narrowing(whole.union(changes), self.keys[0])
+            return self._overlaid(narrow(layers[0]), narrow_changes(layers[1]))
+        return self._overlaid(*map(narrow, layers))
+
+    def _layers(self) -> list[DataFrame]:
+        """The last whole version and, if there are any, all changed rows since."""
         current = self._current_versions()
         if not current:
             raise FileNotFoundError(f"{self.path} has no published version")
         whole, *changes = current
         rows = self._read([whole.name], self.schema)
-        if not changes:
-            return rows
-        if not self.keys:
+        if changes and not self.keys:
             raise ValueError(f"{self.path} holds changed rows, so its keys must be given")
-        changed = self._latest_changes(changes, rows.schema)
-        changed_keys = changed.select(*(F.col(key).alias(f"_{key}") for key in self.keys))
-        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
-        return rows.join(changed_keys, same_key, "left_anti").unionByName(_not_removed(changed))
+        return [rows, self._changed_rows(changes, rows.schema)] if changes else [rows]
 
-    def _latest_changes(self, changes: list[_Version], schema: StructType) -> DataFrame:
+    def _changed_rows(self, changes: Sequence[_Version], schema: StructType) -> DataFrame:
         schema = StructType([*schema.fields, StructField(_REMOVED, BooleanType())])
         files = self.spark.read.schema(schema).parquet(*(f"{self.path}/{v.name}" for v in changes))
-        values = [name for name in schema.names if name not in self.keys]
         # Version numbers are padded, so file paths sort in version order.
-        latest = F.max_by(F.struct(*values), "_metadata.file_path").alias("latest")
-        return files.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
+        return files.withColumn("_version", F.col("_metadata.file_path"))
 
-    def _add(
-        self,
-        df: DataFrame,
-        kind: str,
-        label: str | None,
-        partition_by: Sequence[str] = (),
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> DataFrame:
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        values = changes.drop("_version", *self.keys).columns
+        latest = F.max_by(F.struct(*values), "_version").alias("latest")
+        return changes.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
+
+    def _overlaid(self, rows: DataFrame, changes: DataFrame | None = None) -> DataFrame:
+        if changes is None:
+            return rows
+        changed = self._latest(changes)
+        changed_keys = changes.select(*(F.col(key).alias(f"_{key}") for key in self.keys))
+        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
+        return rows.join(changed_keys, same_key, "left_anti").unionByName(_not_removed(changed))
+
+    def _fold(self, whole: _Version, *changes: _Version) -> None:
+        """A large set is merged only once the later ones rival it, so no row is rewritten often."""
+        sizes = [self.folder.size(version.name) for version in changes]
+        if len(changes) == 1 or sum(sizes) >= _FOLD_SHARE * self.folder.size(whole.name):
+            rows = self.read()
+            self.publish(rows.repartitionByRange(self.lookup_by) if self.lookup_by else rows)
+            return
+        start = len(changes) - 2
+        while start and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        schema = self._read([whole.name], self.schema).schema
+        merged = self._latest(self._changed_rows(changes[start:], schema))
+        self._add(merged, "merged", f"{changes[start].number}-to-{changes[-1].number}")
+
+    def _add(self, df: DataFrame, kind: str, label: str | None, **how) -> DataFrame:
         versions = self._versions()
         version = next((v for v in versions if v.label == label), None)
         if version is None:
             number = versions[-1].number + 1 if versions else 1
             version = _Version(number, kind, label or uuid.uuid4().hex)
-            self._write(df, version.name, partition_by, check)
+            ordered = df.sortWithinPartitions(self.lookup_by) if self.lookup_by else df
+            self._write(ordered, version.name, **how)
         return self._read([version.name], df.schema)
 
     def _versions(self) -> list[_Version]:
-        parts = (name.split("-", 3) for name in self.folder.matching("version-*-{whole,changes}-*"))
+        names = self.folder.matching("version-*-{whole,changes,merged}-*")
+        parts = (name.split("-", 3) for name in names)
         return [_Version(int(number), kind, label) for _, number, kind, label in parts]
 
     def _current_versions(self) -> list[_Version]:
-        """The last whole version and the changes after it."""
-        versions = self._versions()
-        start = max((i for i, version in enumerate(versions) if version.kind == "whole"), default=0)
-        return versions[start:]
+        """The last whole version and the changes after it, less those that were merged since."""
+        current = []
+        for version in self._versions():
+            if version.kind == "whole":
+                current = []
+            elif version.kind == "merged":
+                current = [v for v in current if v.number < int(version.label.split("-")[0])]
+            current.append(version)
+        return current
 
 
 def _not_removed(changes: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailtrail.functions.signing import SigningKey
@@ -10,8 +11,9 @@ from mailtrail.functions.times import utc_day
 from mailtrail.operators.messages import parse_messages, valid_messages
 from mailtrail.plans.ingest import run_event_ingest
 from mailtrail.plans.intake import run_webhook_intake
-from mailtrail.plans.opt_outs import run_unsubscribe_processing
+from mailtrail.plans.opt_outs import follow_opt_outs, record_requests
 from mailtrail.plans.results import summary_table
+from mailtrail.sources.following import follow_index
 from mailtrail.sources.readers import read_messages, read_table
 from mailtrail.sources.store import Store
 from mailtrail.streaming.runner import Stream, batch_time, first_sightings, start_stream
@@ -117,13 +119,19 @@ def stream_unsubscribes(
 ) -> StreamingQuery:
     """Record opt-outs as requests arrive, each message id once, and one outcome per request.
 
-    The queue is read anew for each batch, so links in mail sent since the start are known.
+    Each batch adds the queue's new files to an index of message ids, so links in mail sent since
+    the start are known, and looks up only the requested ids. `opt_outs` is taken in at each start.
     """
     store = Store(requests.sparkSession, output)
-    store.opt_outs.start_from(opt_outs)
+    index = store.versioned("message_index", lookup_by="message_id")
+    follow_opt_outs(store, opt_outs)
+
+    def emails_for(requested: DataFrame) -> DataFrame:
+        return index.lookup(requested.select(F.col("valid_id").alias("message_id")), "message_id")
 
     def record(batch: DataFrame, label: str) -> None:
         queue = read_table(store.spark, "email_queue", queue_path)
-        run_unsubscribe_processing(batch, queue, opt_outs, output, batch_time(as_of), label)
+        follow_index(index, queue, "id", F.lower("message_id").alias("message_id"))
+        record_requests(batch, emails_for, store, batch_time(as_of), label)
 
     return start_stream(requests, store, "unsubscribes", record, every_seconds)

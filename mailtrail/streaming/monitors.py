@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailtrail import rules
-from mailtrail.functions.times import HOUR, MINUTE, instant, period_number, period_start, shifted
+from mailtrail.functions.times import HOUR, MINUTE, instant, period_start, shifted
 from mailtrail.operators.deadlines import event_spans, match_timely_events, watch_emails
 from mailtrail.operators.engagement import has_status, timed_events
 from mailtrail.operators.messages import EVENT_KEY
@@ -73,26 +73,26 @@ def stream_delivery_timeouts(
     """Keep `unanswered_emails` current: sent emails with no outcome timed within their deadline.
 
     Either side may arrive first, and an email is withdrawn when its outcome is stored late, which
-    an outer join of streams could not do. Unmatched emails and events wait in stored tables.
+    an outer join of streams could not do. Unmatched emails and events wait in stored tables, where
+    each batch looks up only its own provider ids.
     """
     store = Store(queue.sparkSession, output)
-    timeout = timeout_minutes * MINUTE
-    unanswered, kept_spans = store.versioned("unanswered_emails"), store.appended("event_spans")
+    timeout, key = timeout_minutes * MINUTE, "provider_email_id"
+    unanswered = store.versioned("unanswered_emails", lookup_by=key)
+    kept_spans = store.versioned("event_spans", lookup_by=key)
     watched = watch_emails(queue, timeout)
     is_email, answered = F.col("id").isNotNull(), F.col("answered")
 
     def match(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            new_spans = kept_spans.append(event_spans(batch.where(~is_email), timeout), label)
+            spans = event_spans(batch.where(~is_email), timeout).withColumn("batch", F.lit(label))
+            new_spans = kept_spans.upsert(spans, label)
             emails = batch.where(is_email).select(*watched.columns)
-            first, last = emails.agg(
-                F.min(period_number("created_at", timeout)),
-                F.max(period_number("deadline", timeout)),
-            ).first()
-            in_reach = kept_spans.read().where(F.col("period").between(first, last))
+            in_reach = kept_spans.lookup(emails, key)
             judged = match_timely_events(emails, in_reach, timeout).where(~answered)
             if unanswered.exists():
-                waiting = match_timely_events(unanswered.read(), new_spans, timeout, "inner")
+                touched = unanswered.lookup(new_spans, key)
+                waiting = match_timely_events(touched, new_spans, timeout, "inner")
                 judged = judged.unionByName(waiting.where("changed"))
             unanswered.upsert(judged.drop("changed"), label, remove_where="answered")
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from mailtrail.dataset import Dataset
 from mailtrail.operators.messages import EVENT_KEY
+from mailtrail.sources.following import was_copied
 from mailtrail.sources.store import Store
-from mailtrail.sources.tables import COPIED
 from mailtrail.streaming import feeds, monitors, sessions, updates
 
 
@@ -61,7 +61,7 @@ def unsubscribe_stream(spark: SparkSession, folder: str) -> DataFrame:
     stream = feeds.stream_unsubscribes(requests, queue, data.opt_outs, store.folder, data.as_of)
     stream.awaitTermination()
     labelled = store.opt_outs.read(with_label=True)
-    return labelled.withColumn("is_new", F.col("batch") != COPIED).drop("batch")
+    return labelled.withColumn("is_new", ~was_copied()).drop("batch")
 
 
 def status_reconciliation_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mailtrail.plans.results import cached
 from mailtrail.session import apply_defaults, shuffle_partitions
+from mailtrail.sources.folders import scratch_scope
 from mailtrail.sources.store import Store
 
 # Marks a parameter as a streaming DataFrame, which is how the command line knows to read it as one.
@@ -41,7 +42,7 @@ def start_stream(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         batch = _in_session(batch, store.spark)
-        with _read_in_full(batch) if stateful else nullcontext(batch) as ready:
+        with scratch_scope(), _read_in_full(batch) if stateful else nullcontext(batch) as ready:
             handle(ready, f"{name}-{number:09d}")
 
     if every_seconds:

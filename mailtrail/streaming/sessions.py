@@ -10,7 +10,8 @@ from mailtrail.operators.engagement import timed_events, with_recipients
 from mailtrail.operators.messages import EVENT_KEY
 from mailtrail.operators.sessions import SESSION_GAP, email_visits, sessionize
 from mailtrail.plans.results import cached
-from mailtrail.scale.joins import join_skewed, narrow_if_cheap
+from mailtrail.scale.joins import join_skewed
+from mailtrail.sources.following import follow_index
 from mailtrail.sources.readers import read_table
 from mailtrail.sources.store import Store
 from mailtrail.streaming.runner import Stream, first_sightings, start_stream
@@ -23,20 +24,23 @@ def stream_engagement_sessions(
 
     Spark's session window needs a watermark to emit changes, and would hold a user's events in one
     task. Here visits are stored, and each batch rebuilds only the stretch of time it touches.
-    The queue is read anew for each batch; events of emails that it lacks then are left out.
+    Each batch first adds the queue's new files to an index of recipients; events of emails that the
+    queue lacks then are left out.
     """
-    store = Store(events.sparkSession, output)
-    sessions, visits = store.versioned("sessions"), store.appended("visits")
+    store, key = Store(events.sparkSession, output), "provider_email_id"
+    recipients = store.versioned("recipient_index", lookup_by=key)
+    sessions, visits = (store.versioned(name, "user_id") for name in ("sessions", "visits"))
 
     def update(fresh: DataFrame, label: str) -> None:
         queue = read_table(store.spark, "email_queue", queue_path)
-        emails = narrow_if_cheap(queue, fresh, "provider_email_id")
-        arrived = visits.append(with_recipients(email_visits(fresh), emails), label)
+        follow_index(recipients, queue, "id", key, "user_id")
+        new_visits = with_recipients(email_visits(fresh), recipients.lookup(fresh, key))
+        arrived = visits.upsert(new_visits.withColumn("batch", F.lit(label)), label)
         if not sessions.exists():
             sessions.publish(sessionize(arrived), label)
             return
-        with cached(_sessions_near(sessions.read(), arrived)) as reopened:
-            rebuilt = sessionize(_covered(visits.read(), arrived, reopened))
+        with cached(_sessions_near(sessions.lookup(arrived, "user_id"), arrived)) as reopened:
+            rebuilt = sessionize(_covered(visits.lookup(arrived, "user_id"), arrived, reopened))
             # A reopened session whose start is not a start any more has been absorbed.
             changes = rebuilt.join(reopened.select(*sessions.keys), sessions.keys, "full")
             absorbed = changes.withColumn("absorbed", F.col("session_end").isNull())

@@ -1,23 +1,29 @@
 """Streams that keep email statuses and campaign members current. They store only changed rows."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mailtrail.operators.campaign import apply_bonus_windows, campaign_sends, qualifies
+from mailtrail.operators.campaign import apply_bonus_windows, campaign_sends, keep_stamps, qualifies
 from mailtrail.operators.reconcile import (
-    apply_best_events,
     best_event_per_email,
-    open_emails,
+    keep_reconciled,
     rank_events,
     reconcile_with_best,
 )
+from mailtrail.plans.results import cached
+from mailtrail.sources.following import arrivals
 from mailtrail.sources.readers import read_table
 from mailtrail.sources.store import Store
+from mailtrail.sources.tables import VersionedTable
 from mailtrail.streaming.runner import Stream, batch_time, start_stream
 
+_Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def stream_best_statuses(
     events: Stream, output: str, every_seconds: int | None = None
@@ -39,25 +45,24 @@ def stream_status_reconciliation(
     """Reconcile open emails whenever they get an event, in a stored copy of the queue.
 
     Each email's best event so far is kept, so the log is never read again. Every batch also takes
-    in the emails that are new at `queue_path`, and applies the events that came ahead of them. As
-    with scheduled runs, timing matters: an email marked opened stays so if its click comes later.
+    in the emails that are new or changed at `queue_path`, and applies the events that came ahead of
+    them. As with scheduled runs, timing matters: an email marked opened stays so if its click comes
+    later.
     """
-    store = Store(events.sparkSession, output)
-    best_so_far = store.versioned("deciding_events")
-
-    def reconcile(best: DataFrame, label: str) -> None:
-        now = batch_time(as_of)
-        best_so_far.upsert(best, label)
-        if store.queue.exists():
-            updated = apply_best_events(open_emails(store.queue.read(), now), best, now)
-            store.queue.upsert(updated.where("changed").drop("changed"), label)
-        store.queue.take_new_rows(
-            read_table(store.spark, "email_queue", queue_path),
-            prepare=lambda new: reconcile_with_best(new, best_so_far.read(), now).drop("changed"),
-        )
+    store, key = Store(events.sparkSession, output), "provider_email_id"
+    queue, best_so_far = (store.versioned(name, key) for name in ("email_queue", "deciding_events"))
 
-    best = best_event_per_email(rank_events(events))
-    return start_stream(best, store, "reconciliation", reconcile, every_seconds, stateful=True)
+    def reduce(ranked: DataFrame) -> DataFrame:
+        return best_event_per_email(ranked).drop("ranked_events")
+
+    def reconcile(ranked: DataFrame, label: str) -> None:
+        apply = partial(reconcile_with_best, as_of=batch_time(as_of))
+        best = _remember(best_so_far, reduce(ranked), reduce, label)
+        source = read_table(store.spark, "email_queue", queue_path)
+        _take_in(queue, source, keep_reconciled, best_so_far, apply)
+        queue.upsert(apply(queue.lookup(best, key), best).where("changed").drop("changed"), label)
+
+    return start_stream(rank_events(events), store, "reconciliation", reconcile, every_seconds)
 
 
 def stream_campaign_attribution(
@@ -69,18 +74,49 @@ def stream_campaign_attribution(
 ) -> StreamingQuery:
     """Start a member's bonus window once a qualifying email shows up. A stamp never changes.
 
-    Every batch first takes the members that are new at `members_path` into the stored table.
+    Each user's send time is kept. Every batch takes in the members that are new or changed at
+    `members_path`, and stamps those whose email came before they did.
     """
-    store = Store(queue.sparkSession, output)
+    store, key = Store(queue.sparkSession, output), "user_id"
+    members, sent = (store.versioned(name, key) for name in ("campaign_members", "campaign_sends"))
+
+    def earliest(sends: DataFrame) -> DataFrame:
+        return sends.groupBy(key).agg(F.min("sent_at").alias("sent_at"))
 
     def stamp(emails: DataFrame, label: str) -> None:
-        store.members.take_new_rows(read_table(store.spark, "campaign_members", members_path))
-        unstamped = store.members.read().where(F.col("email_sent_at").isNull())
-        updated = apply_bonus_windows(unstamped, campaign_sends(emails), batch_time(as_of))
-        store.members.upsert(updated.where("changed").drop("changed"), label)
+        apply = partial(apply_bonus_windows, as_of=batch_time(as_of))
+        sends = _remember(sent, campaign_sends(emails), earliest, label)
+        source = read_table(store.spark, "campaign_members", members_path)
+        _take_in(members, source, keep_stamps, sent, apply)
+        stamped = apply(members.lookup(sends, key), sends).where("changed")
+        members.upsert(stamped.drop("changed"), label)
 
     # Only what is filtered and selected here, ahead of the batch, is pushed into the file scan.
     emails = queue.where(qualifies()).select(
         "user_id", "category_id", "status_id", "last_email_sent_at"
     )
     return start_stream(emails, store, "attribution", stamp, every_seconds)
+
+
+def _remember(
+    memory: VersionedTable, news: DataFrame, reduce: Callable[[DataFrame], DataFrame], label: str
+) -> DataFrame:
+    """Merge a batch's row per key with the stored one. Returns those keys' rows as they now are."""
+    if not memory.exists():
+        return memory.upsert(news, label)
+    with cached(news):
+        earlier = memory.lookup(news, memory.lookup_by).join(news, memory.keys, "left_semi")
+        return memory.upsert(reduce(news.unionByName(earlier)), label)
+
+
+def _take_in(
+    table: VersionedTable,
+    source: DataFrame,
+    keep_own: _Combine,
+    memory: VersionedTable,
+    apply: _Combine,
+) -> None:
+    """Store the source's new and changed rows, with what is remembered about them applied."""
+    with arrivals(table, source, keep_own) as arrived:
+        if arrived is not None:
+            table.upsert(apply(arrived, memory.lookup(arrived, memory.lookup_by)).drop("changed"))

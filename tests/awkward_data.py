@@ -48,6 +48,11 @@ def write_awkward_data(folder: Path, seed: int) -> str:
     for number in range(1000, 1090):
         tables["email_queue"].append(maker.quiet_email(number))
         tables["email_events"].append(maker.quiet_event(number))
+    asking = [row["user_id"] for row in tables["email_queue"][:12]] + [None, "", " u1", "unknown"]
+    tables["erasure_requests"] = [
+        {"request_id": number, "received_at": at("2024-01-15"), "user_id": user}
+        for number, user in enumerate(asking)
+    ]
     for name, rows in tables.items():
         write_table(folder / f"{name}.parquet", name, rows)
     return str(folder)

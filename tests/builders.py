@@ -17,11 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from mailtrail import rules
-from mailtrail.dataset import SAMPLE_AS_OF, SAMPLE_SECRET
+from mailtrail.dataset import SAMPLE_AS_OF
 from mailtrail.functions.signing import SigningKey
 from mailtrail.sources.folders import Folder
+from mailtrail.sources.following import COPIED
 from mailtrail.sources.schemas import SCHEMAS
-from mailtrail.sources.tables import COPIED
+
+# The dummy keys that the sample callbacks are signed with.
+SAMPLE_SECRET, OLD_SAMPLE_SECRET = "fixture-signing-key", "retired-dummy-key"
 
 AS_OF = SAMPLE_AS_OF
 KEY = SigningKey.from_secret(SAMPLE_SECRET)

@@ -1,11 +1,15 @@
 """Comparing Spark results with DuckDB results and with each other."""
 
 import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from mailtrail.sources.schemas import SCHEMAS
 
@@ -31,6 +35,31 @@ def plan_text(df: DataFrame, mode: str = "formatted") -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
 
 
+@contextmanager
+def plans_written() -> Iterator[list[tuple[SparkSession, str]]]:
+    """Collect the session and the plan of every DataFrame that is written during a block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append((writer._df.sparkSession, plan_text(writer._df, "simple")))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
+@contextmanager
+def jobs_started(spark: SparkSession) -> Iterator[list[int]]:
+    """After a block, the ids of the Spark jobs that it ran."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls last, with times in UTC."""
     table = result.select(*columns or "*").toArrow() if isinstance(result, DataFrame) else result

@@ -5,10 +5,19 @@ from pathlib import Path
 
 import pytest
 
+from mailtrail.functions.signing import OLD_SECRET_VARIABLE, SECRET_VARIABLE
 from mailtrail.session import local_session
 from mailtrail.sources.schemas import SCHEMAS
 from tests.awkward_data import write_awkward_data
-from tests.builders import write_table
+from tests.builders import OLD_SAMPLE_SECRET, SAMPLE_SECRET, write_table
+
+
+@pytest.fixture(scope="session", autouse=True)
+def sample_keys():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(SECRET_VARIABLE, SAMPLE_SECRET)
+        patch.setenv(OLD_SECRET_VARIABLE, OLD_SAMPLE_SECRET)
+        yield
 
 
 @pytest.fixture(scope="session")

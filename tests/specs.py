@@ -105,4 +105,8 @@ SPECS = {
     report_queries.automated_open_bursts: "open_bursts",
     report_queries.best_send_hour: "send_hours",
     report_queries.time_to_open_survival: "open_survival",
+    report_queries.signing_key_rotation: "daily_key_use",
+    report_queries.webhook_schema_drift: "payload_fields",
+    job_queries.user_erasure: "erased_row_counts",
+    job_queries.raw_capture_purge: "purged_capture_counts",
 }

@@ -6,7 +6,6 @@ import pytest
 
 from mailtrail import cli
 from mailtrail.commands import COMMANDS
-from mailtrail.dataset import SAMPLE_SECRET
 from mailtrail.functions.signing import SECRET_VARIABLE
 from mailtrail.sources.store import Store
 from mailtrail.sql_specs import load_spec
@@ -15,7 +14,6 @@ from tests.compare import assert_same, run_sql
 
 @pytest.fixture
 def run(spark, awkward_data, output, capsys, monkeypatch):
-    monkeypatch.setenv(SECRET_VARIABLE, SAMPLE_SECRET)
     monkeypatch.setattr(cli, "job_session", lambda name: spark)
 
     def command(line):

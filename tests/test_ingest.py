@@ -98,4 +98,6 @@ def test_a_rolled_back_batch_logs_nothing_and_spares_the_others(spark, statuses,
     store = Store(spark, output)
     assert rows(store.events.read(), "provider_email_id", "status_id") == [("e1", 9), ("e1", None)]
     reasons = [reason for (reason,) in rows(store.quarantine.read(), "reason")]
-    assert reasons == ["bad_time", "missing_properties", "parse_error"]
+    assert reasons == ["missing_properties", "parse_error"]
+    assert len(reasons) == result.summary["invalid"]
+    assert rows(store.appended("rollback_causes").read(), "body") == [(BAD_TIME,)]

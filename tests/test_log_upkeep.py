@@ -7,9 +7,9 @@ import pytest
 from mailtrail.dataset import Dataset
 from mailtrail.operators.reconcile import reconcile_statuses
 from mailtrail.plans import log_upkeep
-from mailtrail.sources.readers import read_table
+from mailtrail.sources.readers import WrongTable, read_table
 from mailtrail.sources.store import Store
-from tests.builders import AS_OF, stopped_at_write
+from tests.builders import AS_OF, settings, stopped_at_write
 from tests.compare import assert_same
 
 
@@ -28,6 +28,24 @@ def test_compaction_is_laid_out_by_month_and_survives_a_stopped_run(spark, data,
     assert result.summary["rows_read"] == data.events.count() > result.summary["rows_written"]
 
 
+def test_the_compacted_table_is_refused_as_a_log(spark, data, output):
+    log_upkeep.run_log_compaction(data.events, output)
+    with pytest.raises(WrongTable, match="lacks created_at, updated_at"):
+        read_table(spark, "email_events", f"{output}/compacted_events")
+
+
+def test_a_month_is_one_file_however_many_tasks_there_are(spark, data, output):
+    many = {
+        "spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": False
+    }
+    with settings(spark, many):
+        log_upkeep.run_log_compaction(data.events, output)
+        log_upkeep.run_log_retention(data.events.repartition(16), data.queue, output, AS_OF)
+    months = list(Path(output).glob("*/*/*_month=*"))
+    assert {month.name.split("=")[0] for month in months} == {"event_month", "stored_month"}
+    assert all(len(list(month.glob("*.parquet"))) == 1 for month in months)
+
+
 def test_backfill_keeps_the_log_and_adds_each_missing_event_once(spark, data, output):
     tables = data.messages, data.envelopes, data.statuses, data.events
     first, second = (log_upkeep.run_log_backfill(*tables, output, AS_OF) for _ in range(2))

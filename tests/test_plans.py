@@ -6,8 +6,10 @@ import pytest
 
 from mailtrail.operators import queries as steps
 from mailtrail.reports import queries as reports
+from mailtrail.scale.sequences import HOT_ROWS_SETTING
+from mailtrail.sketches import queries as sketches
 from tests.builders import settings
-from tests.compare import plan_text
+from tests.compare import plan_text, plans_written
 
 
 @pytest.fixture
@@ -41,3 +43,18 @@ def test_reconciliation_filters_in_the_scans_and_reduces_events_before_the_shuff
 
 def test_top_links_are_limited_before_the_shuffle(plan):
     assert re.search(r"row_number\(\), 10, Partial", plan(reports.top_clicked_links))
+
+
+def test_fatigue_reads_the_log_once_even_with_a_hot_user(spark, awkward_data):
+    with settings(spark, {HOT_ROWS_SETTING: 5}), plans_written() as written:
+        last = plan_text(reports.send_frequency_fatigue(spark, awkward_data), "simple")
+    plans = [last, *(text for _, text in written)]
+    scans = re.findall(r"FileScan parquet \[provider_email_id#\d+,status_id", "".join(plans))
+    assert len(plans) > 2 and len(scans) == 1
+
+
+def test_no_window_holds_audience_sketches(spark, awkward_data):
+    with plans_written() as written:
+        last = plan_text(sketches.approx_audience_overlap(spark, awkward_data), "simple")
+    plans = [last, *(text for _, text in written)]
+    assert not any("Window" in text and "sketch" in text for text in plans)

@@ -1,10 +1,13 @@
 """Moving emails to the status of their best event, in all the ways that it can be run."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from mailtrail.dataset import Dataset
 from mailtrail.functions.times import DAY, MICROSECOND, instant
+from mailtrail.operators.bounded_runs import bounded_runs
 from mailtrail.operators.reconcile import pending_changes, reconcile_statuses
 from mailtrail.plans.status_sync import (
     run_capped_reconciliation,
@@ -16,7 +19,7 @@ from mailtrail.plans.status_sync import (
 from mailtrail.sources.readers import read_table
 from mailtrail.sources.store import Store
 from tests.builders import AS_OF, T1, T2, T3, at, email, event, stopped_at_write, table
-from tests.compare import assert_same, rows
+from tests.compare import assert_same, jobs_started, rows
 
 CUTOFF = at("2023-08-01")
 
@@ -89,6 +92,33 @@ def test_running_until_done_equals_real_bounded_runs(spark, awkward_data, tmp_pa
     assert_same(Store(spark, f"{tmp_path}/all").queue.read(), queue)
 
 
+@pytest.mark.parametrize(
+    "places, updates, staying_share", [(9, 4, 0.02), (9, 20, 0.05), (30, 7, 0.3)]
+)
+def test_bounded_runs_equal_taking_them_one_by_one(spark, places, updates, staying_share):
+    chance = random.Random(places + updates)
+    stays = [chance.random() < staying_share for _ in range(300)]
+    backlog = [(3 * n, 4 if s else 9, not s or chance.random() < 0.5) for n, s in enumerate(stays)]
+    due, expected = {number for number, _, changed in backlog if changed}, []
+    while not expected or expected[-1][2]:
+        taken = [number for number, status, _ in backlog if status == 4 or number in due][:places]
+        batch = sorted(due.intersection(taken))[:updates]
+        due -= set(batch)
+        expected.append((len(expected) + 1, len(taken), len(batch), bool(batch), len(due)))
+    given = spark.createDataFrame(backlog, "id long, status_id long, changed boolean")
+    runs, made = bounded_runs(given, places, updates)
+    assert rows(runs) == expected
+    assert rows(made) == [row for row in backlog if row[2] and row[0] not in due]
+
+
+def test_a_backlog_that_all_ends_final_takes_no_job_per_run(spark):
+    backlog = spark.range(30_000).withColumns({"status_id": F.lit(9), "changed": F.lit(True)})
+    with jobs_started(spark) as jobs:
+        runs, made = bounded_runs(backlog, candidate_limit=10, update_limit=3)
+        assert (runs.count(), made.count()) == (10_001, 30_000)
+    assert len(jobs) < 20
+
+
 def test_nightly_backfill_equals_real_nightly_runs(spark, awkward_data, tmp_path):
     data, last_night, nights = Dataset(spark, awkward_data), AS_OF + DAY, 9
     queue = data.queue

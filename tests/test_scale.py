@@ -121,6 +121,17 @@ def test_keys_are_broadcast_only_below_the_size_limit(spark, monkeypatch):
     assert joins.narrow_if_cheap(everything, wanted, "key") is everything
 
 
+def test_a_screen_keeps_every_wanted_row_and_few_others_unless_it_is_too_large(spark, monkeypatch):
+    everything = third_on_one_key(spark, 9000)
+    wanted = everything.where("id % 3 = 1")
+    assert joins.screen_if_cheap(everything, wanted, "key") is everything
+    monkeypatch.setattr(joins, "SCREEN_FROM_BYTES", 0)
+    screened = joins.screen_if_cheap(everything, wanted, "key")
+    assert wanted.exceptAll(screened).isEmpty() and screened.where("id % 3 = 2").count() < 300
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10)
+    assert joins.screen_if_cheap(everything, wanted, "key") is everything
+
+
 def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     shuffled = random.Random(2)
     chain = shuffled.sample(range(300), 300)

@@ -26,6 +26,8 @@ def test_the_whole_service_resumes_after_every_stage(spark, data, tmp_path):
             run("stopped")
     resumed, straight = run("stopped"), run("straight")
 
+    skipped = [stage for stage, counts in resumed.summary.items() if counts.pop("replayed", False)]
+    assert skipped == ["intake", "ingest", "status"]
     assert resumed.summary == straight.summary
     one, other = (Store(spark, f"{tmp_path}/{name}") for name in ("stopped", "straight"))
     for table in ("messages", "events", "quarantine", "queue", "members"):

@@ -3,15 +3,17 @@
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from mailtrail.dataset import Dataset
-from mailtrail.sources.folders import scratch_folder
+from mailtrail.sources.folders import materialize, scratch_folder, scratch_scope
+from mailtrail.sources.inputs import input_label
 from mailtrail.sources.readers import FORMATS, read_table, read_unsubscribe_requests, read_webhooks
 from mailtrail.sources.schemas import SCHEMAS
-from mailtrail.sources.tables import AppendTable, VersionedTable, input_label
+from mailtrail.sources.tables import AppendTable, VersionedTable
 from tests.builders import T1, T2
 from tests.compare import assert_same, rows
 
@@ -89,12 +91,46 @@ def test_upserts_replace_add_and_remove_rows(spark, output, fold_after):
     assert len(list(Path(output).glob("*-whole-*"))) == (3 if fold_after == 1 else 1)
 
 
-def test_runs_are_told_apart_by_their_files_and_time(spark, awkward_data):
+def test_small_changes_are_merged_with_each_other_and_never_rewrite_the_table(spark, output):
+    table = VersionedTable(spark, output, keys=["k"], fold_after=3, lookup_by="v")
+    table.publish(
+        spark.range(200_000).selectExpr("int(id) AS k", "-1 - abs(hash(id) % 999999) AS v")
+    )
+    for number in range(9):
+        table.upsert(pairs(spark, (number % 4, number), (10 + number, "null")), remove_where="gone")
+    assert len(list(Path(output).glob("*-whole-*"))) == 1
+    assert len(table.read().inputFiles()) < len(list(Path(output).glob("version-*/*.parquet")))
+    assert rows(table.read().where("v >= 0")) == [(0, 8), (1, 5), (2, 6), (3, 7)]
+    assert table.read().count() == 200_000 - 9
+
+
+def test_a_lookup_finds_rows_by_their_present_value_only(spark, output):
+    table = VersionedTable(spark, output, keys=["k"], lookup_by="v")
+    for step in ([(1, 7), (2, 7), (3, 8), (4, 7), (5, 9)], [(1, 8), (3, 7), (4, "null")]):
+        table.upsert(pairs(spark, *step), remove_where="gone")
+    found = table.lookup(pairs(spark, (0, 7)), "v")
+    assert rows(found.where("v = 7")) == [(2, 7), (3, 7)] and found.where("k = 5").isEmpty()
+
+
+def test_scratch_space_is_released_when_replaced_or_out_of_scope(spark):
+    def is_there(stored):
+        return Path(urlparse(stored.inputFiles()[0]).path).exists()
+
+    outside = materialize(spark.range(1), "test")
+    with scratch_scope():
+        first = materialize(outside, "test")
+        second = materialize(first, "test", replacing=first)
+        assert not is_there(first) and rows(second) == [(0,)]
+    assert is_there(outside) and not is_there(second)
+
+
+def test_runs_are_told_apart_by_their_input_and_time(spark, awkward_data):
     data = Dataset(spark, awkward_data)
     assert input_label(data.messages, T1) == input_label(data.messages, T1)
-    runs = [
-        (data.messages, T1), (data.messages, T2), (data.requests, T1), *[(spark.range(1), T1)] * 2
-    ]
+    assert input_label(spark.range(1), T1) == input_label(spark.range(1), T1)
+    altered = data.messages.withColumn("body", F.upper("body")), data.messages.where("body > '{'")
+    others = data.requests, data.requests.limit(3), *altered, spark.range(1), spark.range(2)
+    runs = [(data.messages, T1), (data.messages, T2), *((other, T1) for other in others)]
     assert len({input_label(*run) for run in runs}) == len(runs)
 
 

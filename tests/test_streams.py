@@ -31,7 +31,9 @@ from tests.builders import (
     event,
     message,
     message_body,
+    message_id,
     payload,
+    request,
     stopped_at_write,
     write_table,
 )
@@ -276,3 +278,45 @@ def test_a_stamp_waits_for_a_time_and_then_never_changes(rig):
         emails = rig.stream("email_queue")
         updates.stream_campaign_attribution(emails, members, rig.output).awaitTermination()
         assert rows(rig.store.members.read(), "id", "email_sent_at") == list(enumerate(stamps))
+
+
+def test_an_email_first_seen_unsent_is_reconciled_once_it_is_sent(rig):
+    queue = rig.root / "email_queue" / "all.parquet"
+    unsent = email(1, 2, provider_email_id=None)
+    steps = [
+        ([unsent, email(2)], [event("e1", 7), event("e2", 4)]),
+        ([email(1, 2), email(2, user_id="renamed")], [event("other", 4)]),
+    ]
+    for emails, events in steps:
+        write_table(queue, "email_queue", emails)
+        rig.add("email_events", events)
+        stream = rig.stream("email_events")
+        updates.stream_status_reconciliation(
+            stream, str(queue), rig.output, AS_OF
+        ).awaitTermination()
+    found = rows(rig.store.queue.read(), "id", "user_id", "status_id", "last_email_sent_at")
+    assert found == [(1, "u1", 7, T1), (2, "renamed", 4, T1)]
+
+
+def test_a_member_who_enrols_after_their_email_is_stamped(rig):
+    members = str(rig.root / "campaign_members")
+    for number, (member, recipient) in enumerate([("early", "late"), ("late", "nobody")]):
+        rig.add("campaign_members", [{"id": number, "user_id": member}])
+        sent = email(number, 4, user_id=recipient, category_id=43, last_email_sent_at=T1)
+        rig.add("email_queue", [sent])
+        emails = rig.stream("email_queue")
+        updates.stream_campaign_attribution(emails, members, rig.output).awaitTermination()
+    assert rows(rig.store.members.read(), "user_id", "email_sent_at") == [
+        ("early", None), ("late", T1)
+    ]
+
+
+def test_unsubscribes_see_emails_come_and_go(rig):
+    queue, none = rig.root / "email_queue", rig.data.opt_outs.limit(0)
+    for step, (file, emails, asked) in enumerate([("a", [1, 2], 3), ("b", [3], 3), ("a", [1], 2)]):
+        write_table(queue / f"{file}.parquet", "email_queue", [email(n) for n in emails])
+        rig.add("unsubscribe_requests", [request(step, message_id=message_id(asked))])
+        requests = rig.stream("unsubscribe_requests")
+        feeds.stream_unsubscribes(requests, str(queue), none, rig.output).awaitTermination()
+    outcomes = rig.store.appended("unsubscribe_outcomes").read()
+    assert rows(outcomes, "request_id", "status_code") == [(0, 404), (1, 200), (2, 404)]

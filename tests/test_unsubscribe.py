@@ -41,23 +41,31 @@ def test_each_request_gets_one_outcome(spark, queue, opt_outs):
             {"raw_path": "", "query_parameters": {"messageId": message_id(3).upper()}},
             {"body": f'{{"messageId":"first","messageId":"{message_id(4)}"}}'},
             {"query_parameters": {"messageid": hidden}, "message_id": message_id(5)},
+            {"raw_path": f"/unsubscribe/{hidden}\r/unsubscribe/{message_id(6)}"},
         ],
         "bad_body": [{"body": "{", "message_id": hidden}, {"body": "null"}],
         "missing_id": [
             {},
             {"raw_path": "/other", "query_parameters": {"messageId": hidden}},
             {"raw_path": "/unsubscribe/"},
+            {"raw_path": f"/unsubscribe/{hidden}\n"},
+            {"raw_path": f"/unsubscribe/{hidden}\u2028x"},
             {"body": "{}", "message_id": hidden},
             {"body": '{"messageId":0}'},
         ],
         "invalid_id": [
             {"raw_path": f"/unsubscribe/{hidden}/"},
             {"raw_path": f"/unsubscribe/unsubscribe/{hidden}"},
-            {"body": json.dumps({"messageId": [hidden]})},
+            {"body": json.dumps({"messageId": [hidden, hidden]})},
+            {"body": json.dumps({"messageId": json.dumps([hidden])})},
             {"message_id": hidden + "\n"},
             {"message_id": hidden.replace("-4", "-7")},
         ],
-        "not_found": [{"message_id": message_id(50)}],
+        "not_found": [
+            {"message_id": message_id(50)},
+            {"body": json.dumps({"messageId": [hidden]})},
+            {"body": json.dumps({"messageId": [[[hidden.upper()]]]}, indent=1)},
+        ],
         "already_unsubscribed": [{"message_id": message_id(8)}, {"message_id": message_id(3)}],
     }
     cases = [(carriers, outcome) for outcome, listed in outcomes.items() for carriers in listed]
