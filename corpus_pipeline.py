@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by their kind. Every row stays, and null texts stay null."""
+    """Replace personal data and secrets by their kind. All rows stay, null texts too."""
     return pii.mask_personal_data(docs)
 
 
@@ -42,7 +42,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a 2,048-token sequence."""
+    """A row per piece of a document: its token ids and its place in a 2,048-token sequence."""
     pieces = tokens.token_pieces(docs, tokenizer_path())
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
