@@ -11,6 +11,7 @@ from mailtrail.sources.folders import Folder, Scratch
 
 # How Hadoop prints a file's status.
 _STATUS = r"path=(.*); isDirectory=false; length=(\d+);.*? modification_time=(\d+);"
+_FILE_FILTERS = "pathGlobFilter", "modifiedBefore", "modifiedAfter"
 
 
 def time_label(as_of: datetime) -> str:
@@ -50,6 +51,8 @@ def scanned_files(rows: DataFrame) -> DataFrame | None:
         plan = plan.child()
     if (index := _file_index(plan)) is None:
         return None
+    if any(plan.relation().options().contains(option) for option in _FILE_FILTERS):
+        return None
     spark = rows.sparkSession
     listing = Scratch(spark, "listing")
     listing.write_lines("files", index.allFiles())

@@ -67,6 +67,16 @@ def test_two_filters_of_one_table_are_two_runs(source, store):
     assert rows(store.messages.read(), "record_id") == [("1",), ("2",)]
 
 
+def test_two_selections_of_one_folders_files_are_two_runs(spark, source, store, tmp_path):
+    name = "webhook_deliveries"
+    for number in (1, 2):
+        source(name, [delivery(number, payload())], file=number)
+    for pattern in ("1.*", "2.*"):
+        chosen = read_table(spark, name, str(tmp_path / name), options={"pathGlobFilter": pattern})
+        run_webhook_intake(chosen, KEY, store.folder)
+    assert rows(store.messages.read(), "record_id") == [("1",), ("2",)]
+
+
 def test_all_stages_after_an_ingest_still_read_the_given_log(source, store):
     statuses = source("email_statuses", STATUSES)
     messages = source("event_messages", [message("r", message_body("other"))])
