@@ -27,8 +27,12 @@ _registered: WeakSet[SparkSession] = WeakSet()
 
 
 def register_warc(spark: SparkSession) -> None:
-    """Make `format("warc")` available in this session."""
+    """Make `format("warc")` available in this session.
+
+    Spark looks for Python sources in the thread's active session, so this one is made active.
+    """
     prepare_workers(spark)
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     if spark not in _registered:
         spark.dataSource.register(WarcDataSource)

@@ -2,6 +2,7 @@
 
 import gzip
 import io
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -45,9 +46,11 @@ def source(path, **options):
     return WarcDataSource(CaseInsensitiveDict({"path": str(path), **options}))
 
 
-def test_the_query_equals_its_sql(spark, medium_data):
+def test_the_query_equals_its_sql_in_a_session_and_thread_of_its_own(spark, medium_data):
     expected = by_sql(medium_data, "pages", "archived_page_records")
-    assert_same(queries.archive_round_trip(spark, medium_data), expected)
+    with ThreadPoolExecutor() as pool:
+        found = pool.submit(queries.archive_round_trip, spark.newSession(), medium_data)
+    assert_same(found.result(), expected)
 
 
 @pytest.mark.parametrize("form", FORMS)
