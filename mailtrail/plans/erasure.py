@@ -112,25 +112,20 @@ class _Owners:
         return cls(link, rows.select(link.alias("link"), "user_id").dropna().distinct())
 
     def without(self, rows: DataFrame) -> DataFrame:
+        erased = self.links.select("link").distinct()
         linked = rows.withColumn("link", self.link)
-        return join_skewed(linked, self._values(), "link", "left_anti").drop("link")
+        return join_skewed(linked, erased, "link", "left_anti").drop("link")
 
     def count(self, before: DataFrame, after: DataFrame) -> DataFrame:
-        """Rows are counted per link first, so a hot id is not repeated for each of its users."""
+        """Rows per link and user. They are counted before the join, so a hot id is one row."""
         both = before.select(self.link.alias("link"), F.lit(True).alias("before")).union(
             after.select(self.link, F.lit(False))
         )
-        erased = self._values().withColumn("erased", F.col("link"))
-        marked = join_skewed(both, erased, "link", "left")
-        per_link = marked.groupBy(F.col("erased").alias("link")).agg(
-            F.count_if("before").alias("rows_before"), F.count_if(
-                ~F.col("before")
-            ).alias("rows_after")
+        per_link = both.groupBy("link").agg(
+            F.count_if("before").alias("rows_before"),
+            F.count_if(~F.col("before")).alias("rows_after"),
         )
-        return join_skewed(self.links, per_link, "link", "right").drop("link")
-
-    def _values(self) -> DataFrame:
-        return self.links.select("link").distinct()
+        return join_skewed(per_link, self.links, "link", "left").drop("link")
 
 
 @dataclass(frozen=True)
