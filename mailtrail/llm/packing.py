@@ -50,11 +50,16 @@ def pack_pieces(
 
     def place(group: pa.Table) -> pa.Table:
         places = _placement(group["row"].to_numpy(), group["size"].to_numpy(), capacity, max_sweeps)
-        return pa.table([group["piece"], *places], ["piece", "sequence_id", "offset"])
-
-    dealt = short.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups)))
-    tasks = min(4 * groups, shuffle_partitions(spark))
-    shared = dealt.repartition(tasks, "group").groupBy("group").applyInArrow(place, alone.schema)
+        return pa.table([group["row"], *places], ["row", "sequence_id", "offset"])
+
+    # Only sizes go through Python. Token ids meet their places in a join, which can spill.
+    places = (
+        short.select("row", "size", F.pmod(F.xxhash64("row"), F.lit(groups)).alias("group"))
+        .repartition(min(4 * groups, shuffle_partitions(spark)), "group")
+        .groupBy("group")
+        .applyInArrow(place, "row long, sequence_id long, offset long")
+    )
+    shared = short.join(places, "row").select(*alone.columns)
     return shared.union(alone).select("piece.*", "sequence_id", "offset")
 
 
