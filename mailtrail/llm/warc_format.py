@@ -1,9 +1,11 @@
 """The framing of WARC 1.1 records (ISO 28500), plain or gzipped, read only as far as asked."""
 
 import io
+import re
 import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
 from urllib.parse import quote
 
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -13,7 +15,9 @@ _GZIP_START = _GZIP_MAGIC + b"\x08\x04\x00\x00\x00\x00\x00\xff"
 _SKIP_FIELD = b"\x0c\x00sl\x08\x00"
 _GZIP_HEADER_BYTES, _GZIP_TRAILER_BYTES = 24, 8
 _LINE_BREAKS = {ord(character): quote(character) for character in "\r\n"}
-_CHUNK_BYTES = 2**16
+_CHUNK_HEAD = re.compile(rb"(?:\r\n)?([0-9A-Fa-f]{1,8})[^\r\n]*\r\n")
+_READ_BYTES = 2**16
+MAX_INFLATED_BYTES = 2**28
 
 
 class DamagedArchive(ValueError):
@@ -61,7 +65,7 @@ class Record:
             self._stream.seek(self.unread_bytes - 1, io.SEEK_CUR)
             self.unread_bytes = 1
         while self.unread_bytes:
-            self._read(min(self.unread_bytes, _CHUNK_BYTES))
+            self._read(min(self.unread_bytes, _READ_BYTES))
 
     def _read_line(self) -> bytes:
         line = self._stream.readline(self.unread_bytes)
@@ -76,6 +80,26 @@ class Record:
         return content
 
 
+def decoded_payload(body: bytes, http_headers: Mapping[str, str]) -> bytes:
+    """An HTTP body without its chunking and compression.
+
+    Some crawlers store the decoded body under the original headers, so a body that does not decode
+    is returned as it is. So is one that would inflate beyond `MAX_INFLATED_BYTES`.
+    """
+    if "chunked" in http_headers.get("transfer-encoding", "").lower():
+        chunks, at = [], 0
+        while (head := _CHUNK_HEAD.match(body, at)) and (size := int(head[1], 16)):
+            at = head.end() + size
+            chunks.append(body[head.end() : at])
+        body = b"".join(chunks) if head else body
+    if http_headers.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
+        inflater = zlib.decompressobj(32 + zlib.MAX_WBITS)
+        with suppress(zlib.error):
+            inflated = inflater.decompress(body, MAX_INFLATED_BYTES)
+            body = inflated if inflater.eof else body
+    return body
+
+
 def scan(file: io.BufferedReader) -> Iterator[Record]:
     """The records of a seekable file. Each can be read until the next is asked for."""
     start = 0
@@ -100,7 +124,7 @@ def scan(file: io.BufferedReader) -> Iterator[Record]:
 
 
 def _records(stream: io.BufferedReader) -> Iterator[Record]:
-    while line := stream.readline(_CHUNK_BYTES):
+    while line := stream.readline(_READ_BYTES):
         if line.startswith(b"WARC/"):
             record = Record(stream)
             yield record

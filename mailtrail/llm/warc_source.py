@@ -3,6 +3,7 @@
 Reading packs files into partitions by size. A record's WARC headers are parsed first, then its HTTP
 head, and pushed-down filters are tried after each. The payload of a record that fails is never
 decoded: it is jumped over, or inflated and dropped where the file does not say how long it is.
+A wanted payload is the HTTP body, without chunking or compression.
 
 Read options: `payloads` (true), `maxPartitionBytes` (128 MB), and `headerColumns`, further WARC
 headers, separated by commas, to show and filter as columns. Write option: `maxFileBytes` (128 MB).
@@ -26,7 +27,7 @@ from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from mailtrail.llm.warc_format import DamagedArchive, Record, gzipped_record, scan
+from mailtrail.llm.warc_format import DamagedArchive, Record, decoded_payload, gzipped_record, scan
 
 _HEADER_COLUMNS = {
     "record_type": "warc-type",
@@ -142,7 +143,7 @@ class WarcReader(api.DataSourceReader):
         if not all(_holds(wanted, row) for wanted in self.http_filters):
             return None
         if self.with_payloads:
-            row["payload"] = record.read_rest()
+            row["payload"] = decoded_payload(record.read_rest(), row["http_headers"])
         return row | {"headers": record.headers, "file": path}
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql.datasource import CaseInsensitiveDict, EqualTo
 
 from mailtrail.llm import queries, warc
-from mailtrail.llm.warc_format import DamagedArchive, gzipped_record, scan
+from mailtrail.llm.warc_format import DamagedArchive, decoded_payload, gzipped_record, scan
 from mailtrail.llm.warc_source import WarcDataSource
 from tests.builders import T1
 from tests.compare import assert_same, rows
@@ -63,6 +63,16 @@ def test_every_form_of_archive_can_be_read_or_skipped_through(form):
         list(records_in(FORMS[form][:-12]))
 
 
+def test_chunking_and_compression_are_undone_unless_the_crawler_did_so():
+    packed, headers = gzip.compress(b"page"), {
+        "transfer-encoding": "Chunked", "content-encoding": "gzip"
+    }
+    chunked = b"a;x=y\r\n%b\r\n%x\r\n%b\r\n0\r\n\r\n" % (packed[:10], len(packed) - 10, packed[10:])
+    assert {decoded_payload(body, headers) for body in (chunked, packed, b"page")} == {b"page"}
+    assert decoded_payload(chunked, {}) == chunked
+    assert decoded_payload(chunked[:20], headers) == chunked[:20]
+
+
 def test_odd_pages_come_back_byte_for_byte(spark, output):
     long = prose(0, 100_000) + "\r\n\r\nWARC/1.1\r\n😀\x00"
     pages = [(5, "x://a\r\nWARC-Type: b", long), (9, "x://b", long), (None, "x://c", long)]
