@@ -50,6 +50,7 @@ def near_duplicate_groups(
     id that a row reaches through links. Null and empty texts have the fingerprint 0 and link like
     any other. Texts of any length are hashed whole. Rows that share an id are judged each by its
     own text. A row without an id still links others; its group has no id if no member has one.
+    An empty table gives no rows.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
@@ -82,13 +83,18 @@ def drop_near_duplicates(
         F.count("*").alias("rows"),
     )
     affected = materialize(per_id.where(~F.col("stays") | (F.col("rows") > 1)), "duplicates")
-    repeated = docs.join(affected.where("stays"), "doc_id", "left_semi")
+    untouched = docs.join(affected, docs["doc_id"] == affected["doc_id"], "left_anti")
+    repeated = affected.where("stays")
+    if repeated.isEmpty():
+        return untouched
+    return untouched.unionByName(_one_per_id(docs.join(repeated, "doc_id", "left_semi")))
+
+
+def _one_per_id(docs: DataFrame) -> DataFrame:
     (place,) = spare_names(docs, "place")
     whole_row = F.to_json(F.struct("*"))
     by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"), whole_row)
-    once = repeated.withColumn(place, F.row_number().over(by_text)).where(F.col(place) == 1)
-    untouched = docs.join(affected, docs["doc_id"] == affected["doc_id"], "left_anti")
-    return untouched.unionByName(once.drop(place))
+    return docs.withColumn(place, F.row_number().over(by_text)).where(F.col(place) == 1).drop(place)
 
 
 def _fingerprint(text: str, shingle_words: int) -> Column:
