@@ -51,6 +51,7 @@ def extract_main_text(pages: DataFrame, limits: TemplateLimits = TemplateLimits(
     Character references are decoded and white space in a block becomes one space. Null or empty
     html gives an empty text, and no page is too long. Pages without a host have no template.
     Repeated rows are each returned, and a `text` column that is already there is replaced.
+    An empty table gives no rows.
     """
     host, template = spare_names(pages, "host", "template")
     templates = materialize(site_templates(pages, limits), "templates").toDF(host, template)
@@ -62,7 +63,7 @@ def extract_main_text(pages: DataFrame, limits: TemplateLimits = TemplateLimits(
         return pa.array(texts, pa.string())
 
     joined = pages.withColumn(host, url_host("url")).join(templates, host, "left")
-    return joined.withColumn("text", extract(or_empty("html"), template)).drop(host, template)
+    return joined.withColumn("text", extract(_html(), template)).drop(host, template)
 
 
 def site_templates(pages: DataFrame, limits: TemplateLimits = TemplateLimits()) -> DataFrame:
@@ -74,7 +75,7 @@ def site_templates(pages: DataFrame, limits: TemplateLimits = TemplateLimits())
         return pa.array([_hashed(Outline(html)) for html in htmls.to_pylist()], _HASHED_PAGE)
 
     hosted = pages.select(url_host("url").alias("host"), "html").where(F.col("host") != "")
-    parsed = hosted.select("host", hash_pages(or_empty("html")).alias("page"))
+    parsed = hosted.select("host", hash_pages(_html()).alias("page"))
     hashed = materialize(parsed.select("host", "page.*"), "subtrees")
 
     # Distinct counts first shuffle by page too, which spreads a hot host or subtree.
@@ -104,6 +105,11 @@ def main_text(page: Outline, template: Collection[int] = ()) -> str:
     return "\n".join(page.blocks[at] for at in left)
 
 
+def _html() -> Column:
+    """Crawled bytes need not be UTF-8, which Python would refuse to read."""
+    return F.make_valid_utf8(or_empty("html"))
+
+
 def _by_kind(for_prose: float, otherwise: float) -> Column:
     return F.when(F.col("prose"), for_prose).otherwise(otherwise)
 

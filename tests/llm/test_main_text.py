@@ -94,5 +94,10 @@ def test_nulls_a_long_page_repeated_rows_and_clashing_columns(spark):
     assert extras_survive(found, "host", "_template")
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    page = spark.sql("SELECT 'x://a' AS url, string(X'3C703E61FF') AS html")
+    assert rows(extract_main_text(page), "text") == [("a\ufffd",)]
+
+
 def test_no_pages(spark):
     assert extract_main_text(frame(spark, PAGES, [])).isEmpty()
