@@ -39,7 +39,8 @@ def scan_licenses(
     and last word. Of overlapping matches the best stays: by Dice, shared bigrams, earlier start and
     last licence id. The main one shares the most bigrams. `restricted` says that some match is not
     `permitted`. Null, empty and one-word texts have no match and a null licence. Texts are read
-    whole, repeated rows are each returned, and columns with the added names are replaced.
+    whole, repeated rows are each returned, and columns with the added names are replaced. An empty
+    table gives no rows.
     """
     compiled = _compiled(docs.sparkSession, templates, threshold)
     vocabulary = sorted({bigram for template in compiled for bigram in template["bigrams"]})

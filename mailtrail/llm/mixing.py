@@ -99,7 +99,11 @@ def draw_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 
 
 def sample_documents(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """The documents that `draw_mixture` selects after `with_tokens_and_topic`, as they came."""
+    """The documents that `draw_mixture` selects after `with_tokens_and_topic`, as they came.
+
+    Null and wordless texts are never drawn, and long ones are counted whole. Columns of any name
+    are kept unchanged. An empty table gives no rows.
+    """
     (rest,) = spare_names(docs, "rest")
     drawn = draw_mixture(with_tokens_and_topic(docs.withColumn(rest, set_aside())), mixture)
     return restore(drawn.where("selected"), rest, F.col("text"))

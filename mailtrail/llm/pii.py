@@ -56,6 +56,7 @@ def find_personal_data(docs: DataFrame, model: PiiModel | None = None) -> DataFr
     Pattern spans come first, by kind as in `PATTERN_KINDS` and then by start. The model's follow,
     by kind and start, except those that lie within a pattern span. Null and empty texts have none.
     Texts are read whole, repeated rows are each returned, and an existing `spans` is replaced.
+    Where segmentations tie, the one without an entity wins. An empty table gives no rows.
     """
     found = _scan(docs.sparkSession, model, lambda text, spans: spans, _SPANS)
     return docs.withColumn("spans", F.coalesce(found, F.array()))

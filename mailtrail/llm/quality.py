@@ -54,7 +54,7 @@ def judge_quality(
     Every row comes back once, repeated rows and null ids included, and columns with these names
     are replaced. Null and empty texts have no words and fail. Null hosts are one host. Exact
     copies count as one document, so that being copied does not deplete a text. A count equal to
-    a limit passes. Texts of any length are read whole.
+    a limit passes. Texts of any length are read whole, and an empty table gives no rows.
     """
     content, row, length, removed, lost = spare_names(
         docs, "content", "row", "length", "removed", "lost"

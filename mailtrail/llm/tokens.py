@@ -40,7 +40,7 @@ def token_pieces(
     Only a document longer than `capacity` is cut, into full pieces and a rest. `ids` holds unsigned
     32-bit little-endian numbers. A null or empty text is `end_id` alone. Every row is a document,
     also with a null or repeated id, and other columns are ignored. The tokenizer is a `tokenizers`
-    file, which is read where the job starts.
+    file, which is read where the job starts. An empty table gives no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")

@@ -40,7 +40,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     its own. The longest rule wins, then the one with the longer host, then `block`. Without one,
     `rule` is null and the verdict is `default`. A null URL or one without `://` has an empty host
     and path. Repeated rows are each returned, and columns with the added names are replaced.
-    A rule without a host or a verdict is ignored; one without a path fits all paths.
+    A rule without a host or a verdict is ignored; one without a path fits all paths. URLs of
+    any length are compared whole, and an empty table gives no rows.
     """
     host, path, best = spare_names(pages, "host", "path", "best")
     located = pages.withColumns({host: url_host("url"), path: url_path("url")})
