@@ -4,7 +4,9 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. Its result
 is written to shared scratch space and read back, so a lost executor costs at most part of a stage.
-Nulls, ties, repeated rows, empty input and extra columns are handled as each operator documents.
+
+All stages read texts of any length whole, and give no rows for an empty table. All but the last
+return exactly the columns that they were given, whatever their names, with `n_chars` kept true.
 """
 
 import argparse
@@ -19,30 +21,50 @@ from mailtrail.sources.folders import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines. Null, short, repetitive and depleted texts go."""
+    """Remove each source's boilerplate lines. Null, short, repetitive and depleted texts go.
+
+    A count at a limit passes. Null sources are one source. Repeated rows and rows without an id
+    are judged like any other.
+    """
     configure(spark)
     return quality.keep_good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies and near copies: the one with the smallest id."""
+    """Keep one row of each group of copies and near copies: the one with the smallest id.
+
+    Null and empty texts are one group. Of rows that tie on the id, the first by text stays. Rows
+    without an id all stay.
+    """
     configure(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by their kind. All rows stay, null texts too."""
+    """Replace personal data and secrets by their kind, as in `[EMAIL]`.
+
+    Every row stays, repeated ones too. Null and empty texts are left as they are. Overlapping
+    spans become one mask, named after the first.
+    """
     return pii.mask_personal_data(docs)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half the tokens, evening out sources, languages and topics. Wordless texts go."""
+    """Sample half the tokens, evening out sources, languages and topics.
+
+    Null and wordless texts go. A null source or language is a value of its own. Rows that share an
+    id, or lack one, get the same random draw.
+    """
     configure(spark)
     return mixing.sample_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document: its token ids and its place in a 2,048-token sequence."""
+    """A row per piece of a document: its token ids and its place in a 2,048-token sequence.
+
+    A null or empty text is the end id alone. Repeated rows and rows without an id are each packed,
+    equal lengths in input order. Other columns are left out.
+    """
     pieces = tokens.token_pieces(docs, tokenizer_path())
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
