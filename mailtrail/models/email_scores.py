@@ -56,8 +56,11 @@ class _History:
             rows_of(["fact", "fold"], ("trained", own_fold), ("scored", 0), *known_in.items()),
         ).where(F.col("fold") >= 0)
         news = [_counts(F.col("fact") == name, F.col("weight")).alias(name) for name in known_in]
+        # Time without any mail ages nobody, or scoring after a pause would look unlike training.
+        pause = micros_between(F.max("created_at"), instant(cutoff)) / _FOLD_MICROS
+        age = F.greatest("fold", F.lit(past.agg(pause).first()[0] or 0.0))
         for scope, key in _SCOPES.items():
-            so_far = F.struct(*(_running(name, key).alias(name) for name in known_in))
+            so_far = F.struct(*(_running(name, key, age).alias(name) for name in known_in))
             per_fold = facts.groupBy("fold", key).agg(*news)
             table = per_fold.select("fold", key, so_far.alias(f"by_{scope}"))
             table.write.parquet(f"{model_path}/by_{scope}")
@@ -154,10 +157,10 @@ def _counts(seen: Column, weight: Column) -> Column:
     return F.struct(F.count_if(seen).alias("all"), total(F.when(seen, weight)).alias("recent"))
 
 
-def _running(name: str, key: str) -> Column:
-    """Counts up to each fold, with weights moved from the cutoff back to the fold's own start."""
+def _running(name: str, key: str, periods_back: Column) -> Column:
+    """Counts up to each fold, with weights as they were some periods before the cutoff."""
     oldest_first = Window.partitionBy(key).orderBy(F.desc("fold"))
-    doublings = F.col("fold") * (_FOLD_MICROS / micros(HALF_LIFE))
+    doublings = periods_back * (_FOLD_MICROS / micros(HALF_LIFE))
     recent = F.pow(2.0, F.log2(F.sum(f"{name}.recent").over(oldest_first)) + doublings)
     return F.struct(F.sum(f"{name}.all").over(oldest_first).alias("all"), recent.alias("recent"))
 
