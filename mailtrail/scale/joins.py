@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_ENTRY = 48
 # So few keys become a list in the scan's filter, by which Parquet skips files and pages.
-_LISTED_BYTES = 64 * 2**10
+LISTED_BYTES = 64 * 2**10
 # A Bloom filter of 64-bit words lets about 4 percent of other keys through at this load.
 _KEYS_PER_WORD, _BITS_PER_KEY, _BYTES_PER_WORD = 8, 4, 16
 # Below this estimated size, shuffling a table costs less than building a filter for it.
@@ -54,7 +54,7 @@ def narrowing(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     size = keys.agg(F.sum(entry_bytes)).first()[0] or 0
     if size > BROADCAST_BYTES:
         return lambda rows: rows
-    if size > _LISTED_BYTES:
+    if size > LISTED_BYTES:
         return lambda rows: rows.join(F.broadcast(keys), key, "left_semi").select(*rows.columns)
     is_wanted = F.col(key).isin(sorted({row[0] for row in keys.collect()}))
     return lambda rows: rows.where(is_wanted)

@@ -185,3 +185,7 @@ def test_the_service_handles_everything_once_as_its_sources_grow(source, store,
     assert rows(replay.rows) == [first_email, (2, 7, T1, AS_OF, 1, AS_OF, None)]
     assert second.summary["intake"]["accepted"] == 1
     assert all(stage["replayed"] for stage in replay.summary.values())
+    if not stopped_at:
+        next_day = run_service(*grown, store.folder, AS_OF + DAY)
+        assert rows(next_day.rows) == rows(replay.rows)
+        assert next_day.summary["ingest"] == {"processed": 0, "invalid": 0, "outcome": "empty"}

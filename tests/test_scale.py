@@ -114,6 +114,9 @@ def test_a_hot_key_joined_to_its_summary_is_split(spark):
 def test_keys_are_broadcast_only_below_the_size_limit(spark, monkeypatch):
     everything = third_on_one_key(spark, 30)
     wanted = everything.where("id = 1")
+    listed = joins.narrow_if_cheap(everything, wanted, "key")
+    assert "Join" not in plan_text(listed) and rows(listed, "id") == [(1,)]
+    monkeypatch.setattr(joins, "LISTED_BYTES", 10)
     with settings(spark, SPLIT_SMALL_PARTITIONS):
         narrowed = joins.narrow_if_cheap(everything, wanted, "key")
         assert "BroadcastHashJoin" in plan_text(narrowed) and rows(narrowed, "id") == [(1,)]
