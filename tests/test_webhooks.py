@@ -83,9 +83,9 @@ def test_no_plan_shows_the_key_or_its_padded_forms(spark):
 
 def test_intake_reports_and_publishes_once_per_run(spark, output):
     deliveries = numbered(spark, [GOOD, GOOD, delivery(0, "[]"), delivery(0, "{")])
-    for _ in range(2):
-        result = run_webhook_intake(deliveries, KEY, output, run_id="monday")
-    assert result.summary == {"accepted": 2, "invalid_signature": 1, "unusable_payload": 1}
+    first, replay = (run_webhook_intake(deliveries, KEY, output, run_id="monday") for _ in range(2))
+    assert first.summary == {"accepted": 2, "invalid_signature": 1, "unusable_payload": 1}
+    assert replay.summary == first.summary | {"replayed": True}
     assert rows(Store(spark, output).messages.read(), "record_id") == [("0",), ("1",)]
 
 
