@@ -43,11 +43,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     A rule without a host or a verdict is ignored; one without a path fits all paths. URLs of
     any length are compared whole, and an empty table gives no rows.
     """
-    host, path, best = spare_names(pages, "host", "path", "best")
+    host, path, digest, best = spare_names(pages, "host", "path", "digest", "best")
     located = pages.withColumns({host: url_host("url"), path: url_path("url")})
     targets = materialize(located.select(host, path).toDF("host", "path").distinct(), "urls")
-    decided = materialize(_deciding_rules(targets, _canonical(rules)), "url-rules")
-    judged = located.join(decided.toDF(host, path, best), [host, path], "left")
+    decided = _deciding_rules(targets, _canonical(rules)).toDF(host, path, best)
+    # As in `join_skewed`, the extra key lets Spark measure both sides and split a hot URL.
+    left, right = (side.withColumn(digest, F.xxhash64(host, path)) for side in (located, decided))
+    judged = left.join(right, [digest, host, path], "left")
     return judged.withColumns(
         {
             "host": F.col(host),
@@ -55,7 +57,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
             "rule": F.col(best)["rule"],
             "verdict": F.coalesce(F.col(best)["verdict"], F.lit(default)),
         }
-    ).drop(host, path, best)
+    ).drop(host, path, digest, best)
 
 
 def _host_key(host: Column | str) -> Column:
