@@ -16,6 +16,8 @@ from mailtrail.llm.columns import or_empty
 from mailtrail.llm.workers import prepare_workers
 
 ID_BYTES = 4
+# About 100 MB in each Python worker.
+REMEMBERED_WORDS = 600_000
 
 _PIECES = pa.schema(
     {
@@ -26,7 +28,7 @@ _PIECES = pa.schema(
         "ids": pa.binary(),
     }
 )
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 600_000, 40
+_LONGEST_REMEMBERED = 40
 _LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha())
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?]*)")
 _PROBE = f"  It's {_LETTERS}, said\tZoë.\n\nWhy?! 3.14 (über-all) \r\n世界 end; "
@@ -81,7 +83,7 @@ def text_encoder(definition: bytes) -> Callable[[bytes], bytes]:
 
 
 class _WordIds(dict):
-    """The packed ids of recent words.
+    """The packed ids of a bounded number of words.
 
     Most of the time for a new word would go into tracking offsets through normalisation. A word of
     Latin letters skips that: it is respelled letter by letter as the tokenizer would do it.
@@ -93,6 +95,7 @@ class _WordIds(dict):
             ord(letter): "".join(part for part, _ in split.pre_tokenize_str(normalize(letter)))
             for letter in _LETTERS
         }
+        self._ignores_case = self._spelling[ord("A")] == self._spelling[ord("a")]
         self._merge, self._encode_any = tokenizer.model.tokenize, encode_any
 
     def encode(self, text: bytes) -> bytes:
@@ -106,10 +109,14 @@ class _WordIds(dict):
             ids = self._encode_any(word)
         elif plain[2]:
             ids = self[plain[1].encode()] + self[plain[2].encode()]
+        elif self._ignores_case and word != word.lower():
+            ids = self[word.lower()]
         else:
             ids = _packed([token.id for token in self._merge(plain[1].translate(self._spelling))])
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
+        if len(self) >= REMEMBERED_WORDS:
+            # The words that took longest to show up are the rarest.
+            for _ in range(REMEMBERED_WORDS // 3):
+                self.popitem()
         self[word] = ids
         return ids
 

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from mailtrail.llm import queries
+from mailtrail.llm import queries, tokens
 from mailtrail.llm.packing import (
     UnderfullBins,
     assemble_sequences,
@@ -56,6 +56,13 @@ def test_remembered_words_give_the_tokenizers_own_ids(text):
     assert text_encoder(WORD_LEVEL)(text.encode()) == ids_of(text)
 
 
+def test_forgetting_words_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 9)
+    text_encoder.cache_clear()
+    text = ". ".join(prose(seed % 7, 5).title() for seed in range(40))
+    assert text_encoder(WORD_LEVEL)(text.encode()) == ids_of(text)
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_bytes()
     text = "Two  spaces,\n\nthen more"
