@@ -11,17 +11,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from mailtrail.sources.schemas import SCHEMAS
-
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        path = Path(folder) / f"{name}.parquet"
+    for path in Path(folder).glob("*.parquet"):
         pattern = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
     return connection
 
 
