@@ -26,6 +26,11 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._root)
 
+    def file_state(self) -> tuple[int, int]:
+        """The size and modification time of a path that is a single file."""
+        status = self._files.getFileStatus(self._root)
+        return status.getLen(), status.getModificationTime()
+
     def has(self, child: str) -> bool:
         return self._files.exists(self._child(child))
 

@@ -1,6 +1,7 @@
 """Readers for the stored tables and the three raw feeds, as batches or as streams."""
 
 from collections.abc import Mapping
+from functools import lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -66,11 +67,21 @@ def _missing_columns(spark: SparkSession, name: str, path: str, file_format: str
     """Only Parquet and ORC list their columns, and an empty or absent folder has none to check."""
     if file_format not in ("parquet", "orc"):
         return []
+    place = Folder(spark, path)
     try:
-        found = spark.read.load(path, file_format)
+        if place.is_file():
+            found = _columns_of_file(spark, path, file_format, place.file_state())
+        else:
+            found = spark.read.load(path, file_format).columns
     except AnalysisException:
         return []
-    return [column for column in SCHEMAS[name].names if column not in found.columns]
+    return [column for column in SCHEMAS[name].names if column not in found]
+
+
+@lru_cache(maxsize=64)
+def _columns_of_file(spark: SparkSession, path: str, file_format: str, state: tuple) -> list[str]:
+    """Finding them takes a Spark job, so they are remembered for as long as the state holds."""
+    return spark.read.load(path, file_format).columns
 
 
 def read_webhooks(spark: SparkSession, path: str, **how) -> DataFrame:
