@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
-from xxhash import xxh64
+from xxhash import xxh64, xxh64_intdigest
 
 PROSE_TAGS = frozenset(
     "p h1 h2 h3 h4 h5 h6 li dt dd tr td th thead pre blockquote caption figcaption summary".split()
@@ -47,10 +47,14 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{1,8})[0-9]*+")
 
 @dataclass(slots=True)
 class Subtree:
-    """An element that holds the blocks from `start` up to `end`."""
+    """An element that holds the blocks from `start` up to `end`.
+
+    `place` is a hash of the tags and labels from the page's root down to it, whatever it holds.
+    """
 
     tag: str
     start: int
+    place: int = 0
     end: int = 0
     role: str | None = None
     in_article: bool = False
@@ -106,10 +110,12 @@ class Outline:
     def _start(self, tag: str, attributes: str) -> None:
         while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
             self._end_innermost()
-        inside = self._open[-1].in_article
-        role = _role(tag, attributes, inside)
+        parent, named = self._open[-1], _named(attributes)
+        labels = _labels(named)
+        role = _role(tag, named, labels, parent.in_article)
         element = Subtree(tag, len(self.blocks), role=role, has_title=tag in ("h1", "main"))
-        element.in_article = inside or role in ("article", "main")
+        element.place = xxh64_intdigest(" ".join([tag, *labels]).encode(), parent.place) >> 1
+        element.in_article = parent.in_article or role in ("article", "main")
         element.hasher.update(f"<{tag} {element.in_article}>".encode())
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -150,13 +156,20 @@ def _decoded(text: str) -> str:
     return unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
 
 
-def _role(tag: str, attributes: str, in_article: bool) -> str | None:
+def _named(attributes: str) -> dict[str, str]:
+    return {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+
+
+def _labels(named: dict[str, str]) -> list[str]:
+    """The words of an element's class, id and role. Numbers, as in `post-17`, are left out."""
+    given = (named[name] for name in ("class", "id", "role") if name in named)
+    return re.findall("[a-z]+", " ".join(given)) if named else []
+
+
+def _role(tag: str, named: dict[str, str], labels: list[str], in_article: bool) -> str | None:
     marks = {tag} if tag in CLUTTER_TAGS else set()
-    named = {}
-    if attributes:
-        named = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-        labels = " ".join(named.get(name, "") for name in ("class", "id", "role"))
-        marks |= CLUTTER_WORDS.intersection(re.findall("[a-z]+", labels))
+    if named:
+        marks |= CLUTTER_WORDS.intersection(labels)
         if "hidden" in named or "display:none" in named.get("style", "").replace(" ", ""):
             marks.add("hidden")
     # An article's own header holds its title.

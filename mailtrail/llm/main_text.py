@@ -1,15 +1,17 @@
 """The main text of web pages, by removing each site's template.
 
-Every element subtree is hashed, and Spark counts on how many of a host's pages each hash occurs.
-Subtrees that recur on many of them are the site's template and are deleted. What recurrence cannot
-show (adverts and comments that differ on every page, or anything on a host with two pages) goes by
-what the markup says about it.
+Every element subtree is hashed by its content and by its place in the page, and Spark counts on how
+many of a host's pages each hash occurs. Subtrees that recur on many of them are the site's template
+and are deleted. Content finds what is repeated word for word. Place finds the menus, adverts and
+comments whose words change; it spares the story, the place with the title and most of the host's
+text. What recurrence cannot show, as on a host with two pages, goes by what the markup says of it.
 
 Pages are parsed twice so that only hashes are shuffled for the counts. A template subtree is on
 more than a fixed share of its host's pages, so a host has at most `1 / share` times as many of them
-as its average page has subtrees, and the list fits in a row however large the host is.
+as its average page has hashes, and the list fits in a row however large the host is.
 """
 
+from collections import Counter
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from itertools import accumulate
@@ -27,8 +29,8 @@ from mailtrail.scale.joins import join_skewed
 from mailtrail.sources.folders import materialize
 
 _MAX_LINK_SHARE = 0.8
-_HASH = pa.struct({"digest": pa.int64(), "prose": pa.bool_()})
-_HASHED_PAGE = pa.struct({"content": pa.int64(), "subtrees": pa.list_(_HASH)})
+_HASH = pa.struct({"digest": pa.int64(), "prose": pa.bool_(), "chars": pa.int64()})
+_HASHED_PAGE = pa.struct({"content": pa.int64(), "chars": pa.int64(), "subtrees": pa.list_(_HASH)})
 
 
 @dataclass(frozen=True)
@@ -53,21 +55,26 @@ def extract_main_text(pages: DataFrame, limits: TemplateLimits = TemplateLimits(
     Repeated rows are each returned, and a `text` column that is already there is replaced.
     An empty table gives no rows.
     """
-    host, template = spare_names(pages, "host", "template")
-    templates = materialize(site_templates(pages, limits), "templates").toDF(host, template)
+    host, *template = spare_names(pages, "host", "template", "stories")
+    templates = materialize(site_templates(pages, limits), "templates").toDF(host, *template)
 
     @F.arrow_udf("string")
-    def extract(htmls: pa.Array, digests: pa.Array) -> pa.Array:
-        rows = zip(htmls.to_pylist(), digests)
-        texts = [main_text(Outline(html), set(own.as_py() or ())) for html, own in rows]
+    def extract(htmls: pa.Array, digests: pa.Array, stories: pa.Array) -> pa.Array:
+        texts = [
+            main_text(Outline(html), *(set(hashes.as_py() or ()) for hashes in own))
+            for html, *own in zip(htmls.to_pylist(), digests, stories)
+        ]
         return pa.array(texts, pa.string())
 
     joined = pages.withColumn(host, url_host("url")).join(templates, host, "left")
-    return joined.withColumn("text", extract(_html(), template)).drop(host, template)
+    return joined.withColumn("text", extract(_html(), *template)).drop(host, *template)
 
 
 def site_templates(pages: DataFrame, limits: TemplateLimits = TemplateLimits()) -> DataFrame:
-    """`(host, digests)` for each host that has a template."""
+    """`(host, digests, stories)` for each host that has a template.
+
+    `digests` are the recurring hashes, and `stories` the places among them with most of the text.
+    """
     prepare_workers(pages.sparkSession)
 
     @F.arrow_udf(from_arrow_type(_HASHED_PAGE))
@@ -79,30 +86,40 @@ def site_templates(pages: DataFrame, limits: TemplateLimits = TemplateLimits())
     hashed = materialize(parsed.select("host", "page.*"), "subtrees")
 
     # Distinct counts first shuffle by page too, which spreads a hot host or subtree.
-    distinct_pages = F.count_distinct("content")
-    per_host = hashed.groupBy("host").agg(distinct_pages.alias("host_pages"))
+    distinct_pages, chars = F.count_distinct("content"), F.sum("chars")
+    per_host = hashed.groupBy("host").agg(
+        distinct_pages.alias("host_pages"), chars.alias("host_chars")
+    )
     recurring = (
         hashed.select("host", "content", F.inline("subtrees"))
         .groupBy("host", "digest", "prose")
-        .agg(distinct_pages.alias("pages"))
+        .agg(distinct_pages.alias("pages"), chars.alias("chars"))
         .where(F.col("pages") >= _by_kind(limits.prose_min_pages, limits.min_pages))
     )
+    story = F.when(2 * F.col("chars") > F.col("host_chars"), F.col("digest"))
     return (
         join_skewed(recurring, per_host, "host")
         .where(F.col("pages") > _by_kind(limits.prose_share, limits.share) * F.col("host_pages"))
         .groupBy("host")
-        .agg(F.collect_list("digest").alias("digests"))
+        .agg(F.collect_list("digest").alias("digests"), F.collect_list(story).alias("stories"))
     )
 
 
-def main_text(page: Outline, template: Collection[int] = ()) -> str:
+def main_text(page: Outline, template: Collection[int] = (), stories: Collection[int] = ()) -> str:
     """What is left without template and clutter; of that, just the marked article, if any."""
+    return "\n".join(page.blocks[at] for at in _blocks_left(page, template, stories))
+
+
+def _blocks_left(
+    page: Outline, template: Collection[int] = (), stories: Collection[int] = ()
+) -> list[int]:
     unwanted = [s for s in page.subtrees if s.digest in template or _clutter(s, page)]
+    unwanted += [s for s in _beside_story(page, stories) if s.place in template]
     left = [at for at, gone in enumerate(_covered(page, unwanted)) if not gone]
     for role in ("main", "article"):
         marked = _covered(page, (subtree for subtree in page.subtrees if subtree.role == role))
         left = [at for at in left if marked[at]] or left
-    return "\n".join(page.blocks[at] for at in left)
+    return left
 
 
 def _html() -> Column:
@@ -114,9 +131,37 @@ def _by_kind(for_prose: float, otherwise: float) -> Column:
     return F.when(F.col("prose"), for_prose).otherwise(otherwise)
 
 
-def _hashed(page: Outline) -> tuple[int, list[tuple[int, bool]]]:
-    content = int.from_bytes(xxh64_digest(main_text(page).encode()), signed=True)
-    return content, list({(s.digest, s.in_article and s.tag in PROSE_TAGS) for s in page.subtrees})
+def _hashed(page: Outline) -> tuple[int, int, list[tuple[int, bool, int]]]:
+    """The page's distinct hashes. Those of places carry the characters that lie there."""
+    content = int.from_bytes(xxh64_digest(_own_text(page).encode()), signed=True)
+    digests = {(s.digest, s.in_article and s.tag in PROSE_TAGS, 0) for s in page.subtrees}
+    places = Counter()
+    for subtree in page.subtrees:
+        places[subtree.place] += subtree.chars
+    return content, page.chars, [*digests, *((at, False, chars) for at, chars in places.items())]
+
+
+def _own_text(page: Outline) -> str:
+    """What tells articles apart before the template is known, even amid changing adverts."""
+    left = _blocks_left(page)
+    if holder := next((s for s in _title_holders(page) if 2 * s.chars > page.chars), None):
+        left = [at for at in left if holder.start <= at < holder.end] or left
+    return "\n".join(page.blocks[at] for at in left)
+
+
+def _title_holders(page: Outline) -> list[Subtree]:
+    """The containers around a title, each before those that hold it."""
+    return [s for s in page.subtrees if s.has_title and s.tag not in PROSE_TAGS]
+
+
+def _beside_story(page: Outline, stories: Collection[int]) -> list[Subtree]:
+    """The subtrees that share no block with the story or a marked article; none without a story."""
+    story = next((s.place for s in _title_holders(page) if s.place in stories), None)
+    if story is None:
+        return []
+    spared = _covered(page, (s for s in page.subtrees if s.place == story or s.in_article))
+    spared_before = [0, *accumulate(spared)]
+    return [s for s in page.subtrees if spared_before[s.start] == spared_before[s.end]]
 
 
 def _clutter(subtree: Subtree, page: Outline) -> bool:

@@ -6,6 +6,7 @@ import re
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from mailtrail.llm import queries
 from mailtrail.llm.html_outline import Outline
@@ -84,6 +85,35 @@ def test_an_unmarked_template_goes_only_on_the_host_where_it_recurs(spark):
     assert found == [(n, text) for n, (_, _, text) in enumerate(cases)]
 
 
+def test_recurrence_finds_the_articles_without_any_telling_markup(spark, large_data):
+    pages = queries.read_corpus_table(spark, large_data, "pages")
+    plain = F.regexp_replace("html", ' href="[^"]*"| class="ad"', "")
+    for label, tag in zip("xyz", ("nav", "article", "footer")):
+        plain = F.regexp_replace(plain, f"<{tag}>", f"<div class={label}>")
+        plain = F.regexp_replace(plain, f"</{tag}>", "</div>")
+    found = extract_main_text(pages.withColumn("html", plain))
+    assert rows(found, "page_id", "text") == rows(extract_main_text(pages), "page_id", "text")
+
+
+def test_changing_text_goes_by_its_place_and_the_story_stays_whole(spark):
+    def page(n, story, extra=""):
+        head, body = f"<div class=h><h1>T{story}</h1></div>", f"<div><p>{prose(story)}</div>"
+        article = f"<div id=post-{n}>{head}<div class=l>lead {story}</div>{body}</div>"
+        markup = f"<div class=w><div class=x>offer {n}</div>{article}{extra}</div><p>seen {n}"
+        return markup, f"T{story}\nlead {story}\n{prose(story)}"
+
+    corrected, text = page(9, 9, "<div class=c>Corrected</div>")
+    sites = {
+        "news": [*(page(n, n) for n in range(4)), (corrected, text + "\nCorrected")],
+        "small": [(page(n, n)[0], f"offer {n}\n{page(n, n)[1]}\nseen {n}") for n in range(2)],
+        "copies": [page(n, min(n, 3)) for n in range(20)],
+    }
+    cases = [(f"https://{host}/", *case) for host, listed in sites.items() for case in listed]
+    pages = frame(spark, PAGES, [(n, url, markup) for n, (url, markup, _) in enumerate(cases)])
+    found = rows(extract_main_text(pages), "page_id", "text")
+    assert found == [(n, text) for n, (_, _, text) in enumerate(cases)]
+
+
 def test_nulls_a_long_page_repeated_rows_and_clashing_columns(spark):
     long = prose(0, 200_000)
     listed = [
