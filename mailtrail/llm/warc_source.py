@@ -16,6 +16,7 @@ the filters pushed last, so a load that is filtered in two ways would return wro
 import io
 import operator
 import os
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -58,6 +59,7 @@ _COMPARISONS = {
     api.StringContains: operator.contains,
     api.In: lambda value, choices: value in choices or (None if None in choices else False),
 }
+_HIDDEN_NAME = re.compile(r"/[._]")
 _DEFAULT_BYTES = 128 * 2**20
 _BATCH_BYTES, _BATCH_ROWS = 8 * 2**20, 2048
 
@@ -213,10 +215,14 @@ def _file_system(location: str) -> tuple[fs.FileSystem, str]:
 
 
 def _archives(location: str) -> Iterable[fs.FileInfo]:
-    """The file itself, or the visible `.warc` and `.warc.gz` files anywhere under a folder."""
+    """The file itself, or the visible `.warc` and `.warc.gz` files anywhere under a folder.
+
+    As in Spark, a leading `.` or `_` hides a file or a subfolder, such as an unfinished write's.
+    """
     files, path = _file_system(location)
     if (named := files.get_file_info(path)).is_file:
         return [named]
     found = files.get_file_info(fs.FileSelector(path, recursive=True))
-    visible = (file for file in found if file.is_file and file.base_name[0] not in "._")
+    below = len(path.rstrip("/"))
+    visible = (file for file in found if file.is_file and not _HIDDEN_NAME.search(file.path, below))
     return [file for file in visible if file.path.endswith((".warc", ".warc.gz"))]

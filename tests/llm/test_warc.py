@@ -141,6 +141,16 @@ def test_files_are_packed_into_partitions_and_other_filters_left_to_spark(tmp_pa
     assert list(reader.pushFilters(filters)) == filters[1:]
 
 
+def test_hidden_subfolders_are_left_out_but_the_folder_asked_for_may_be_hidden(tmp_path):
+    crawl = tmp_path / "_crawl"
+    for folder in ("day_1", "_temporary/0", "day_1/.copying"):
+        (crawl / folder).mkdir(parents=True)
+        (crawl / folder / "a.warc.gz").write_bytes(RECORDS[0])
+    given = source(f"{crawl}/")
+    (partition,) = given.reader(given.schema()).partitions()
+    assert partition.value == [str(crawl / "day_1" / "a.warc.gz")]
+
+
 def test_files_roll_over_and_those_of_a_lost_attempt_stay_hidden(tmp_path):
     writer = source(tmp_path, maxFileBytes="1").writer(None, overwrite=False)
     batch = pa.record_batch({"headers": [None] * 2, "block": [b"x", None]})
