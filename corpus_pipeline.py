@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mailtrail.llm import mixing, packing, pii, quality, simhash, tokens
 from mailtrail.llm.queries import read_corpus_table, tokenizer_path
 from mailtrail.session import configure, job_session
-from mailtrail.sources.folders import materialize
+from mailtrail.sources.folders import Scratch, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,10 +79,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `<sf_dir>/documents.parquet`."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply all stages to `<sf_dir>/documents.parquet`.
+
+    Once a stage's result is stored, its working tables and the result before it are released.
+    Scratch space thus holds what one stage needs, and not a copy of the corpus for each.
+    """
+    docs, earlier = read_corpus_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        stored = Scratch(spark, name)
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(stored.path, mode="append")
+        if earlier:
+            earlier.release()
+        docs, earlier = spark.read.schema(result.schema).parquet(stored.path), stored
     return docs
 
 

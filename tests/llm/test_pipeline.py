@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from mailtrail.llm import queries
-from mailtrail.sources.folders import materialize
+from mailtrail.sources.folders import Folder, materialize, scratch_folder
 from tests.builders import settings
 from tests.compare import plan_text, plans_written, rows
 from tests.llm.corpus import DOCUMENTS, document, documents, frame, prose, with_extras
@@ -48,8 +48,12 @@ def test_no_documents(spark):
     assert all(result.isEmpty() for result in after_each_stage(documents(spark, [])).values())
 
 
-def test_the_sample_corpus_ends_as_full_sequences(spark, sample_data):
+def test_the_sample_corpus_ends_as_full_sequences_and_no_other_table(spark, sample_data):
+    scratch = Folder(spark, scratch_folder(spark, "any").rpartition("/")[0])
+    before = set(scratch.matching("*"))
     placed = corpus_pipeline.run(spark, str(sample_data / "sf0.001"))
+    left = {name.rpartition("-")[0] for name in set(scratch.matching("*")) - before}
+    assert left - {"library"} == {"packing"}
     sizes = [size for _, size in rows(placed.groupBy("sequence_id").sum("length"))]
     assert max(sizes) <= 2048 and len(sizes) <= sum(sizes) / 2048 + 2
 
