@@ -1,8 +1,9 @@
 """Quality rules: a text's own statistics, and the lines that it shares with its host's other texts.
 
 Menus, footers and notices show up as lines that many documents of one host have. Such lines are
-removed, and a document of which little is left is rejected. Only hashes of lines are shuffled to
-count them, and everything is a built-in Spark expression.
+removed, and a document of which little is left is rejected. Near copies share their lines too, so
+they count as one document. Only hashes are shuffled for the counts, and everything is a built-in
+Spark expression.
 """
 
 from collections.abc import Callable
@@ -25,6 +26,7 @@ from mailtrail.scale.joins import join_skewed
 from mailtrail.sources.folders import materialize
 
 _WINDOW_WORDS = 3
+_SKETCH_WINDOWS = 8
 _SYMBOL = "[#*$%&|<>]"
 
 
@@ -34,8 +36,9 @@ class QualityRules:
 
     A text fails by itself with fewer than `min_words` words, or with more than
     `max_repeat_percent` of them in repeated windows. A line is boilerplate if it is in more than
-    `max_line_documents` and more than `max_line_share` of its host's distinct texts. A text that
-    loses lines is depleted below `min_chars_left` characters or `min_share_left` of its length.
+    `max_line_documents` and more than `max_line_share` of its host's distinct texts. However large
+    the host, that share never allows more than `line_documents_ceiling` texts. A text that loses
+    lines is depleted below `min_chars_left` characters or `min_share_left` of its length.
     """
 
     min_words: int = 50
@@ -44,6 +47,7 @@ class QualityRules:
     max_line_share: float = 0.01
     min_chars_left: int = 100
     min_share_left: float = 0.2
+    line_documents_ceiling: int = 10
 
 
 def judge_quality(
@@ -53,15 +57,16 @@ def judge_quality(
 
     Every row comes back once, repeated rows and null ids included, and columns with these names
     are replaced. Null and empty texts have no words and fail. Null hosts are one host. Exact
-    copies count as one document, so that being copied does not deplete a text. A count equal to
-    a limit passes. Texts of any length are read whole, and an empty table gives no rows.
+    and near copies count as one document, so that being copied does not deplete a text. A count
+    equal to a limit passes. Texts of any length are read whole, and an empty table gives no rows.
     """
     content, row, length, removed, lost = spare_names(
         docs, "content", "row", "length", "removed", "lost"
     )
     identity = {content: F.xxhash64(host, "text"), row: F.xxhash64("doc_id")}
     lines = materialize(_hashed_lines(docs, host, *identity.values()), "lines")
-    boilerplate = materialize(_frequent_lines(lines, rules), "boilerplate")
+    frequent = materialize(_frequent_lines(lines, rules), "frequent")
+    boilerplate = materialize(_boilerplate(lines, frequent, rules), "boilerplate")
     removals = materialize(_removals(lines, boilerplate), "removals")
 
     measured = text_statistics(docs.withColumns({**identity, length: F.length("text")}))
@@ -162,16 +167,21 @@ def _with_equal_neighbour(ordered: Column, key: Callable[[Column], Column]) -> C
 
 
 def _hashed_lines(docs: DataFrame, host: Column | str, content: Column, row: Column) -> DataFrame:
-    """Each line that has a letter, hashed by its letters alone in lower case."""
+    """Each line that has a letter, hashed by its letters alone in lower case.
+
+    Its `sketch` is the lowest hashes of its windows, most of which outlast a change of a few words.
+    """
     keyed = docs.select(
         F.xxhash64(host).alias("host"), content.alias("content"), row.alias("row"), "text"
-    )
+    ).withColumn("length", F.length("text"))
     lines = keyed.select("*", F.posexplode(F.split("text", "\n")).alias("position", "raw"))
     letters = F.lower(F.regexp_replace("raw", r"[^\p{L}\p{M}]+", ""))
+    lowest = F.slice(F.sort_array(let(words_of("raw"), _window_keys)), 1, _SKETCH_WINDOWS)
+    sketch = F.array_distinct(F.transform(lowest, lambda key: F.shiftright(key, 32).cast("int")))
     return (
         with_value(lines.drop("text"), "letters", letters)
         .where(F.col("letters") != "")
-        .withColumns({"line": F.xxhash64("letters"), "chars": F.length("raw") + 1})
+        .withColumns({"line": F.xxhash64("letters"), "chars": F.length("raw") + 1, "sketch": sketch})
         .drop("raw", "letters")
     )
 
@@ -181,13 +191,75 @@ def _frequent_lines(lines: DataFrame, rules: QualityRules) -> DataFrame:
     documents = F.count_distinct("content")
     per_host = lines.groupBy("host").agg(documents.alias("host_documents"))
     per_line = lines.groupBy("host", "line").agg(documents.alias("documents"))
+    by_share = F.least(
+        rules.max_line_share * F.col("host_documents"), F.lit(rules.line_documents_ceiling)
+    )
     return (
         join_skewed(per_line.where(F.col("documents") > rules.max_line_documents), per_host, "host")
-        .where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
+        .withColumn("limit", F.greatest(by_share, F.lit(rules.max_line_documents)))
+        .where(F.col("documents") > F.col("limit"))
+        .select("host", "line", "limit")
+    )
+
+
+def _boilerplate(lines: DataFrame, frequent: DataFrame, rules: QualityRules) -> DataFrame:
+    """The frequent lines that are still over their limit when near copies count as one document.
+
+    In a near copy, less than `min_share_left` is neither a frequent line nor an edited one.
+    """
+    marked, is_frequent = lines.join(frequent, ["host", "line"], "left"), F.col("limit").isNotNull()
+    share = F.sum(F.when(is_frequent, F.col("chars"))) / F.sum("chars")
+    held = F.collect_set(F.when(is_frequent, F.struct("line", "limit")))
+    texts = marked.groupBy("host", "content", "length").agg(
+        (share * F.col("length")).alias("shared"), held.alias("held")
+    )
+    texts = materialize(texts.where(F.col("shared") > 0), "sharing")
+
+    enough = rules.min_share_left * F.col("length")
+    originals = materialize(_originals(texts.where(F.col("shared") > enough)), "originals")
+    original_lines = lines.join(originals, "content", "left_semi")
+    edited = _edited_chars(marked.where(~is_frequent), original_lines)
+    own = F.col("length") - F.col("shared") - F.coalesce("edited", F.lit(0))
+    documents = F.count_if(~F.col("copy")) + F.max("copy").cast("int")
+    return (
+        texts.join(edited, "content", "left")
+        .select("host", (own < enough).alias("copy"), F.inline("held"))
+        .groupBy("host", "line", "limit")
+        .agg(documents.alias("documents"))
+        .where(F.col("documents") > F.col("limit"))
         .select("host", "line")
     )
 
 
+def _originals(texts: DataFrame) -> DataFrame:
+    """For each frequent line, the text that shares the most: of near copies, the least edited."""
+    return (
+        texts.select("host", "content", "shared", F.inline("held"))
+        .groupBy("host", "line")
+        .agg(F.max(F.struct("shared", "content"))["content"].alias("content"))
+        .select("content")
+    )
+
+
+def _edited_chars(lines: DataFrame, original_lines: DataFrame) -> DataFrame:
+    """Per text, the characters in lines that have half their sketch in originals other than it."""
+    known = (
+        original_lines.select("host", "content", F.explode("sketch").alias("window"))
+        .groupBy("host", "window")
+        .agg(F.when(F.min("content") == F.max("content"), F.min("content")).alias("only_in"))
+    )
+    windows = lines.withColumn("size", F.size("sketch")).withColumn("window", F.explode("sketch"))
+    return (
+        windows.join(materialize(known, "windows"), ["host", "window"])
+        .where(~F.col("content").eqNullSafe(F.col("only_in")))
+        .groupBy("content", "position", "chars", "size")
+        .agg(F.size(F.collect_set("window")).alias("found"))
+        .where(2 * F.col("found") >= F.col("size"))
+        .groupBy("content")
+        .agg(F.sum("chars").alias("edited"))
+    )
+
+
 def _removals(lines: DataFrame, boilerplate: DataFrame) -> DataFrame:
     """For each document that loses lines: their positions, and how many characters they hold."""
     gone = (

@@ -69,6 +69,33 @@ def test_boilerplate_goes_per_host_and_depleted_documents_with_it(spark):
     assert rows(keep_good_documents(docs, QualityRules(max_line_share=0.5))) == listed
 
 
+def test_boilerplate_goes_on_a_source_with_a_third_of_all_rows(spark):
+    endings = ["\nAll rights reserved"] * 11 + ["\nA rare remark"] * 10 + [""] * 5979
+    listed = [
+        document(n, prose(n) + ending, source="hot" if n < 2000 else f"s{n % 8}")
+        for n, ending in enumerate(endings)
+    ]
+    found = rows(keep_good_documents(frame(spark, DOCUMENTS, listed)))
+    assert found == [document(n, prose(n), source="hot") for n in range(11)] + listed[11:]
+
+
+def test_near_copies_lose_their_boilerplate_and_nothing_else(spark):
+    def near_copy(n):
+        chance, lines = random.Random(n), [prose(f"part {at}", 40).split() for at in range(5)]
+        for words in chance.sample(lines, n % 4):
+            words[chance.randrange(40)] = prose(f"edit {n}", 1)
+        return "\n".join(map(" ".join, lines))
+
+    bodies = [*map(near_copy, range(600)), *map(prose, range(12))]
+    docs = documents(spark, [f"{body}\nAll rights reserved" for body in bodies])
+    assert rows(keep_good_documents(docs), "doc_id", "text") == list(enumerate(bodies))
+
+
+def test_a_footer_longer_than_the_articles_does_not_make_them_near_copies(spark):
+    docs = documents(spark, [f"{prose(n)}\n{prose('footer', 240)}" for n in range(6)])
+    assert rows(keep_good_documents(docs)) == [document(n, prose(n)) for n in range(6)]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     ids = [1, 1, None, None, 2, 2, 3, 4]
     listed = [document(n, f"Menu\n{prose(at or 1)}", None, None) for at, n in enumerate(ids)]
