@@ -6,9 +6,12 @@ and are deleted. Content finds what is repeated word for word. Place finds the m
 comments whose words change; it spares the story, the place with the title and most of the host's
 text. What recurrence cannot show, as on a host with two pages, goes by what the markup says of it.
 
+The sections of a site can look quite different, so hashes are also counted per layout: among the
+host's pages that have their titles in the same places.
+
 Pages are parsed twice so that only hashes are shuffled for the counts. A template subtree is on
-more than a fixed share of its host's pages, so a host has at most `1 / share` times as many of them
-as its average page has hashes, and the list fits in a row however large the host is.
+more than a fixed share of the pages of its host or layout, so a host's list of them grows with the
+number of its layouts and not with that of its pages.
 """
 
 from collections import Counter
@@ -30,7 +33,9 @@ from mailtrail.sources.folders import materialize
 
 _MAX_LINK_SHARE = 0.8
 _HASH = pa.struct({"digest": pa.int64(), "prose": pa.bool_(), "chars": pa.int64()})
-_HASHED_PAGE = pa.struct({"content": pa.int64(), "chars": pa.int64(), "subtrees": pa.list_(_HASH)})
+_HASHED_PAGE = pa.struct(
+    {"content": pa.int64(), "layout": pa.int64(), "chars": pa.int64(), "subtrees": pa.list_(_HASH)}
+)
 
 
 @dataclass(frozen=True)
@@ -39,12 +44,16 @@ class TemplateLimits:
 
     A paragraph or heading inside a marked article must meet the stricter `prose` limits. Pages
     with the same article count once, so an article under many URLs is not taken for a template.
+    Outside the article, the limits may be met among the pages of one layout instead, and for what
+    is repeated word for word there, the `verbatim` limits are enough.
     """
 
     min_pages: int = 3
     share: float = 0.5
     prose_min_pages: int = 10
     prose_share: float = 0.8
+    verbatim_min_pages: int = 10
+    verbatim_share: float = 0.05
 
 
 def extract_main_text(pages: DataFrame, limits: TemplateLimits = TemplateLimits()) -> DataFrame:
@@ -74,6 +83,7 @@ def site_templates(pages: DataFrame, limits: TemplateLimits = TemplateLimits())
     """`(host, digests, stories)` for each host that has a template.
 
     `digests` are the recurring hashes, and `stories` the places among them with most of the text.
+    Those that hold for one layout only are combined with its hash by exclusive or.
     """
     prepare_workers(pages.sparkSession)
 
@@ -85,21 +95,21 @@ def site_templates(pages: DataFrame, limits: TemplateLimits = TemplateLimits())
     parsed = hosted.select("host", hash_pages(_html()).alias("page"))
     hashed = materialize(parsed.select("host", "page.*"), "subtrees")
 
-    # Distinct counts first shuffle by page too, which spreads a hot host or subtree.
-    distinct_pages, chars = F.count_distinct("content"), F.sum("chars")
-    per_host = hashed.groupBy("host").agg(
-        distinct_pages.alias("host_pages"), chars.alias("host_chars")
-    )
-    recurring = (
-        hashed.select("host", "content", F.inline("subtrees"))
-        .groupBy("host", "digest", "prose")
-        .agg(distinct_pages.alias("pages"), chars.alias("chars"))
-        .where(F.col("pages") >= _by_kind(limits.prose_min_pages, limits.min_pages))
+    count, total = F.col("pages"), F.col("all_pages")
+    enough = count >= _by_kind(limits.prose_min_pages, limits.min_pages)
+    common = enough & (count > _by_kind(limits.prose_share, limits.share) * total)
+    verbatim = (F.col("chars") == 0) & (count >= limits.verbatim_min_pages)
+    outside = hashed.withColumn("subtrees", F.filter("subtrees", lambda subtree: ~subtree["prose"]))
+    of_layouts = (
+        _recurring(outside, ["host", "layout"], enough | verbatim)
+        .where(common | (verbatim & (count > limits.verbatim_share * total)))
+        .withColumn("digest", F.col("digest").bitwiseXOR(F.col("layout")))
     )
-    story = F.when(2 * F.col("chars") > F.col("host_chars"), F.col("digest"))
+    story = F.when(2 * F.col("chars") > F.col("all_chars"), F.col("digest"))
     return (
-        join_skewed(recurring, per_host, "host")
-        .where(F.col("pages") > _by_kind(limits.prose_share, limits.share) * F.col("host_pages"))
+        _recurring(hashed, ["host"], enough)
+        .where(common)
+        .unionByName(of_layouts.drop("layout"))
         .groupBy("host")
         .agg(F.collect_list("digest").alias("digests"), F.collect_list(story).alias("stories"))
     )
@@ -110,11 +120,25 @@ def main_text(page: Outline, template: Collection[int] = (), stories: Collection
     return "\n".join(page.blocks[at] for at in _blocks_left(page, template, stories))
 
 
+def _recurring(hashed: DataFrame, scope: list[str], wanted: Column) -> DataFrame:
+    """The wanted hashes' `pages` and `chars`, beside the `all_pages` and `all_chars` in scope."""
+    # Distinct counts first shuffle by page too, which spreads a hot host or subtree.
+    distinct_pages, chars = F.count_distinct("content"), F.sum("chars")
+    totals = hashed.groupBy(*scope).agg(distinct_pages.alias("all_pages"), chars.alias("all_chars"))
+    counts = (
+        hashed.select(*scope, "content", F.inline("subtrees"))
+        .groupBy(*scope, "digest", "prose")
+        .agg(distinct_pages.alias("pages"), chars.alias("chars"))
+    )
+    return join_skewed(counts.where(wanted), totals, scope)
+
+
 def _blocks_left(
     page: Outline, template: Collection[int] = (), stories: Collection[int] = ()
 ) -> list[int]:
     unwanted = [s for s in page.subtrees if s.digest in template or _clutter(s, page)]
     unwanted += [s for s in _beside_story(page, stories) if s.place in template]
+    unwanted += _layout_template(page, template, stories) if template else []
     left = [at for at, gone in enumerate(_covered(page, unwanted)) if not gone]
     for role in ("main", "article"):
         marked = _covered(page, (subtree for subtree in page.subtrees if subtree.role == role))
@@ -122,6 +146,33 @@ def _blocks_left(
     return left
 
 
+def _layout_template(
+    page: Outline, template: Collection[int], stories: Collection[int]
+) -> list[Subtree]:
+    """What recurs on the pages of this layout, other than titles and the story's paragraphs."""
+    layout = _layout(page)
+    stories = {s.place for s in _title_holders(page) if s.place ^ layout in stories}
+    recurring = {at for s in page.subtrees for at in (s.digest, s.place) if at ^ layout in template}
+    beside = [s for s in _beside_story(page, stories) if recurring & {s.digest, s.place}]
+    loose = (s for s in page.subtrees if not s.in_article and not s.has_title)
+    repeated = [s for s in loose if s.digest in recurring and not (stories and s.tag in PROSE_TAGS)]
+    # Without a title of its own, a page that is mostly repeated is a near copy of an article.
+    if all(s.digest in recurring for s in page.subtrees if s.tag == "h1"):
+        frame = beside + [s for s in page.subtrees if _clutter(s, page)]
+        if 2 * _chars_outside(page, frame + repeated) < _chars_outside(page, frame):
+            return beside
+    return beside + repeated
+
+
+def _chars_outside(page: Outline, subtrees: Iterable[Subtree]) -> int:
+    return sum(len(text) for text, held in zip(page.blocks, _covered(page, subtrees)) if not held)
+
+
+def _layout(page: Outline) -> int:
+    places = sorted({subtree.place for subtree in page.subtrees if subtree.has_title})
+    return int.from_bytes(xxh64_digest(repr(places).encode()), signed=True)
+
+
 def _html() -> Column:
     """Crawled bytes need not be UTF-8, which Python would refuse to read."""
     return F.make_valid_utf8(or_empty("html"))
@@ -131,14 +182,15 @@ def _by_kind(for_prose: float, otherwise: float) -> Column:
     return F.when(F.col("prose"), for_prose).otherwise(otherwise)
 
 
-def _hashed(page: Outline) -> tuple[int, int, list[tuple[int, bool, int]]]:
+def _hashed(page: Outline) -> tuple[int, int, int, list[tuple[int, bool, int]]]:
     """The page's distinct hashes. Those of places carry the characters that lie there."""
     content = int.from_bytes(xxh64_digest(_own_text(page).encode()), signed=True)
     digests = {(s.digest, s.in_article and s.tag in PROSE_TAGS, 0) for s in page.subtrees}
     places = Counter()
     for subtree in page.subtrees:
         places[subtree.place] += subtree.chars
-    return content, page.chars, [*digests, *((at, False, chars) for at, chars in places.items())]
+    hashes = [*digests, *((at, False, chars) for at, chars in places.items())]
+    return content, _layout(page), page.chars, hashes
 
 
 def _own_text(page: Outline) -> str:

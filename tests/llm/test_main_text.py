@@ -114,6 +114,23 @@ def test_changing_text_goes_by_its_place_and_the_story_stays_whole(spark):
     assert found == [(n, text) for n, (_, _, text) in enumerate(cases)]
 
 
+def test_each_layout_of_a_host_loses_its_own_template(spark):
+    def titled(n, look):
+        story = f"<div class={look}><h1>T{n}</h1><p>{prose(n)}</div>"
+        return f"<div class=top{look}>Menu {look}</div>{story}<p class={look}>offer {n}"
+
+    versions = [(f"<p>{prose('same')}<p>take {n}", f"{prose('same')}\ntake {n}") for n in range(12)]
+    sites = {
+        "three": [(titled(n, "xyz"[n % 3]), f"T{n}\n{prose(n)}") for n in range(36)],
+        "thirty": [(titled(n, "x" * (1 + n % 30)), f"T{n}\n{prose(n)}") for n in range(90)],
+        "untitled": [(f"<p>Notice {n % 3}<p>{prose(n)}", prose(n)) for n in range(36)] + versions,
+    }
+    cases = [(f"https://{host}/", *case) for host, listed in sites.items() for case in listed]
+    pages = frame(spark, PAGES, [(n, url, markup) for n, (url, markup, _) in enumerate(cases)])
+    found = rows(extract_main_text(pages), "page_id", "text")
+    assert found == [(n, text) for n, (_, _, text) in enumerate(cases)]
+
+
 def test_nulls_a_long_page_repeated_rows_and_clashing_columns(spark):
     long = prose(0, 200_000)
     listed = [
