@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from mailtrail.llm import semi_crf
 from mailtrail.llm.columns import or_empty, with_text
-from mailtrail.llm.pii_candidates import TRIGGER, passes_luhn, stretches
+from mailtrail.llm.pii_candidates import TRIGGER, missing_shapes, passes_luhn, stretches
 from mailtrail.llm.pii_examples import Span, made_up_lines
 from mailtrail.llm.workers import prepare_workers
 
@@ -39,13 +39,17 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa
 
 @dataclass(frozen=True)
 class PiiModel:
-    """A fitted CRF, whose label n is `kinds[n - 1]`. Its size is bounded by its training sample."""
+    """A fitted CRF, whose label n is `kinds[n - 1]`. Its size is bounded by its training sample.
+
+    Tokens with one of the `shapes` are triggers, besides the fixed ones.
+    """
 
     kinds: tuple[str, ...]
     crf: semi_crf.SemiCrf
+    shapes: frozenset[str] = frozenset()
 
     def spans(self, text: str) -> Iterator[Span]:
-        for stretch in stretches(text):
+        for stretch in stretches(text, self.shapes):
             for start, end, label in self.crf.decode(stretch.lattice()):
                 yield self.kinds[label - 1], *stretch.characters(start, end)
 
@@ -77,10 +81,14 @@ def fit_pii_model(
     """Fit on passages with `text` and true `spans`, in the form that `find_personal_data` gives.
 
     The sample is the first `max_examples` by hash among those of at most `max_chars` characters.
+    Where the fixed triggers miss a true span, the shapes of its first and last token become
+    triggers too. Such a model reads every line, which is slower.
     """
     usable = labelled.where(F.length("text") <= max_chars).select("text", "spans")
     sample = usable.orderBy(F.xxhash64("text"), "spans").limit(max_examples).collect()
-    return _fitted((text, [tuple(span) for span in spans or ()]) for text, spans in sample)
+    passages = [(text, [tuple(span) for span in spans or ()]) for text, spans in sample]
+    missing = (missing_shapes(text, (span[1:] for span in spans)) for text, spans in passages)
+    return _fitted(passages, frozenset().union(*missing))
 
 
 @cache
@@ -119,7 +127,8 @@ def _scan(
     @F.arrow_udf(from_arrow_type(kind))
     def scan(texts: pa.Array) -> pa.Array:
         results = [None] * len(texts)
-        for at in pc.indices_nonzero(pc.match_substring_regex(texts, TRIGGER)).to_pylist():
+        screen = "." if shared.value.shapes else TRIGGER
+        for at in pc.indices_nonzero(pc.match_substring_regex(texts, screen)).to_pylist():
             text = texts[at].as_py()
             if spans := _all_spans(text, shared.value):
                 results[at] = outcome(text, spans)
@@ -145,12 +154,14 @@ def _masked(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _fitted(labelled: Iterable[tuple[str, list[Span]]]) -> PiiModel:
+def _fitted(
+    labelled: Iterable[tuple[str, list[Span]]], shapes: frozenset[str] = frozenset()
+) -> PiiModel:
     """A true span that is no candidate cannot be learned, and counts as ordinary text."""
     labels, examples = {}, []
     for text, spans in labelled:
         kinds = {(start, end): kind for kind, start, end in spans}
-        for stretch in stretches(text):
+        for stretch in stretches(text, shapes):
             lattice = [
                 {length: list(map(sys.intern, features)) for length, features in ending.items()}
                 for ending in stretch.lattice()
@@ -162,4 +173,4 @@ def _fitted(labelled: Iterable[tuple[str, list[Span]]]) -> PiiModel:
                 if (kind := kinds.get(stretch.characters(end - length, end)))
             ]
             examples.append((lattice, segments))
-    return PiiModel(tuple(labels), semi_crf.fit(examples, len(labels) + 1))
+    return PiiModel(tuple(labels), semi_crf.fit(examples, len(labels) + 1), shapes)

@@ -2,25 +2,44 @@
 
 A candidate lies on one line, has at most `MAX_TOKENS` tokens and holds a trigger. Text away from
 all triggers has no candidates and only one segmentation, so it costs nothing beyond the search.
+Besides the fixed triggers, a model can have shapes of tokens that it learned from its labels.
 """
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 from mailtrail.llm.semi_crf import MAX_TOKENS
 
+# Common given names. They are evidence for the model, and no condition for being a candidate.
+GIVEN_NAMES = frozenset(
+    """Ada Ahmed Aisha Alice Álvaro Ana Andrea Andrew Anna Anne Antonio Barbara Carlos Carmen
+    Charles Claire Daniel David Elena Elizabeth Élodie Émile Emily Emma Fatima François Hans Isabel
+    Ivan James Jane Javier Jean Jennifer John José Joseph Juan Julia Jürgen Karl Klaus Laura Linda
+    Lucía Luis Manuel Maria María Marie Mary Michael Miguel Mohammed Monika Nicolas Olga Omar Özlem
+    Patricia Paul Pedro Peter Pierre Priya Richard Robert Sabine Sarah Sophie Stefan Susan Thomas
+    Ursula Wei William Wolfgang Yuki""".split()
+)
+_UPPER = "".join(filter(str.istitle, map(chr, range(2**16))))
+_LOWER = "".join(filter(str.islower, map(chr, range(2**16))))
+
 # A match ends inside the entity: at a digit, an "at" sign, a well-known prefix of keys, or the
-# first letter after a cue. It means the same to Python and to Arrow, which screens batches by it.
-TRIGGER = (
+# first letter after a cue; in the second of two capitalised words; or after a spelled-out "dot".
+# The three can overlap. They mean the same to Python and to Arrow, which screens batches by them.
+_FIXED = (
     r"[0-9@]+|[\[(](?:at|AT)[\])]|\b(?:AKIA|ASIA|AIza|gh[pos]_|sk_live_)[A-Za-z]{8}"
-    r"|\b(?:(?:Mrs?|Ms|Mx|Dr|Prof|Herr|Frau|Mme|Sra?)\.?|Dear|[Nn]ame(?: is|:)) [A-Z]"
-    r"""|\b(?i:password|passwd|secret|token|api_key) ?[:=] ?["']?[A-Za-z]"""
+    rf"|\b(?:(?:Mrs?|Ms|Mx|Dr|Prof|Herr|Frau|Mme|Sra?)\.?|Dear|[Nn]ame(?: is|:)) [{_UPPER}]"
+    r"""|\b(?i:password|passwd|secret|token|api_key) ?[:=] ?["']?[A-Za-z]""",
+    f"[{_UPPER}][{_LOWER}]+ (?:[{_UPPER}][.] )?[{_UPPER}][{_LOWER}]",
+    r" (?:at|AT) \S+ (?:dot|DOT) \w",
 )
+TRIGGER = "|".join(_FIXED)
 
 _TRIGGER = re.compile(TRIGGER, re.ASCII)
+_TRIGGERS = [re.compile(pattern, re.ASCII) for pattern in _FIXED]
+_ANYTHING = re.compile(r"\S")
 _SPELLED_OUT = re.compile(r"[\[(](?:at|dot)[\])]", re.IGNORECASE)
 _TOKEN = re.compile(
     rf"[0-9a-f]{{1,4}}(?::{{1,2}}[0-9a-f]{{1,4}}){{2,7}}\b|\w++(?:[-.@/+%]\w++)*+"
@@ -70,7 +89,9 @@ class Stretch:
             return word in ("+", "(") or at in self.triggers
         plain = word.isalpha() and word.islower()
         spelled_out = any(_SPELLED_OUT.match(self._word(at + side)) for side in (-1, 1))
-        return at in self.triggers or spelled_out or not plain
+        before, after, third = (self._word(at + step) for step in (-1, 1, 3))
+        in_words = "dot" in (before, after) or (after, third) == ("at", "dot")
+        return at in self.triggers or spelled_out or in_words or not plain
 
     def _features(self, first: int, last: int) -> list[str]:
         span = self.text[self.spans[first][0] : self.spans[last][1]]
@@ -94,6 +115,7 @@ class Stretch:
             f"prefix {span[:3] if len(head) >= 16 else ''}",
             f"head {_sketch(head)}",
             f"tail {_sketch(tail)}",
+            f"given name {head in GIVEN_NAMES} {classes} {last - first}",
             f"cue {cues[0]}",
             f"earlier cue {cues[1]}",
             f"before {_sketch(before[0])}",
@@ -103,16 +125,19 @@ class Stretch:
         ]
 
 
-def stretches(text: str) -> Iterator[Stretch]:
+def stretches(text: str, shapes: Collection[str] = ()) -> Iterator[Stretch]:
     """The parts of a text that have candidates. Each can be decoded by itself."""
     end = 0
-    while trigger := _TRIGGER.search(text, end):
+    while trigger := (_ANYTHING if shapes else _TRIGGER).search(text, end):
         start, end = text.rfind("\n", 0, trigger.start()) + 1, text.find("\n", trigger.end())
         end = len(text) if end < 0 else end
         spans = [token.span() for token in _TOKEN.finditer(text, start, end)]
         starts = [first for first, _ in spans]
-        matches = _TRIGGER.finditer(text, trigger.start(), end)
+        matches = (match for one in _TRIGGERS for match in one.finditer(text, trigger.start(), end))
         triggers = {bisect_right(starts, match.end() - 1) - 1 for match in matches}
+        if shapes:
+            words = (text[first:last] for first, last in spans)
+            triggers |= {at for at, word in enumerate(words) if _shape(word) in shapes}
         reaches = []
         for at in sorted(triggers):
             if not reaches or at + 1 - MAX_TOKENS > reaches[-1][1]:
@@ -121,6 +146,19 @@ def stretches(text: str) -> Iterator[Stretch]:
         yield from (Stretch(text, spans, triggers, *reach) for reach in reaches)
 
 
+def missing_shapes(text: str, wanted: Iterable[tuple[int, int]]) -> Iterator[str]:
+    """The shapes of tokens that must be triggers too, for the wanted spans to be candidates."""
+    offered = {
+        stretch.characters(end - length, end)
+        for stretch in stretches(text)
+        for end, ending in enumerate(stretch.lattice(), start=1)
+        for length in ending
+    }
+    for start, end in set(wanted) - offered:
+        words = [token[0] for token in _TOKEN.finditer(text, start, end)]
+        yield from map(_shape, words[:1] + words[-1:])
+
+
 class _CharacterClasses(dict):
     """For `str.translate`: 9 for a digit, A or a for a letter, anything else as it is."""
 

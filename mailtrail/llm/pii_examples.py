@@ -9,6 +9,8 @@ import re
 import string
 from collections.abc import Iterator
 
+from mailtrail.llm.pii_candidates import GIVEN_NAMES
+
 # In a form, # is a digit, ^ a capital, & either, ~ a hex digit and * any letter or digit, repeated
 # by a count in braces. <word> and <Word> are nonsense words, and the other names are in _CHOICES.
 # Each kind has the forms of its values, and the phrases that a value stands in.
@@ -21,6 +23,8 @@ _ENTITIES = {
             "<word>_<word>#@<word>-<word>.<domain>",
             "<word> [at] <word> [dot] <domain>",
             "<word>.<word> (at) <word>.<domain>",
+            "<word> at <word> dot <domain>",
+            "<word> dot <word> at <word> dot <domain>",
         ],
         ["%s", "%s", "%s", "write to %s", "Email: %s", "<%s>"],
     ),
@@ -68,7 +72,7 @@ _DECOYS = [
     *("in 19##", "(20##)", "19##-20##", "20##-0#-1#", "on 1#/0#/19##", "1#:##", "1#:##:##"),
     *("1# <month> 20##", "on <month> 2#, 19##", "pages ##-###", "[##]", "#, ##, ##", "## ### ##"),
     *("version #", "Version #.#", "v#.##.#", "<Word> #.#", "^^ ^^-^^ #.#", "^{3}-####"),
-    "<Word> ##",
+    *("<Word> ##", "<Word> <Word>", "the <Word> <Word>", "<Word> <Word> <Word>"),
     *("## <word>", "### <Word>", "## <Word> <Word>", "<word>#", "# + ## = ##", "@<word>", "##th"),
     *("commit ~{40}", "checksum ~{32}", "sha256: ~{64}", "order #{8}", "ISBN 978-#-###-#{5}-#"),
     *("https://<word>.<domain>/<word>/###", "Dear Customer,", "Dear Sir", "token: <word> <word>"),
@@ -76,6 +80,7 @@ _DECOYS = [
 _CHOICES = {
     "byte": [str(number) for number in range(256)],
     "domain": "com org net edu de fr es co.uk".split(),
+    "given": sorted(GIVEN_NAMES),
     "month": """January February March April May June July August September October November
         December""".split(),
     "street": "Street St Road Rd Avenue Ave Lane Drive Boulevard Way".split(),
@@ -115,6 +120,8 @@ def _phrases(chance: random.Random) -> Iterator[tuple[str, str | None, str, str]
     for _ in range(chance.choice([1, 1, 2])):
         if chance.random() < 0.4:
             yield "", None, _filled(chance.choice(_DECOYS), chance), ""
+        elif chance.random() < 0.08:
+            yield "", "person", _filled("<given> <Word>", chance), ""
         else:
             kind, (forms, phrases) = chance.choice(list(_ENTITIES.items()))
             lead, trail = _filled(chance.choice(phrases), chance).split("%s")

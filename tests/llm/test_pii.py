@@ -147,6 +147,28 @@ def test_a_model_fitted_on_own_labels_learns_a_new_kind(spark):
     assert list(model.spans("the badge X777 was in room 12")) == [("badge", 10, 14)]
 
 
+def test_accented_initials_names_without_a_cue_and_addresses_in_words(spark):
+    # The names and the address are made up for the test.
+    masked = {
+        "Ask Mme Élodie Durand about it": "Ask Mme [PERSON] about it",
+        "Guten Tag Herr Özdemir, wie geht es": "Guten Tag Herr [PERSON], wie geht es",
+        "We met Maria Quill at the fair.": "We met [PERSON] at the fair.",
+        "Write to jo at example dot org today": "Write to [MAILBOX] today",
+    }
+    found = rows(pii.mask_personal_data(documents(spark, list(masked))), "doc_id", "text")
+    assert found == list(enumerate(masked.values()))
+
+
+def test_a_fitted_model_learns_spans_that_hold_no_fixed_trigger(spark):
+    # The user names are made up for the test.
+    names = [prose(n, 1) for n in range(200)]
+    posts = [(f"posted by {name} last night", [("user", 10, 10 + len(name))]) for name in names]
+    columns = "text string, spans array<struct<kind: string, start: long, end: long>>"
+    model = pii.fit_pii_model(frame(spark, columns, posts))
+    masked = pii.mask_personal_data(documents(spark, ["\nposted by quillon last night"]), model)
+    assert rows(masked, "text") == [("\nposted by [USER] last night",)]
+
+
 def test_nulls_long_runs_overlaps_repeated_rows_and_clashing_columns(spark):
     filler = f"{prose(0, 100_000)} {'a' * 200_000}\n{'0' * 9000}.1.1.256\n"
     listed = [(1, None), (2, ""), *[(3, "a@1.2.3.4")] * 2, (None, filler + "z@example.org")]
