@@ -3,31 +3,22 @@
 A run takes the lowest open ids and updates the lowest of those that need it. A row that ends final
 gives up its place, and a row that stays open keeps it for good. So only the positions of the first
 `candidate_limit` staying rows matter: between them, runs are all alike, and beyond them none gets.
-That bounded list is all that leaves the cluster, and no run needs a Spark job of its own.
+One aggregate expression over that bounded list finds these series of like runs, so the list stays
+on the cluster and no run needs a Spark job of its own.
 """
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailtrail import rules
 from mailtrail.operators.reconcile import cap_batch
 from mailtrail.scale.sequences import numbered
+from mailtrail.sources.folders import materialize
 
-
-class _Series(NamedTuple):
-    """Runs in a row with the same figures, and the last position that they update."""
-
-    first_run: int
-    runs: int
-    candidates: int
-    batch_size: int
-    updated_before: int
-    reached: int
+# Runs in a row with one batch size. Of the rows `updated` before them, `kept` are still open.
+_SERIES = "first_run", "runs", "batch_size", "updated", "kept"
 
 
 def bounded_runs(
@@ -38,43 +29,102 @@ def bounded_runs(
     `backlog` has each open email's `id`, the `status_id` due, and whether that has `changed`.
     """
     ordered = numbered(backlog, ["id"], "position")
-    rows, due = ordered.agg(F.count("*"), F.count_if("changed")).first()
-    stays = ordered.where(~F.col("status_id").isin(rules.FINAL_STATUSES))
-    staying = cap_batch(stays.select("position", "changed"), candidate_limit, "position").collect()
-
-    series = list(_series(rows, dict(staying), candidate_limit, update_limit))
-    listed = backlog.sparkSession.createDataFrame(
-        pa.table(dict(zip(_Series._fields, zip(*series))))
+    planned = _outline(ordered, candidate_limit).select(
+        "rows", "due", "settled", _all_series(candidate_limit, update_limit).alias("series")
     )
+    planned = materialize(planned, "series")
+
     nth, size = F.col("nth"), F.col("batch_size")
-    runs = listed.withColumn("nth", F.explode(F.sequence(F.lit(1), "runs"))).select(
-        (F.col("first_run") + nth - 1).cast("int").alias("run"),
-        "candidates",
+    updated = F.col("updated") + nth * size
+    still_open = F.col("rows") - updated + F.col("kept")
+    series = planned.select("rows", "due", F.inline("series")).where(F.col("runs") > 0)
+    runs = series.withColumn("nth", F.explode(F.sequence(F.lit(0), F.col("runs") - 1))).select(
+        (F.col("first_run") + nth).cast("int").alias("run"),
+        F.least(still_open, F.lit(candidate_limit)).alias("candidates"),
         size,
         (size > 0).alias("more_to_process"),
-        (due - F.col("updated_before") - nth * size).alias("pending"),
+        (F.col("due") - updated - size).alias("pending"),
     )
-    made = ordered.where(F.col("changed") & (F.col("position") <= series[-1].reached))
+
+    total = F.element_at("series", -1)["updated"]
+    passed = F.filter("settled", lambda position, earlier: position - earlier <= total)
+    (reached,) = planned.select(total + F.size(passed)).first()
+    made = ordered.where(F.col("changed") & (F.col("position") <= reached))
     return runs, made.drop("position")
 
 
-def _series(
-    rows: int, staying: dict[int, bool], candidate_limit: int, update_limit: int
-) -> Iterator[_Series]:
-    """`staying` says by position whether a row that stays open changes. All other rows change."""
-    stops = [*sorted(staying), rows + 1]
-    settled = [position for position in stops[:-1] if not staying[position]]
-
-    def changes_up_to(position: int) -> int:
-        return position - bisect_right(settled, position)
-
-    run, reached, size = 1, 0, None
-    while size != 0:
-        passed, updated = bisect_right(stops, reached), changes_up_to(reached)
-        gone = reached - passed
-        last_candidate = min(rows, gone + candidate_limit)
-        size = min(changes_up_to(last_candidate) - updated, update_limit)
-        runs = 1 + max(stops[passed] - 1 - last_candidate, 0) // size if size else 1
-        reached = bisect_left(range(rows + 1), updated + runs * size, key=changes_up_to)
-        yield _Series(run, runs, last_candidate - gone, size, updated, reached)
-        run += runs
+def _outline(ordered: DataFrame, candidate_limit: int) -> DataFrame:
+    """One row: how many `rows` there are, how many are `due`, and where the staying ones lie.
+
+    `settled` has the positions of those that do not change, and `moving` has the others' numbers
+    among all the rows that change. Every row that does not stay changes.
+    """
+    rows, due = ordered.agg(F.count("*"), F.count_if("changed")).first()
+    stays = ordered.where(~F.col("status_id").isin(rules.FINAL_STATUSES))
+    staying = cap_batch(stays.select("position", "changed"), candidate_limit, "position")
+    settled, moving = (
+        F.sort_array(F.collect_list(F.when(wanted, F.col("position"))))
+        for wanted in (~F.col("changed"), F.col("changed"))
+    )
+
+    def among_changes(position: Column) -> Column:
+        return _count_up_to("settled", position, candidate_limit, lambda count: position - count)
+
+    return (
+        staying.agg(settled.alias("settled"), moving.alias("moving"))
+        .withColumn("moving", F.transform("moving", among_changes))
+        .withColumns({"rows": F.lit(rows).cast("long"), "due": F.lit(due).cast("long")})
+    )
+
+
+def _all_series(candidate_limit: int, update_limit: int) -> Column:
+    """A series ends where a staying row takes up a place, or where too few changes are left."""
+
+    def following(last: Column) -> Column:
+        updated = last["updated"] + last["runs"] * last["batch_size"]
+
+        def last_candidate(kept: Column) -> Column:
+            return updated - kept + candidate_limit
+
+        def described(kept: Column, settled: Column) -> Column:
+            left = F.col("due") - updated
+            size = F.least(F.lit(update_limit), left, candidate_limit - kept - settled)
+            room = F.least(
+                F.get("moving", kept) - updated - 1,
+                F.get("settled", settled) - last_candidate(kept) - 1,
+                left - size,
+            )
+            runs = F.when(size > 0, F.call_function("div", room, size) + 1).otherwise(1)
+            return _series(last["first_run"] + last["runs"], runs, size, updated, kept)
+
+        def with_kept(kept: Column) -> Column:
+            return _count_up_to(
+                "settled", last_candidate(kept), candidate_limit, lambda n: described(kept, n)
+            )
+
+        return _count_up_to("moving", updated, candidate_limit, with_kept)
+
+    def extended(series: Column, _: Column) -> Column:
+        last = F.element_at(series, -1)
+        longer = F.concat(series, F.array(following(last)))
+        return F.when(last["batch_size"] > 0, longer).otherwise(series)
+
+    # Besides one per staying row: the last full batches, a smaller one, and the empty run.
+    steps = F.sequence(F.lit(1), F.size("moving") + F.size("settled") + 3)
+    return F.aggregate(steps, F.array(_series(1, 0, 1, 0, 0)), extended)
+
+
+def _series(*values: Column | int) -> Column:
+    return F.struct(*(F.lit(v).cast("long").alias(name) for name, v in zip(_SERIES, values)))
+
+
+def _count_up_to(values: str, bound: Column, most: int, use: Callable[[Column], Column]) -> Column:
+    """`use(count)` for the count of sorted values, `most` or fewer, up to a bound; by bisection."""
+    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(most, 1).bit_length()))))
+
+    def advanced(count: Column, stride: Column) -> Column:
+        further = (count + stride).cast("int")
+        fits = (count + stride <= F.size(values)) & (F.get(values, further - 1) <= bound)
+        return F.when(fits, further).otherwise(count)
+
+    return F.aggregate(strides, F.lit(0), advanced, use)

@@ -119,6 +119,21 @@ def test_a_backlog_that_all_ends_final_takes_no_job_per_run(spark):
     assert len(jobs) < 20
 
 
+def test_the_positions_of_staying_rows_are_not_collected(spark, monkeypatch):
+    status = F.when(F.col("id") % 2 == 0, 4).otherwise(9)
+    backlog = spark.range(30_000).withColumns({"status_id": status, "changed": F.lit(True)})
+    collect, fetched = type(backlog).collect, []
+
+    def recorded(frame):
+        fetched.extend(found := collect(frame))
+        return found
+
+    monkeypatch.setattr(type(backlog), "collect", recorded)
+    runs, made = bounded_runs(backlog, candidate_limit=10_000, update_limit=3000)
+    assert len(fetched) < 100
+    assert made.count() == 19_999 and rows(runs)[-1][1:] == (10_000, 0, False, 10_001)
+
+
 def test_nightly_backfill_equals_real_nightly_runs(spark, awkward_data, tmp_path):
     data, last_night, nights = Dataset(spark, awkward_data), AS_OF + DAY, 9
     queue = data.queue
