op8_pii: share the work of overlapping candidate spans

Symptom: Finding personal data took 517 CPU seconds a GB, nearly all of it in Python.
Evidence: A profile put over 80% in describing and scoring candidates one by one. A token bounds up to 16 of them, and each rebuilt that token's context and made its own numpy calls.
Fix: Describe each token once, slice a span's pattern and shape from its stretch, and score 16 tokens' candidates together. Features, fitted weights and spans are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 296 -> 294 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3091 -> 1340 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 83 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 241 -> 127 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,10 +6,12 @@ Besides the fixed triggers, a model can have shapes of tokens that it learned fr
 """
 
 import re
-from bisect import bisect_right
-from collections.abc import Collection, Iterable, Iterator
+from bisect import bisect_left, bisect_right
+from collections import deque
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import islice
 
 from mailtrail.llm.semi_crf import MAX_TOKENS
 
@@ -46,6 +48,7 @@ _TOKEN = re.compile(
     rf"|{_SPELLED_OUT.pattern}|(\S)\1*+",
     re.IGNORECASE,
 )
+_RUN = re.compile(r"(.)\1*+")
 _RUNS = re.compile(r"(.)\1+")
 _CONTEXT_TOKENS = 4
 
@@ -55,6 +58,37 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
 
 
+class _Outline:
+    """A text, its `pattern` of character classes, and its `shape`, which has each run once."""
+
+    def __init__(self, text: str):
+        self.text, self.pattern = text, text.translate(_CLASSES)
+        self._run_starts = [run.start() for run in _RUN.finditer(self.pattern)]
+        self.shape = "".join([self.pattern[at] for at in self._run_starts])
+
+    def runs(self, characters: slice) -> slice:
+        """The part of the shape that stands for these characters."""
+        first = bisect_right(self._run_starts, characters.start) - 1
+        return slice(first, bisect_left(self._run_starts, characters.stop))
+
+
+@dataclass(slots=True)
+class _Edge:
+    """A token that can start or end candidates, with the features that it gives to all of them.
+
+    Its `characters` and `runs` are places in the outline of its stretch. `plain_words` counts those
+    of the stretch up to its start and up to its end.
+    """
+
+    at: int
+    word: str
+    characters: slice
+    runs: slice
+    plain_words: tuple[int, int]
+    as_head: tuple[str, ...]
+    as_tail: tuple[str, ...]
+
+
 @dataclass
 class Stretch:
     """The tokens of a line from `first` up to `end`, all within reach of a trigger."""
@@ -70,59 +104,36 @@ class Stretch:
         return self.spans[self.first + start][0], self.spans[self.first + end - 1][1]
 
     def lattice(self) -> Iterator[dict[int, list[str]]]:
-        edges = {at for at in range(self.first, self.end) if self._can_bound(at)}
-        trigger = -1
-        for last in range(self.first, self.end):
+        """Candidates overlap, so each token is described once for all those that it bounds."""
+        start, end = self.characters(0, self.end - self.first)
+        outline = _Outline(self.text[start:end])
+        heads, trigger = deque(maxlen=MAX_TOKENS), -1
+        for last, edge in enumerate(self._edges(outline, start), self.first):
             trigger = last if last in self.triggers else trigger
-            firsts = range(max(self.first, last + 1 - MAX_TOKENS), trigger + 1)
-            can_end = last in edges and self._word(last) not in ("+", "(")
-            starts = edges.intersection(firsts) if can_end else ()
-            yield {last + 1 - at: self._features(at, last) for at in sorted(starts)}
+            heads.append(edge)
+            can_end = edge and edge.word not in ("+", "(")
+            starts = [head for head in heads if head and head.at <= trigger] if can_end else ()
+            yield {last + 1 - head.at: _features(outline, head, edge) for head in starts}
 
     def _word(self, at: int) -> str:
         return self.text[slice(*self.spans[at])] if 0 <= at < len(self.spans) else ""
 
-    def _can_bound(self, at: int) -> bool:
-        """Punctuation and plain lower-case words neither start nor end an entity."""
-        word = self._word(at)
-        if not word[0].isalnum():
-            return word in ("+", "(") or at in self.triggers
-        plain = word.isalpha() and word.islower()
-        spelled_out = any(_SPELLED_OUT.match(self._word(at + side)) for side in (-1, 1))
-        before, after, third = (self._word(at + step) for step in (-1, 1, 3))
-        in_words = "dot" in (before, after) or (after, third) == ("at", "dot")
-        return at in self.triggers or spelled_out or in_words or not plain
-
-    def _features(self, first: int, last: int) -> list[str]:
-        span = self.text[self.spans[first][0] : self.spans[last][1]]
-        pattern = span.translate(_CLASSES)
-        classes = "".join(sorted(set(pattern)))
-        digits = "".join(filter(str.isdecimal, span))
-        before = [self._word(first - back) for back in range(1, _CONTEXT_TOKENS + 1)]
-        cues = [*(word.lower() for word in before if word[:1].isalpha()), "", ""]
-        head, tail, after = self._word(first), self._word(last), self._word(last + 1)
-        inner = (self._word(at) for at in range(first + 1, last))
-        return [
-            "bias",
-            f"pattern {pattern[:40]}",
-            f"shape {_RUNS.sub(_first, pattern)[:30]}",
-            f"classes {classes}",
-            f"digits {min(len(digits), 24)} {classes}",
-            f"length {min(len(span) // 4, 12)} {classes}",
-            f"size {min(len(span) // 4, 12)} {last - first}",
-            f"checks {13 <= len(digits) <= 19 and passes_luhn(digits)} {min(span.count('@'), 2)}",
-            f"plain words {sum(word.isalpha() and word.islower() for word in inner)}",
-            f"prefix {span[:3] if len(head) >= 16 else ''}",
-            f"head {_sketch(head)}",
-            f"tail {_sketch(tail)}",
-            f"given name {head in GIVEN_NAMES} {classes} {last - first}",
-            f"cue {cues[0]}",
-            f"earlier cue {cues[1]}",
-            f"before {_sketch(before[0])}",
-            f"after {_sketch(after)}",
-            f"left edge {_shape(before[0])} {_shape(head)}",
-            f"right edge {_shape(tail)} {_shape(after)}",
-        ]
+    def _edges(self, outline: _Outline, offset: int) -> Iterator[_Edge | None]:
+        """Each token as the start or end of a candidate, if it can be one."""
+        words = map(self._word, range(self.first - _CONTEXT_TOKENS, self.end + 3))
+        before = deque(islice(words, _CONTEXT_TOKENS), _CONTEXT_TOKENS)
+        word, after, second = islice(words, 3)
+        plain_words = 0, 0
+        for at, third in enumerate(words, self.first):
+            plain_words = plain_words[1], plain_words[1] + _is_plain(word)
+            if at in self.triggers or _can_bound(before[-1], word, after, third):
+                place = slice(self.spans[at][0] - offset, self.spans[at][1] - offset)
+                as_head, as_tail = _head_features(before, word), _tail_features(word, after)
+                yield _Edge(at, word, place, outline.runs(place), plain_words, as_head, as_tail)
+            else:
+                yield None
+            before.append(word)
+            word, after, second = after, second, third
 
 
 def stretches(text: str, shapes: Collection[str] = ()) -> Iterator[Stretch]:
@@ -159,6 +170,94 @@ def missing_shapes(text: str, wanted: Iterable[tuple[int, int]]) -> Iterator[str
         yield from map(_shape, words[:1] + words[-1:])
 
 
+def _is_plain(word: str) -> bool:
+    return word.isalpha() and word.islower()
+
+
+def _can_bound(before: str, word: str, after: str, third: str) -> bool:
+    """Punctuation and plain lower-case words neither start nor end an entity."""
+    if not word[0].isalnum():
+        return word in ("+", "(")
+    if not _is_plain(word) or _SPELLED_OUT.match(before) or _SPELLED_OUT.match(after):
+        return True
+    return "dot" in (before, after) or (after, third) == ("at", "dot")
+
+
+def _features(outline: _Outline, first: _Edge, last: _Edge) -> list[str]:
+    start, end = first.characters.start, last.characters.stop
+    pattern, shape = outline.pattern[start:end], outline.shape[first.runs.start : last.runs.stop]
+    digits = pattern.count("9")
+    measures, given_name = _measure_features(
+        frozenset(shape),
+        min(digits, 24),
+        min(len(pattern) // 4, 12),
+        last.at - first.at,
+        13 <= digits <= 19 and passes_luhn("".join(filter(str.isdecimal, outline.text[start:end]))),
+        min(pattern.count("@"), 2),
+        max(last.plain_words[0] - first.plain_words[1], 0),
+        first.word in GIVEN_NAMES,
+    )
+    prefix, head, cue, earlier_cue, before, left_edge = first.as_head
+    tail, after, right_edge = last.as_tail
+    return [
+        "bias",
+        f"pattern {pattern[:40]}",
+        f"shape {shape[:30]}",
+        *measures,
+        prefix,
+        head,
+        tail,
+        given_name,
+        cue,
+        earlier_cue,
+        before,
+        after,
+        left_edge,
+        right_edge,
+    ]
+
+
+def _head_features(before: Sequence[str], head: str) -> tuple[str, ...]:
+    cues = [word.lower() for word in reversed(before) if word[:1].isalpha()] + ["", ""]
+    return (
+        f"prefix {head[:3] if len(head) >= 16 else ''}",
+        f"head {_sketch(head)}",
+        f"cue {cues[0]}",
+        f"earlier cue {cues[1]}",
+        f"before {_sketch(before[-1])}",
+        f"left edge {_shape(before[-1])} {_shape(head)}",
+    )
+
+
+def _tail_features(tail: str, after: str) -> tuple[str, ...]:
+    right_edge = f"right edge {_shape(tail)} {_shape(after)}"
+    return f"tail {_sketch(tail)}", f"after {_sketch(after)}", right_edge
+
+
+@lru_cache(maxsize=512)
+def _measure_features(
+    character_classes: frozenset[str],
+    digits: int,
+    length: int,
+    further_tokens: int,
+    checks_out: bool,
+    at_signs: int,
+    plain_words: int,
+    has_given_name: bool,
+) -> tuple[tuple[str, ...], str]:
+    """The features of a span's measures, which are so coarse that many spans share them."""
+    classes = "".join(sorted(character_classes))
+    measures = (
+        f"classes {classes}",
+        f"digits {digits} {classes}",
+        f"length {length} {classes}",
+        f"size {length} {further_tokens}",
+        f"checks {checks_out} {at_signs}",
+        f"plain words {plain_words}",
+    )
+    return measures, f"given name {has_given_name} {classes} {further_tokens}"
+
+
 class _CharacterClasses(dict):
     """For `str.translate`: 9 for a digit, A or a for a letter, anything else as it is."""
 

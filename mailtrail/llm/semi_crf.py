@@ -5,15 +5,18 @@ span with an entity label. Its score comes from features of the span as a whole,
 the label before it. Decoding finds the best cut and labels together.
 """
 
-from collections import Counter, deque
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain, islice, repeat
 
 import numpy as np
 
 OUTSIDE = 0
 MAX_TOKENS = 8
 _IMPOSSIBLE = -1e4
+# The candidates of so many tokens are scored together, however long the sequence is.
+_BLOCK_TOKENS = 16
 
 # For each token, the candidates that end with it: their features by their length in tokens.
 Lattice = Iterable[Mapping[int, Sequence[str]]]
@@ -29,34 +32,51 @@ class SemiCrf:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def rows(self, features: Sequence[str]) -> list[int]:
-        return [self.features.get(feature, 0) for feature in features]
+    def rows(self, features: Iterable[str]) -> list[int]:
+        return list(map(self.features.get, features, repeat(0)))
 
     def decode(self, lattice: Lattice) -> list[Segment]:
         """The entities of the best segmentation, in time linear in the number of tokens."""
-        labels = len(self.transitions)
-        # entering[n]: the best score before a segment of n + 1 tokens that would end here.
-        entering = deque([self.transitions[OUTSIDE]], MAX_TOKENS)
-        before, lengths = [bytes(labels)], []
-        for candidates in lattice:
-            scores = np.full((MAX_TOKENS, labels), -np.inf)
-            for length, features in candidates.items():
-                scores[length - 1] = entering[length - 1] + self.weights[self.rows(features)].sum(0)
-            scores[:, OUTSIDE] = -np.inf
-            scores[0, OUTSIDE] = entering[0][OUTSIDE]
-            moves = scores.max(0)[:, None] + self.transitions
-            entering.appendleft(moves.max(0))
-            before.append(bytes(moves.argmax(0).tolist()))
-            lengths.append(bytes(scores.argmax(0).tolist()))
-
-        found, end, label = [], len(lengths), before[-1][OUTSIDE]
+        labels, tokens = len(self.transitions), iter(lattice)
+        # The best score before a segment, for the tokens that lead up to a block and then its own.
+        entering = np.tile(self.transitions[OUTSIDE], (MAX_TOKENS + _BLOCK_TOKENS, 1))
+        before, lengths = ([np.zeros((1, labels), np.uint8)] for _ in range(2))
+        while block := list(islice(tokens, _BLOCK_TOKENS)):
+            scores = self._segment_scores(block)
+            for at, candidates in enumerate(block):
+                following = at + MAX_TOKENS
+                if candidates:
+                    scores[at] += entering[at:following][::-1]
+                    entering[following] = (scores[at].max(0)[:, None] + self.transitions).max(0)
+                else:
+                    outside = entering[following - 1, OUTSIDE]
+                    entering[following] = outside + self.transitions[OUTSIDE]
+            entering[:MAX_TOKENS] = entering[len(block) : len(block) + MAX_TOKENS]
+            moves = scores.max(1)[:, :, None] + self.transitions
+            before.append(moves.argmax(1).astype(np.uint8))
+            lengths.append(scores.argmax(1).astype(np.uint8) + 1)
+
+        before, lengths = np.concatenate(before), np.concatenate(lengths)
+        found, end, label = [], len(lengths) - 1, before.item(-1, OUTSIDE)
         while end:
-            start = end - 1 - lengths[end - 1][label]
+            start = end - lengths.item(end, label)
             if label != OUTSIDE:
                 found.append((start, end, label))
-            end, label = start, before[start][label]
+            end, label = start, before.item(start, label)
         return found[::-1]
 
+    def _segment_scores(self, block: Sequence[Mapping[int, Sequence[str]]]) -> np.ndarray:
+        """By [last token, length - 1, label]. Every candidate has the same number of features."""
+        scores = np.full((len(block), MAX_TOKENS, len(self.transitions)), -np.inf)
+        if ends := [at for at, candidates in enumerate(block) for _ in candidates]:
+            lengths = [length - 1 for candidates in block for length in candidates]
+            features = chain.from_iterable(own for each in block for own in each.values())
+            rows = np.fromiter(self.rows(features), np.intp).reshape(len(ends), -1)
+            scores[ends, lengths] = self.weights.take(rows.T, axis=0).sum(0)
+        scores[:, :, OUTSIDE] = -np.inf
+        scores[:, 0, OUTSIDE] = 0
+        return scores
+
 
 def fit(
     examples: Sequence[tuple[Lattice, Sequence[Segment]]],

@@ -3,13 +3,14 @@
 import hashlib
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mailtrail.llm import pii, queries, semi_crf
+from mailtrail.llm import pii, pii_candidates, queries, semi_crf
 from mailtrail.llm.pii_examples import made_up_lines
 from tests.compare import rows
 from tests.llm.corpus import (
@@ -97,6 +98,41 @@ def test_decoding_and_marginals_equal_trying_every_segmentation(seed):
     assert np.allclose(semi_crf.marginals(scores[None], transitions)[0][0], expected)
 
 
+def test_a_token_is_described_once_however_many_candidates_it_bounds():
+    [stretch] = pii_candidates.stretches(" ".join(map(str, range(100))))
+    with patch.object(pii_candidates, "_sketch", wraps=pii_candidates._sketch) as sketch:
+        assert sum(map(len, stretch.lattice())) == 772
+    assert sketch.call_count <= 4 * 100
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from([*"aB7٣é½_@.+( \t\n", " and ", "Ada ", "[at]"]), max_size=30))
+def test_features_of_overlapping_spans_equal_their_plain_definitions(parts):
+    text = "".join(parts)
+    for stretch in pii_candidates.stretches(text):
+        words = [text[start:end] for start, end in stretch.spans[stretch.first : stretch.end]]
+        for end, candidates in enumerate(stretch.lattice(), start=1):
+            for length, features in candidates.items():
+                span = text[slice(*stretch.characters(end - length, end))]
+                shape = re.sub(r"(.)\1+", r"\1", span.translate(pii_candidates._CLASSES))
+                inner = words[end - length + 1 : end - 1]
+                assert {
+                    f"shape {shape[:30]}",
+                    f"classes {''.join(sorted(set(shape)))}",
+                    f"plain words {sum(word.isalpha() and word.islower() for word in inner)}",
+                } <= set(features)
+
+
+@pytest.mark.parametrize("block_tokens", [1, 3, 8, 50])
+def test_decoding_does_not_depend_on_where_blocks_end(block_tokens):
+    model, line = pii.default_model(), " ".join(text for text, _ in made_up_lines(40, seed=2))
+    with patch.object(semi_crf, "_BLOCK_TOKENS", len(line)):
+        in_one_block = list(model.spans(line))
+    with patch.object(semi_crf, "_BLOCK_TOKENS", block_tokens):
+        assert list(model.spans(line)) == in_one_block != []
+    assert model.crf.decode([]) == model.crf.decode([{}, {}]) == []
+
+
 def test_held_out_lines_get_exact_boundaries_and_kinds():
     counts = Counter()
     for text, spans in made_up_lines(1000, seed=1):
