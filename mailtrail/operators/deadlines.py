@@ -2,7 +2,8 @@
 
 Events are reduced to their first and last time in each clock period. An email's own period covers
 the end of one clock period and the start of the next, so it holds an event exactly if it holds one
-of those recorded times. That makes the range join two lookups per email.
+of those recorded times. Periods are joined in small blocks, which makes the range join one lookup
+for most emails, and two for those whose period crosses into the next block.
 """
 
 from datetime import timedelta
@@ -18,6 +19,8 @@ from mailtrail.scale.joins import join_skewed
 
 _KINDS = {"outcome": rules.OUTCOME_STATUSES, "delay": [rules.DELAYED]}
 _SPAN_KEY = ["provider_email_id", "period"]
+# One email in so many is shuffled twice, and a lookup meets the spans of at most so many periods.
+_BLOCK_PERIODS = 8
 
 
 def watch_emails(queue: DataFrame, timeout: timedelta) -> DataFrame:
@@ -51,8 +54,13 @@ def match_timely_events(
 
     With `how="inner"`, emails that have no event near their period are left out.
     """
-    periods = F.array(period_number("created_at", timeout), period_number("deadline", timeout))
-    paired = join_skewed(watched.withColumn("period", F.explode(periods)), spans, _SPAN_KEY, how)
+    blocks = [_block(period_number(end, timeout)) for end in ("created_at", "deadline")]
+    paired = join_skewed(
+        watched.withColumn("block", F.explode(F.array_distinct(F.array(*blocks)))),
+        spans.withColumn("block", _block(F.col("period"))),
+        ["provider_email_id", "block"],
+        how,
+    )
     answered, delayed = _is_timely("outcome"), _is_timely("delay")
     was_delayed = F.col("delay_reported")
     return paired.groupBy("id", "provider_email_id", "created_at", "deadline").agg(
@@ -62,6 +70,10 @@ def match_timely_events(
     )
 
 
+def _block(period: Column) -> Column:
+    return period - F.pmod(period, F.lit(_BLOCK_PERIODS))
+
+
 def _is_timely(kind: str) -> Column:
     bounds = F.col("created_at"), F.col("deadline")
     return holds(F.col(f"first_{kind}").between(*bounds) | F.col(f"last_{kind}").between(*bounds))
