@@ -9,15 +9,20 @@ from dataclasses import dataclass
 from datetime import datetime
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailtrail.operators.reconcile import run_summary
+from mailtrail.session import apply_defaults
 from mailtrail.sources.tables import VersionedTable
 
 log = logging.getLogger("mailtrail")
 
+# Without this, adaptive execution neither merges small partitions of kept rows nor splits hot ones.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 @dataclass(frozen=True)
 class JobResult:
@@ -72,3 +77,16 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+@contextmanager
+def kept_on_disk(df: DataFrame) -> Iterator[DataFrame]:
+    """Like `cached`, for a whole table: it stays on the executors' disks and takes no memory."""
+    applied = apply_defaults(df.sparkSession, _ADAPTIVE_CACHE)
+    df.persist(StorageLevel.DISK_ONLY)
+    for name in applied:
+        df.sparkSession.conf.unset(name)
+    try:
+        yield df
+    finally:
+        df.unpersist()

@@ -1,5 +1,6 @@
 """Several jobs in order, resumable between any two of them."""
 
+from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from mailtrail.plans.campaign import run_campaign_attribution
 from mailtrail.plans.ingest import run_event_ingest
 from mailtrail.plans.intake import run_webhook_intake
 from mailtrail.plans.opt_outs import run_unsubscribe_processing
-from mailtrail.plans.results import JobResult, finish, publish_updated, summary_table
+from mailtrail.plans.results import JobResult, finish, kept_on_disk, publish_updated, summary_table
 from mailtrail.plans.status_sync import run_status_reconciliation
 from mailtrail.scale.joins import join_skewed
 from mailtrail.sources.folders import materialize
@@ -120,8 +121,6 @@ def run_service(
     """
     store = Store(deliveries.sparkSession, output)
     label = input_label([deliveries, requests, statuses, events, queue, members, opt_outs], as_of)
-    if store.queue.exists():
-        queue = keep_reconciled(queue, store.queue.read())
     if store.members.exists():
         members = keep_stamps(members, store.members.read())
 
@@ -129,7 +128,7 @@ def run_service(
     for stopped in _unfinished(judged, store.quarantine):
         run_webhook_intake(deliveries.limit(0), key, output, stopped)
         run_event_ingest(store.messages.batch(stopped), statuses, output, as_of, stopped)
-    with news_for(judged, deliveries) as news:
+    with news_for(judged, deliveries) as news, _with_earlier_statuses(queue, store) as queue:
         fresh = _unhandled(deliveries, news, judged, "delivery_id")
         tables = statuses, events, queue, members
         stages = run_webhook_to_campaign(fresh, key, *tables, output, as_of, label).summary
@@ -160,6 +159,13 @@ def service_overview(store: Store) -> DataFrame:
     return emails.select(*state, "events", "opted_out_at", "bonus_expires_at")
 
 
+def _with_earlier_statuses(queue: DataFrame, store: Store) -> AbstractContextManager[DataFrame]:
+    """Reconciling reads the queue up to four times, and must not repeat this join for each."""
+    if not store.queue.exists():
+        return nullcontext(queue)
+    return kept_on_disk(keep_reconciled(queue, store.queue.read()))
+
+
 def _unfinished(first_write: AppendTable, last_write: AppendTable) -> list[str]:
     return sorted(set(first_write.labels()) - set(last_write.labels()))
 

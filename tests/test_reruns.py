@@ -32,7 +32,7 @@ from tests.builders import (
     stopped_at_write,
     write_table,
 )
-from tests.compare import rows
+from tests.compare import plans_written, rows
 
 
 @pytest.fixture
@@ -189,3 +189,27 @@ def test_the_service_handles_everything_once_as_its_sources_grow(source, store,
         next_day = run_service(*grown, store.folder, AS_OF + DAY)
         assert rows(next_day.rows) == rows(replay.rows)
         assert next_day.summary["ingest"] == {"processed": 0, "invalid": 0, "outcome": "empty"}
+
+
+def test_a_later_service_run_joins_the_stored_queue_once_and_keeps_odd_rows(spark, source, store):
+    unsent = {"provider_email_id": None}
+    store.queue.publish(source("email_queue", [email(1, 9), email(2, 4), email(3, 9, **unsent)]))
+    odd = [email(2), email(2), email(3, **unsent), email(4, None), email(5, created_at=None)]
+    sources = (
+        source("webhook_deliveries"),
+        source("unsubscribe_requests"),
+        KEY,
+        source("email_statuses", STATUSES),
+        source("email_events", [event(name, 8) for name in ("e1", "e2", None, "e4", "e5")]),
+        source("email_queue", [email(1), *odd]),
+        source("campaign_members"),
+        source("unsubscribes"),
+    )
+    spark.catalog.clearCache()
+    with plans_written() as plans:
+        result = run_service(*sources, store.folder, AS_OF)
+    statuses = rows(result.rows, "id", "status_id")
+    assert statuses == [(1, 9), (2, 8), (2, 8), (3, 3), (4, None), (5, 3)]
+    [reconciling] = [plan for _, plan in plans if "new_status_id" in plan]
+    assert "StorageLevel(disk, 1 replicas)" in reconciling
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
